@@ -1,0 +1,97 @@
+"""The MLlib pipelines of both tasks.
+
+A fitted pipeline takes trips with their feature columns and carries everything needed to
+score them, the feature order and the label mapping included, so it can be saved and reused.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.ml import Estimator, Pipeline, PipelineModel, classification, regression
+from pyspark.ml.feature import IndexToString
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from curbside.execution import cached
+from curbside.models.features import (
+    DURATION,
+    DURATION_FEATURES,
+    RATE,
+    RATE_FEATURES,
+    assembler,
+    rate_classes,
+    rate_indexer,
+)
+from curbside.models.splits import SEED
+
+LINEAR = "Linear Regression"
+LOGISTIC = "Logistic Regression"
+TREE = "Decision Tree"
+FOREST = "Random Forest"
+
+# The size of the standard tree and forest. The seed makes their training repeatable.
+TREE_SETTINGS = {"maxDepth": 5, "maxBins": 32, "seed": SEED}
+FOREST_SETTINGS = {**TREE_SETTINGS, "numTrees": 20}
+
+REGRESSORS = {
+    LINEAR: (regression.LinearRegression, {"solver": "normal", "tol": 1e-14}),
+    TREE: (regression.DecisionTreeRegressor, TREE_SETTINGS),
+    FOREST: (regression.RandomForestRegressor, FOREST_SETTINGS),
+}
+CLASSIFIERS = {
+    LOGISTIC: (classification.LogisticRegression, {"family": "multinomial", "maxIter": 100}),
+    TREE: (classification.DecisionTreeClassifier, {**TREE_SETTINGS, "leafCol": "leaf"}),
+    FOREST: (classification.RandomForestClassifier, FOREST_SETTINGS),
+}
+
+
+def _estimator(catalogue: dict, kind: str, overrides: dict) -> Estimator:
+    estimator, settings = catalogue[kind]
+    return estimator(**{**settings, **overrides})
+
+
+def duration_pipeline(kind: str, **overrides) -> Pipeline:
+    """The pipeline for one of ``REGRESSORS``; ``overrides`` are parameters of its estimator."""
+    regressor = _estimator(REGRESSORS, kind, {"labelCol": DURATION, **overrides})
+    return Pipeline(stages=[assembler(DURATION_FEATURES), regressor])
+
+
+def rate_pipeline(kind: str, classes: Sequence[int], **overrides) -> Pipeline:
+    """The pipeline for one of ``CLASSIFIERS``, given the rate codes in class order."""
+    if not classes:
+        raise ValueError("There are no trips to train on")
+    decoder = IndexToString(inputCol="prediction", outputCol="predicted_code", labels=list(map(str, classes)))
+    classifier = _estimator(CLASSIFIERS, kind, {"probabilityCol": "chances", **overrides})
+    return Pipeline(stages=[assembler(RATE_FEATURES), rate_indexer(classes), classifier, decoder])
+
+
+def fit_duration_model(training: DataFrame, kind: str, **overrides) -> PipelineModel:
+    """Fit one of ``REGRESSORS`` on all the given rows. ``transform`` then adds ``prediction``."""
+    with cached(training.select(*DURATION_FEATURES, DURATION)) as examples:
+        if not examples.count():
+            raise ValueError("There are no trips to train on")
+        return duration_pipeline(kind, **overrides).fit(examples)
+
+
+def fit_rate_model(training: DataFrame, kind: str, **overrides) -> PipelineModel:
+    """Fit one of ``CLASSIFIERS`` on all the given rows, for use with :func:`predict_rates`."""
+    with cached(training.select(*RATE_FEATURES, RATE)) as examples:
+        return for_scoring(rate_pipeline(kind, rate_classes(examples), **overrides).fit(examples))
+
+
+def for_scoring(fitted: PipelineModel) -> PipelineModel:
+    """A fitted rate pipeline without its label stage, so that it can score trips of any code."""
+    vectors, _, classifier, decoder = fitted.stages
+    return PipelineModel([vectors, classifier, decoder])
+
+
+def predict_rates(model: PipelineModel, trips: DataFrame) -> DataFrame:
+    """Add ``predicted_rate_code``, its ``probability`` and the ``chances`` of all classes in order.
+
+    A single tree also adds the number of the trip's ``leaf``.
+    """
+    scored = model.transform(trips).withColumn("chances", vector_to_array("chances"))
+    decoded = scored.withColumns(
+        {"predicted_rate_code": F.col("predicted_code").cast("int"), "probability": F.array_max("chances")}
+    )
+    return decoded.drop("features", "rawPrediction", "prediction", "predicted_code")
