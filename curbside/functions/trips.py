@@ -18,7 +18,8 @@ def in_rush_hour() -> Column:
 
 def is_zero_trip() -> Column:
     """Whether the trip records no passengers or no distance; one zero suffices."""
-    return F.expr("passenger_count = 0 OR trip_distance = 0")
+    # A bare comparison would be pushed into the Parquet reader, for which -0.0 is not zero.
+    return F.expr("passenger_count = 0 OR abs(trip_distance) = 0")
 
 
 def has_identity() -> Column:

@@ -1,0 +1,46 @@
+"""Shrinking a large training set to all that a decision tree can see of it.
+
+MLlib's trees cut each feature into bins and never look closer, yet they keep every row in
+memory and revisit it for each level. Rows that share all their bins can as well be one row,
+weighted by their number: every split gains the same, and every leaf predicts the same. The
+number of such cells is limited by the bins, not by the data, so the trees' cost stops growing.
+
+A forest grown this way draws its bootstrap samples from the cells instead of single rows.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Bin edges come from a random draw of about this many rows, as they do inside MLlib.
+# Training itself counts every row.
+_EDGE_SAMPLE = 20_000
+
+
+def fit_bins(examples: DataFrame, features: Sequence[str], bins: int, row_count: int, seed: int) -> Bucketizer:
+    """A stage that adds ``<feature>_bin``: one bin per value if ``bins`` allow, else equally full ones."""
+    drawn = examples.select(*features).sample(min(1.0, _EDGE_SAMPLE / row_count), seed).toArrow()
+    edges = [[-np.inf, *_edges(column.to_numpy(), bins).tolist(), np.inf] for column in drawn.columns]
+    return Bucketizer(splitsArray=edges, inputCols=list(features), outputCols=[f"{name}_bin" for name in features])
+
+
+def weighted_cells(examples: DataFrame, bins: Bucketizer, by_label: bool) -> DataFrame:
+    """One row per combination of bins, with its ``weight`` and mean ``label``; or one per class in it."""
+    keys = [*bins.getOutputCols(), *(["label"] if by_label else [])]
+    means = [] if by_label else [F.avg("label").alias("label")]
+    cells = bins.transform(examples).groupBy(*keys).agg(F.count("*").alias("weight"), *means)
+    for name in bins.getOutputCols():
+        # The bins are declared as categories, which a tree would split into sets instead of ranges.
+        cells = cells.withMetadata(name, {})
+    # A shuffle delivers rows in no fixed order, and a seeded bootstrap repeats only in a fixed one.
+    return cells.sortWithinPartitions(*keys)
+
+
+def _edges(values: np.ndarray, bins: int) -> np.ndarray:
+    distinct = np.unique(values).astype(float)
+    if 1 < len(distinct) <= bins:
+        return (distinct[:-1] + distinct[1:]) / 2
+    return np.unique(np.quantile(values, np.arange(1, bins) / bins))

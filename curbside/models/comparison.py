@@ -1,17 +1,17 @@
 """Training several models on one split and comparing their held-out scores."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from curbside.execution import cached, run_concurrently
-from curbside.models import metrics, pipelines
+from curbside.models import metrics, training
 from curbside.models.features import DURATION, DURATION_FEATURES, RATE, RATE_FEATURES, rate_classes
 from curbside.models.splits import held_out_part, part_sizes, training_part
+from curbside.schema import TARIFFS
 from curbside.sources.tables import inline_table
 
 log = logging.getLogger(__name__)
@@ -29,44 +29,43 @@ class Comparison(NamedTuple):
 
 def compare_regressors(split: DataFrame, overrides: Overrides | None = None) -> Comparison:
     """Compare a linear model, a tree and a forest for trip duration by RMSE and R-squared."""
-    with cached(split.select(*DURATION_FEATURES, DURATION, "is_training")) as examples:
+    examples = split.select(*DURATION_FEATURES, DURATION, "is_training")
 
-        def trial(kind):
-            pipeline = pipelines.duration_pipeline(kind, **(overrides or {}).get(kind, {}))
-            model = pipeline.fit(training_part(examples))
-            return model, metrics.regression_scores(model.transform(held_out_part(examples)), DURATION, "prediction")
+    def evaluate(model):
+        return metrics.regression_scores(model.transform(held_out_part(examples)), DURATION, "prediction")
 
-        return _compare(examples, list(pipelines.REGRESSORS), trial, metrics.REGRESSION_METRICS)
+    with cached(examples), training.duration_trainer(training_part(examples)) as fit:
+        return _compare(examples, training.REGRESSORS, overrides, fit, evaluate, metrics.REGRESSION_METRICS)
 
 
 def compare_classifiers(split: DataFrame, overrides: Overrides | None = None) -> Comparison:
     """Compare a logistic model, a tree and a forest for the tariff by accuracy and weighted scores."""
-    with cached(split.select(*RATE_FEATURES, RATE, "is_training")) as examples:
-        classes = rate_classes(examples)
+    examples = split.select(*RATE_FEATURES, RATE, "is_training")
 
-        def trial(kind):
-            pipeline = pipelines.rate_pipeline(kind, classes, **(overrides or {}).get(kind, {}))
-            model = pipelines.for_scoring(pipeline.fit(training_part(examples)))
-            predictions = pipelines.predict_rates(model, held_out_part(examples))
-            return model, metrics.classification_scores(predictions, RATE, "predicted_rate_code")
+    def evaluate(model):
+        predictions = training.predict_rates(model, held_out_part(examples))
+        return metrics.classification_scores(predictions, RATE, "predicted_rate_code")
 
-        return _compare(examples, list(pipelines.CLASSIFIERS), trial, metrics.CLASSIFICATION_METRICS)
+    with cached(examples), training.rate_trainer(training_part(examples), rate_classes(examples)) as fit:
+        return _compare(examples, training.CLASSIFIERS, overrides, fit, evaluate, metrics.CLASSIFICATION_METRICS)
 
 
 def _compare(
     examples: DataFrame,
-    kinds: Sequence[str],
-    trial: Callable[[str], tuple[PipelineModel, DataFrame]],
+    kinds: Iterable[str],
+    overrides: Overrides | None,
+    fit: training.Fit,
+    evaluate: Callable[[PipelineModel], DataFrame],
     metric_names: Sequence[str],
 ) -> Comparison:
-    """Run the trials side by side. One that fails leaves its message in ``error``."""
+    """Fit and evaluate the models side by side. One that fails leaves its message in ``error``."""
     sizes = part_sizes(examples)
     models = {}
 
     def attempt(kind):
         try:
-            model, scores = trial(kind)
-            values = scores.select(*metric_names).first()
+            model = fit(kind, **(overrides or {}).get(kind, {}))
+            values = evaluate(model).select(*metric_names).first()
         except Exception as failure:
             log.exception("%s failed; the other models go on", kind)
             return (kind, *sizes, *[None] * len(metric_names), _message(failure))
@@ -90,25 +89,19 @@ def baseline_scores(split: DataFrame) -> DataFrame:
 
     Constant predictions need no second pass: their errors follow from each part's totals.
     """
-    parts = split.groupBy(RATE).agg(
-        F.expr("count_if(is_training) AS train_rows"),
-        F.expr("count_if(NOT is_training) AS test_rows"),
-        F.expr(f"sum({DURATION}) FILTER (WHERE is_training) AS train_secs"),
-        *(
-            F.expr(f"{function}({DURATION}) FILTER (WHERE NOT is_training) AS test_{function}")
-            for function in ("mean", "var_pop", "min", "max")
-        ),
+    tariffs = ", ".join(
+        f"struct(-count_if(is_training AND {RATE} = {code}) AS negated_train_rows, {code} AS {RATE}, "
+        f"count_if(NOT is_training AND {RATE} = {code}) AS test_rows)"
+        for code in TARIFFS
     )
-    # One row per tariff is all that this window sees.
-    centred = parts.selectExpr("*", "test_mean - sum(test_rows * test_mean) OVER () / sum(test_rows) OVER () AS gap")
-    totals = centred.agg(
-        F.expr("zeroifnull(sum(train_rows)) AS train_rows"),
-        F.expr("zeroifnull(sum(test_rows)) AS test_rows"),
-        F.expr("sum(train_secs) / sum(train_rows) AS mean_secs"),
-        F.expr("sum(test_rows * test_mean) / sum(test_rows) AS test_mean"),
-        F.expr("sum(test_rows * (test_var_pop + gap * gap)) / sum(test_rows) AS variance"),
-        F.expr("min(test_min) < max(test_max) AS varies"),
-        F.expr(f"min(struct(-train_rows, {RATE}, test_rows)) FILTER (WHERE train_rows > 0) AS commonest"),
+    totals = split.selectExpr("*", f"if(is_training, NULL, {DURATION}) AS test_secs").selectExpr(
+        "count_if(is_training) AS train_rows",
+        "count(test_secs) AS test_rows",
+        f"avg({DURATION}) FILTER (WHERE is_training) AS mean_secs",
+        f"if(any(is_training), least({tariffs}), NULL) AS commonest",
+        "avg(test_secs) AS test_mean",
+        "var_pop(test_secs) AS variance",
+        "min(test_secs) < max(test_secs) AS varies",
     )
     errors = totals.selectExpr(
         "*",

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from curbside.functions.clock import week_start
 from curbside.models.features import DURATION, DURATION_FEATURES, RATE
-from curbside.models.linear import LinearModel, RobustFit, Scores, fit_huber, has_unique_fit, least_squares, score
+from curbside.models.linear import LinearModel, Scores, has_unique_fit, least_squares, score
 from curbside.models.moments import Moments, moments_by, moments_of
+from curbside.models.robust import RobustFit, fit_huber
 from curbside.models.splits import keyed_folds
 from curbside.sources.tables import inline_table
 

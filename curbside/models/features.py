@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.functions.trips import time_of_week
-from curbside.schema import DROPOFF_POINT, PICKUP_POINT
+from curbside.schema import DROPOFF_POINT, PICKUP_POINT, TARIFFS
 
 # What each task predicts, and the entries of its feature vector in order.
 DURATION = "trip_time_in_secs"
@@ -36,13 +36,14 @@ def unpack_features(examples: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def label_index(clean: DataFrame) -> DataFrame:
     """The class index of each rate code: 0 for the commonest, ties going to the smaller code."""
-    counts = clean.groupBy(RATE).agg(F.count("*").alias("trip_count"))
-    # Clean trips have at most six codes, so that is all these windows ever see.
-    return counts.selectExpr(
-        RATE,
-        f"double(row_number() OVER (ORDER BY trip_count DESC, {RATE}) - 1) AS label",
-        "trip_count",
-        "trip_count / sum(trip_count) OVER () AS share",
+    entries = (f"struct(-count_if({RATE} = {code}) AS negated_count, {code} AS {RATE})" for code in TARIFFS)
+    counts = clean.selectExpr(f"sort_array(array({', '.join(entries)})) AS codes", "count(*) AS total")
+    ranked = counts.selectExpr("total", "posexplode(codes) AS (place, code)").where("code.negated_count < 0")
+    return ranked.selectExpr(
+        f"code.{RATE}",
+        "double(place) AS label",
+        "-code.negated_count AS trip_count",
+        "-code.negated_count / total AS share",
     )
 
 
@@ -55,9 +56,14 @@ def rate_classes(clean: DataFrame) -> list[int]:
     return [row[RATE] for row in sorted(label_index(clean).collect(), key=lambda row: row.label)]
 
 
-def rate_indexer(classes: Sequence[int]) -> StringIndexerModel:
-    """The pipeline stage that turns ``rate_code`` into its class index ``label``."""
-    return StringIndexerModel.from_labels([str(code) for code in classes], inputCol=RATE, outputCol="label")
+def class_index(classes: Sequence[int]) -> Column:
+    """The trip's class ``label``: the place of its rate code among ``classes``.
+
+    The column's metadata name the classes, which spares a classifier the pass to count them.
+    """
+    index = F.array_position(F.lit(list(classes)).cast("array<int>"), F.col(RATE)) - 1
+    attribute = {"type": "nominal", "name": "label", "vals": [str(code) for code in classes]}
+    return index.cast("double").alias("label", metadata={"ml_attr": attribute})
 
 
 def duration_examples(clean: DataFrame) -> DataFrame:
@@ -68,5 +74,4 @@ def duration_examples(clean: DataFrame) -> DataFrame:
 
 def rate_examples(clean: DataFrame) -> DataFrame:
     """One ``features`` vector and class index ``label`` per trip, for predicting its tariff."""
-    labelled = rate_indexer(rate_classes(clean)).transform(clean)
-    return assembler(RATE_FEATURES).transform(labelled).select("features", "label")
+    return assembler(RATE_FEATURES).transform(clean).select("features", class_index(rate_classes(clean)))

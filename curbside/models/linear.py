@@ -2,7 +2,6 @@
 
 import json
 import math
-from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
@@ -10,17 +9,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.execution import cached
-from curbside.models.moments import Moments, MomentSums, moments_of
+from curbside.models.moments import Moments
 from curbside.sources import files
 
 # Features count as collinear when their correlation matrix has an eigenvalue below this.
 _COLLINEAR = 1e-10
 
-# Reweighting stops once a pass lowers the loss by less than this share of it.
-_CONVERGED = 1e-8
-_MAX_PASSES = 1000
-
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -64,14 +58,6 @@ class Scores(NamedTuple):
     r2: float | None = None
 
 
-class RobustFit(NamedTuple):
-    """A Huber fit with the number of its rows and their mean loss."""
-
-    model: LinearModel
-    rows: int
-    mean_loss: float | None
-
-
 def has_unique_fit(moments: Moments) -> bool:
     """Whether exactly one model is best: no feature is constant or follows from the others."""
     return bool(np.linalg.eigvalsh(moments.correlations()[:-1, :-1]).min() > _COLLINEAR)
@@ -79,10 +65,9 @@ def has_unique_fit(moments: Moments) -> bool:
 
 def least_squares(moments: Moments) -> LinearModel:
     """A best fit of the last column on the others. Of several, the smallest in standard units."""
-    spread = np.sqrt(np.where(moments.varies, np.diag(moments.scatter), 1.0))
-    correlations = moments.correlations()
-    standard = np.linalg.pinv(correlations[:-1, :-1], _COLLINEAR / len(spread), True) @ correlations[:-1, -1]
-    slopes = standard * spread[-1] / spread[:-1]
+    spread, correlations = moments.spread, moments.correlations()
+    inverse = np.linalg.pinv(correlations[:-1, :-1], rcond=_COLLINEAR / len(spread), hermitian=True)
+    slopes = inverse @ correlations[:-1, -1] * spread[-1] / spread[:-1]
     intercept = moments.mean[-1] - slopes @ moments.mean[:-1]
     return LinearModel(float(intercept), dict(zip(moments.columns[:-1], slopes.tolist(), strict=True)))
 
@@ -96,28 +81,3 @@ def score(model: LinearModel, moments: Moments) -> Scores:
     squared_error = float(max(residual @ moments.scatter @ residual, 0.0) + moments.count * bias**2)
     r2 = 1 - squared_error / float(moments.scatter[-1, -1]) if moments.varies[-1] else None
     return Scores(math.sqrt(squared_error / moments.count), r2)
-
-
-def fit_huber(rows: DataFrame, features: Sequence[str], label: str, threshold: float) -> RobustFit:
-    """Minimise a loss that is quadratic for residuals up to ``threshold`` and linear beyond.
-
-    MLlib's Huber loss estimates its own threshold, so this fixed one is fitted by reweighted
-    least squares. Each pass is one aggregate, which yields both the loss of the current model
-    and the weighted moments for the next; the loss never rises from pass to pass.
-    """
-    columns = [*features, label]
-    sums = MomentSums(columns, weight="_weight")
-    limit = f"double({threshold})"
-    loss = F.expr(f"avg(if(_miss <= {limit}, _miss * _miss / 2, {limit} * (_miss - {limit} / 2)))")
-    weight = F.expr(f"{limit} / greatest(_miss, {limit})")
-
-    with cached(rows.select(*columns)) as examples:
-        unweighted = moments_of(examples, columns)
-        model, previous_loss = least_squares(unweighted), math.inf
-        for _ in range(_MAX_PASSES):
-            misses = examples.withColumn("_miss", F.abs(model.prediction() - F.col(label)))
-            mean_loss, weighted = misses.withColumn("_weight", weight).agg(loss, sums.aggregate()).first()
-            if mean_loss is None or not previous_loss - mean_loss > _CONVERGED * mean_loss:
-                return RobustFit(model, unweighted.count, mean_loss)
-            model, previous_loss = least_squares(sums.read(weighted)), mean_loss
-    raise RuntimeError(f"The robust fit did not settle within {_MAX_PASSES} passes")

@@ -39,10 +39,14 @@ class Moments:
         """Which columns hold more than one value. Ranges tell this exactly; variances do not."""
         return (self.low < self.high) & (np.diag(self.scatter) > 0)
 
+    @property
+    def spread(self) -> np.ndarray:
+        """Each column's scale: the root of its summed squared deviations, or 1 if it does not vary."""
+        return np.sqrt(np.where(self.varies, np.diag(self.scatter), 1.0))
+
     def correlations(self) -> np.ndarray:
         """Pearson correlations, with zeros in the rows and columns of those that do not vary."""
-        spread = np.sqrt(np.where(self.varies, np.diag(self.scatter), 1.0))
-        return np.where(np.outer(self.varies, self.varies), self.scatter / np.outer(spread, spread), 0.0)
+        return np.where(np.outer(self.varies, self.varies), self.scatter / np.outer(self.spread, self.spread), 0.0)
 
     def __add__(self, other: "Moments") -> "Moments":
         if not self.count or not other.count:

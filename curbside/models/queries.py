@@ -6,9 +6,8 @@ These return tables. The functions they call return the fitted models too.
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from curbside.models import clusters, comparison, duration, features, metrics, pipelines, rate, relevance, splits
+from curbside.models import clusters, comparison, duration, features, metrics, rate, relevance, splits, training
 from curbside.models.features import DURATION, DURATION_FEATURES, RATE, RATE_FEATURES
 from curbside.models.splits import held_out_part, training_part
 from curbside.quality.queries import clean_trips
@@ -82,39 +81,38 @@ def score_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def tree_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """One decision tree's predicted duration for each training and held-out trip."""
     split = _split(spark, data_dir)
-    model = pipelines.fit_duration_model(training_part(split), pipelines.TREE)
+    model = training.fit_duration_model(training_part(split), training.TREE)
     return model.transform(split).select(*_DURATION_COLUMNS, "is_training", "prediction")
 
 
 def forest_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The random forest's predicted duration for each held-out trip."""
     split = _split(spark, data_dir)
-    model = pipelines.fit_duration_model(training_part(split), pipelines.FOREST)
+    model = training.fit_duration_model(training_part(split), training.FOREST)
     return model.transform(held_out_part(split)).select(*_DURATION_COLUMNS, "prediction")
 
 
 def _held_out_rates(split: DataFrame, kind: str) -> DataFrame:
-    model = pipelines.fit_rate_model(training_part(split), kind)
-    predictions = pipelines.predict_rates(model, held_out_part(split))
+    model = training.fit_rate_model(training_part(split), kind)
+    predictions = training.predict_rates(model, held_out_part(split))
     return predictions.select(*_RATE_COLUMNS, "predicted_rate_code", "probability")
 
 
 def logistic_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic model's most probable tariff, and its probability, for each held-out trip."""
-    return _held_out_rates(_split(spark, data_dir), pipelines.LOGISTIC)
+    return _held_out_rates(_split(spark, data_dir), training.LOGISTIC)
 
 
 def forest_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """The random forest's most probable tariff, and its probability, for each held-out trip."""
-    return _held_out_rates(_split(spark, data_dir), pipelines.FOREST)
+    return _held_out_rates(_split(spark, data_dir), training.FOREST)
 
 
 def tree_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """One decision tree's leaf and predicted tariff for each training and held-out trip."""
     split = _split(spark, data_dir)
-    model = pipelines.fit_rate_model(training_part(split), pipelines.TREE)
-    leaf_id = F.col("leaf").cast("int").alias("leaf_id")
-    return pipelines.predict_rates(model, split).select(*_RATE_COLUMNS, "is_training", leaf_id, "predicted_rate_code")
+    model = training.fit_rate_model(training_part(split), training.TREE)
+    return training.predict_rates(model, split).select(*_RATE_COLUMNS, "is_training", "leaf_id", "predicted_rate_code")
 
 
 def compare_regressors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.execution import cached, run_concurrently
-from curbside.models.features import RATE, RATE_FEATURES, rate_classes
-from curbside.models.pipelines import FOREST, TREE, for_scoring, predict_rates, rate_pipeline
+from curbside.models.features import RATE, RATE_FEATURES, class_index, rate_classes
 from curbside.models.splits import TRAIN_SHARE, keyed_folds, ticket, tickets_below
+from curbside.models.training import FOREST, TREE, predict_rates, rate_trainer
 from curbside.schema import TRIP_IDENTITY
 from curbside.sources.scratch import stage
 from curbside.sources.tables import inline_table
@@ -40,27 +40,22 @@ def tune_tree(clean: DataFrame, depths: Sequence[int] = (3, 5, 7, 9), fit_share:
         .when(F.col("ticket") < tickets_below(TRAIN_SHARE), "validation")
         .otherwise("test")
     )
-    drawn = clean.withColumn("ticket", ticket())
+    spark, drawn = clean.sparkSession, clean.withColumn("ticket", ticket())
     with cached(drawn.select(*RATE_FEATURES, RATE, part.alias("part"))) as examples:
         names = ("train", "validation", "test")
         sizes = examples.select(*(F.count_if(F.col("part") == name) for name in names)).first()
         training, validation, held_out = (examples.where(F.col("part") == name) for name in names)
-        classes = rate_classes(training)
-
-        def candidate(depth):
-            model = for_scoring(rate_pipeline(TREE, classes, maxDepth=depth).fit(training))
-            return model, _accuracy(model, validation)
-
-        trials = dict(zip(depths, run_concurrently(clean.sparkSession, candidate, depths), strict=True))
-        best = max(sorted(trials), key=lambda depth: trials[depth][1] or 0.0)
-        winner = trials[best][0]
-        test_accuracy = _accuracy(winner, held_out)
+        with rate_trainer(training, rate_classes(training)) as fit:
+            models = run_concurrently(spark, lambda depth: fit(TREE, maxDepth=depth), depths)
+        accuracies = run_concurrently(spark, lambda model: _accuracy(model, validation), models)
+        best = max(range(len(depths)), key=lambda i: (accuracies[i] or 0.0, -depths[i]))
+        test_accuracy = _accuracy(models[best], held_out)
 
     rows = [
-        (depth, *sizes, accuracy, depth == best, test_accuracy if depth == best else None)
-        for depth, (_, accuracy) in trials.items()
+        (depth, *sizes, accuracies[i], i == best, test_accuracy if i == best else None)
+        for i, depth in enumerate(depths)
     ]
-    return Tuning(inline_table(clean.sparkSession, rows, _TUNING_COLUMNS), winner)
+    return Tuning(inline_table(spark, rows, _TUNING_COLUMNS), models[best])
 
 
 def _accuracy(model: PipelineModel, trips: DataFrame) -> float | None:
@@ -82,12 +77,13 @@ def suspect_rate_codes(
         classes = rate_classes(examples)
 
         def judge_of(fold):
-            return for_scoring(rate_pipeline(FOREST, classes).fit(examples.where(F.col("fold") != fold)))
+            with rate_trainer(examples.where(F.col("fold") != fold), classes) as fit:
+                return fit(FOREST)
 
         judges = run_concurrently(clean.sparkSession, judge_of, range(folds))
 
     scored = (predict_rates(judge, folded.where(F.col("fold") == fold)) for fold, judge in enumerate(judges))
-    recorded_chance = F.col("chances")[F.array_position(F.lit(classes), F.col(RATE)) - 1]
+    recorded_chance = F.col("chances")[class_index(classes).cast("int")]
     verdicts = stage(
         reduce(DataFrame.unionByName, scored).select(
             *TRIP_IDENTITY,

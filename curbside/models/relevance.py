@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from curbside.execution import run_concurrently
 from curbside.models.features import DURATION, DURATION_FEATURES, RATE_FEATURES
 from curbside.models.moments import moments_of
-from curbside.models.pipelines import FOREST, fit_duration_model, fit_rate_model
+from curbside.models.training import FOREST, fit_duration_model, fit_rate_model, learner
 from curbside.schema import DROPOFF_POINT, PICKUP_POINT
 from curbside.sources.tables import inline_table
 
@@ -32,7 +32,7 @@ def forest_importances(training: DataFrame) -> DataFrame:
 
     def ranking(task):
         fit, features = tasks[task]
-        forest = fit(training, FOREST).stages[1]
+        forest = learner(fit(training, FOREST))
         shares = sorted(zip(features, forest.featureImportances.toArray(), strict=True), key=lambda s: -s[1])
         return [(task, position, *share) for position, share in enumerate(shares, start=1)]
 

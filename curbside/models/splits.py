@@ -28,12 +28,14 @@ class PartSizes(NamedTuple):
 def ticket(seed: int = SEED) -> Column:
     """The trip's draw in the lottery of parts: the first four hex digits of its identity's MD5."""
     identity = F.concat(F.lit(f"{seed}:"), "medallion", F.lit("|"), to_second_text("pickup_datetime"))
-    return F.conv(F.substring(F.md5(identity), 1, 4), 16, 10).cast("int")
+    return F.substring(F.md5(identity), 1, 4)
 
 
-def tickets_below(share: float) -> int:
-    """The ticket number below which ``share`` of all trips fall."""
-    return round(share * _TICKETS)
+def tickets_below(share: float) -> str:
+    """The ticket below which ``share`` of all trips sort."""
+    if not 0 < share < 1:
+        raise ValueError(f"A part's share must lie between 0 and 1, not {share}")
+    return f"{min(round(share * _TICKETS), _TICKETS - 1):04x}"
 
 
 def keyed_split(trips: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:
@@ -48,7 +50,7 @@ def random_split(rows: DataFrame, train_share: float = TRAIN_SHARE, seed: int =
 
 def keyed_folds(trips: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
     """Add ``fold``, from 0, decided by the trip's identity alone."""
-    return trips.withColumn("fold", ticket(seed) % folds)
+    return trips.withColumn("fold", F.conv(ticket(seed), 16, 10).cast("int") % folds)
 
 
 def training_part(split: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from curbside.execution import run_concurrently
 from curbside.models.comparison import compare_classifiers, compare_regressors
 from curbside.models.features import DURATION, DURATION_FEATURES, RATE, RATE_FEATURES, with_features
 from curbside.models.metrics import CLASSIFICATION_METRICS, REGRESSION_METRICS
-from curbside.models.pipelines import FOREST, fit_rate_model, predict_rates
 from curbside.models.splits import keyed_split
+from curbside.models.training import FOREST, fit_rate_model, predict_rates
 from curbside.quality.cleaning import clean_trips, failed_rule, funnel_from_verdicts
 from curbside.sources.csv import read_trips
 from curbside.sources.scratch import stage

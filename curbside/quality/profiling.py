@@ -117,10 +117,11 @@ def approx_quantiles(table: DataFrame, percents: Sequence[int] = PERCENTS) -> Da
         value = _known_number(field)
         return {"value_count": f"count({value})", "sketch": f"kll_sketch_agg_double({value}, {_SKETCH_SIZE})"}
 
+    fields = numeric_fields(table)
     sketches = (
         table.withColumn("_group", F.spark_partition_id() % _SKETCH_GROUPS)
         .groupBy("_group")
-        .agg(_per_column(numeric_fields(table), describe))
+        .agg(_per_column(fields, describe))
         .select(F.inline("_columns"))
         .groupBy("column_name")
         .agg(
@@ -130,10 +131,14 @@ def approx_quantiles(table: DataFrame, percents: Sequence[int] = PERCENTS) -> Da
     )
     shares = F.lit([percent / 100 for percent in percents])
     quantiles = F.when(F.col("value_count") > 0, F.kll_sketch_get_quantile_double("sketch", shares))
-    return (
-        sketches.select("column_name", "value_count", quantiles.alias("quantiles"))
-        .select("*", F.posexplode(F.lit(list(percents))).alias("index", "percent"))
-        .selectExpr("column_name", "percent", "value_count", "quantiles[index] AS quantile")
+    expected = inline_table(
+        table.sparkSession,
+        [(field.name, index, percent) for field in fields for index, percent in enumerate(percents)],
+        "column_name string, index int, percent int",
+    )
+    found = sketches.select("column_name", "value_count", quantiles.alias("quantiles"))
+    return expected.join(found, "column_name", "left").selectExpr(
+        "column_name", "percent", "zeroifnull(value_count) AS value_count", "quantiles[index] AS quantile"
     )
 
 

@@ -1,6 +1,6 @@
 """Line-level validation of CSV deliveries: what the lenient load pads, cuts or turns into null."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -25,13 +25,14 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
         if not isinstance(field.dataType, StringType)
     ]
     fields = F.from_csv("line_text", as_text(TRIP_SCHEMA).simpleString(), DIALECT)
-    field_count = F.size(F.split(F.regexp_replace("line_text", _QUOTED_FIELD, ""), ","))
+    findings = F.struct(
+        _field_count(F.col("line_text")).alias("field_count"), F.concat_ws(",", *bad_columns).alias("bad_columns")
+    )
     # Filters are not pushed through a generator, so each line is split once, not once per field.
-    split = F.inline(F.array(F.struct(fields.alias("fields"), field_count.alias("field_count"))))
     checked = (
-        content.select("*", split)
-        .select(*LINE_SCHEMA.names, "field_count", "fields.*")
-        .withColumn("bad_columns", F.concat_ws(",", *bad_columns))
+        content.withColumn("fields", fields)
+        .select(*LINE_SCHEMA.names, "fields.*")
+        .select(*LINE_SCHEMA.names, F.inline(F.array(findings)))
     )
 
     surplus = F.col("field_count") - len(TRIP_SCHEMA)
@@ -41,3 +42,8 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
     )
     headers = content.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
     return faulty.join(headers, ["file_name", "line_no"], "left_anti")
+
+
+def _field_count(line: Column) -> Column:
+    bare = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "")).otherwise(line)
+    return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(","))) + 1

@@ -53,8 +53,8 @@ def frequent_rush_points(trips: DataFrame, min_share: float = 0.002) -> DataFram
     points = trips.where(in_rush_hour() & has_pickup_point()).select(
         *PICKUP_POINT, key_bucket(PICKUP_POINT).alias("bucket")
     )
-    # The window runs over one row per hash bucket, whatever the size of the data.
-    buckets = points.groupBy("bucket").count().withColumn("rush_trips", F.expr("sum(count) OVER ()"))
+    counts = points.groupBy("bucket").count()
+    buckets = counts.withColumn("rush_trips", counts.agg(F.sum("count")).scalar())
     is_frequent = F.col("count") / F.col("rush_trips") >= min_share
     candidates = points.join(F.broadcast(buckets.where(is_frequent).drop("count")), "bucket")
     frequent = candidates.groupBy(*PICKUP_POINT, "rush_trips").count().where(is_frequent)

@@ -15,27 +15,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from curbside.schema import EXCLUSION_SCHEMA, TRIP_SCHEMA
-from curbside.sources.files import qualified
+from curbside.sources.files import absolute_path
 from curbside.sources.tables import FILES_PER_BATCH
 
 # RFC 4180: a quote inside a quoted field is doubled, and a backslash is ordinary text.
 DIALECT = {"escape": '"'}
 
-# What a field has to look like before it is cast. Casts alone would take "3f" for a number
-# and "2024" for a time. The cast to an integer is strict as it is.
-_FIELD_PATTERNS = {
-    "double": r"^ *(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN|-?Infinity) *$",
-    "timestamp_ntz": r"^\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d++)?$",
+# How a field's text becomes each type. Bare casts would also take Java's literals ("3f", "0x1p3")
+# and "nan" for numbers, and "2024" for a time. Regular expressions could rule those out more
+# briefly, but they double the cost of reading.
+_FIELD_PARSERS = {
+    "double": """
+        CASE WHEN {text} = 'NaN' THEN double('NaN')
+             WHEN endswith({text}, 'd') OR endswith({text}, 'f') OR contains({text}, 'x') THEN NULL
+             WHEN endswith({text}, 'D') OR endswith({text}, 'F') OR contains({text}, 'X') THEN NULL
+             ELSE nanvl(try_cast({text} AS double), NULL) END
+    """,
+    "timestamp_ntz": """
+        if(octet_length({text}) >= length('yyyy-MM-dd HH:mm:ss'), try_cast({text} AS timestamp_ntz), NULL)
+    """,
 }
 
 
 def parse_field(field: StructField) -> Column:
     """The text column of the field's name as the field's type, or null if it is not one."""
     type_name = field.dataType.simpleString()
-    value = f"try_cast(`{field.name}` AS {type_name})"
-    if type_name in _FIELD_PATTERNS:
-        value = f"CASE WHEN `{field.name}` RLIKE r'{_FIELD_PATTERNS[type_name]}' THEN {value} END"
-    return F.expr(value)
+    parser = _FIELD_PARSERS.get(type_name, "try_cast({text} AS {type})")
+    return F.expr(parser.format(text=f"`{field.name}`", type=type_name))
 
 
 def as_text(columns: StructType) -> StructType:
@@ -84,7 +90,7 @@ def stream_deliveries(spark: SparkSession, inbox: str, files_per_batch: int = FI
 def list_deliveries(spark: SparkSession, inbox: str) -> list[str]:
     """The files below the folder ``inbox``, as sorted paths relative to it."""
     found = spark.read.text(inbox, recursiveFileLookup=True).inputFiles()
-    root = urlsplit(qualified(spark, inbox)).path.rstrip("/")
+    root = absolute_path(spark, inbox).rstrip("/")
     return sorted(unquote(urlsplit(uri).path).removeprefix(f"{root}/") for uri in found)
 
 

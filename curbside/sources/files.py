@@ -10,10 +10,10 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The absolute form of ``path``, with its scheme."""
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """Where ``path`` lies in its file system, without scheme or host."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toString()
+    return file_system.makeQualified(location).toUri().getPath()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
