@@ -53,9 +53,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
         matched = side.join(spread, bucket == F.col("_bucket"), "left")
         return matched.withColumn("_salt", salt).drop("_bucket", "_tasks")
 
-    # The input partition is the salt: it parts identical rows too, and unlike a random
-    # number it is the same when a lost task is run again.
-    salted_rows = salted(rows, F.spark_partition_id() % tasks)
+    # Hashing in the input partition parts identical rows too. Unlike a random number, this
+    # salt is the same when a lost task is run again.
+    scatter = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), tasks)
+    salted_rows = salted(rows, F.when(tasks > 1, scatter).otherwise(0))
     salted_table = salted(table, F.explode(F.sequence(F.lit(0), tasks - 1)))
     return _join(salted_rows, salted_table, [*keys, "_salt"], how).drop("_salt")
 

@@ -1,28 +1,36 @@
 """Sorting, numbering and running totals that never pass a whole group through one task."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from curbside.operators.joins import lookup
+from curbside.operators.skew import heavy_buckets, with_row_id
 from curbside.settings import rows_per_task
 from curbside.sources.scratch import stage
 
 Order = Sequence[str | Column]
 
+# Part files are numbered with five digits. With more of them, name order would not be row order.
+MAX_SORTED_PARTITIONS = 100_000
 
-def sort_evenly(rows: DataFrame, order: Order, partitions: int | None = None) -> DataFrame:
-    """Sort all rows, spreading even a huge run of ties over many partitions.
 
-    Ties are ordered by the partition they came from, which gives the range partitioner
-    somewhere to cut. Without ``partitions``, adaptive execution chooses their number.
+def sort_evenly(rows: DataFrame, columns: Sequence[str], descending: Collection[str] = ()) -> DataFrame:
+    """Sort all rows by ``columns``, spreading even a huge run of ties over many partitions.
+
+    A range partitioner cannot cut between equal keys. So if a count of the two leading columns
+    shows that such a run may exist, a row number is made the last key.
     """
-    marked = rows.withColumn("_origin", F.spark_partition_id())
-    if partitions is None:
-        return marked.orderBy(*order, "_origin").drop("_origin")
-    ranged = marked.repartitionByRange(partitions, *order, "_origin")
-    return ranged.sortWithinPartitions(*order).drop("_origin")
+    order = [F.desc(name) if name in descending else F.asc(name) for name in columns]
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if heavy_buckets(rows, columns[:2]):
+        rows, order = with_row_id(rows, "_tie"), [*order, "_tie"]
+    elif partitions <= MAX_SORTED_PARTITIONS:
+        return rows.orderBy(*order)
+    # A fixed number also keeps adaptive execution from merging the run again, as it compresses so well.
+    ranges = rows.repartitionByRange(min(partitions, MAX_SORTED_PARTITIONS), *order)
+    return ranges.sortWithinPartitions(*order).drop("_tie")
 
 
 def first_rows(rows: DataFrame, limit: int, order: Order = ()) -> DataFrame:
@@ -52,9 +60,11 @@ def number_rows(rows: DataFrame, block: str, by: Sequence[str] = (), name: str =
     return lookup(marked, shifts, keys).withColumn(name, F.expr("_id + _shift")).drop("_id", "_shift")
 
 
-def number_in_order(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:
-    """Number all rows from 1 without gaps, by ``order``."""
-    ranges = sort_evenly(rows, order).withColumn("_range", F.spark_partition_id())
+def number_in_order(
+    rows: DataFrame, columns: Sequence[str], descending: Collection[str] = (), name: str = "position"
+) -> DataFrame:
+    """Number all rows from 1 without gaps, in the order of ``columns``."""
+    ranges = sort_evenly(rows, columns, descending).withColumn("_range", F.spark_partition_id())
     return number_rows(ranges, "_range", name=name).drop("_range")
 
 
@@ -72,7 +82,7 @@ def total_before(rows: DataFrame, by: Sequence[str], order: Order, value: str, n
         return rows.withColumn(name, before(value, by, order))
 
     keys = [*by, "_range"]
-    ranges = stage(sort_evenly(rows, [*by, *order]).withColumn("_range", F.spark_partition_id()))
+    ranges = stage(rows.orderBy(*by, *order).withColumn("_range", F.spark_partition_id()))
     totals = ranges.groupBy(*keys).agg(F.sum(value).alias("_total"))
     offsets = stage(totals.select(*keys, before("_total", by, ["_range"]).alias("_offset")))
     summed = lookup(ranges, offsets, keys).withColumn(name, F.col("_offset") + before(value, keys, order))

@@ -1,4 +1,4 @@
-"""Finding keys that hold too many rows for one task.
+"""Finding keys that hold too many rows for one task, and telling their rows apart.
 
 Counting every key would shuffle as many rows as there are keys. Counting hash buckets
 instead shuffles a fixed number of rows per task, and a heavy key always makes its bucket
@@ -31,3 +31,13 @@ def heavy_buckets(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     large = dict(counts.where(F.col("count") > limit).collect())
     limit = max(limit, _SKEW_FACTOR * sum(large.values()) / BUCKETS)
     return {bucket: math.ceil(count / limit) for bucket, count in large.items() if count > limit}
+
+
+def with_row_id(rows: DataFrame, name: str) -> DataFrame:
+    """Add a unique number by which even identical rows can be sent to different tasks.
+
+    If a lost task were rerun and routed its rows differently, some would be dropped and others
+    doubled. Each partition is therefore put into an order that depends on its content alone.
+    """
+    settled = rows.sortWithinPartitions(F.xxhash64(*rows.columns), *rows.columns)
+    return settled.withColumn(name, F.monotonically_increasing_id())

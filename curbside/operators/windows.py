@@ -16,7 +16,7 @@ def trailing_mean(value: str, by: Sequence[str], order: Order, size: int) -> Col
 
 
 def moving_average(
-    rows: DataFrame, by: Sequence[str], order: Order, value: str, size: int, name: str
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], value: str, size: int, name: str
 ) -> DataFrame:
     """Add the mean of the non-null ``value`` of each row and the ``size - 1`` before it in its group.
 
@@ -34,7 +34,7 @@ def moving_average(
     own_slice = F.expr(f"_position div {length}")
     last_slice_in_reach = F.expr(f"(_position + {size - 1}) div {length}")
     sliced = (
-        number_in_order(rows.where(is_heavy), [*by, *order], "_position")
+        number_in_order(rows.where(is_heavy), [*by, *order], name="_position")
         .withColumn("_slice", F.explode(F.sequence(own_slice, last_slice_in_reach)))
         .withColumn(name, trailing_mean(value, ["_slice", *by], ["_position"], size))
         .where(F.col("_slice") == own_slice)

@@ -9,18 +9,13 @@ from curbside.operators.ordering import number_rows, sort_evenly
 from curbside.schema import TRIP_COLUMNS
 from curbside.sources.csv import read_export, write_export
 
-# Part files are numbered with five digits. With more of them, name order is not row order.
-_MAX_FILES = 100_000
-
 
 def export_in_time_order(trips: DataFrame, folder: str) -> None:
     """Write the trips by pickup time, longest first, replacing an earlier export.
 
     The files are written in parallel and hold consecutive ranges in the order of their names.
     """
-    too_many = int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _MAX_FILES
-    order = ["pickup_datetime", F.desc("trip_distance")]
-    write_export(sort_evenly(trips, order, _MAX_FILES if too_many else None), folder)
+    write_export(sort_evenly(trips, ["pickup_datetime", "trip_distance"], descending=["trip_distance"]), folder)
 
 
 def read_with_positions(spark: SparkSession, folder: str, columns: Sequence[str] = TRIP_COLUMNS) -> DataFrame:

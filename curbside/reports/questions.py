@@ -11,6 +11,7 @@ from curbside.operators.windows import moving_average, trailing_mean
 from curbside.reports.tariffs import with_rate_name
 from curbside.reports.vendors import trip_means, trip_totals
 from curbside.schema import PICKUP_POINT, TRIP_COLUMNS
+from curbside.sources.scratch import stage
 
 # A driver's trips go by pickup time. The other columns settle ties, so every run agrees.
 TRIP_ORDER = ("pickup_datetime", *(c for c in TRIP_COLUMNS if c not in ("hack_license", "pickup_datetime")))
@@ -60,8 +61,8 @@ def daily_longest_trips(trips: DataFrame, limit: int = 3) -> DataFrame:
     """
     days = trips.select("pickup_datetime", "trip_distance", F.dayofmonth("pickup_datetime").alias("day"))
     longest = top_ranked(days, ["day"], "trip_distance", limit).drop("day")
-    # A sort reads its input twice. Rebalancing lets it reread the winners instead of all trips.
-    return sort_evenly(longest.hint("rebalance"), ["pickup_datetime", "rank"])
+    # A sort reads its input twice. Staging lets it reread the winners instead of all trips.
+    return sort_evenly(stage(longest), ["pickup_datetime", "rank"])
 
 
 def without_excluded(trips: DataFrame, excluded: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from curbside.functions.clock import to_month_text
 from curbside.functions.trips import has_pickup_point, in_rush_hour, pickup_date
 from curbside.operators.skew import key_bucket
 from curbside.schema import PICKUP_POINT
+from curbside.sources.scratch import stage
 
 # 2^14 registers per HyperLogLog sketch: 8 KB, with a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -53,7 +54,7 @@ def frequent_rush_points(trips: DataFrame, min_share: float = 0.002) -> DataFram
     points = trips.where(in_rush_hour() & has_pickup_point()).select(
         *PICKUP_POINT, key_bucket(PICKUP_POINT).alias("bucket")
     )
-    counts = points.groupBy("bucket").count()
+    counts = stage(points.groupBy("bucket").count())
     buckets = counts.withColumn("rush_trips", counts.agg(F.sum("count")).scalar())
     is_frequent = F.col("count") / F.col("rush_trips") >= min_share
     candidates = points.join(F.broadcast(buckets.where(is_frequent).drop("count")), "bucket")

@@ -26,7 +26,7 @@ def trip_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_log_in_time_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip log by pickup time, unknown times first, and then by distance, longest first."""
-    return sort_evenly(trip_log(spark, data_dir), ["pickup_datetime", F.desc("trip_distance")])
+    return sort_evenly(trip_log(spark, data_dir), ["pickup_datetime", "trip_distance"], descending=["trip_distance"])
 
 
 def trips_with_time_of_week(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from curbside.operators.components import connected_components
 from curbside.operators.joins import exclude, fits_broadcast, lookup
 from curbside.operators.ordering import first_rows, number_in_order, sort_evenly, total_before
 from curbside.operators.ranking import rank_by_value, top_ranked
-from curbside.operators.skew import heavy_buckets
+from curbside.operators.skew import heavy_buckets, with_row_id
 from curbside.operators.windows import moving_average
 from curbside.settings import BROADCAST_BYTES
 from curbside.sources.scratch import stage
@@ -60,7 +60,7 @@ def test_lookup_salts_keys_of_different_widths_alike(spark, at_scale):
 
 
 def test_lookup_spreads_identical_rows(spark, at_scale):
-    copies = spark.range(0, 3200, 1, 32).selectExpr("'hot' AS key")
+    copies = spark.range(0, 3200, 1, 1).selectExpr("'hot' AS key")
     joined = lookup(copies, inline_table(spark, [("hot", 1)], "key string, n int"), ["key"])
     assert largest_partition_share(joined) < 0.3
 
@@ -84,8 +84,14 @@ def test_only_overloaded_buckets_are_heavy(spark, at_scale):
     assert list(heavy_buckets(rows, ["key"]).values()) == [5]
 
 
+def test_row_ids_do_not_depend_on_the_order_of_arrival(spark):
+    rows = [("a", None), (None, "a"), ("b", "c"), ("b", "c")]
+    one_way, other_way = (inline_table(spark, r, "x string, y string").coalesce(1) for r in (rows, rows[::-1]))
+    assert_same_rows(with_row_id(one_way, "id"), with_row_id(other_way, "id"))
+
+
 def test_sorting_spreads_a_run_of_ties_and_stays_sorted(spark, at_scale):
-    rows = sort_evenly(spark.range(0, 3200, 1, 32).selectExpr("if(id % 10 = 0, id, 1500) AS value"), ["value"])
+    rows = sort_evenly(spark.range(0, 3200, 1, 1).selectExpr("if(id % 10 = 0, id, 1500) AS value"), ["value"])
     values = [value for (value,) in as_rows(rows)]
     assert values == sorted(values)
     assert largest_partition_share(rows) < 0.3
@@ -98,7 +104,7 @@ def test_first_rows_do_not_depend_on_the_layout(spark):
 
 def test_numbering_has_no_gaps(spark, any_scale):
     values = random.Random(1).choices(range(40), k=300)
-    numbered = number_in_order(scattered(spark, [(v,) for v in values], "value int"), [F.desc("value")])
+    numbered = number_in_order(scattered(spark, [(v,) for v in values], "value int"), ["value"], descending=["value"])
     assert_same_rows(numbered, [(v, n) for n, v in enumerate(sorted(values, reverse=True), start=1)])
 
 
