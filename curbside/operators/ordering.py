@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from curbside.operators.joins import lookup
-from curbside.operators.skew import heavy_buckets, with_row_id
-from curbside.settings import rows_per_task
+from curbside.operators.skew import heavy_buckets, key_bucket, number_copies
+from curbside.settings import rows_per_task, shuffle_partitions
 from curbside.sources.scratch import stage
 
 Order = Sequence[str | Column]
@@ -19,13 +19,15 @@ MAX_SORTED_PARTITIONS = 100_000
 def sort_evenly(rows: DataFrame, columns: Sequence[str], descending: Collection[str] = ()) -> DataFrame:
     """Sort all rows by ``columns``, spreading even a huge run of ties over many partitions.
 
-    A range partitioner cannot cut between equal keys. So if a count of the two leading columns
-    shows that such a run may exist, a row number is made the last key.
+    A range partitioner cannot cut between equal keys. So where a count of the two leading
+    columns shows that such a run may exist, its rows get one more key that tells them apart.
     """
     order = [F.desc(name) if name in descending else F.asc(name) for name in columns]
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if heavy_buckets(rows, columns[:2]):
-        rows, order = with_row_id(rows, "_tie"), [*order, "_tie"]
+    partitions = shuffle_partitions(rows.sparkSession)
+    if heavy := heavy_buckets(rows, columns[:2]):
+        in_run = key_bucket(columns[:2]).isin(list(heavy))
+        runs = number_copies(rows.where(in_run), "_tie").withColumn("_tie", F.xxhash64("*"))
+        rows, order = rows.where(~in_run).unionByName(runs, allowMissingColumns=True), [*order, "_tie"]
     elif partitions <= MAX_SORTED_PARTITIONS:
         return rows.orderBy(*order)
     # A fixed number also keeps adaptive execution from merging the run again, as it compresses so well.

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbside.settings import rows_per_task
+from curbside.settings import rows_per_task, shuffle_partitions
 
 BUCKETS = 1 << 16
 
@@ -33,11 +33,15 @@ def heavy_buckets(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {bucket: math.ceil(count / limit) for bucket, count in large.items() if count > limit}
 
 
-def with_row_id(rows: DataFrame, name: str) -> DataFrame:
-    """Add a unique number by which even identical rows can be sent to different tasks.
+def number_copies(rows: DataFrame, name: str) -> DataFrame:
+    """The same rows, with identical ones numbered from 0 and dealt out over many tasks.
 
-    If a lost task were rerun and routed its rows differently, some would be dropped and others
-    doubled. Each partition is therefore put into an order that depends on its content alone.
+    Copies are counted before they are shuffled and made again afterwards. Unlike a running
+    row number, the result depends on content alone, so a lost task reproduces it exactly.
     """
-    settled = rows.sortWithinPartitions(F.xxhash64(*rows.columns), *rows.columns)
-    return settled.withColumn(name, F.monotonically_increasing_id())
+    run = rows_per_task(rows.sparkSession)
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    runs = counted.withColumn("_first", F.expr(f"explode(sequence(0L, _copies - 1, {run}L))"))
+    dealt = runs.repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "_first")
+    numbers = F.expr(f"explode(sequence(_first, least(_first + {run}, _copies) - 1))")
+    return dealt.select(*rows.columns, numbers.alias(name))

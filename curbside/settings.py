@@ -10,6 +10,11 @@ BROADCAST_BYTES = "spark.curbside.broadcastBytes"
 TREE_ROWS = "spark.curbside.treeRows"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def rows_per_task(spark: SparkSession) -> int:
     """The most rows of one group that a single task is given before the group is split."""
     return int(spark.conf.get(ROWS_PER_TASK, "250000"))

@@ -12,7 +12,7 @@ from curbside.operators.components import connected_components
 from curbside.operators.joins import exclude, fits_broadcast, lookup
 from curbside.operators.ordering import first_rows, number_in_order, sort_evenly, total_before
 from curbside.operators.ranking import rank_by_value, top_ranked
-from curbside.operators.skew import heavy_buckets, with_row_id
+from curbside.operators.skew import heavy_buckets, number_copies
 from curbside.operators.windows import moving_average
 from curbside.settings import BROADCAST_BYTES
 from curbside.sources.scratch import stage
@@ -59,12 +59,18 @@ def test_lookup_salts_keys_of_different_widths_alike(spark, at_scale):
     assert lookup(facts, inline_table(spark, [(1, "one")], "key bigint, name string"), ["key"]).count() == 400
 
 
-def test_lookup_spreads_identical_rows(spark, at_scale):
-    copies = spark.range(0, 3200, 1, 1).selectExpr("'hot' AS key")
+def test_lookup_does_not_gather_identical_rows_from_many_partitions(spark, at_scale):
+    copies = spark.range(0, 3200, 1, 32).selectExpr("'hot' AS key")
     joined = lookup(copies, inline_table(spark, [("hot", 1)], "key string, n int"), ["key"])
     assert largest_partition_share(joined) < 0.3
 
 
+def test_lookup_spreads_a_heavy_key_even_from_one_partition(spark, at_scale):
+    rows = spark.range(0, 3200, 1, 1).selectExpr("'hot' AS key", "id")
+    joined = lookup(rows, inline_table(spark, [("hot", 1)], "key string, n int"), ["key"])
+    assert largest_partition_share(joined) < 0.3
+
+
 def test_broadcast_check_counts_long_text(spark):
     with comparing.settings(spark, {BROADCAST_BYTES: 1000}):
         assert fits_broadcast(inline_table(spark, [("short",), (None,)], "key string"))
@@ -84,10 +90,10 @@ def test_only_overloaded_buckets_are_heavy(spark, at_scale):
     assert list(heavy_buckets(rows, ["key"]).values()) == [5]
 
 
-def test_row_ids_do_not_depend_on_the_order_of_arrival(spark):
-    rows = [("a", None), (None, "a"), ("b", "c"), ("b", "c")]
-    one_way, other_way = (inline_table(spark, r, "x string, y string").coalesce(1) for r in (rows, rows[::-1]))
-    assert_same_rows(with_row_id(one_way, "id"), with_row_id(other_way, "id"))
+def test_copies_are_numbered_and_dealt_out(spark, at_scale):
+    numbered = number_copies(inline_table(spark, [("a",), *[(None,)] * 801], "key string").coalesce(1), "copy")
+    assert_same_rows(numbered, [("a", 0), *((None, n) for n in range(801))])
+    assert largest_partition_share(numbered) < 0.3
 
 
 def test_sorting_spreads_a_run_of_ties_and_stays_sorted(spark, at_scale):
