@@ -19,6 +19,7 @@ from curbside.reports import views
 from curbside.schema import EXCLUSION_SCHEMA
 from curbside.sources import csv
 from curbside.sources.archive import archive_deliveries
+from curbside.sources.stored import read_stored
 from curbside.sources.tables import inline_table
 from curbside.streaming import queries as stream_queries
 from curbside.streaming.deliveries import DeliveryCleaning
@@ -79,6 +80,11 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     DeliveryCleaning(spark, options.folder).start(csv.stream_deliveries(spark, options.inbox)).awaitTermination()
 
 
+def _preview(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Preview a table that a job has stored."""
+    _show(read_stored(spark, options.table))
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one query on a folder of Parquet tables."""
     where_to_write = {"output_dir": options.output_dir} if options.output_dir else {}
@@ -105,6 +111,7 @@ def _parser() -> argparse.ArgumentParser:
     command("load", _load, "inbox", "table").add_argument("--max-files", type=int, help="stop after this many")
     command("validate", _validate, "inbox", "quarantine")
     command("watch", _watch, "inbox", "folder")
+    command("show", _preview, "table")
     query = command("query", _query, "name", "data_dir")
     query.add_argument("--save", help="new Parquet folder for the result, instead of a preview")
     query.add_argument("--output-dir", help="where a job keeps the tables that it writes")

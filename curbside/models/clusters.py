@@ -7,16 +7,13 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from curbside.execution import cached
+from curbside.functions.geo import MILES_PER_LATITUDE, MILES_PER_LONGITUDE
 from curbside.functions.trips import pickup_block
 from curbside.models.features import assembler
 from curbside.models.splits import SEED
 from curbside.schema import PICKUP_POINT
 from curbside.sources.tables import inline_table
 
-# The length of a degree at the latitude of the service area.
-MILES_PER_LONGITUDE = 52.4
-MILES_PER_LATITUDE = 69.0
-
 # How far a finished centre may lie from the mean of its pickups.
 SETTLED_MILES = 0.05
 

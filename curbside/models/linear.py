@@ -38,7 +38,7 @@ class LinearModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model in a folder that does not hold one yet."""
-        files.publish_text(spark, folder, "model.json", json.dumps(asdict(self)))
+        files.publish_text(spark, f"{folder}/model.json", json.dumps(asdict(self)))
 
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:

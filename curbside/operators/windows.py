@@ -1,43 +1,54 @@
-"""Moving averages over series of any length."""
+"""Moving aggregates over series of any length."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from curbside.operators.ordering import Order, number_in_order
+from curbside.operators.ordering import number_in_order
 from curbside.operators.skew import heavy_buckets, key_bucket
 from curbside.settings import rows_per_task
 
 
-def trailing_mean(value: str, by: Sequence[str], order: Order, size: int) -> Column:
-    """The mean of ``value`` over a row and the ``size - 1`` before it, for groups that fit a task."""
-    return F.avg(value).over(Window.partitionBy(*by).orderBy(*order).rowsBetween(1 - size, 0))
+def trailing_mean(value: str, series: WindowSpec, size: int) -> Column:
+    """The mean of the non-null ``value`` of a row and the ``size - 1`` before it."""
+    return F.avg(value).over(series.rowsBetween(1 - size, 0))
 
 
-def moving_average(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], value: str, size: int, name: str
+def look_back(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    reach: int,
+    columns: Callable[[WindowSpec], dict[str, Column]],
 ) -> DataFrame:
-    """Add the mean of the non-null ``value`` of each row and the ``size - 1`` before it in its group.
+    """Add ``columns(series)``: window functions that see at most ``reach`` earlier rows of a group.
 
     Ordinary groups take one shuffle and a window. Heavy groups are numbered by a distributed
     sort and cut into slices of equal length. Each slice also borrows the last rows of the one
     before, so the result is exactly that of a window over the whole group.
     """
-    plain = trailing_mean(value, by, order, size)
+    plain = columns(Window.partitionBy(*by).orderBy(*order))
     heavy = heavy_buckets(rows, by)
     if not heavy:
-        return rows.withColumn(name, plain)
+        return rows.withColumns(plain)
 
     is_heavy = key_bucket(by).isin(list(heavy))
-    length = max(rows_per_task(rows.sparkSession), size)
+    length = max(rows_per_task(rows.sparkSession), reach)
     own_slice = F.expr(f"_position div {length}")
-    last_slice_in_reach = F.expr(f"(_position + {size - 1}) div {length}")
+    last_slice_in_reach = F.expr(f"(_position + {reach}) div {length}")
     sliced = (
         number_in_order(rows.where(is_heavy), [*by, *order], name="_position")
         .withColumn("_slice", F.explode(F.sequence(own_slice, last_slice_in_reach)))
-        .withColumn(name, trailing_mean(value, ["_slice", *by], ["_position"], size))
+        .withColumns(columns(Window.partitionBy("_slice", *by).orderBy("_position")))
         .where(F.col("_slice") == own_slice)
         .drop("_position", "_slice")
     )
-    return rows.where(~is_heavy).withColumn(name, plain).unionByName(sliced)
+    return rows.where(~is_heavy).withColumns(plain).unionByName(sliced)
+
+
+def moving_average(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], value: str, size: int, name: str
+) -> DataFrame:
+    """Add the :func:`trailing_mean` of ``value`` within each group."""
+    return look_back(rows, by, order, size - 1, lambda series: {name: trailing_mean(value, series, size)})

@@ -16,7 +16,7 @@ from curbside.models.training import FOREST, fit_rate_model, predict_rates
 from curbside.quality.cleaning import clean_trips, failed_rule, funnel_from_verdicts
 from curbside.sources.csv import read_trips
 from curbside.sources.scratch import stage
-from curbside.sources.tables import replace_table
+from curbside.sources.stored import store
 
 log = logging.getLogger(__name__)
 
@@ -75,4 +75,4 @@ def score_feed_rates(feed: DataFrame, model_dir: str, output_dir: str) -> DataFr
     """Predict the tariff of each clean feed message with a saved model; return the written table."""
     messages = clean_trips(feed).select("message_id", RATE, *RATE_FEATURES).distinct()
     scored = predict_rates(PipelineModel.load(model_dir), messages)
-    return replace_table(scored.select("message_id", RATE, "predicted_rate_code"), output_dir)
+    return store(scored.select("message_id", RATE, "predicted_rate_code"), output_dir)

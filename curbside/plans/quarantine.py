@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from curbside.execution import run_concurrently
 from curbside.quality.cleaning import clean_trips, rejected_trips
 from curbside.quality.validation import faulty_lines
-from curbside.sources.tables import replace_table
+from curbside.sources.stored import store
 
 
 class SortedTrips(NamedTuple):
@@ -22,11 +22,11 @@ def quarantine_trips(trips: DataFrame, output_dir: str) -> SortedTrips:
     tables = {"clean": clean_trips(trips), "quarantine": rejected_trips(trips)}
 
     def write(name):
-        return replace_table(tables[name], f"{output_dir}/{name}")
+        return store(tables[name], f"{output_dir}/{name}")
 
     return SortedTrips(*run_concurrently(trips.sparkSession, write, tables))
 
 
 def quarantine_lines(lines: DataFrame, quarantine_dir: str) -> DataFrame:
     """Write the faulty ones among archived CSV lines to a table, replacing it, and return that."""
-    return replace_table(faulty_lines(lines), quarantine_dir)
+    return store(faulty_lines(lines), quarantine_dir)

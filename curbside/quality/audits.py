@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.functions.clock import seconds_between
+from curbside.functions.geo import in_service_area, straight_miles
 from curbside.functions.numbers import nan_to_null
 from curbside.functions.trips import has_identity
 from curbside.operators.joins import lookup
-from curbside.schema import TARIFFS, TRIP_COLUMNS, TRIP_IDENTITY
+from curbside.schema import DROPOFF_POINT, PICKUP_POINT, TARIFFS, TRIP_COLUMNS, TRIP_IDENTITY
 from curbside.sources.scratch import stage
 
 
@@ -56,3 +57,39 @@ def duration_mismatches(clean: DataFrame, tolerance_secs: int = 60) -> DataFrame
         (F.col("trip_time_in_secs") - clock_secs).alias("difference_secs"),
     )
     return compared.where(F.abs("difference_secs") > tolerance_secs)
+
+
+def distance_mismatches(clean: DataFrame, tolerance_miles: float = 0.5, max_detour: float = 4.0) -> DataFrame:
+    """The trips whose metered distance does not fit the beeline between their two ends.
+
+    ``too_short`` is less than the beeline, which no road allows. ``too_long`` is more than
+    ``max_detour`` times it, which takes a round trip or a meter left running.
+    """
+    metered, beeline = F.col("trip_distance"), F.col("straight_miles")
+    fault = F.when(metered < beeline - tolerance_miles, "too_short").when(
+        metered > max_detour * (beeline + tolerance_miles), "too_long"
+    )
+    measured = clean.withColumn("straight_miles", straight_miles(PICKUP_POINT, DROPOFF_POINT))
+    return measured.select(*TRIP_IDENTITY, "vendor_id", metered, beeline, fault.alias("fault")).dropna(subset="fault")
+
+
+def coordinate_faults(trips: DataFrame) -> DataFrame:
+    """Per vendor and trip end, why points fall outside the service area.
+
+    ``swapped`` and ``wrong_sign`` could be repaired; ``missing``, ``zero`` and ``impossible``
+    point to the GPS unit; ``elsewhere`` may well be a real trip out of town.
+    """
+
+    def diagnosis(longitude, latitude):
+        return f"""CASE
+            WHEN {in_service_area(longitude, latitude)} THEN NULL
+            WHEN nanvl({longitude}, NULL) IS NULL OR nanvl({latitude}, NULL) IS NULL THEN 'missing'
+            WHEN {longitude} = 0 OR {latitude} = 0 THEN 'zero'
+            WHEN {in_service_area(latitude, longitude)} THEN 'swapped'
+            WHEN {in_service_area(f"-abs({longitude})", f"abs({latitude})")} THEN 'wrong_sign'
+            WHEN abs({longitude}) > 180 OR abs({latitude}) > 90 THEN 'impossible'
+            ELSE 'elsewhere' END"""
+
+    ends = f"stack(2, 'pickup', {diagnosis(*PICKUP_POINT)}, 'dropoff', {diagnosis(*DROPOFF_POINT)})"
+    faults = trips.selectExpr("vendor_id", f"{ends} AS (trip_end, fault)").dropna(subset="fault")
+    return faults.groupBy(*faults.columns).agg(F.count("*").alias("trip_count"))

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from curbside.functions.clock import to_month_text
-from curbside.schema import SERVICE_LATITUDES, SERVICE_LONGITUDES, TARIFFS, TRIP_COLUMNS, TRIP_SCHEMA
+from curbside.functions.geo import in_service_area
+from curbside.schema import DROPOFF_POINT, PICKUP_POINT, TARIFFS, TRIP_COLUMNS, TRIP_SCHEMA
 
 Rules = Mapping[str, str]
 
@@ -25,16 +26,11 @@ def _filled(columns: Iterable[str]) -> str:
     return " AND ".join(conditions)
 
 
-def _in_service_area(end: str) -> str:
-    (south, north), (west, east) = SERVICE_LATITUDES, SERVICE_LONGITUDES
-    return f"{end}_latitude BETWEEN {south}D AND {north}D AND {end}_longitude BETWEEN {west}D AND {east}D"
-
-
 RULES: Rules = {
     "complete": _filled(TRIP_COLUMNS),
     "positive": "trip_distance > 0 AND passenger_count > 0 AND trip_time_in_secs > 0",
     "rate_code": f"rate_code BETWEEN {min(TARIFFS)} AND {max(TARIFFS)}",
-    "area": f"{_in_service_area('pickup')} AND {_in_service_area('dropoff')}",
+    "area": f"{in_service_area(*PICKUP_POINT)} AND {in_service_area(*DROPOFF_POINT)}",
 }
 
 

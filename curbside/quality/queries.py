@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbside.quality import audits, cleaning, outliers, profiling
+from curbside.quality import audits, cleaning, drift, outliers, profiling
+from curbside.schema import TRIP_COLUMNS
 from curbside.sources.tables import read_table
 
 
@@ -105,6 +106,22 @@ def duration_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.duration_mismatches(clean_trips(spark, data_dir))
 
 
+def distance_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean trips whose metered distance is shorter than the beeline, or several times it."""
+    return audits.distance_mismatches(clean_trips(spark, data_dir))
+
+
+def coordinate_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each vendor's points miss the service area, which shows how many could be repaired."""
+    return audits.coordinate_faults(_trips(spark, data_dir))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the feed's clean messages differ from the stored trips: the cue to train again."""
+    messages = cleaning.clean_trips(read_table(spark, data_dir, "trip_feed")).distinct()
+    return drift.feature_drift(clean_trips(spark, data_dir), messages.select(*TRIP_COLUMNS))
+
+
 def pace_outlier_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plausible range of seconds per mile under each tariff, for catching faulty meters."""
     return outliers.pace_limits(clean_trips(spark, data_dir))

@@ -125,3 +125,42 @@ SELECT medallion, pickup_datetime, vendor_id, trip_time_in_secs,
        trip_time_in_secs - clock_secs AS difference_secs
 FROM ({CLEAN_TRIPS}) WHERE abs(difference_secs) > 60
 """
+
+DISTANCE_MISMATCH_AUDIT = f"""
+SELECT medallion, pickup_datetime, vendor_id, trip_distance,
+       sqrt((52.4 * (dropoff_longitude - pickup_longitude)) ** 2
+            + (69 * (dropoff_latitude - pickup_latitude)) ** 2) AS straight_miles,
+       if(trip_distance < straight_miles, 'too_short', 'too_long') AS fault
+FROM ({CLEAN_TRIPS}) WHERE trip_distance NOT BETWEEN straight_miles - 0.5 AND 4 * straight_miles + 2
+"""
+
+COORDINATE_FAULTS = """
+SELECT vendor_id, trip_end,
+       CASE WHEN coalesce(isnan(x + y), true) THEN 'missing' WHEN 0 IN (x, y) THEN 'zero'
+            WHEN y BETWEEN -74.25 AND -73.70 AND x BETWEEN 40.49 AND 40.91 THEN 'swapped'
+            WHEN abs(x) BETWEEN 73.70 AND 74.25 AND abs(y) BETWEEN 40.49 AND 40.91 THEN 'wrong_sign'
+            WHEN abs(x) <= 180 AND abs(y) <= 90 THEN 'elsewhere' ELSE 'impossible' END AS fault,
+       count(*) AS trip_count
+FROM (SELECT vendor_id, 'pickup' AS trip_end, pickup_longitude AS x, pickup_latitude AS y FROM trips
+      UNION ALL SELECT vendor_id, 'dropoff', dropoff_longitude, dropoff_latitude FROM trips)
+WHERE (x BETWEEN -74.25 AND -73.70 AND y BETWEEN 40.49 AND 40.91) IS NOT TRUE
+GROUP BY 1, 2, 3
+"""
+
+FEATURE_DRIFT = f"""
+WITH binned AS (
+    SELECT recent, floor(log2(trip_time_in_secs)) AS trip_time_in_secs, floor(log2(trip_distance)) AS trip_distance,
+           least(passenger_count, 7) AS passenger_count, rate_code, hour(pickup_datetime) AS pickup_hour,
+           dayofweek(pickup_datetime) AS day_of_week, floor(100 * COLUMNS('.*itude'))
+    FROM (SELECT *, false AS recent FROM ({CLEAN_TRIPS})
+          UNION ALL BY NAME SELECT DISTINCT *, true AS recent FROM trip_feed WHERE {FAILED_RULE} IS NULL)
+), shares AS (
+    SELECT variable, count(*) FILTER (NOT recent) AS earlier, count(*) FILTER (recent) AS later,
+           (2 * earlier + 1) / sum(2 * earlier + 1) OVER (PARTITION BY variable) AS p,
+           (2 * later + 1) / sum(2 * later + 1) OVER (PARTITION BY variable) AS q
+    FROM (UNPIVOT binned ON COLUMNS(* EXCLUDE (recent)) INTO NAME variable VALUE bin) GROUP BY variable, bin
+)
+SELECT variable, sum(earlier)::BIGINT AS earlier_trips, sum(later)::BIGINT AS recent_trips,
+       if(least(earlier_trips, recent_trips) > 0, sum((q - p) * (ln(q) - ln(p))), NULL) AS stability_index
+FROM shares GROUP BY 1
+"""

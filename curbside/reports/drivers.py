@@ -7,6 +7,7 @@ a licence's trips to totals before it joins or ranks anything.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbside.functions.clock import hour_start
 from curbside.functions.numbers import nan_to_null
 from curbside.functions.trips import is_zero_trip, pickup_date
 from curbside.operators.ranking import rank_by_value
@@ -55,6 +56,24 @@ def top_drivers_by_date(clean: DataFrame, excluded: DataFrame, limit: int = 3) -
     return allowed.select(*days.columns, rank.alias("rank")).where(F.col("rank") <= limit)
 
 
+def shared_licences(trips: DataFrame, max_cabs: int = 2) -> DataFrame:
+    """The licences that, in some hour, picked up passengers in more cabs than one person could.
+
+    Such a licence is many drivers in one, and it distorts every report on drivers.
+    """
+    known = trips.dropna(subset=["hack_license", "medallion", "pickup_datetime"])
+    hours = known.groupBy("hack_license", hour_start("pickup_datetime")).agg(
+        F.count("*").alias("trips"), F.count_distinct(F.upper(F.trim("medallion"))).alias("cabs")
+    )
+    licences = hours.groupBy("hack_license").agg(
+        F.sum("trips").alias("trip_count"),
+        F.count("*").alias("active_hours"),
+        F.count_if(F.col("cabs") > max_cabs).alias("crowded_hours"),
+        F.max("cabs").alias("peak_cabs"),
+    )
+    return licences.where("crowded_hours > 0")
+
+
 def driver_shifts(clean: DataFrame, break_hours: int = 4) -> DataFrame:
     """Each driver's shifts: runs of trips with at most ``break_hours`` between two pickups.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from curbside.operators.ranking import rank_by_value
 from curbside.quality.queries import clean_trips
-from curbside.reports import demand, drivers, questions, sketches, tariffs
+from curbside.reports import cabs, demand, drivers, questions, sketches, tariffs
 from curbside.schema import TRIP_IDENTITY
 from curbside.sources.tables import read_table
 
@@ -100,6 +100,21 @@ def driver_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return drivers.driver_shifts(clean_trips(spark, data_dir))
 
 
+def shared_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences in use in more than two cabs within one hour, which cannot be one driver."""
+    return drivers.shared_licences(_trips(spark, data_dir))
+
+
+def overlapping_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips that start over a minute before their cab's previous one ends: a clock or meter fault."""
+    return cabs.overlapping_trips(_trips(spark, data_dir))
+
+
+def cab_waiting_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long free cabs wait for a fare in each hour of the day, which shows when there are too many."""
+    return cabs.waiting_by_hour(_trips(spark, data_dir))
+
+
 def hourly_hotspot_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest pickup blocks of each hour of the day."""
     return demand.hourly_hotspot_cells(clean_trips(spark, data_dir))

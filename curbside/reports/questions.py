@@ -1,6 +1,6 @@
 """The six standing business questions. All are asked of the raw, uncleaned trips."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.trips import in_rush_hour, is_zero_trip
@@ -101,5 +101,5 @@ def driver_moving_average_sample(
     """
     order = ["hack_license", *TRIP_ORDER]
     head = without_excluded(trips, excluded).orderBy(*order).limit(limit)
-    mean = trailing_mean("trip_distance", ["hack_license"], TRIP_ORDER, size)
+    mean = trailing_mean("trip_distance", Window.partitionBy("hack_license").orderBy(*TRIP_ORDER), size)
     return head.withColumn("sliding_avg_distance", F.round(mean, 2))

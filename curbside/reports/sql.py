@@ -131,6 +131,30 @@ SELECT hack_license, min(pickup_datetime) AS shift_start, max(dropoff_datetime)
 FROM numbered GROUP BY hack_license, shift
 """
 
+SHARED_LICENCES = """
+SELECT hack_license, sum(trips)::BIGINT AS trip_count, count(*) AS active_hours,
+       count(*) FILTER (cabs > 2) AS crowded_hours, max(cabs) AS peak_cabs
+FROM (SELECT hack_license, count(*) AS trips, count(DISTINCT upper(trim(medallion, ' '))) AS cabs FROM trips
+      WHERE hack_license IS NOT NULL AND medallion IS NOT NULL AND pickup_datetime IS NOT NULL
+      GROUP BY hack_license, date_trunc('hour', pickup_datetime))
+GROUP BY 1 HAVING peak_cabs > 2
+"""
+
+_GAPS = """(
+    SELECT medallion, pickup_datetime, lag(pickup_datetime) OVER cab AS previous_pickup,
+           lag(max(dropoff_datetime)) OVER cab AS previous_dropoff,
+           trunc((epoch_us(pickup_datetime) - epoch_us(previous_dropoff)) / 1e6)::BIGINT AS gap_secs
+    FROM trips WHERE medallion IS NOT NULL AND pickup_datetime IS NOT NULL GROUP BY 1, 2
+    WINDOW cab AS (PARTITION BY medallion ORDER BY pickup_datetime)
+)"""
+
+OVERLAPPING_TRIPS = f"SELECT * EXCLUDE (gap_secs), -gap_secs AS overlap_secs FROM {_GAPS} WHERE gap_secs < -60"
+
+CAB_WAITING_BY_HOUR = f"""
+SELECT hour(previous_dropoff)::INT AS dropoff_hour, count(*) AS waits, avg(gap_secs) AS avg_wait_secs
+FROM {_GAPS} WHERE gap_secs BETWEEN 0 AND 7200 GROUP BY 1
+"""
+
 HOURLY_HOTSPOT_CELLS = f"""
 SELECT pickup_hour,
        (row_number() OVER (PARTITION BY pickup_hour ORDER BY trip_count DESC, cell_x, cell_y))::INT AS position,

@@ -4,14 +4,17 @@ The archive is what line-level validation works on, and restoring it lets the fi
 jobs run again over past deliveries.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from curbside.operators.joins import exclude
 from curbside.operators.ordering import number_rows
 from curbside.schema import LINE_SCHEMA, TRIP_COLUMNS
 from curbside.settings import rows_per_task
 from curbside.sources.csv import delivery_name
-from curbside.sources.files import exists
+from curbside.sources.files import list_names, publishing
 
 
 def archive_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
@@ -33,16 +36,25 @@ def non_blank(lines: DataFrame) -> DataFrame:
 
 
 def restore_deliveries(lines: DataFrame, inbox: str) -> str:
-    """Write archived lines back as CSV deliveries in the new folder ``inbox``, and return it.
+    """Write the archived deliveries that ``inbox`` does not hold yet into it, and return it.
 
-    No task has to write a whole delivery: a long one is cut by line number into pieces, and
-    each piece after the first gets a header of its own. Blank lines are not restored. An
-    inbox that was restored before is kept, so that jobs which track its files know them again.
+    They appear all at once, so a job that watches the inbox never sees half a delivery.
     """
     spark = lines.sparkSession
-    if exists(spark, f"{inbox}/_SUCCESS"):
-        return inbox
-    content = non_blank(lines).withColumn("piece", F.expr(f"line_no div {rows_per_task(spark)}"))
+    if list_names(spark, inbox):
+        present = spark.read.format("binaryFile").load(inbox, recursiveFileLookup=True).select(delivery_name())
+        lines = exclude(lines, present, "file_name")
+    with publishing(spark, f"{inbox}/restored-{uuid.uuid4().hex}") as draft:
+        _pieces(lines).write.option("maxRecordsPerFile", 0).partitionBy("file_name", "piece").text(draft)
+    return inbox
+
+
+def _pieces(lines: DataFrame) -> DataFrame:
+    """The non-blank lines, arranged so that no task has to write a whole delivery.
+
+    A long delivery is cut by line number, and each piece after the first gets its own header.
+    """
+    content = non_blank(lines).withColumn("piece", F.expr(f"line_no div {rows_per_task(lines.sparkSession)}"))
     headers = (
         content.select("file_name", "piece")
         .distinct()
@@ -50,13 +62,9 @@ def restore_deliveries(lines: DataFrame, inbox: str) -> str:
         .where("piece > first_piece")
         .select("file_name", "piece", F.lit(",".join(TRIP_COLUMNS)).alias("line_text"))
     )
-    (
+    return (
         content.unionByName(headers, allowMissingColumns=True)
         .repartition("file_name", "piece")
         .sortWithinPartitions("file_name", "piece", F.asc_nulls_first("line_no"))
         .select("file_name", "piece", "line_text")
-        .write.option("maxRecordsPerFile", 0)
-        .partitionBy("file_name", "piece")
-        .text(inbox)
     )
-    return inbox

@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from curbside.schema import EXCLUSION_SCHEMA, TRIP_SCHEMA
-from curbside.sources.files import absolute_path
+from curbside.sources.files import absolute_path, list_names
 from curbside.sources.tables import FILES_PER_BATCH
 
 # RFC 4180: a quote inside a quoted field is doubled, and a backslash is ordinary text.
 DIALECT = {"escape": '"'}
 
+# The names of what Spark leaves in a CSV folder, whether it finishes or is stopped.
+_EXPORTED = re.compile(r"\.?(part-.*\.csv|_SUCCESS)(\.crc)?|_temporary")
+
 # How a field's text becomes each type. Bare casts would also take Java's literals ("3f", "0x1p3")
 # and "nan" for numbers, and "2024" for a time. Regular expressions could rule those out more
 # briefly, but they double the cost of reading.
@@ -61,6 +64,7 @@ def delivery_name() -> Column:
     """The name of the delivery from which a row of a file scan comes."""
     path = F.col("_metadata.file_path")
     folder = F.substring_index(F.substring_index(path, "/file_name=", -1), "/", 1)
+    folder = F.replace(folder, F.lit("__HIVE_DEFAULT_PARTITION__"))
     # A folder name is escaped twice: as a partition value, and again as part of a URI.
     in_pieces = F.when(path.contains("/file_name="), _percent_decoded(_percent_decoded(folder)))
     return in_pieces.otherwise(_percent_decoded(F.col("_metadata.file_name"))).alias("file_name")
@@ -108,8 +112,12 @@ def write_export(rows: DataFrame, folder: str) -> None:
     """Write ``rows`` as a headered CSV folder, replacing an earlier export.
 
     Every value survives :func:`read_export`, except that empty text comes back as null.
-    Each partition becomes one file, so sorted rows stay sorted in file name order.
+    Each partition becomes one file, so sorted rows stay sorted in file name order. A folder
+    that holds anything but an export is refused, so that a mistyped path destroys nothing.
     """
+    foreign = [name for name in list_names(rows.sparkSession, folder, hidden=True) if not _EXPORTED.fullmatch(name)]
+    if foreign:
+        raise FileExistsError(f"{folder} holds {foreign[0]}, which is not part of an export")
     times = [field.name for field in rows.schema if isinstance(field.dataType, TimestampNTZType)]
     printable = rows.withColumns({name: rows[name].cast("string") for name in times})
     printable.write.option("maxRecordsPerFile", 0).csv(

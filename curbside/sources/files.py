@@ -1,6 +1,9 @@
 """Small file operations through Hadoop's file system API, so they work on any shared store."""
 
+import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -16,13 +19,13 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getPath()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of a folder's visible entries; none if the folder does not exist."""
+def list_names(spark: SparkSession, folder: str, hidden: bool = False) -> list[str]:
+    """The sorted names in a folder, if it exists. ``hidden`` includes those that Spark does not read."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(name for name in names if hidden or not name.startswith(("_", ".")))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -34,24 +37,29 @@ def exists(spark: SparkSession, path: str) -> bool:
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)
-    stream = file_system.open(location)
-    try:
+    with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
-
-
-def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
-    """Create a small file that readers see either whole or not at all. It must be new."""
-    file_system, draft = _locate(spark, f"{folder}/.{uuid.uuid4().hex}")
-    _, target = _locate(spark, f"{folder}/{name}")
-    stream = file_system.create(draft, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
-    if file_system.exists(target) or not file_system.rename(draft, target):
-        raise FileExistsError(f"{folder}/{name} was written by another process")
+
+
+@contextmanager
+def publishing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give a hidden draft path to write to, then make the finished draft the new file or folder ``path``.
+
+    Readers thus see all of it or nothing.
+    """
+    draft = f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}"
+    yield draft
+    file_system, target = _locate(spark, path)
+    if file_system.exists(target) or not file_system.rename(_locate(spark, draft)[1], target):
+        raise FileExistsError(f"{path} exists already")
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small new file that readers see either whole or not at all."""
+    with publishing(spark, path) as draft:
+        file_system, location = _locate(spark, draft)
+        with closing(file_system.create(location, False)) as stream:
+            stream.write(text.encode())
 
 
 def create_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:

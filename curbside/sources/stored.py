@@ -8,7 +8,8 @@ or stream batches) went into it::
     <table>/commits/00000000.json
     <table>/data/<id>/part=<partition>/*.parquet
 
-Until the commit file appears, readers see the earlier table. A table has one writer at a time.
+Until the commit file appears, readers see the earlier table. Nothing is ever overwritten or
+deleted. A table has one writer at a time.
 """
 
 import json
@@ -36,7 +37,7 @@ class StoredTable:
         self.schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
         self._partition = F.lit("all") if partition is None else F.nvl(partition.cast("string"), F.lit("none"))
         self._commits = 0
-        self._inputs: set[str] = set()
+        self._inputs: dict[str, list[str]] = {}
         self._folders: dict[str, list[str]] = {}
 
     def pending(self, inputs: Iterable[str]) -> list[str]:
@@ -44,10 +45,6 @@ class StoredTable:
         self._catch_up()
         return [name for name in inputs if name not in self._inputs]
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions into which ``rows`` fall."""
-        return [row[0] for row in rows.select(self._partition).distinct().collect()]
-
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The committed rows, or those of some partitions. Later commits do not affect the result."""
         self._catch_up()
@@ -57,6 +54,20 @@ class StoredTable:
             return inline_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """The committed rows of the partitions into which ``rows`` fall."""
+        return self.read(self._partitions_of(rows))
+
+    def read_changed_by(self, inputs: Iterable[str]) -> DataFrame:
+        """The committed rows of the partitions into which ``inputs`` went."""
+        self._catch_up()
+        return self.read({partition for name in inputs for partition in self._inputs[name]})
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the table."""
+        self._catch_up()
+        self._commit(rows, [], replaced=list(self._folders))
+
     def append(self, rows: DataFrame, inputs: Collection[str] = ()) -> None:
         """Add ``rows``, unless the ``inputs`` they come from are already in the table."""
         if not self._holds(inputs):
@@ -75,10 +86,9 @@ class StoredTable:
         """
         if self._holds(inputs):
             return
-        replaced = []
         if self._folders:
             changes = stage(changes)
-            replaced = [name for name in self.partitions_of(changes) if name in self._folders]
+        replaced = self._partitions_of(changes)
         rows = combine(self.read(replaced), changes) if replaced else changes
         self._commit(rows, inputs, replaced, rebalance=True)
 
@@ -92,7 +102,7 @@ class StoredTable:
     def unused_folders(self) -> list[str]:
         """Folders that merges have superseded or stopped runs have left behind.
 
-        The table never deletes anything. Its owner can remove these while no job uses it.
+        The table's owner can remove these while no job uses it.
         """
         self._catch_up()
         used = {folder for folders in self._folders.values() for folder in folders}
@@ -106,6 +116,12 @@ class StoredTable:
             raise ValueError(f"Some of the inputs are already in {self.path}; pass only the pending ones")
         return bool(inputs) and not pending
 
+    def _partitions_of(self, rows: DataFrame) -> list[str]:
+        self._catch_up()
+        if not self._folders:
+            return []
+        return [name for (name,) in rows.select(self._partition).distinct().collect() if name in self._folders]
+
     def _partition_folders(self, write: str) -> dict[str, str]:
         names = files.list_names(self.spark, f"{self.path}/{write}")
         return {unquote(name.removeprefix("part=")): f"{write}/{name}" for name in names}
@@ -119,18 +135,38 @@ class StoredTable:
             # Adaptive execution gathers small partitions and splits large ones into even files.
             divided = divided.hint("rebalance", "part")
         divided.write.partitionBy("part").parquet(f"{self.path}/{write}")
-        record = {"inputs": list(inputs), "replaced": replaced, "added": self._partition_folders(write)}
-        files.publish_text(self.spark, f"{self.path}/commits", self._next_commit(), json.dumps(record))
-
-    def _next_commit(self) -> str:
-        return f"{self._commits:08d}.json"
+        record = {
+            "columns": self.schema.toDDL(),
+            "inputs": list(inputs),
+            "replaced": replaced,
+            "added": self._partition_folders(write),
+        }
+        files.publish_text(self.spark, _commit_file(self.path, self._commits), json.dumps(record))
 
     def _catch_up(self) -> None:
-        while files.exists(self.spark, commit := f"{self.path}/commits/{self._next_commit()}"):
+        while files.exists(self.spark, commit := _commit_file(self.path, self._commits)):
             record = json.loads(files.read_text(self.spark, commit))
-            self._inputs.update(record["inputs"])
+            self._inputs.update(dict.fromkeys(record["inputs"], list(record["added"])))
             for name in record["replaced"]:
                 del self._folders[name]
             for name, folder in record["added"].items():
                 self._folders.setdefault(name, []).append(folder)
             self._commits += 1
+
+
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Make ``rows`` the content of the undivided table at ``path``, and read it back."""
+    table = StoredTable(rows.sparkSession, path, rows.schema)
+    table.replace(rows)
+    return table.read()
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any stored table."""
+    if not files.exists(spark, _commit_file(path, 0)):
+        raise FileNotFoundError(f"{path} is not a stored table")
+    return StoredTable(spark, path, json.loads(files.read_text(spark, _commit_file(path, 0)))["columns"]).read()
+
+
+def _commit_file(path: str, number: int) -> str:
+    return f"{path}/commits/{number:08d}.json"

@@ -36,12 +36,6 @@ def stream_table(
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as the Parquet table at ``path``, in place of an earlier one, and read it back."""
-    rows.write.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def inline_table(spark: SparkSession, rows: Iterable[Sequence], columns: str | StructType) -> DataFrame:
     """Turn a few Python rows into a typed table.
 

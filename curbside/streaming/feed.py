@@ -22,7 +22,7 @@ def unseen_messages(batch: DataFrame, seen: StoredTable) -> DataFrame:
 
     A redelivery repeats the whole row, so only the dates that occur in the batch are searched.
     """
-    earlier = seen.read(seen.partitions_of(batch)).select("message_id")
+    earlier = seen.read_beside(batch).select("message_id")
     return batch.distinct().join(earlier, "message_id", "left_anti")
 
 

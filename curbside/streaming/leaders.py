@@ -36,7 +36,7 @@ class EveningHotspots(StreamJob):
         counts = batch.groupBy(*self._KEYS).agg(F.count("*").alias("trip_count"))
         self.counts.merge(counts, lambda stored, new: add_totals(stored, new, self._KEYS), inputs)
 
-        changed_dates = self.counts.read(self.counts.partitions_of(batch))
+        changed_dates = self.counts.read_changed_by(inputs)
         busiest = first_in_group(changed_dates, ["pickup_date"], [F.desc("trip_count"), *PICKUP_POINT], self.limit)
         self.ranking.merge(
             busiest, lambda stored, new: stored.join(new, "pickup_date", "left_anti").unionByName(new), inputs

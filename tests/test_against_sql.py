@@ -31,6 +31,7 @@ SIZE_DEPENDENT = [
     "trips_without_excluded",
     "longest_trips_by_date_and_rate",
     "repeated_trip_audit",
+    "overlapping_trips",
     "hotspot_areas",
     "stream_daily_longest_trips",
 ]

@@ -18,6 +18,7 @@ from curbside.quality.sql import CLEANING_FUNNEL, FAILED_RULE
 from curbside.reports import sql as report_sql
 from curbside.schema import EXCLUSION_SCHEMA, FEED_SCHEMA, TRIP_COLUMNS
 from curbside.sources.archive import restore_deliveries
+from curbside.sources.stored import read_stored
 from curbside.sources.tables import read_table
 from tests.comparing import as_rows, assert_matches_sql, assert_same_rows, run_sql, sort_key
 from tests.samples import HEADER, frame, line, message, trip
@@ -182,7 +183,7 @@ class TestCommandLine:
             cli.main(["load", inbox, str(tmp_path / "table")])
         assert capsys.readouterr().out == "Loaded 1 files\nLoaded 0 files\n"
         cli.main(["validate", inbox, str(tmp_path / "faults")])
-        faults = spark.read.parquet(str(tmp_path / "faults")).drop("line_text")
+        faults = read_stored(spark, str(tmp_path / "faults")).drop("line_text")
         assert_same_rows(faults, [("day1.csv", 4, 14, "bad_field", "rate_code")])
 
     def test_list_and_query(self, spark, odd_dir, tmp_path, capsys):

@@ -10,11 +10,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from curbside.operators.totals import add_totals
-from curbside.schema import TRIP_COLUMNS
+from curbside.schema import LINE_SCHEMA, TRIP_COLUMNS
 from curbside.sources import csv, files
 from curbside.sources.archive import archive_deliveries, restore_deliveries
 from curbside.sources.scratch import shared_folder, stage
-from curbside.sources.stored import StoredTable
+from curbside.sources.stored import StoredTable, read_stored, store
 from curbside.sources.tables import inline_table, read_table
 from tests.comparing import assert_same_rows, settings
 from tests.samples import HEADER, NAN, SKIPPED_TIME, frame, line, trip
@@ -72,6 +72,24 @@ def test_export_replaces_the_earlier_one_and_reads_back_without_loss(spark, tmp_
     assert all(part.read_bytes().startswith(f"{HEADER}\n".encode()) for part in Path(folder).glob("*.csv"))
 
 
+@pytest.mark.parametrize("name", ["delivery.csv", ".git"])
+def test_export_refuses_a_folder_that_holds_something_else(spark, tmp_path, name):
+    (tmp_path / name).write_text("precious")
+    with pytest.raises(FileExistsError, match=name):
+        csv.write_export(spark.range(1), str(tmp_path))
+    assert (tmp_path / name).read_text() == "precious"
+
+
+def test_restoring_again_adds_only_the_new_deliveries(spark, tmp_path):
+    def archive(*names):
+        return inline_table(spark, [(name, n, line()) for name in names for n in (1, 2)], LINE_SCHEMA)
+
+    restore_deliveries(archive("a:1.csv", ""), str(tmp_path))
+    restore_deliveries(archive("a:1.csv", "", "../b.csv"), str(tmp_path))
+    names = csv.read_deliveries(spark, str(tmp_path)).select("file_name")
+    assert_same_rows(names, [("a:1.csv",), ("",), ("../b.csv",)])
+
+
 def test_archive_numbers_the_lines_of_a_file_that_is_read_in_splits(spark, tmp_path):
     texts = {"big.csv": [HEADER, "", *(line(medallion=n) for n in range(200))], "small.csv": ["only"]}
     for name, lines in texts.items():
@@ -83,7 +101,7 @@ def test_archive_numbers_the_lines_of_a_file_that_is_read_in_splits(spark, tmp_p
 
 def test_a_long_delivery_is_restored_in_short_pieces(spark, at_scale, odd_dir, tmp_path):
     restore_deliveries(read_table(spark, odd_dir, "trip_csv_lines"), str(tmp_path / "inbox"))
-    pieces = list((tmp_path / "inbox" / "file_name=plain.csv").rglob("*.txt"))
+    pieces = list((tmp_path / "inbox").glob("*/file_name=plain.csv/*/*.txt"))
     assert len(pieces) > 3
     assert max(len(piece.read_bytes().splitlines()) for piece in pieces) <= 21
 
@@ -153,8 +171,17 @@ class TestStoredTable:
         assert open_table().pending(["0", "1", "2"]) == []
 
 
+def test_replacing_a_table_leaves_running_readers_their_rows(spark, tmp_path):
+    earlier = store(spark.range(2), str(tmp_path))
+    store(spark.range(5, 6), str(tmp_path))
+    assert_same_rows(read_stored(spark, str(tmp_path)), [(5,)])
+    assert_same_rows(earlier, [(0,), (1,)])
+    with pytest.raises(FileNotFoundError):
+        read_stored(spark, str(tmp_path / "absent"))
+
+
 def test_a_published_file_is_never_replaced(spark, tmp_path):
-    files.publish_text(spark, str(tmp_path), "note", "first ✓")
+    files.publish_text(spark, str(tmp_path / "note"), "first ✓")
     with pytest.raises(FileExistsError):
-        files.publish_text(spark, str(tmp_path), "note", "second")
+        files.publish_text(spark, str(tmp_path / "note"), "second")
     assert files.read_text(spark, str(tmp_path / "note")) == "first ✓"
