@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -37,8 +38,8 @@ def run_concurrently(
     """Apply ``action`` to independent items at once and return the results in item order.
 
     One action alone leaves executors idle between its stages; several fill those gaps.
-    Each thread inherits the caller's job group and scheduler pool.
+    Each thread inherits the caller's job group, scheduler pool and scratch block.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]

@@ -17,6 +17,9 @@ from curbside.sources.tables import inline_table
 # How far a finished centre may lie from the mean of its pickups.
 SETTLED_MILES = 0.05
 
+# The service area has about 230,000 blocks, which a few tasks handle faster than many.
+_BLOCK_PARTITIONS = 4
+
 _MAX_PASSES = 200
 _CLUSTER_COLUMNS = (
     "cluster_id int, centre_longitude double, centre_latitude double, "
@@ -49,7 +52,8 @@ def _cluster_blocks(points: DataFrame, count: int, seed: int) -> list[Centre]:
         (F.avg("pickup_latitude") * MILES_PER_LATITUDE).alias("y"),
         F.count("*").alias("trips"),
     )
-    with cached(blocks.repartition(4, "cell_x").sortWithinPartitions("cell_x", "cell_y")) as blocks:
+    # The seeded choice of starting centres repeats only if the blocks come in a fixed order.
+    with cached(blocks.repartition(_BLOCK_PARTITIONS, "cell_x").sortWithinPartitions("cell_x", "cell_y")) as blocks:
         if blocks.count() <= count or count == 1:
             found = blocks.select("x", "y").take(count)
         else:

@@ -1,4 +1,4 @@
-"""Uses of the tariff classifiers beyond a single fit: choosing a depth, and reviewing bills."""
+"""Uses of the tariff classifiers beyond a single fit: choosing a depth, and finding miscoded trips."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -20,6 +20,15 @@ _TUNING_COLUMNS = (
     "max_depth int, train_rows bigint, validation_rows bigint, test_rows bigint, "
     "validation_accuracy double, is_best boolean, test_accuracy double"
 )
+_SUSPECT_COLUMNS = (
+    *TRIP_IDENTITY,
+    "hack_license",
+    "vendor_id",
+    *RATE_FEATURES,
+    RATE,
+    "predicted_rate_code",
+    "probability",
+)
 
 
 class Tuning(NamedTuple):
@@ -67,7 +76,7 @@ def suspect_rate_codes(
 ) -> DataFrame:
     """The trips for which a forest confidently predicts another tariff than the recorded one.
 
-    Two precautions keep the list worth a billing clerk's time. Each trip is judged by a forest
+    Two precautions keep the list worth a billing clerk's time. Each trip is scored by a forest
     trained on the other folds, so a wrong code cannot vouch for itself. And a code is disputed
     only if the forests recognise at least ``min_recall`` of its trips: a negotiated fare does
     not show in the route, so failing to see one is no evidence against it.
@@ -76,27 +85,20 @@ def suspect_rate_codes(
     with cached(folded.select(*RATE_FEATURES, RATE, "fold")) as examples:
         classes = rate_classes(examples)
 
-        def judge_of(fold):
+        def forest_for(fold):
             with rate_trainer(examples.where(F.col("fold") != fold), classes) as fit:
                 return fit(FOREST)
 
-        judges = run_concurrently(clean.sparkSession, judge_of, range(folds))
+        forests = run_concurrently(clean.sparkSession, forest_for, range(folds))
 
-    scored = (predict_rates(judge, folded.where(F.col("fold") == fold)) for fold, judge in enumerate(judges))
+    parts = (predict_rates(forest, folded.where(F.col("fold") == fold)) for fold, forest in enumerate(forests))
+    scored = reduce(DataFrame.unionByName, parts)
     recorded_chance = F.col("chances")[class_index(classes).cast("int")]
-    verdicts = stage(
-        reduce(DataFrame.unionByName, scored).select(
-            *TRIP_IDENTITY,
-            "hack_license",
-            "vendor_id",
-            "trip_distance",
-            RATE,
-            "predicted_rate_code",
-            "probability",
-            recorded_chance.alias("recorded_probability"),
-        )
-    )
     agrees = F.col("predicted_rate_code") == F.col(RATE)
-    recall = verdicts.groupBy(RATE).agg(F.avg(agrees.cast("double"))).collect()
+    details = F.struct(*_SUSPECT_COLUMNS, recorded_chance.alias("recorded_probability"))
+    suspect = F.when(~agrees & (F.col("probability") >= min_probability), details)
+    outcomes = stage(scored.select(RATE, agrees.alias("agrees"), suspect.alias("suspect")))
+
+    recall = outcomes.groupBy(RATE).agg(F.expr("avg(double(agrees))")).collect()
     recognised = [code for code, share in recall if share >= min_recall]
-    return verdicts.where(~agrees & (F.col("probability") >= min_probability) & F.col(RATE).isin(recognised))
+    return outcomes.where(F.isnotnull("suspect") & F.col(RATE).isin(recognised)).select("suspect.*")

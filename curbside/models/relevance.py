@@ -4,10 +4,10 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame
 
-from curbside.execution import run_concurrently
-from curbside.models.features import DURATION, DURATION_FEATURES, RATE_FEATURES
+from curbside.execution import cached, run_concurrently
+from curbside.models.features import DURATION, DURATION_FEATURES, RATE, RATE_FEATURES, rate_classes
 from curbside.models.moments import moments_of
-from curbside.models.training import FOREST, fit_duration_model, fit_rate_model, learner
+from curbside.models.training import FOREST, duration_trainer, learner, rate_trainer
 from curbside.schema import DROPOFF_POINT, PICKUP_POINT
 from curbside.sources.tables import inline_table
 
@@ -28,14 +28,18 @@ def feature_correlations(trips: DataFrame) -> DataFrame:
 
 def forest_importances(training: DataFrame) -> DataFrame:
     """Each feature's share of the impurity that the duration forest and the tariff forest remove."""
-    tasks = {"duration": (fit_duration_model, DURATION_FEATURES), "rate": (fit_rate_model, RATE_FEATURES)}
-
-    def ranking(task):
-        fit, features = tasks[task]
-        forest = learner(fit(training, FOREST))
-        shares = sorted(zip(features, forest.featureImportances.toArray(), strict=True), key=lambda s: -s[1])
-        return [(task, position, *share) for position, share in enumerate(shares, start=1)]
-
     spark = training.sparkSession
-    rows = [row for ranked in run_concurrently(spark, ranking, tasks) for row in ranked]
+    features = {"duration": DURATION_FEATURES, "rate": RATE_FEATURES}
+    with (
+        cached(training.select(*VARIABLES, RATE)) as examples,
+        duration_trainer(examples) as fit_duration,
+        rate_trainer(examples, rate_classes(examples)) as fit_rate,
+    ):
+        forests = run_concurrently(spark, lambda fit: learner(fit(FOREST)), [fit_duration, fit_rate])
+
+    rows = []
+    for task, forest in zip(features, forests, strict=True):
+        shares = dict(zip(features[task], forest.featureImportances.toArray(), strict=True))
+        ranked = sorted(shares, key=shares.get, reverse=True)
+        rows += [(task, position, name, shares[name]) for position, name in enumerate(ranked, start=1)]
     return inline_table(spark, rows, "task string, position int, feature string, importance double")

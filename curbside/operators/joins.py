@@ -26,8 +26,10 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (table.agg(F.sum(size)).first()[0] or 0) <= broadcast_bytes(table.sparkSession)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to ``table`` on ``keys``, with null as a key like any other.
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", match_nulls: bool = True
+) -> DataFrame:
+    """Join ``rows`` to ``table`` on ``keys``; by default null is a key like any other.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The result has the columns
     of ``rows``, then the table's other columns.
@@ -36,17 +38,23 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     Otherwise both sides are shuffled, and heavy keys are salted across several tasks.
     ``table`` is evaluated twice, so stage it first if it is costly.
     """
+
+    def join(left, right, on):
+        renamed = {key: f"_table_{key}" for key in on}
+        condition = [F.expr(f"`{key}` {'<=>' if match_nulls else '='} `{other}`") for key, other in renamed.items()]
+        return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
     if fits_broadcast(table):
-        return _join(rows, F.broadcast(table), keys, how)
+        return join(rows, F.broadcast(table), keys)
     if how in ("left_semi", "left_anti"):
         table = table.select(*keys).distinct()
     heavy = heavy_buckets(rows, keys)
     if not heavy:
-        return _join(rows, table, keys, how)
+        return join(rows, table, keys)
 
     # At most one row per hash bucket, whatever the size of the data.
     spread = F.broadcast(inline_table(rows.sparkSession, heavy.items(), "_bucket bigint, _tasks int"))
-    bucket = key_bucket([F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    bucket = key_bucket(keys, rows.schema)
     tasks = F.coalesce("_tasks", F.lit(1))
 
     def salted(side, salt):
@@ -58,15 +66,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     scatter = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), tasks)
     salted_rows = salted(rows, F.when(tasks > 1, scatter).otherwise(0))
     salted_table = salted(table, F.explode(F.sequence(F.lit(0), tasks - 1)))
-    return _join(salted_rows, salted_table, [*keys, "_salt"], how).drop("_salt")
-
-
-def exclude(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` is not in ``listed``. Null matches nothing, on either side."""
-    return lookup(rows, listed.select(key).dropna(), [key], "left_anti")
+    return join(salted_rows, salted_table, [*keys, "_salt"]).drop("_salt")
 
 
-def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    renamed = {key: f"_table_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+def exclude(rows: DataFrame, listed: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose key is not in ``listed``. Null matches nothing, on either side."""
+    return lookup(rows, listed.select(*keys), keys, "left_anti", match_nulls=False)

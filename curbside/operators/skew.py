@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from curbside.settings import rows_per_task, shuffle_partitions
 
@@ -19,9 +20,10 @@ BUCKETS = 1 << 16
 _SKEW_FACTOR = 4
 
 
-def key_bucket(keys: Sequence[str | Column]) -> Column:
-    """The hash bucket of a key."""
-    return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS))
+def key_bucket(keys: Sequence[str], types: StructType | None = None) -> Column:
+    """The hash bucket of a key. Tables agree on it if their keys are given the same ``types``."""
+    typed = [F.col(key).try_cast(types[key].dataType) if types else key for key in keys]
+    return F.pmod(F.xxhash64(*typed), F.lit(BUCKETS))
 
 
 def heavy_buckets(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:

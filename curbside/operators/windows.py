@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from curbside.operators.joins import exclude
 from curbside.operators.ordering import number_in_order
 from curbside.operators.skew import heavy_buckets, key_bucket
 from curbside.settings import rows_per_task
@@ -21,34 +22,49 @@ def look_back(
     order: Sequence[str],
     reach: int,
     columns: Callable[[WindowSpec], dict[str, Column]],
+    without: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``columns(series)``: window functions that see at most ``reach`` earlier rows of a group.
 
     Ordinary groups take one shuffle and a window. Heavy groups are numbered by a distributed
     sort and cut into slices of equal length. Each slice also borrows the last rows of the one
     before, so the result is exactly that of a window over the whole group.
+
+    ``without`` lists the keys of groups to leave out. Even if it is too large to broadcast, it
+    costs ``rows`` no further shuffle: the join reuses that of the window.
     """
-    plain = columns(Window.partitionBy(*by).orderBy(*order))
+
+    def allowed(part: DataFrame, keys_in_part: Column) -> DataFrame:
+        return part if without is None else exclude(part, without.where(keys_in_part), *by)
+
     heavy = heavy_buckets(rows, by)
+    is_heavy = key_bucket(by, rows.schema).isin(list(heavy)) if heavy else F.lit(False)
+    plain = columns(Window.partitionBy(*by).orderBy(*order))
+    ordinary = allowed(rows.where(~is_heavy).withColumns(plain), ~is_heavy)
     if not heavy:
-        return rows.withColumns(plain)
+        return ordinary
 
-    is_heavy = key_bucket(by).isin(list(heavy))
     length = max(rows_per_task(rows.sparkSession), reach)
     own_slice = F.expr(f"_position div {length}")
     last_slice_in_reach = F.expr(f"(_position + {reach}) div {length}")
     sliced = (
-        number_in_order(rows.where(is_heavy), [*by, *order], name="_position")
+        number_in_order(allowed(rows.where(is_heavy), is_heavy), [*by, *order], name="_position")
         .withColumn("_slice", F.explode(F.sequence(own_slice, last_slice_in_reach)))
         .withColumns(columns(Window.partitionBy("_slice", *by).orderBy("_position")))
         .where(F.col("_slice") == own_slice)
         .drop("_position", "_slice")
     )
-    return rows.where(~is_heavy).withColumns(plain).unionByName(sliced)
+    return ordinary.unionByName(sliced)
 
 
 def moving_average(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], value: str, size: int, name: str
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    size: int,
+    name: str,
+    without: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the :func:`trailing_mean` of ``value`` within each group."""
-    return look_back(rows, by, order, size - 1, lambda series: {name: trailing_mean(value, series, size)})
+    """Add the :func:`trailing_mean` of ``value`` within each group that is not in ``without``."""
+    return look_back(rows, by, order, size - 1, lambda series: {name: trailing_mean(value, series, size)}, without)

@@ -13,10 +13,12 @@ from curbside.models.features import DURATION, DURATION_FEATURES, RATE, RATE_FEA
 from curbside.models.metrics import CLASSIFICATION_METRICS, REGRESSION_METRICS
 from curbside.models.splits import keyed_split
 from curbside.models.training import FOREST, fit_rate_model, predict_rates
-from curbside.quality.cleaning import clean_trips, failed_rule, funnel_from_verdicts
+from curbside.quality.cleaning import clean_trips, failed_rule, funnel_of_checked
 from curbside.sources.csv import read_trips
-from curbside.sources.scratch import stage
+from curbside.sources.files import publishing
+from curbside.sources.scratch import scratch_block, stage
 from curbside.sources.stored import store
+from curbside.sources.tables import detach
 
 log = logging.getLogger(__name__)
 
@@ -32,19 +34,21 @@ class ModellingRun(NamedTuple):
 def run_modelling(spark: SparkSession, input_path: str) -> ModellingRun:
     """Clean the delivered trips, then compare three duration and three tariff models on one split.
 
-    One pass over the CSV parses, judges and splits every trip. It keeps only the numbers that
+    One pass over the CSV parses, checks and splits every trip. It keeps only the numbers that
     the models need and the rule that a trip failed, which is all the funnel needs.
     """
-    judged = keyed_split(with_features(read_trips(spark, input_path))).withColumn("rule", failed_rule())
+    trips = keyed_split(with_features(read_trips(spark, input_path))).withColumn("rule", failed_rule())
     needed = dict.fromkeys([*DURATION_FEATURES, DURATION, *RATE_FEATURES, RATE, "is_training", "rule"])
-    verdicts = stage(judged.select(*needed))
+    with scratch_block():
+        checked = stage(trips.select(*needed))
+        funnel = detach(funnel_of_checked(checked))
+        for step in funnel.collect():
+            log.info("Cleaning step '%s' removes %d trips and leaves %d", step.rule, step.rows_removed, step.rows_left)
 
-    funnel = funnel_from_verdicts(verdicts)
-    for step in funnel.collect():
-        log.info("Cleaning step '%s' removes %d trips and leaves %d", step.rule, step.rows_removed, step.rows_left)
+        split = checked.where("rule IS NULL")
+        comparisons = [compare_regressors, compare_classifiers]
+        duration, rate = run_concurrently(spark, lambda compare: compare(split), comparisons)
 
-    split = verdicts.where("rule IS NULL")
-    duration, rate = run_concurrently(spark, lambda compare: compare(split), [compare_regressors, compare_classifiers])
     scores = (
         duration.scores.withColumn("task", F.lit("duration"))
         .unionByName(rate.scores.withColumn("task", F.lit("rate")), allowMissingColumns=True)
@@ -53,21 +57,19 @@ def run_modelling(spark: SparkSession, input_path: str) -> ModellingRun:
     return ModellingRun(scores, funnel, {"duration": duration.models, "rate": rate.models})
 
 
-def publish_rate_model(trips: DataFrame, model_dir: str, probe: DataFrame | None = None) -> PipelineModel:
-    """Train the tariff forest on all clean trips and save it to the new folder ``model_dir``.
+def publish_rate_model(trips: DataFrame, model_dir: str, probe: DataFrame) -> PipelineModel:
+    """Train the tariff forest on all clean trips and save it as the new folder ``model_dir``.
 
-    The saved pipeline includes its feature order and label mapping. Given ``probe`` trips,
-    the job also loads it back and fails unless it predicts the same for them.
+    The saved pipeline includes its feature order and label mapping. The folder appears only
+    once a loaded copy has predicted the same as the original for the ``probe`` trips.
     """
     model = fit_rate_model(clean_trips(trips), FOREST)
-    model.save(model_dir)
-    if probe is not None:
-        expected = predict_rates(model, clean_trips(probe)).select(
-            *RATE_FEATURES, F.col("predicted_rate_code").alias("expected")
-        )
-        reloaded = predict_rates(PipelineModel.load(model_dir), expected)
+    original = predict_rates(model, clean_trips(probe)).selectExpr(*RATE_FEATURES, "predicted_rate_code AS expected")
+    with publishing(trips.sparkSession, model_dir) as draft:
+        model.save(draft)
+        reloaded = predict_rates(PipelineModel.load(draft), original)
         if changed := reloaded.where("predicted_rate_code != expected").count():
-            raise RuntimeError(f"The model saved in {model_dir} predicts {changed} trips differently")
+            raise RuntimeError(f"Once saved and loaded, the model predicts {changed} trips differently")
     return model
 
 

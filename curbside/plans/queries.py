@@ -10,32 +10,30 @@ from curbside.plans import exports, modelling, quarantine, reporting
 from curbside.plans.corrections import CurrentTrips
 from curbside.plans.loading import DeliveredTrips, VendorReport
 from curbside.schema import TRIP_COLUMNS
-from curbside.sources import csv
-from curbside.sources.archive import restore_deliveries
+from curbside.sources import csv, files
+from curbside.sources.archive import restored_inbox
 from curbside.sources.scratch import scratch_folder
 from curbside.sources.tables import read_table
 
 
-def _inbox(spark: SparkSession, data_dir: str, output_dir: str) -> str:
-    return restore_deliveries(read_table(spark, data_dir, "trip_csv_lines"), f"{output_dir}/inbox")
-
-
 def delivered_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips in the delivered CSV files, with bad fields as nulls and no line lost."""
-    return csv.read_trips(spark, _inbox(spark, data_dir, scratch_folder(spark, "deliveries")))
+    with restored_inbox(spark, data_dir, keep_in=scratch_folder(spark, "deliveries")) as inbox:
+        return csv.read_trips(spark, inbox)
 
 
 def report_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Profile the delivered trips, write the six standing reports as CSV, and return a receipt."""
     output_dir = output_dir or scratch_folder(spark, "reports")
-    inbox = _inbox(spark, data_dir, scratch_folder(spark, "deliveries"))
-    reporting.run_reports(spark, inbox, read_table(spark, data_dir, "excluded_drivers"), output_dir)
+    with restored_inbox(spark, data_dir) as inbox:
+        reporting.run_reports(spark, inbox, read_table(spark, data_dir, "excluded_drivers"), output_dir)
     return reporting.describe_reports(spark, output_dir)
 
 
 def modelling_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the delivered trips and compare three duration and three tariff models on them."""
-    return modelling.run_modelling(spark, _inbox(spark, data_dir, scratch_folder(spark, "deliveries"))).scores
+    with restored_inbox(spark, data_dir) as inbox:
+        return modelling.run_modelling(spark, inbox).scores
 
 
 def csv_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -63,19 +61,19 @@ def resumable_csv_load(spark: SparkSession, data_dir: str, output_dir: str | Non
     A short first run proves the setup on two files, the second takes the rest, and a last
     one picks up whatever arrived meanwhile.
     """
-    output_dir = output_dir or scratch_folder(spark, "load")
-    inbox = _inbox(spark, data_dir, output_dir)
-    for max_files in (2, None, None):
-        DeliveredTrips(spark, f"{output_dir}/delivered_trips").load(inbox, max_files)
-    return DeliveredTrips(spark, f"{output_dir}/delivered_trips").summary()
+    table = f"{output_dir or scratch_folder(spark, 'load')}/delivered_trips"
+    with restored_inbox(spark, data_dir, output_dir) as inbox:
+        for max_files in (2, None, None):
+            DeliveredTrips(spark, table).load(inbox, max_files)
+    return DeliveredTrips(spark, table).summary()
 
 
 def incremental_vendor_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the vendor averages of the trips, then refresh them from the delivered files alone."""
-    output_dir = output_dir or scratch_folder(spark, "vendors")
-    report = VendorReport(spark, f"{output_dir}/vendor_report")
+    report = VendorReport(spark, f"{output_dir or scratch_folder(spark, 'vendors')}/vendor_report")
     report.start_from(read_table(spark, data_dir, "trips"))
-    report.refresh(_inbox(spark, data_dir, output_dir))
+    with restored_inbox(spark, data_dir, output_dir) as inbox:
+        report.refresh(inbox)
     return report.averages()
 
 
@@ -88,8 +86,9 @@ def merge_trip_feed(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def saved_rate_model_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save the tariff forest, then predict the tariff of each feed message with the loaded copy."""
+    """Predict the tariff of each feed message with the saved forest, training and saving it if there is none."""
     output_dir = output_dir or scratch_folder(spark, "scoring")
-    feed = read_table(spark, data_dir, "trip_feed")
-    modelling.publish_rate_model(read_table(spark, data_dir, "trips"), f"{output_dir}/rate_model", probe=feed)
-    return modelling.score_feed_rates(feed, f"{output_dir}/rate_model", f"{output_dir}/rate_predictions")
+    feed, model_dir = read_table(spark, data_dir, "trip_feed"), f"{output_dir}/rate_model"
+    if not files.exists(spark, model_dir):
+        modelling.publish_rate_model(read_table(spark, data_dir, "trips"), model_dir, probe=feed)
+    return modelling.score_feed_rates(feed, model_dir, f"{output_dir}/rate_predictions")

@@ -1,7 +1,7 @@
 """The report job: profile the delivered trips and answer the six standing questions as CSV."""
 
 import logging
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +12,8 @@ from curbside.functions.numbers import nan_to_null
 from curbside.quality.profiling import profile_table
 from curbside.reports import questions
 from curbside.sources import csv
-from curbside.sources.scratch import stage
-from curbside.sources.tables import inline_table
+from curbside.sources.scratch import scratch_block, stage
+from curbside.sources.tables import detach
 
 log = logging.getLogger(__name__)
 
@@ -41,17 +41,19 @@ def run_reports(spark: SparkSession, input_path: str, excluded: DataFrame, resul
     The CSV is parsed once, into a columnar scratch table from which each report reads only
     its own columns. A missing input raises before any earlier result is touched.
     """
-    trips = stage(csv.read_trips(spark, input_path))
+    with scratch_block():
+        trips = stage(csv.read_trips(spark, input_path))
 
-    def write_report(name):
-        csv.write_export(REPORTS[name](trips, excluded), f"{results_dir}/{name}")
+        def write_report(name):
+            csv.write_export(REPORTS[name](trips, excluded), f"{results_dir}/{name}")
 
-    run_concurrently(spark, write_report, REPORTS)
+        def write_profile():
+            summary = detach(profile_table(trips))
+            csv.write_export(summary.coalesce(1), f"{results_dir}/profile")
+            return summary
 
-    profile = profile_table(trips)
-    profile = inline_table(spark, profile.collect(), profile.schema)
-    csv.write_export(profile.coalesce(1), f"{results_dir}/profile")
-    zero_trips = questions.zero_trip_count(trips).first().zero_trip_count
+        steps = [write_profile, questions.zero_trip_count(trips).first, *(partial(write_report, n) for n in REPORTS)]
+        profile, (zero_trips,), *_ = run_concurrently(spark, lambda step: step(), steps)
     log.info("Wrote %d reports to %s; the input has %d zero trips", len(REPORTS), results_dir, zero_trips)
     return ReportRun(profile, zero_trips)
 

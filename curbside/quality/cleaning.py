@@ -56,13 +56,13 @@ def rejected_trips(trips: DataFrame, rules: Rules = RULES) -> DataFrame:
 
 def cleaning_funnel(trips: DataFrame, rules: Rules = RULES) -> DataFrame:
     """The rows left and removed at the start and after each rule, from a single pass."""
-    return funnel_from_verdicts(trips.select(failed_rule(rules).alias("rule")), rules)
+    return funnel_of_checked(trips.select(failed_rule(rules).alias("rule")), rules)
 
 
-def funnel_from_verdicts(verdicts: DataFrame, rules: Rules = RULES) -> DataFrame:
+def funnel_of_checked(checked: DataFrame, rules: Rules = RULES) -> DataFrame:
     """The cleaning funnel of rows that already carry :func:`failed_rule` as ``rule``."""
     removed = [F.lit(0), *(F.count_if(F.col("rule") == name) for name in rules)]
-    totals = verdicts.agg(F.count("*").alias("total"), F.array(*removed).alias("removed"))
+    totals = checked.agg(F.count("*").alias("total"), F.array(*removed).alias("removed"))
     steps = totals.select("*", F.posexplode(F.lit(["start", *rules])).alias("step", "rule"))
     total_removed = F.expr("aggregate(slice(removed, 1, step + 1), 0L, (so_far, n) -> so_far + n)")
     return steps.select(
@@ -82,13 +82,13 @@ def cleaning_loss_by_vendor(trips: DataFrame) -> DataFrame:
     """
     flag = "store_and_fwd_flag"
     ignoring_flag = {**RULES, "complete": _filled(name for name in TRIP_COLUMNS if name != flag)}
-    verdicts = trips.select(
+    checked = trips.select(
         "vendor_id",
         to_month_text("pickup_datetime").alias("pickup_month"),
         failed_rule().alias("rule"),
         (F.isnull(flag) & passes(ignoring_flag)).alias("flag_only"),
     )
-    losses = verdicts.groupBy("vendor_id", "pickup_month").agg(
+    losses = checked.groupBy("vendor_id", "pickup_month").agg(
         F.count("*").alias("trip_count"),
         *(F.count_if(F.col("rule") == name).alias(f"lost_{name}") for name in RULES),
         F.count_if(F.isnull("rule")).alias("kept"),

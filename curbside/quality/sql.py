@@ -23,7 +23,7 @@ _IN_AREA = """pickup_latitude BETWEEN 40.49 AND 40.91 AND dropoff_latitude BETWE
 FAILED_RULE = f"""CASE WHEN NOT ({_complete()}) THEN 'complete' WHEN NOT ({_POSITIVE}) THEN 'positive'
     WHEN NOT ({_KNOWN_RATE}) THEN 'rate_code' WHEN NOT ({_IN_AREA}) THEN 'area' END"""
 
-_JUDGED = f"(SELECT *, {FAILED_RULE} AS rule FROM trips)"
+_CHECKED = f"(SELECT *, {FAILED_RULE} AS rule FROM trips)"
 
 COMPLETE_TRIPS = f"SELECT * FROM trips WHERE {_complete()}"
 
@@ -33,14 +33,14 @@ KNOWN_RATE_TRIPS = f"SELECT * FROM trips WHERE {_KNOWN_RATE}"
 
 SERVICE_AREA_TRIPS = f"SELECT * FROM trips WHERE {_IN_AREA}"
 
-CLEAN_TRIPS = f"SELECT * EXCLUDE (rule) FROM {_JUDGED} WHERE rule IS NULL"
+CLEAN_TRIPS = f"SELECT * EXCLUDE (rule) FROM {_CHECKED} WHERE rule IS NULL"
 
 CLEANING_FUNNEL = f"""
 WITH steps(step, rule) AS (VALUES (0, 'start'), (1, 'complete'), (2, 'positive'), (3, 'rate_code'), (4, 'area')),
 removed AS (
-    SELECT step, steps.rule, count(judged.rule) AS rows_removed,
-           (sum(count(judged.rule)) OVER (ORDER BY step))::BIGINT AS total_removed
-    FROM steps LEFT JOIN {_JUDGED} judged ON judged.rule = steps.rule
+    SELECT step, steps.rule, count(checked.rule) AS rows_removed,
+           (sum(count(checked.rule)) OVER (ORDER BY step))::BIGINT AS total_removed
+    FROM steps LEFT JOIN {_CHECKED} checked ON checked.rule = steps.rule
     GROUP BY step, steps.rule
 )
 SELECT step, rule, (SELECT count(*) FROM trips) - total_removed AS rows_left, rows_removed, total_removed
@@ -57,7 +57,7 @@ SELECT vendor_id, strftime(pickup_datetime, '%Y-%m') AS pickup_month, count(*) A
        count(*) FILTER (store_and_fwd_flag IS NULL AND {_complete("store_and_fwd_flag")}
                         AND {_POSITIVE} AND {_KNOWN_RATE} AND {_IN_AREA}) AS lost_for_flag_only,
        avg((rule IS NULL)::INT) AS kept_share
-FROM {_JUDGED} GROUP BY 1, 2
+FROM {_CHECKED} GROUP BY 1, 2
 """
 
 TABLE_SHAPE = "SELECT count(*) AS row_count, 14 AS column_count FROM trips"
@@ -85,10 +85,10 @@ FROM (SELECT *, (SELECT count(*) FROM trips) AS row_count, 14 AS column_count FR
 LEFT JOIN ({NUMERIC_SUMMARY}) USING (column_name)
 """
 
-PROFILE_BEFORE_AFTER_CLEANING = f"WITH judged AS MATERIALIZED {_JUDGED}\n" + _union(
+PROFILE_BEFORE_AFTER_CLEANING = f"WITH checked AS MATERIALIZED {_CHECKED}\n" + _union(
     f"""SELECT '{stage}' AS stage, '{name}' AS column_name, count(v) AS value_count, avg(v) AS mean,
                stddev_samp(v) AS stddev, min(v) AS min_value, max(v) AS max_value
-        FROM (SELECT {name}::DOUBLE AS v FROM judged WHERE {condition} AND NOT isnan({name}))"""
+        FROM (SELECT {name}::DOUBLE AS v FROM checked WHERE {condition} AND NOT isnan({name}))"""
     for stage, condition in (("raw", "true"), ("clean", "rule IS NULL"), ("rejected", "rule IS NOT NULL"))
     for name in _NUMERIC
 )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.trips import in_rush_hour, is_zero_trip
-from curbside.operators.joins import exclude
+from curbside.operators.joins import exclude, lookup
 from curbside.operators.ordering import first_rows, sort_evenly
 from curbside.operators.ranking import top_ranked
 from curbside.operators.windows import moving_average, trailing_mean
@@ -66,40 +66,38 @@ def daily_longest_trips(trips: DataFrame, limit: int = 3) -> DataFrame:
 
 
 def without_excluded(trips: DataFrame, excluded: DataFrame) -> DataFrame:
-    """The trips of the drivers who are not on the exclusion list, licence first.
-
-    Trips without a licence stay.
-    """
-    others = [name for name in trips.columns if name != "hack_license"]
-    return exclude(trips, excluded, "hack_license").select("hack_license", *others)
+    """The trips of the drivers who are not on the exclusion list. Trips without a licence stay."""
+    return _licence_first(exclude(trips, excluded, "hack_license"))
 
 
-def with_moving_distance(trips: DataFrame, size: int = 2) -> DataFrame:
+def with_moving_distance(trips: DataFrame, size: int = 2, excluded: DataFrame | None = None) -> DataFrame:
     """Add ``sliding_avg_distance``: the mean distance of a driver's last trips, to two decimals.
 
     Trips without a licence count as one driver.
     """
     name = "sliding_avg_distance"
-    averaged = moving_average(trips, ["hack_license"], TRIP_ORDER, "trip_distance", size, name)
+    averaged = moving_average(trips, ["hack_license"], TRIP_ORDER, "trip_distance", size, name, excluded)
     return averaged.withColumn(name, F.round(name, 2))
 
 
 def driver_moving_average(trips: DataFrame, excluded: DataFrame, size: int = 2) -> DataFrame:
     """Every trip of the drivers not excluded, with its moving mean of distance."""
-    # Exclusion removes whole drivers, so it can come last. The moving average reads its input
-    # more than once, which is cheap for a scan but would not be for a shuffled join.
-    return without_excluded(with_moving_distance(trips, size), excluded)
+    return _licence_first(with_moving_distance(trips, size, excluded))
 
 
-def driver_moving_average_sample(
-    trips: DataFrame, excluded: DataFrame, size: int = 2, limit: int = 1000
-) -> DataFrame:
+def driver_moving_average_sample(trips: DataFrame, excluded: DataFrame, size: int = 2, limit: int = 1000) -> DataFrame:
     """The first rows of :func:`driver_moving_average`, by licence and then trip order.
 
-    A moving mean looks only backwards, so those rows depend on no others. They are picked
-    first, which spares shuffling the whole table.
+    They belong to the first ``limit`` licences at most, and since a moving mean looks only
+    backwards they depend on no other rows. So they are picked first, and no trip is shuffled.
     """
-    order = ["hack_license", *TRIP_ORDER]
-    head = without_excluded(trips, excluded).orderBy(*order).limit(limit)
+    drivers, listed = (table.select("hack_license").distinct() for table in (trips, excluded))
+    first_drivers = stage(first_rows(drivers.join(listed, "hack_license", "left_anti"), limit))
+    candidates = lookup(trips, first_drivers, ["hack_license"], "left_semi")
+    head = candidates.orderBy("hack_license", *TRIP_ORDER).limit(limit)
     mean = trailing_mean("trip_distance", Window.partitionBy("hack_license").orderBy(*TRIP_ORDER), size)
-    return head.withColumn("sliding_avg_distance", F.round(mean, 2))
+    return _licence_first(head.withColumn("sliding_avg_distance", F.round(mean, 2)))
+
+
+def _licence_first(rows: DataFrame) -> DataFrame:
+    return rows.select("hack_license", *(name for name in rows.columns if name != "hack_license"))

@@ -23,6 +23,12 @@ def fleet_activity(trips: DataFrame) -> DataFrame:
         # Hashing first lets a sketch take pairs, and empty text, which it would ignore.
         return F.hll_sketch_agg(F.when(present, F.xxhash64(*columns)), _REGISTER_BITS)
 
+    def estimate(name: str) -> Column:
+        # A sketch that was never merged estimates from the order in which it saw its values.
+        # Merging it with itself makes the estimate depend on the set of values alone.
+        merged = F.hll_union_agg(name)
+        return F.hll_sketch_estimate(F.hll_union(merged, merged)).alias(name)
+
     sketches = {
         "drivers": sketch(F.isnotnull("hack_license"), "hack_license"),
         "cabs": sketch(F.isnotnull("medallion"), "medallion"),
@@ -34,14 +40,8 @@ def fleet_activity(trips: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("trip_count"), *(column.alias(name) for name, column in sketches.items()))
     )
     periods = F.array(F.col("pickup_date").cast("string"), to_month_text("pickup_date"), F.lit("all"))
-    return (
-        daily.withColumn("period", F.explode(periods))
-        .groupBy("period")
-        .agg(
-            F.sum("trip_count").alias("trip_count"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in sketches),
-        )
-    )
+    by_period = daily.withColumn("period", F.explode(periods)).groupBy("period")
+    return by_period.agg(F.sum("trip_count").alias("trip_count"), *map(estimate, sketches))
 
 
 def frequent_rush_points(trips: DataFrame, min_share: float = 0.002) -> DataFrame:

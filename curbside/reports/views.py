@@ -1,6 +1,6 @@
 """Plain views of the raw trips, for exploring: the single steps from which the reports are built.
 
-Each function takes ``(spark, data_dir)`` and shows one step on its own, uncut and unrounded.
+Each function takes ``(spark, data_dir)`` and shows one step on its own.
 """
 
 from pyspark.sql import DataFrame, SparkSession

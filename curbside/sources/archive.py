@@ -5,6 +5,8 @@ jobs run again over past deliveries.
 """
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,6 +17,8 @@ from curbside.schema import LINE_SCHEMA, TRIP_COLUMNS
 from curbside.settings import rows_per_task
 from curbside.sources.csv import delivery_name
 from curbside.sources.files import list_names, publishing
+from curbside.sources.scratch import scratch_block, scratch_folder
+from curbside.sources.tables import read_table
 
 
 def archive_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
@@ -49,6 +53,14 @@ def restore_deliveries(lines: DataFrame, inbox: str) -> str:
     return inbox
 
 
+@contextmanager
+def restored_inbox(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> Iterator[str]:
+    """An inbox with the archived deliveries of a data folder: kept below ``keep_in``, or just for this block."""
+    with scratch_block():
+        parent = keep_in or scratch_folder(spark, "deliveries")
+        yield restore_deliveries(read_table(spark, data_dir, "trip_csv_lines"), f"{parent}/inbox")
+
+
 def _pieces(lines: DataFrame) -> DataFrame:
     """The non-blank lines, arranged so that no task has to write a whole delivery.
 

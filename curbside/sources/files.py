@@ -47,7 +47,7 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
 
     Readers thus see all of it or nothing.
     """
-    draft = f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}"
+    draft = posixpath.join(posixpath.dirname(path.rstrip("/")), f".draft-{uuid.uuid4().hex}")
     yield draft
     file_system, target = _locate(spark, path)
     if file_system.exists(target) or not file_system.rename(_locate(spark, draft)[1], target):
@@ -62,10 +62,16 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
             stream.write(text.encode())
 
 
-def create_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Make a new, uniquely named folder that is removed when this application ends."""
-    folder = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return folder
+class TemporaryFolder:
+    """A new, uniquely named folder below ``parent``, removed when this application ends if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder that this object made."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

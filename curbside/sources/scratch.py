@@ -1,10 +1,15 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbside.sources.files import create_temporary_folder
+from curbside.sources.files import TemporaryFolder
+
+_made_in_block: ContextVar[list[TemporaryFolder]] = ContextVar("scratch folders of the innermost block")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,8 +25,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder in the shared folder that lasts as long as the application."""
-    return create_temporary_folder(spark, shared_folder(spark), f"curbside-{label}")
+    """A new, empty folder in the shared folder. It lasts as long as the application or :func:`scratch_block`."""
+    folder = TemporaryFolder(spark, shared_folder(spark), f"curbside-{label}")
+    _made_in_block.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_block() -> Iterator[None]:
+    """Give back the scratch folders made inside the ``with`` block as soon as it ends."""
+    folders: list[TemporaryFolder] = []
+    token = _made_in_block.set(folders)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 def stage(rows: DataFrame) -> DataFrame:

@@ -45,3 +45,8 @@ def inline_table(spark: SparkSession, rows: Iterable[Sequence], columns: str | S
     struct = StructType.fromDDL(columns) if isinstance(columns, str) else columns
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def detach(summary: DataFrame) -> DataFrame:
+    """Compute a summary of a few rows now, so that it outlives the tables it comes from."""
+    return inline_table(summary.sparkSession, summary.collect(), summary.schema)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from curbside.sources.scratch import scratch_block
 from curbside.sources.stored import StoredTable
 
 
@@ -41,7 +42,7 @@ class StreamJob(ABC):
         """Start or resume the job. ``trigger`` is as for ``DataStreamWriter.trigger``."""
         return (
             self.prepare(stream)
-            .writeStream.foreachBatch(lambda batch, number: self.apply(batch, [f"batch {number}"]))
+            .writeStream.foreachBatch(self._take_in)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**(trigger or {"processingTime": "1 minute"}))
             .start()
@@ -52,5 +53,9 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
         return self.result()
 
+    def _take_in(self, batch: DataFrame, number: int) -> None:
+        with scratch_block():
+            self.apply(batch, [f"batch {number}"])
+
     def _table(self, name: str, columns: str | StructType, partition: Column) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{name}", columns, partition)

@@ -6,7 +6,7 @@ result. Called again with the same ``output_dir``, it resumes there and reads on
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbside.sources.archive import restore_deliveries
+from curbside.sources.archive import restored_inbox
 from curbside.sources.csv import stream_deliveries
 from curbside.sources.scratch import scratch_folder
 from curbside.sources.tables import read_table, stream_table
@@ -23,8 +23,8 @@ def _folder(spark: SparkSession, output_dir: str | None) -> str:
 def stream_csv_cleaning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Route arriving CSV trips to a clean table or a quarantine, and count the outcomes per delivery."""
     job = DeliveryCleaning(spark, _folder(spark, output_dir))
-    inbox = restore_deliveries(read_table(spark, data_dir, "trip_csv_lines"), f"{job.folder}/inbox")
-    return job.catch_up(stream_deliveries(spark, inbox))
+    with restored_inbox(spark, data_dir, output_dir) as inbox:
+        return job.catch_up(stream_deliveries(spark, inbox))
 
 
 def stream_rush_hour_hotspots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -61,10 +61,11 @@ def test_report_files_keep_their_order_and_a_rerun_replaces_them(spark, at_scale
 
 
 def test_jobs_fail_on_missing_input_before_touching_results(spark, tmp_path):
+    absent = str(tmp_path / "absent")
     with pytest.raises(AnalysisException):
-        reporting.run_reports(spark, str(tmp_path / "absent"), frame(spark, [], EXCLUSION_SCHEMA), str(tmp_path / "out"))
+        reporting.run_reports(spark, absent, frame(spark, [], EXCLUSION_SCHEMA), str(tmp_path / "out"))
     with pytest.raises(AnalysisException):
-        modelling.run_modelling(spark, str(tmp_path / "absent"))
+        modelling.run_modelling(spark, absent)
     assert not (tmp_path / "out").exists()
 
 
@@ -89,7 +90,8 @@ def test_the_saved_tariff_model_scores_each_clean_message_once(spark, data_dir,
     rows = queries.saved_rate_model_scoring(spark, data_dir, str(tmp_path)).collect()
     messages = run_sql(f"SELECT DISTINCT message_id, rate_code FROM trip_feed WHERE {FAILED_RULE} IS NULL", data_dir)
     assert_same_rows([row[:2] for row in rows], messages)
-    assert sum(row.predicted_rate_code != row.rate_code for row in rows) <= 0.8 * sum(row.rate_code != 1 for row in rows)
+    wrong = sum(row.predicted_rate_code != row.rate_code for row in rows)
+    assert wrong <= 0.8 * sum(row.rate_code != 1 for row in rows)
 
     stages = PipelineModel.load(str(tmp_path / "rate_model")).stages
     assert tuple(stages[0].getInputCols()) == RATE_FEATURES
@@ -142,7 +144,7 @@ def test_the_vendor_report_reads_each_input_only_once(spark, tmp_path):
     assert_same_rows(report().averages(), [("V1", 2, 2, 300.0, 3.5)])
 
 
-def test_a_stopped_merge_leaves_the_earlier_table_and_merging_twice_is_harmless(spark, odd_dir, tmp_path, stop_at_commit):
+def test_a_stopped_merge_changes_nothing_and_neither_does_a_repeat(spark, odd_dir, tmp_path, stop_at_commit):
     trips, feed = read_table(spark, odd_dir, "trips"), read_table(spark, odd_dir, "trip_feed")
     CurrentTrips(spark, str(tmp_path)).start_from(trips)
     with stop_at_commit(2):
@@ -158,7 +160,8 @@ def test_a_stopped_merge_leaves_the_earlier_table_and_merging_twice_is_harmless(
 
 def test_an_older_message_merged_later_does_not_win(spark, tmp_path):
     current = CurrentTrips(spark, str(tmp_path))
-    for number, sent_at in ((5, datetime(2024, 3, 2)), (9, datetime(2024, 3, 1)), (10, None), (4, datetime(2024, 3, 2))):
+    friday, saturday = datetime(2024, 3, 1), datetime(2024, 3, 2)
+    for number, sent_at in ((5, saturday), (9, friday), (10, None), (4, saturday)):
         current.merge(frame(spark, [message(number, sent_at, passenger_count=number)], FEED_SCHEMA))
     assert_same_rows(current.table.read().select("message_id", "passenger_count"), [(5, 5)])
 

@@ -76,7 +76,8 @@ def test_models_by_rate(spark, tables, clean):
     for code, trips in clean.groupby("rate_code"):
         train, test = trips[trips.is_training], trips[~trips.is_training]
         found = fit(train, min_rows=30)
-        expected.append((code, len(train), len(test), *([None] * 5 if found is None else found), scores(found, test)[0]))
+        coefficients = [None] * 5 if found is None else found
+        expected.append((code, len(train), len(test), *coefficients, scores(found, test)[0]))
     assert_same_rows(queries.duration_models_by_rate(spark, tables), expected)
 
 

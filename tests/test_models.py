@@ -1,4 +1,4 @@
-"""Splits, metrics, and the models that are judged by held-out accuracy and by their structure."""
+"""Splits, metrics, and the models that are tested by held-out accuracy and by their structure."""
 
 import random
 from datetime import timedelta
@@ -198,8 +198,8 @@ def test_suspects_are_the_miscoded_trips_and_not_the_negotiated_ones(spark):
 
     records = [ride(f"city{n}", 1, False) for n in range(1500)] + [ride(f"air{n}", 2, True) for n in range(500)]
     records += [ride(f"agreed{n}", 5, False) for n in range(20)] + [ride("over", 2, False), ride("under", 1, True)]
-    suspects = rate.suspect_rate_codes(frame(spark, records))
-    assert_same_rows(suspects.select("medallion", "rate_code", "predicted_rate_code"), [("over", 2, 1), ("under", 1, 2)])
+    suspects = rate.suspect_rate_codes(frame(spark, records)).select("medallion", "rate_code", "predicted_rate_code")
+    assert_same_rows(suspects, [("over", 2, 1), ("under", 1, 2)])
 
 
 @pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])

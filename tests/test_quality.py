@@ -13,7 +13,7 @@ from tests.comparing import as_rows, assert_same_rows, run_sql
 from tests.samples import NAN, SUNDAY_EVENING, frame, trip
 
 CORNERS = {"pickup_longitude": -74.25, "pickup_latitude": 40.49, "dropoff_longitude": -73.7, "dropoff_latitude": 40.91}
-VERDICTS = [
+OUTCOMES = [
     (trip(), None),
     (trip(rate_code=6, vendor_id="", **CORNERS), None),
     (trip(store_and_fwd_flag=None), "complete"),
@@ -32,12 +32,12 @@ VERDICTS = [
 
 @pytest.fixture
 def trips(spark):
-    return frame(spark, [record for record, _ in VERDICTS])
+    return frame(spark, [record for record, _ in OUTCOMES])
 
 
 def test_each_trip_is_kept_or_charged_to_its_first_failed_rule(trips):
-    assert_same_rows(cleaning.clean_trips(trips), [record.values() for record, rule in VERDICTS if not rule])
-    assert_same_rows(cleaning.rejected_trips(trips), [(*record.values(), rule) for record, rule in VERDICTS if rule])
+    assert_same_rows(cleaning.clean_trips(trips), [record.values() for record, rule in OUTCOMES if not rule])
+    assert_same_rows(cleaning.rejected_trips(trips), [(*record.values(), rule) for record, rule in OUTCOMES if rule])
 
 
 def test_funnel_counts_down_rule_by_rule(trips):

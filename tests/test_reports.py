@@ -1,12 +1,14 @@
 """Row order, boundaries, estimates and plans of the reports: what comparing with SQL leaves open."""
 
+import re
 from datetime import datetime, timedelta
 
 import pytest
 
 from curbside.reports import demand, drivers, queries, questions, sketches, sql, views
+from curbside.settings import BROADCAST_BYTES
 from curbside.sources.tables import read_table
-from tests.comparing import as_rows, assert_same_rows, run_sql
+from tests.comparing import as_rows, assert_same_rows, run_sql, settings
 from tests.samples import SUNDAY_EVENING, frame, trip
 
 
@@ -69,8 +71,9 @@ def test_fleet_estimates_are_close_to_exact_counts(spark, request, folder):
     tables = request.getfixturevalue(folder)
     exact = """
         SELECT period, count(*), count(DISTINCT hack_license), count(DISTINCT medallion),
-               count(DISTINCT (pickup_longitude, pickup_latitude)) FILTER (NOT isnan(pickup_longitude + pickup_latitude))
-        FROM (SELECT *, unnest([strftime(pickup_datetime, '%Y-%m-%d'), strftime(pickup_datetime, '%Y-%m'), 'all']) period
+               count(DISTINCT (x, y)) FILTER (NOT isnan(x + y))
+        FROM (SELECT *, pickup_longitude AS x, pickup_latitude AS y, strftime(pickup_datetime, '%Y-%m-%d') AS day,
+                     unnest([day, day[:7], 'all']) AS period
               FROM trips WHERE pickup_datetime IS NOT NULL)
         GROUP BY 1
     """
@@ -80,6 +83,12 @@ def test_fleet_estimates_are_close_to_exact_counts(spark, request, folder):
         assert estimated[2:] == pytest.approx(true[2:], rel=0.05, abs=2)
 
 
+def test_repeating_and_reordering_trips_changes_no_fleet_estimate(spark, data_dir):
+    trips = read_table(spark, data_dir, "trips")
+    jumbled = trips.unionByName(trips).repartition(7)
+    assert_same_rows(*(sketches.fleet_activity(rows).drop("trip_count") for rows in (trips, jumbled)))
+
+
 @pytest.mark.parametrize(("folder", "share"), [("data_dir", 0.002), ("odd_dir", 0.02), ("empty_dir", 0.002)])
 def test_frequent_points_are_exactly_those_above_the_share(spark, request, folder, share):
     tables = request.getfixturevalue(folder)
@@ -115,5 +124,12 @@ def test_a_large_exclusion_list_is_not_broadcast(spark, at_scale, odd_dir, capsy
     assert "SortMergeJoin LeftAnti" in plan and "_salt" in plan
 
 
+def test_the_moving_average_and_a_large_exclusion_list_share_one_shuffle_of_the_trips(spark, data_dir, capsys):
+    with settings(spark, {BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = plan_of(queries.driver_moving_average(spark, data_dir), capsys)
+    assert "SortMergeJoin LeftAnti" in plan
+    assert len(re.findall(r"\) Exchange\nInput .*medallion", plan)) == 1
+
+
 def test_top_drivers_are_cut_before_the_shuffle(spark, data_dir, capsys):
     assert "3, Partial" in plan_of(queries.top_drivers_by_date(spark, data_dir), capsys)

@@ -9,11 +9,12 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from curbside.execution import run_concurrently
 from curbside.operators.totals import add_totals
 from curbside.schema import LINE_SCHEMA, TRIP_COLUMNS
 from curbside.sources import csv, files
 from curbside.sources.archive import archive_deliveries, restore_deliveries
-from curbside.sources.scratch import shared_folder, stage
+from curbside.sources.scratch import scratch_block, scratch_folder, shared_folder, stage
 from curbside.sources.stored import StoredTable, read_stored, store
 from curbside.sources.tables import inline_table, read_table
 from tests.comparing import assert_same_rows, settings
@@ -112,6 +113,14 @@ def test_staged_rows_lie_in_the_folder_that_the_session_names(spark):
     assert staged.count() == 3
 
 
+def test_a_scratch_block_gives_back_its_own_folders_and_no_others(spark):
+    outside = scratch_folder(spark, "outside")
+    with scratch_block():
+        inside = run_concurrently(spark, lambda label: scratch_folder(spark, label), ["a", "b"])
+        assert all(files.exists(spark, folder) for folder in inside)
+    assert [files.exists(spark, folder) for folder in (outside, *inside)] == [True, False, False]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
