@@ -1,6 +1,8 @@
 """The six standing business questions. All are asked of the raw, uncleaned trips."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.trips import in_rush_hour, is_zero_trip
@@ -54,12 +56,12 @@ def distance_by_rate(trips: DataFrame) -> DataFrame:
     return named.orderBy(F.desc("total_distance"), "rate_name")
 
 
-def daily_longest_trips(trips: DataFrame, limit: int = 3) -> DataFrame:
+def daily_longest_trips(trips: DataFrame, limit: int = 3, day_of: Callable[[str], Column] = F.dayofmonth) -> DataFrame:
     """The longest trips of each day of the month, ties included, in time order.
 
-    Months share their days: 5 January and 5 February compete with each other.
+    Months share their days: 5 January and 5 February compete, unless ``day_of`` is ``to_date``.
     """
-    days = trips.select("pickup_datetime", "trip_distance", F.dayofmonth("pickup_datetime").alias("day"))
+    days = trips.select("pickup_datetime", "trip_distance", day_of("pickup_datetime").alias("day"))
     longest = top_ranked(days, ["day"], "trip_distance", limit).drop("day")
     # A sort reads its input twice. Staging lets it reread the winners instead of all trips.
     return sort_evenly(stage(longest), ["pickup_datetime", "rank"])

@@ -15,19 +15,19 @@ from curbside.operators.joins import exclude
 from curbside.operators.ordering import number_rows
 from curbside.schema import LINE_SCHEMA, TRIP_COLUMNS
 from curbside.settings import rows_per_task
-from curbside.sources.csv import delivery_name
+from curbside.sources.csv import delivery_name, path_below
 from curbside.sources.files import list_names, publishing
 from curbside.sources.scratch import scratch_block, scratch_folder
 from curbside.sources.tables import read_table
 
 
 def archive_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
-    """Every line of the files in the folder ``inbox``, numbered from 1 within its file.
+    """Every line of the files below the folder ``inbox``, numbered from 1 within its file.
 
     A large file is still read in parallel: its splits are numbered apart and then offset.
     """
-    lines = spark.read.text(inbox).select(
-        delivery_name(),
+    lines = spark.read.text(inbox, recursiveFileLookup=True).select(
+        path_below(spark, inbox).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),
     )

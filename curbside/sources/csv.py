@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 
 from curbside.schema import EXCLUSION_SCHEMA, TRIP_SCHEMA
 from curbside.sources.files import absolute_path, list_names
-from curbside.sources.tables import FILES_PER_BATCH
+from curbside.sources.tables import FILES_PER_BATCH, arriving_files
 
 # RFC 4180: a quote inside a quoted field is doubled, and a backslash is ordinary text.
 DIALECT = {"escape": '"'}
@@ -70,6 +70,12 @@ def delivery_name() -> Column:
     return in_pieces.otherwise(_percent_decoded(F.col("_metadata.file_name"))).alias("file_name")
 
 
+def path_below(spark: SparkSession, folder: str) -> Column:
+    """The file from which a row of a file scan comes, as a path relative to ``folder``."""
+    path, root = _percent_decoded(F.col("_metadata.file_path")), absolute_path(spark, folder).rstrip("/") + "/"
+    return F.substr(path, F.instr(path, root) + len(root))
+
+
 def _delivered_trips(reader, paths: str | list[str]) -> DataFrame:
     fields = reader.csv(paths, as_text(TRIP_SCHEMA), header=True, recursiveFileLookup=True, **DIALECT)
     return fields.select(*_parsed(TRIP_SCHEMA), delivery_name())
@@ -88,7 +94,7 @@ def read_deliveries(spark: SparkSession, inbox: str, files: Sequence[str] | None
 
 def stream_deliveries(spark: SparkSession, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """:func:`read_deliveries` as a stream of the files that are in ``inbox`` or arrive there."""
-    return _delivered_trips(spark.readStream.option("maxFilesPerTrigger", files_per_batch), inbox)
+    return _delivered_trips(arriving_files(spark, files_per_batch), inbox)
 
 
 def list_deliveries(spark: SparkSession, inbox: str) -> list[str]:

@@ -32,6 +32,7 @@ class FeedUpsert(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.trips = CurrentTrips(spark, folder)
+        self.tables += [self.trips.table, self.trips.quarantine]
 
     def apply(self, batch: DataFrame, inputs: list[str]) -> None:
         self.trips.merge(batch, inputs)

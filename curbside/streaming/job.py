@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from curbside.sources.files import exists
 from curbside.sources.scratch import scratch_block
 from curbside.sources.stored import StoredTable
 
@@ -25,6 +26,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.tables: list[StoredTable] = []
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The filters and projections that apply row by row, which Spark pushes into the source."""
@@ -40,10 +42,13 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job. ``trigger`` is as for ``DataStreamWriter.trigger``."""
+        checkpoint = f"{self.folder}/checkpoint"
+        if not exists(self.spark, checkpoint) and not all(table.pending(["batch 0"]) for table in self.tables):
+            raise RuntimeError(f"{self.folder} has tables but no checkpoint, so new batches would pass for old ones")
         return (
             self.prepare(stream)
             .writeStream.foreachBatch(self._take_in)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "1 minute"}))
             .start()
         )
@@ -58,4 +63,5 @@ class StreamJob(ABC):
             self.apply(batch, [f"batch {number}"])
 
     def _table(self, name: str, columns: str | StructType, partition: Column) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", columns, partition)
+        self.tables.append(StoredTable(self.spark, f"{self.folder}/{name}", columns, partition))
+        return self.tables[-1]

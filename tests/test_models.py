@@ -2,10 +2,12 @@
 
 import random
 from datetime import timedelta
+from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
+from pyspark.ml.feature import StringIndexer
 
 from curbside.models import clusters, comparison, features, metrics, queries, rate, splits, training
 from curbside.models.features import DURATION, DURATION_FEATURES, RATE_FEATURES
@@ -48,6 +50,12 @@ def test_examples_are_ordered_vectors_with_labels_by_frequency(spark):
     assert list(examples[0].features) == [2.5, 1, -73.98, 40.75, -73.95, 40.78]
 
 
+def test_classes_are_ordered_as_by_the_indexer_of_mllib(spark, data_dir):
+    clean = clean_trips(spark, data_dir)
+    theirs = StringIndexer(inputCol="rate_code", outputCol="label").fit(clean).labels
+    assert features.rate_classes(clean) == list(map(int, theirs))
+
+
 def test_the_random_split_is_complete_balanced_and_repeatable(spark, data_dir, caplog):
     with caplog.at_level("INFO", "curbside"):
         split = queries.train_test_split(spark, data_dir)
@@ -92,6 +100,9 @@ def test_each_leaf_of_the_tariff_tree_predicts_its_commonest_code(spark, any_sca
         (code,) = leaf.predicted_rate_code.unique()
         counts = leaf[leaf.is_training].rate_code.value_counts()
         assert counts[code] == counts.max()
+    boxes = [(leaf.min(), leaf.max()) for _, leaf in rows.groupby("leaf_id")[list(RATE_FEATURES)]]
+    for (low, high), (other_low, other_high) in combinations(boxes, 2):
+        assert ((high < other_low) | (other_high < low)).any()
     assert_beats_commonest_rate(rows[~rows.is_training], baseline)
 
 

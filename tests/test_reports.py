@@ -4,6 +4,7 @@ import re
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from curbside.reports import demand, drivers, queries, questions, sketches, sql, views
 from curbside.settings import BROADCAST_BYTES
@@ -45,6 +46,12 @@ def test_zero_trips_are_counted_before_the_cut(spark):
     assert_same_rows(questions.zero_trip_audit(frame(spark, zero + others), limit=1), [(*zero[1].values(), 3)])
 
 
+def test_months_share_their_days_unless_the_caller_says_otherwise(spark):
+    trips = frame(spark, [trip(pickup_datetime=datetime(2024, m, 5), trip_distance=float(m)) for m in (1, 2)])
+    assert [row.rank for row in questions.daily_longest_trips(trips).collect()] == [2, 1]
+    assert [row.rank for row in questions.daily_longest_trips(trips, day_of=F.to_date).collect()] == [1, 1]
+
+
 def test_the_moving_average_sample_is_the_start_of_the_full_report(spark, data_dir):
     trips, excluded = read_table(spark, data_dir, "trips").distinct(), read_table(spark, data_dir, "excluded_drivers")
     full = questions.driver_moving_average(trips, excluded).orderBy("hack_license", *questions.TRIP_ORDER)

@@ -92,7 +92,8 @@ def test_restoring_again_adds_only_the_new_deliveries(spark, tmp_path):
 
 
 def test_archive_numbers_the_lines_of_a_file_that_is_read_in_splits(spark, tmp_path):
-    texts = {"big.csv": [HEADER, "", *(line(medallion=n) for n in range(200))], "small.csv": ["only"]}
+    texts = {"big.csv": [HEADER, "", *(line(medallion=n) for n in range(200))], "late +1/big.csv": ["only"]}
+    (tmp_path / "late +1").mkdir()
     for name, lines in texts.items():
         (tmp_path / name).write_text("\n".join(lines) + "\n")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 3000, "spark.sql.files.openCostInBytes": 0}):

@@ -1,5 +1,6 @@
 """Streaming jobs give the batch answer however their input is ordered, cut up and interrupted."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -104,3 +105,19 @@ def test_a_watched_folder_is_cleaned_across_a_stop_between_its_two_tables(spark,
     watching.stop()
     expected = [("a.csv", "clean", 2), ("a.csv", "rate_code", 1), ("b.csv", "clean", 1), ("b.csv", "complete", 1)]
     assert_same_rows(job.result(), expected)
+
+
+def test_a_file_that_was_written_long_before_it_arrives_still_counts(spark, tmp_path):
+    for part in range(2):
+        samples.write_part(tmp_path, "trips", [samples.trip()], part)
+        if part:
+            os.utime(tmp_path / "trips.parquet" / "part-1.parquet", (10**9, 10**9))
+        result = queries.stream_distance_by_rate(spark, str(tmp_path), str(tmp_path / "job"))
+    assert result.first().trip_count == 2
+
+
+def test_a_job_whose_checkpoint_is_missing_refuses_to_run(spark, odd_dir, tmp_path):
+    job = DailyRateDistance(spark, str(tmp_path))
+    job.apply(job.prepare(read_table(spark, odd_dir, "trips")), ["batch 0"])
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        queries.stream_distance_by_rate(spark, odd_dir, str(tmp_path))
