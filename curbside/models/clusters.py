@@ -2,16 +2,18 @@
 
 import math
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from curbside.execution import cached
+from curbside.execution import cached, run_concurrently
 from curbside.functions.geo import MILES_PER_LATITUDE, MILES_PER_LONGITUDE
 from curbside.functions.trips import pickup_block
 from curbside.models.features import assembler
 from curbside.models.splits import SEED
 from curbside.schema import PICKUP_POINT
+from curbside.sources.scratch import stage
 from curbside.sources.tables import inline_table
 
 # How far a finished centre may lie from the mean of its pickups.
@@ -20,6 +22,9 @@ SETTLED_MILES = 0.05
 # The service area has about 230,000 blocks, which a few tasks handle faster than many.
 _BLOCK_PARTITIONS = 4
 
+# K-means finds a local optimum, so the best of several starts is taken.
+_STARTS = 4
+
 _MAX_PASSES = 200
 _CLUSTER_COLUMNS = (
     "cluster_id int, centre_longitude double, centre_latitude double, "
@@ -47,21 +52,35 @@ def pickup_clusters(clean: DataFrame, count: int = 12, seed: int = SEED) -> Data
 
 
 def _cluster_blocks(points: DataFrame, count: int, seed: int) -> list[Centre]:
-    blocks = points.groupBy(*pickup_block()).agg(
-        (F.avg("pickup_longitude") * MILES_PER_LONGITUDE).alias("x"),
-        (F.avg("pickup_latitude") * MILES_PER_LATITUDE).alias("y"),
-        F.count("*").alias("trips"),
+    blocks = stage(
+        points.groupBy(*pickup_block()).agg(
+            (F.avg("pickup_longitude") * MILES_PER_LONGITUDE).alias("x"),
+            (F.avg("pickup_latitude") * MILES_PER_LATITUDE).alias("y"),
+            F.count("*").alias("trips"),
+        )
     )
-    # The seeded choice of starting centres repeats only if the blocks come in a fixed order.
-    with cached(blocks.repartition(_BLOCK_PARTITIONS, "cell_x").sortWithinPartitions("cell_x", "cell_y")) as blocks:
-        if blocks.count() <= count or count == 1:
-            found = blocks.select("x", "y").take(count)
-        else:
-            k_means = KMeans(k=count, weightCol="trips", seed=seed, tol=SETTLED_MILES / 2, maxIter=_MAX_PASSES)
-            found = k_means.fit(assembler(["x", "y"]).transform(blocks)).clusterCenters()
+    block_count, mean_trips = blocks.agg(F.count("*"), F.avg("trips")).first()
+    if block_count <= count or count == 1:
+        found = blocks.select("x", "y").take(count)
+    else:
+        found = _best_k_means(blocks, mean_trips, count, seed)
     return [(float(x) / MILES_PER_LONGITUDE, float(y) / MILES_PER_LATITUDE) for x, y in found]
 
 
+def _best_k_means(blocks: DataFrame, mean_trips: float, count: int, seed: int) -> list[np.ndarray]:
+    # MLlib draws its starting centres without regard to weights, and would scatter them over the
+    # many quiet blocks. Cutting busy blocks into pieces evens that out and at most doubles the rows.
+    cut = blocks.withColumn("pieces", F.ceil(F.col("trips") / mean_trips))
+    pieces = cut.selectExpr("*", "explode(sequence(1, pieces)) AS piece", "trips / pieces AS weight")
+    # The seeded draws repeat only if the rows come in a fixed order.
+    ordered = pieces.repartition(_BLOCK_PARTITIONS, "cell_x").sortWithinPartitions("cell_x", "cell_y")
+    settings = {"k": count, "weightCol": "weight", "tol": SETTLED_MILES / 2, "maxIter": _MAX_PASSES}
+    with cached(assembler(["x", "y"]).transform(ordered)) as vectors:
+        seeds = range(seed, seed + _STARTS)
+        models = run_concurrently(blocks.sparkSession, lambda start: KMeans(seed=start, **settings).fit(vectors), seeds)
+    return min(models, key=lambda model: model.summary.trainingCost).clusterCenters()
+
+
 def _refine(points: DataFrame, centres: list[Centre], count: int) -> dict[Centre, Row]:
     """Move centres to their pickups' means, and replace unused ones, until neither is needed."""
     if not centres:
