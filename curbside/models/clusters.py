@@ -13,7 +13,7 @@ from curbside.functions.trips import pickup_block
 from curbside.models.features import assembler
 from curbside.models.splits import SEED
 from curbside.schema import PICKUP_POINT
-from curbside.sources.scratch import stage
+from curbside.sources.scratch import scratch_block, stage
 from curbside.sources.tables import inline_table
 
 # How far a finished centre may lie from the mean of its pickups.
@@ -41,7 +41,7 @@ def pickup_clusters(clean: DataFrame, count: int = 12, seed: int = SEED) -> Data
     number does not grow with the trips. The exact points then check and refine that answer,
     which normally takes one pass.
     """
-    with cached(clean.select(*PICKUP_POINT)) as points:
+    with scratch_block(), cached(clean.select(*PICKUP_POINT)) as points:
         clusters = _refine(points, _cluster_blocks(points, count, seed), count)
     total = sum(cluster.trips for cluster in clusters.values())
     rows = [

@@ -78,41 +78,50 @@ def score_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.transform(held_out_part(split).select(*_DURATION_COLUMNS))
 
 
+def _predicted_durations(split: DataFrame, kind: str, trips: DataFrame) -> DataFrame:
+    if trips.isEmpty():
+        return trips.selectExpr("*", "double(NULL) AS prediction")
+    return training.fit_duration_model(training_part(split), kind).transform(trips)
+
+
+def _predicted_rates(split: DataFrame, kind: str, trips: DataFrame) -> DataFrame:
+    if trips.isEmpty():
+        nulls = ["int(NULL) AS leaf_id", "int(NULL) AS predicted_rate_code", "double(NULL) AS probability"]
+        return trips.selectExpr("*", *nulls)
+    return training.predict_rates(training.fit_rate_model(training_part(split), kind), trips)
+
+
 def tree_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """One decision tree's predicted duration for each training and held-out trip."""
     split = _split(spark, data_dir)
-    model = training.fit_duration_model(training_part(split), training.TREE)
-    return model.transform(split).select(*_DURATION_COLUMNS, "is_training", "prediction")
+    return _predicted_durations(split, training.TREE, split).select(*_DURATION_COLUMNS, "is_training", "prediction")
 
 
 def forest_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The random forest's predicted duration for each held-out trip."""
     split = _split(spark, data_dir)
-    model = training.fit_duration_model(training_part(split), training.FOREST)
-    return model.transform(held_out_part(split)).select(*_DURATION_COLUMNS, "prediction")
+    return _predicted_durations(split, training.FOREST, held_out_part(split)).select(*_DURATION_COLUMNS, "prediction")
 
 
-def _held_out_rates(split: DataFrame, kind: str) -> DataFrame:
-    model = training.fit_rate_model(training_part(split), kind)
-    predictions = training.predict_rates(model, held_out_part(split))
+def logistic_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logistic model's most probable tariff, and its probability, for each held-out trip."""
+    split = _split(spark, data_dir)
+    predictions = _predicted_rates(split, training.LOGISTIC, held_out_part(split))
     return predictions.select(*_RATE_COLUMNS, "predicted_rate_code", "probability")
 
 
-def logistic_classification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logistic model's most probable tariff, and its probability, for each held-out trip."""
-    return _held_out_rates(_split(spark, data_dir), training.LOGISTIC)
+def tree_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One decision tree's leaf and predicted tariff for each training and held-out trip."""
+    split = _split(spark, data_dir)
+    predictions = _predicted_rates(split, training.TREE, split)
+    return predictions.select(*_RATE_COLUMNS, "is_training", "leaf_id", "predicted_rate_code")
 
 
 def forest_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """The random forest's most probable tariff, and its probability, for each held-out trip."""
-    return _held_out_rates(_split(spark, data_dir), training.FOREST)
-
-
-def tree_classification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One decision tree's leaf and predicted tariff for each training and held-out trip."""
     split = _split(spark, data_dir)
-    model = training.fit_rate_model(training_part(split), training.TREE)
-    return training.predict_rates(model, split).select(*_RATE_COLUMNS, "is_training", "leaf_id", "predicted_rate_code")
+    predictions = _predicted_rates(split, training.FOREST, held_out_part(split))
+    return predictions.select(*_RATE_COLUMNS, "predicted_rate_code", "probability")
 
 
 def compare_regressors(spark: SparkSession, data_dir: str) -> DataFrame:

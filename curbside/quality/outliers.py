@@ -1,13 +1,14 @@
 """Plausible paces per tariff, learnt from the data by repeated sigma clipping."""
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from curbside.execution import cached
 from curbside.schema import TARIFFS
-from curbside.sources.scratch import stage
+from curbside.sources.scratch import scratch_block, stage
 from curbside.sources.tables import inline_table
 
 _LIMIT_COLUMNS = (
@@ -15,8 +16,13 @@ _LIMIT_COLUMNS = (
     "mean_pace double, min_pace double, max_pace double"
 )
 
-# The lowest pace still kept, a pace near the mean, and the highest pace still kept.
-Band = tuple[float, float, float]
+
+class _Band(NamedTuple):
+    """The paces still kept. Squares are summed about ``centre``, to lose no precision to cancellation."""
+
+    low: float
+    centre: float
+    high: float
 
 
 def pace_limits(clean: DataFrame, sigmas: float = 3.0) -> DataFrame:
@@ -28,21 +34,15 @@ def pace_limits(clean: DataFrame, sigmas: float = 3.0) -> DataFrame:
     those counts, for all tariffs together.
     """
     pace = F.expr("trip_time_in_secs / trip_distance AS pace")
-    counts = stage(clean.groupBy("rate_code", pace).agg(F.count("*").alias("trips")))
-
-    bands: dict[int, Band] = {code: (-math.inf, 0.0, math.inf) for code in TARIFFS}
     history: dict[int, list[Row]] = {}
-    with cached(counts):
-        # Squares are summed about the mean, where they lose no precision to cancellation.
-        bands = {kept.rate_code: (kept.low, kept.mean, kept.high) for kept in _describe(counts, bands)}
+    with scratch_block(), cached(stage(clean.groupBy("rate_code", pace).agg(F.count("*").alias("trips")))) as counts:
+        everything = _describe(counts, dict.fromkeys(TARIFFS, _Band(-math.inf, 0.0, math.inf)))
+        bands = {kept.rate_code: _Band(kept.low, kept.mean, kept.high) for kept in everything}
         while bands:
-            summaries, bands = _describe(counts, bands), {}
+            summaries = _describe(counts, bands)
             for kept in summaries:
                 history.setdefault(kept.rate_code, []).append(kept)
-                reach = sigmas * math.sqrt(max(kept.variance or 0.0, 0.0))
-                low, high = kept.mean - reach, kept.mean + reach
-                if kept.low < kept.high and (kept.low < low or kept.high > high):
-                    bands[kept.rate_code] = (max(low, kept.low), kept.mean, min(high, kept.high))
+            bands = {kept.rate_code: band for kept in summaries if (band := _narrowed(kept, sigmas))}
 
     limits = [
         (code, steps[0].trips, steps[-1].trips, len(steps) - 1, steps[-1].mean, steps[-1].low, steps[-1].high)
@@ -51,7 +51,15 @@ def pace_limits(clean: DataFrame, sigmas: float = 3.0) -> DataFrame:
     return inline_table(clean.sparkSession, limits, _LIMIT_COLUMNS)
 
 
-def _describe(counts: DataFrame, bands: dict[int, Band]) -> list[Row]:
+def _narrowed(kept: Row, sigmas: float) -> _Band | None:
+    """The band without the outliers among the kept trips, or ``None`` if there are none."""
+    reach = sigmas * math.sqrt(max(kept.variance or 0.0, 0.0))
+    low, high = max(kept.low, kept.mean - reach), min(kept.high, kept.mean + reach)
+    has_outliers = kept.low < kept.high and (low, high) != (kept.low, kept.high)
+    return _Band(low, kept.mean, high) if has_outliers else None
+
+
+def _describe(counts: DataFrame, bands: dict[int, _Band]) -> list[Row]:
     """One row per tariff in ``bands`` about the trips inside its band."""
     entries = (
         "{}, array({})".format(code, ", ".join(f"double('{pace!r}')" for pace in band))

@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbside.operators.joins import exclude
@@ -78,5 +78,11 @@ def _pieces(lines: DataFrame) -> DataFrame:
         content.unionByName(headers, allowMissingColumns=True)
         .repartition("file_name", "piece")
         .sortWithinPartitions("file_name", "piece", F.asc_nulls_first("line_no"))
-        .select("file_name", "piece", "line_text")
+        .select("file_name", "piece", _unskippable(F.col("line_text")).alias("line_text"))
     )
+
+
+def _unskippable(line: Column) -> Column:
+    """The line, quoted if it is all tabs and other control characters, which a reader takes for blank."""
+    is_invisible = (F.ascii(line) <= ord(" ")) & ~line.rlike(r"[^\x00-\x20]")
+    return F.when(is_invisible, F.concat(F.lit('"'), line, F.lit('"'))).otherwise(line)

@@ -19,7 +19,8 @@ from curbside.sources.files import absolute_path, list_names
 from curbside.sources.tables import FILES_PER_BATCH, arriving_files
 
 # RFC 4180: a quote inside a quoted field is doubled, and a backslash is ordinary text.
-DIALECT = {"escape": '"'}
+# A line with more fields than ``maxColumns`` fails the whole read, so that is set far above the default.
+DIALECT = {"escape": '"', "maxColumns": "250000"}
 
 # The names of what Spark leaves in a CSV folder, whether it finishes or is stopped.
 _EXPORTED = re.compile(r"\.?(part-.*\.csv|_SUCCESS)(\.crc)?|_temporary")
@@ -126,14 +127,13 @@ def write_export(rows: DataFrame, folder: str) -> None:
         raise FileExistsError(f"{folder} holds {foreign[0]}, which is not part of an export")
     times = [field.name for field in rows.schema if isinstance(field.dataType, TimestampNTZType)]
     printable = rows.withColumns({name: rows[name].cast("string") for name in times})
-    printable.write.option("maxRecordsPerFile", 0).csv(
+    printable.write.options(maxRecordsPerFile=0, **DIALECT).csv(
         folder,
         mode="overwrite",
         header=True,
         lineSep="\n",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
-        **DIALECT,
     )
 
 

@@ -22,16 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbside.sources import files
-from curbside.sources.scratch import stage
+from curbside.sources.scratch import scratch_block, stage
 from curbside.sources.tables import inline_table
 
 
 class StoredTable:
     """A table at ``path``, divided by ``partition``: a coarse value such as a date or a month."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, columns: str | StructType, partition: Column | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, columns: str | StructType, partition: Column | None = None):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
@@ -86,11 +84,12 @@ class StoredTable:
         """
         if self._holds(inputs):
             return
-        if self._folders:
-            changes = stage(changes)
-        replaced = self._partitions_of(changes)
-        rows = combine(self.read(replaced), changes) if replaced else changes
-        self._commit(rows, inputs, replaced, rebalance=True)
+        with scratch_block():
+            if self._folders:
+                changes = stage(changes)
+            replaced = self._partitions_of(changes)
+            rows = combine(self.read(replaced), changes) if replaced else changes
+            self._commit(rows, inputs, replaced, rebalance=True)
 
     def compact(self) -> None:
         """Rewrite the partitions that appends have spread over several folders."""
@@ -126,9 +125,7 @@ class StoredTable:
         names = files.list_names(self.spark, f"{self.path}/{write}")
         return {unquote(name.removeprefix("part=")): f"{write}/{name}" for name in names}
 
-    def _commit(
-        self, rows: DataFrame, inputs: Collection[str], replaced: list[str], rebalance: bool = False
-    ) -> None:
+    def _commit(self, rows: DataFrame, inputs: Collection[str], replaced: list[str], rebalance: bool = False) -> None:
         write = f"data/{uuid.uuid4().hex}"
         divided = rows.to(self.schema).withColumn("part", self._partition)
         if rebalance:

@@ -95,7 +95,8 @@ def _odd_lines(rng: random.Random) -> list[str]:
         return '"{}"'.format(value.replace('"', '""')) if isinstance(value, str) else value
 
     lines = [line(**{name: quoted(value) for name, value in _odd_trip(rng).items()}) for _ in range(80)]
-    lines += [HEADER, "", "   ", "," * 13, ",", "M1,D1", line() + ",", line() + ",x" * 900, line().replace(",", ";")]
+    lines += [HEADER, "", "   ", "," * 13, ",", "M1,D1", line().replace(",", ";")]
+    lines += ["\t", line() + ",", line() + ",x" * 30_000]
     lines += [line(rate_code=text) for text in ("1.5", "+2", "two", "2147483648", "-0", '"3"', '""')]
     lines += [line(trip_distance=text) for text in (".85", "5.", "1e1", "3f", "2D", "0x1p3", "nan", '"2,5"', "--")]
     lines += [line(pickup_datetime=text) for text in ("2024", "2024-02-30 10:00:00", "2024-04-02 24:00:00", "soon")]

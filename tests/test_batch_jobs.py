@@ -188,6 +188,13 @@ class TestCommandLine:
         cli.main(["validate", inbox, str(tmp_path / "faults")])
         faults = read_stored(spark, str(tmp_path / "faults")).drop("line_text")
         assert_same_rows(faults, [("day1.csv", 4, 14, "bad_field", "rate_code")])
+        cli.main(["show", str(tmp_path / "table")])
+        assert capsys.readouterr().out.count("day1.csv") == 3
+
+    def test_model_writes_its_funnel_and_scores(self, inbox, tmp_path):
+        cli.main(["model", inbox, "--results", str(tmp_path / "out")])
+        assert [row["rows_left"] for row in rows_in_files(tmp_path / "out" / "cleaning_funnel")] == list("32111")
+        assert len(rows_in_files(tmp_path / "out" / "model_scores")) == 6
 
     def test_list_and_query(self, spark, odd_dir, tmp_path, capsys):
         cli.main(["list"])

@@ -177,7 +177,14 @@ def test_having_nothing_to_train_on_is_said_plainly(spark, empty_dir):
             "ValueError: There are no trips to train on"
         ] * 3
     with pytest.raises(ValueError, match="no trips"):
-        queries.tree_classification(spark, empty_dir)
+        training.fit_rate_model(clean_trips(spark, empty_dir), training.TREE)
+
+
+@pytest.mark.parametrize("query", [queries.tree_regression, queries.tree_classification, queries.forest_classification])
+def test_no_trips_give_no_predictions_under_the_usual_columns(spark, empty_dir, odd_dir, query):
+    nothing = query(spark, empty_dir)
+    assert nothing.count() == 0
+    assert nothing.dtypes == query(spark, odd_dir).dtypes
 
 
 def test_tuning_scores_only_the_validation_winner_on_held_out_trips(spark, data_dir, baseline):
