@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from curbside.operators.joins import lookup
-from curbside.operators.skew import heavy_buckets, key_bucket, number_copies
+from curbside.operators.skew import heavy_key_test, number_copies
 from curbside.settings import rows_per_task, shuffle_partitions
 from curbside.sources.scratch import stage
 
@@ -24,8 +24,8 @@ def sort_evenly(rows: DataFrame, columns: Sequence[str], descending: Collection[
     """
     order = [F.desc(name) if name in descending else F.asc(name) for name in columns]
     partitions = shuffle_partitions(rows.sparkSession)
-    if heavy := heavy_buckets(rows, columns[:2]):
-        in_run = key_bucket(columns[:2]).isin(list(heavy))
+    in_run = heavy_key_test(rows, columns[:2])
+    if in_run is not None:
         runs = number_copies(rows.where(in_run), "_tie").withColumn("_tie", F.xxhash64("*"))
         rows, order = rows.where(~in_run).unionByName(runs, allowMissingColumns=True), [*order, "_tie"]
     elif partitions <= MAX_SORTED_PARTITIONS:

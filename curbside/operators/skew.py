@@ -35,6 +35,12 @@ def heavy_buckets(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {bucket: math.ceil(count / limit) for bucket, count in large.items() if count > limit}
 
 
+def heavy_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that holds for every heavy key of ``rows``, in any table; ``None`` if there is none."""
+    heavy = heavy_buckets(rows, keys)
+    return key_bucket(keys, rows.schema).isin(list(heavy)) if heavy else None
+
+
 def number_copies(rows: DataFrame, name: str) -> DataFrame:
     """The same rows, with identical ones numbered from 0 and dealt out over many tasks.
 

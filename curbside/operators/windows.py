@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from curbside.operators.joins import exclude
 from curbside.operators.ordering import number_in_order
-from curbside.operators.skew import heavy_buckets, key_bucket
+from curbside.operators.skew import heavy_key_test
 from curbside.settings import rows_per_task
 
 
@@ -37,13 +37,12 @@ def look_back(
     def allowed(part: DataFrame, keys_in_part: Column) -> DataFrame:
         return part if without is None else exclude(part, without.where(keys_in_part), *by)
 
-    heavy = heavy_buckets(rows, by)
-    is_heavy = key_bucket(by, rows.schema).isin(list(heavy)) if heavy else F.lit(False)
     plain = columns(Window.partitionBy(*by).orderBy(*order))
-    ordinary = allowed(rows.where(~is_heavy).withColumns(plain), ~is_heavy)
-    if not heavy:
-        return ordinary
+    is_heavy = heavy_key_test(rows, by)
+    if is_heavy is None:
+        return allowed(rows.withColumns(plain), F.lit(True))
 
+    ordinary = allowed(rows.where(~is_heavy).withColumns(plain), ~is_heavy)
     length = max(rows_per_task(rows.sparkSession), reach)
     own_slice = F.expr(f"_position div {length}")
     last_slice_in_reach = F.expr(f"(_position + {reach}) div {length}")

@@ -76,11 +76,13 @@ class StoredTable:
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         inputs: Collection[str] = (),
+        rebalance: bool = True,
     ) -> None:
         """Fold ``changes`` into the partitions they touch, unless their ``inputs`` are already in.
 
         ``combine(stored, changes)`` gives the new rows of those partitions; where nothing is
         stored yet, the changes are written as they are. Other partitions are not even read.
+        Turn ``rebalance`` off if ``combine`` already leaves each partition's rows together.
         """
         if self._holds(inputs):
             return
@@ -89,7 +91,7 @@ class StoredTable:
                 changes = stage(changes)
             replaced = self._partitions_of(changes)
             rows = combine(self.read(replaced), changes) if replaced else changes
-            self._commit(rows, inputs, replaced, rebalance=True)
+            self._commit(rows, inputs, replaced, rebalance=rebalance or not replaced)
 
     def compact(self) -> None:
         """Rewrite the partitions that appends have spread over several folders."""

@@ -158,6 +158,14 @@ def test_a_stopped_merge_changes_nothing_and_neither_does_a_repeat(spark, odd_di
     assert_matches_sql(current.quarantine.read(), unidentified, odd_dir)
 
 
+def test_one_message_replaces_all_copies_of_its_trip_and_no_others(spark, any_scale, tmp_path):
+    current = CurrentTrips(spark, str(tmp_path))
+    current.start_from(frame(spark, [trip(), trip(medallion="M2"), trip(medallion=None)] * 50))
+    current.merge(frame(spark, [message(7, None), message(8, None, medallion=None)], FEED_SCHEMA))
+    rows = current.table.read().groupBy("medallion", "message_id").count()
+    assert_same_rows(rows, [("M1", 7, 1), ("M2", None, 50), (None, None, 50)])
+
+
 def test_an_older_message_merged_later_does_not_win(spark, tmp_path):
     current = CurrentTrips(spark, str(tmp_path))
     friday, saturday = datetime(2024, 3, 1), datetime(2024, 3, 2)
