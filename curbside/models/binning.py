@@ -5,7 +5,8 @@ memory and revisit it for each level. Rows that share all their bins can as well
 weighted by their number: every split gains the same, and every leaf predicts the same. The
 number of such cells is limited by the bins, not by the data, so the trees' cost stops growing.
 
-A forest grown this way draws its bootstrap samples from the cells instead of single rows.
+A forest grown this way draws its bootstrap samples from bundles of alike rows instead of single
+rows. Heavy cells are cut into several bundles, so that no tree misses a large part of the data.
 """
 
 from collections.abc import Sequence
@@ -19,6 +20,9 @@ from pyspark.sql import functions as F
 # Training itself counts every row.
 _EDGE_SAMPLE = 20_000
 
+# No bundle holds more than this share of the rows, which adds at most its inverse to their number.
+_BUNDLE_SHARE = 1e-4
+
 
 def fit_bins(examples: DataFrame, features: Sequence[str], bins: int, row_count: int, seed: int) -> Bucketizer:
     """A stage that adds ``<feature>_bin``: one bin per value if ``bins`` allow, else equally full ones."""
@@ -27,8 +31,8 @@ def fit_bins(examples: DataFrame, features: Sequence[str], bins: int, row_count:
     return Bucketizer(splitsArray=edges, inputCols=list(features), outputCols=[f"{name}_bin" for name in features])
 
 
-def weighted_cells(examples: DataFrame, bins: Bucketizer, by_label: bool) -> DataFrame:
-    """One row per combination of bins, with its ``weight`` and mean ``label``; or one per class in it."""
+def weighted_cells(examples: DataFrame, bins: Bucketizer, row_count: int, by_label: bool) -> DataFrame:
+    """The ``weight`` and mean ``label`` of each combination of bins, or the weight of each class in it."""
     keys = [*bins.getOutputCols(), *(["label"] if by_label else [])]
     means = [] if by_label else [F.avg("label").alias("label")]
     cells = bins.transform(examples).groupBy(*keys).agg(F.count("*").alias("weight"), *means)
@@ -36,7 +40,14 @@ def weighted_cells(examples: DataFrame, bins: Bucketizer, by_label: bool) -> Dat
         # The bins are declared as categories, which a tree would split into sets instead of ranges.
         cells = cells.withMetadata(name, {})
     # A shuffle delivers rows in no fixed order, and a seeded bootstrap repeats only in a fixed one.
-    return cells.sortWithinPartitions(*keys)
+    return cut_weights(cells, max(1.0, row_count * _BUNDLE_SHARE)).sortWithinPartitions(*keys)
+
+
+def cut_weights(rows: DataFrame, max_weight: float) -> DataFrame:
+    """Replace each row by as many equal pieces as it takes to get its ``weight`` down to ``max_weight``."""
+    counted = rows.withColumn("_pieces", F.ceil(F.col("weight") / max_weight))
+    pieces = counted.withColumn("_piece", F.expr("explode(sequence(1, _pieces))"))
+    return pieces.withColumn("weight", F.expr("weight / _pieces")).drop("_pieces", "_piece")
 
 
 def _edges(values: np.ndarray, bins: int) -> np.ndarray:

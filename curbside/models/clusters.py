@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from curbside.execution import cached, run_concurrently
 from curbside.functions.geo import MILES_PER_LATITUDE, MILES_PER_LONGITUDE
 from curbside.functions.trips import pickup_block
+from curbside.models.binning import cut_weights
 from curbside.models.features import assembler
 from curbside.models.splits import SEED
 from curbside.schema import PICKUP_POINT
@@ -70,8 +71,7 @@ def _cluster_blocks(points: DataFrame, count: int, seed: int) -> list[Centre]:
 def _best_k_means(blocks: DataFrame, mean_trips: float, count: int, seed: int) -> list[np.ndarray]:
     # MLlib draws its starting centres without regard to weights, and would scatter them over the
     # many quiet blocks. Cutting busy blocks into pieces evens that out and at most doubles the rows.
-    cut = blocks.withColumn("pieces", F.ceil(F.col("trips") / mean_trips))
-    pieces = cut.selectExpr("*", "explode(sequence(1, pieces)) AS piece", "trips / pieces AS weight")
+    pieces = cut_weights(blocks.withColumnRenamed("trips", "weight"), mean_trips)
     # The seeded draws repeat only if the rows come in a fixed order.
     ordered = pieces.repartition(_BLOCK_PARTITIONS, "cell_x").sortWithinPartitions("cell_x", "cell_y")
     settings = {"k": count, "weightCol": "weight", "tol": SETTLED_MILES / 2, "maxIter": _MAX_PASSES}

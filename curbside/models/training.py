@@ -70,7 +70,8 @@ def _trainer(labelled: DataFrame, features: Sequence[str], estimators: dict, *af
         bins = cells = None
         if rows > tree_rows(labelled.sparkSession):
             bins = fit_bins(labelled, features, BINS, rows, SEED)
-            cells = caches.enter_context(cached(weighted_cells(labelled, bins, by_label=estimators is CLASSIFIERS)))
+            cells = weighted_cells(labelled, bins, rows, by_label=estimators is CLASSIFIERS)
+            caches.enter_context(cached(cells))
 
         def fit(kind: str, **overrides) -> PipelineModel:
             if not rows:

@@ -137,6 +137,14 @@ def test_a_tree_grown_from_cells_is_the_tree_grown_from_rows(spark):
     assert_same_rows(from_cells.transform(trips).select(columns), from_rows.transform(trips).select(columns))
 
 
+def test_no_tree_of_a_forest_misses_a_third_of_the_trips(spark, any_scale):
+    varied = [trip(trip_distance=1.0 + n % 20, passenger_count=1 + n % 3, trip_time_in_secs=600) for n in range(600)]
+    copy = trip(pickup_datetime=SUNDAY_EVENING + timedelta(hours=30), trip_distance=50.0, passenger_count=6)
+    trips = features.with_features(frame(spark, varied + [copy | {DURATION: 9000}] * 300))
+    forest = training.fit_duration_model(trips, training.FOREST)
+    assert forest.transform(trips.where("trip_distance = 50")).first().prediction == pytest.approx(9000)
+
+
 @pytest.mark.parametrize("kind", training.CLASSIFIERS)
 def test_a_model_that_knows_one_code_still_scores_trips_of_another(spark, kind):
     model = training.fit_rate_model(frame(spark, [trip(rate_code=4), trip(rate_code=4, trip_distance=9.0)]), kind)

@@ -122,6 +122,15 @@ def test_a_scratch_block_gives_back_its_own_folders_and_no_others(spark):
     assert [files.exists(spark, folder) for folder in (outside, *inside)] == [True, False, False]
 
 
+def test_a_local_session_may_do_without_a_shared_folder(monkeypatch, tmp_path):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert shared_folder(session) == shared_folder(session)
+    assert Path(chosen[-1]).parent == tmp_path
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
