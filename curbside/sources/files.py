@@ -54,12 +54,17 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
         raise FileExistsError(f"{path} exists already")
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
+def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small new file that readers see either whole or not at all."""
     with publishing(spark, path) as draft:
         file_system, location = _locate(spark, draft)
         with closing(file_system.create(location, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Publish a small new UTF-8 file."""
+    publish_bytes(spark, path, text.encode())
 
 
 class TemporaryFolder:
