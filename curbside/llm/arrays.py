@@ -39,10 +39,13 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(changes(*columns)), len(columns[0]))
 
 
-def true_runs(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and ends of the maximal runs of marked positions."""
-    edges = np.flatnonzero(np.diff(marked, prepend=False, append=False))
-    return edges[::2], edges[1::2]
+def marked_runs(marked: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the maximal runs of marked positions within each item."""
+    begins = np.append(changes(marked), True)
+    begins[offsets] = True
+    bounds = np.flatnonzero(begins)
+    runs = np.flatnonzero(marked[bounds[:-1]])
+    return bounds[runs], bounds[runs + 1]
 
 
 def window_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -75,6 +78,17 @@ def pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, bounds, content]).cast(pa.binary())
 
 
+def slices(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The flat content and the offsets of several slices of ``values``."""
+    return values[ranges(starts, lengths)], offsets_of(lengths)
+
+
+def struct_lists(count: int, rows: np.ndarray, fields: dict[str, np.ndarray]) -> pa.Array:
+    """A column of ``count`` lists of structs, from fields whose values are ordered by their ``rows``."""
+    items = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(count + 1)), items)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers, one to one."""
     values = (values ^ (values >> 30)) * _FIRST_MIXER

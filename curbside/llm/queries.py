@@ -5,9 +5,10 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.llm import chat, neighbours, packing, syncmers, warc
+from curbside.llm import chat, neighbours, packing, quality, repeats, syncmers, toxicity, warc
 from curbside.llm.bpe import ID_TYPE, BytePairCodec, tokenizer_path
-from curbside.llm.tables import read_corpus_table, whole_text
+from curbside.llm.jaccard import JaccardJoin
+from curbside.llm.tables import is_held_out, read_corpus_table, text_bytes, training_labels, whole_text
 from curbside.sources.scratch import scratch_folder
 
 QUERY_ONE_IN = 50
@@ -22,6 +23,40 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_ONE_IN == 0), k=5)
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of 4-word shingles, and the smallest id that similarities of 0.85 or more lead to."""
+    return JaccardJoin(read_corpus_table(spark, data_dir, "documents"), words=4, threshold=0.85).classes()
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is good text, learned from the labels that are not held out."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    model = quality.fit_quality(documents, training_labels(spark, data_dir, "quality"))
+    return _verdicts(documents.select("doc_id", model.score().alias("score")), quality.GOOD_FROM)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, and in how many passages, learned from the labels that are not held out."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    model = toxicity.fit_toxicity(documents, training_labels(spark, data_dir, "toxic"))
+    assessed = documents.select("doc_id", model.assess().alias("found"))
+    scored = assessed.select("doc_id", "found.score", F.size("found.passages").alias("n_passages"))
+    return _verdicts(scored, toxicity.TOXIC_FROM, "n_passages")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every 50-byte string that an earlier document has too is removed."""
+    marked = repeats.mark_repeats(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    size = F.length(text_bytes("document.text")).cast("long")
+    return marked.withColumn("kept", repeats.kept_bytes("document.text", "spans")).select(
+        "document.doc_id",
+        size.alias("n_bytes"),
+        (size - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, and report for each what its reconstructed WARC record says."""
     folder = f"{scratch_folder(spark, 'web')}/archive"
@@ -95,3 +130,8 @@ def compared_fingerprints(versions: DataFrame) -> DataFrame:
     )
     near = {f"near_{name}": syncmers.likeness("fingerprint", f"{name}_fingerprint") for name in ("edited", "next")}
     return printed.withColumns(near).drop("next_fingerprint")
+
+
+def _verdicts(scored: DataFrame, threshold: float, *more: str) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"), *more)

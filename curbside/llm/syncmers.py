@@ -71,7 +71,7 @@ class Syncmers:
 
     def _anchor_lists(self, texts: pa.Array) -> pa.Array:
         rows, positions, hashes = self._find(texts)
-        return _lists(len(texts), rows, position=positions, hash=hashes.view(np.int64))
+        return arrays.struct_lists(len(texts), rows, {"position": positions, "hash": hashes.view(np.int64)})
 
     def _fingerprints(self, texts: pa.Array) -> pa.Array:
         rows, _, hashes = self._find(texts)
@@ -91,7 +91,8 @@ class Syncmers:
         runs = arrays.run_offsets(rows, other_starts - starts, stretch)
         first, last = runs[:-1], runs[1:] - 1
         length = starts[last] - starts[first] + self.k
-        return _lists(len(texts), rows[first], start=starts[first], other_start=other_starts[first], length=length)
+        fields = {"start": starts[first], "other_start": other_starts[first], "length": length}
+        return arrays.struct_lists(len(texts), rows[first], fields)
 
 
 def likeness(fingerprint: Column | str, other: Column | str) -> Column:
@@ -108,9 +109,3 @@ def _likeness(fingerprints: pa.Array, others: pa.Array) -> pa.Array:
     total = np.diff(np.searchsorted(both, np.arange(len(others) + 1) << 32))
     common = np.bincount(both[~arrays.changes(both)] >> 32, minlength=len(others))
     return pa.array(common / np.maximum(total - common, 1))
-
-
-def _lists(count: int, rows: np.ndarray, **fields: np.ndarray) -> pa.Array:
-    """``count`` lists of structs, from fields whose values are ordered by their ``rows``."""
-    items = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-    return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(count + 1)), items)

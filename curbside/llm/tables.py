@@ -26,6 +26,11 @@ def text_digest() -> Column:
     return F.xxhash64(text_bytes())
 
 
+def keyed_texts(documents: DataFrame) -> DataFrame:
+    """Only ``doc_id``, ``digest`` and the bytes of ``text``."""
+    return documents.select(F.col("doc_id").cast("long"), text_digest().alias("digest"), text_bytes().alias("text"))
+
+
 def is_held_out() -> Column:
     """Whether a row belongs to the fifth of the ids whose labels are kept for testing. A null id does not."""
     return (F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_ONE_IN).eqNullSafe(0)

@@ -59,7 +59,7 @@ def tokenizer_words(texts: pa.Array, keep_spaces: bool) -> tuple[pa.DictionaryAr
 def plain_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
     """Runs of letters and numbers in lower case. Also returns each word's start and end byte in its text."""
     data, offsets = arrays.unpack(texts)
-    spelled, starts, ends = _marked_runs(data, offsets, _character_kinds(data) >= LETTER)
+    spelled, starts, ends = _marked_words(data, offsets, _character_kinds(data) >= LETTER)
     words = pc.utf8_lower(spelled.dictionary.cast(pa.string())).dictionary_encode().take(spelled.indices)
     firsts = np.searchsorted(starts, offsets)
     return words, firsts, np.array([starts, ends]) - np.repeat(offsets[:-1], np.diff(firsts))
@@ -71,8 +71,9 @@ def shingle_sets(texts: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndar
     Words are parted by ASCII white space, and A to Z count as lower case. A text with fewer words
     has them all as its one shingle; one without words, or null, has none.
     """
-    data, offsets = arrays.unpack(pc.ascii_lower(texts))
-    words, starts, _ = _marked_runs(data, offsets, (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r"))))
+    data, offsets = arrays.unpack(texts)
+    data = np.frombuffer(data.tobytes().lower(), np.uint8)
+    words, starts, _ = _marked_words(data, offsets, (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r"))))
     counts = np.diff(np.searchsorted(starts, offsets))
 
     # Zeros after each text fill up a short one's shingle.
@@ -96,13 +97,11 @@ def is_continuation(data):
     return data & 0xC0 == 0x80
 
 
-def _marked_runs(data: np.ndarray, offsets: np.ndarray, marked: np.ndarray):
+def _marked_words(data: np.ndarray, offsets: np.ndarray, marked: np.ndarray):
     """The runs of marked bytes inside the texts as a dictionary array, with their starts and ends."""
-    begins = np.append(arrays.changes(marked), True)
-    begins[offsets] = True
-    bounds = np.flatnonzero(begins)
-    wanted = np.flatnonzero(marked[bounds[:-1]])
-    return arrays.pack(data, bounds).take(wanted).dictionary_encode(), bounds[wanted], bounds[wanted + 1]
+    starts, ends = arrays.marked_runs(marked, offsets)
+    gaps_and_words = arrays.pack(data, np.append(0, np.column_stack([starts, ends])))
+    return gaps_and_words.take(2 * np.arange(len(starts)) + 1).dictionary_encode(), starts, ends
 
 
 def _character_kinds(data: np.ndarray) -> np.ndarray:
