@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from curbside.execution import cached, run_concurrently
 from curbside.functions.geo import MILES_PER_LATITUDE, MILES_PER_LONGITUDE
 from curbside.functions.trips import pickup_block
-from curbside.models.binning import cut_weights
 from curbside.models.features import assembler
 from curbside.models.splits import SEED
 from curbside.schema import PICKUP_POINT
@@ -71,7 +70,7 @@ def _cluster_blocks(points: DataFrame, count: int, seed: int) -> list[Centre]:
 def _best_k_means(blocks: DataFrame, mean_trips: float, count: int, seed: int) -> list[np.ndarray]:
     # MLlib draws its starting centres without regard to weights, and would scatter them over the
     # many quiet blocks. Cutting busy blocks into pieces evens that out and at most doubles the rows.
-    pieces = cut_weights(blocks.withColumnRenamed("trips", "weight"), mean_trips)
+    pieces = _cut_weights(blocks.withColumnRenamed("trips", "weight"), mean_trips)
     # The seeded draws repeat only if the rows come in a fixed order.
     ordered = pieces.repartition(_BLOCK_PARTITIONS, "cell_x").sortWithinPartitions("cell_x", "cell_y")
     settings = {"k": count, "weightCol": "weight", "tol": SETTLED_MILES / 2, "maxIter": _MAX_PASSES}
@@ -121,3 +120,10 @@ def _assign(points: DataFrame, centres: list[Centre]) -> DataFrame:
 
 def _miles(a: Centre, b: Centre) -> float:
     return math.hypot((a[0] - b[0]) * MILES_PER_LONGITUDE, (a[1] - b[1]) * MILES_PER_LATITUDE)
+
+
+def _cut_weights(rows: DataFrame, max_weight: float) -> DataFrame:
+    """Replace each row by as many equal pieces as it takes to get its ``weight`` down to ``max_weight``."""
+    counted = rows.withColumn("_pieces", F.ceil(F.col("weight") / max_weight))
+    pieces = counted.withColumn("_piece", F.expr("explode(sequence(1, _pieces))"))
+    return pieces.withColumn("weight", F.expr("weight / _pieces")).drop("_pieces", "_piece")

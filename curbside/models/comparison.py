@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 from curbside.execution import cached, run_concurrently
 from curbside.models import metrics, training
-from curbside.models.features import DURATION, DURATION_FEATURES, RATE, RATE_FEATURES, rate_classes
-from curbside.models.splits import held_out_part, part_sizes, training_part
+from curbside.models.features import DURATION, DURATION_FEATURES, RATE, RATE_FEATURES, census
+from curbside.models.splits import PartSizes, held_out_part, part_sizes, training_part
 from curbside.schema import TARIFFS
 from curbside.sources.tables import inline_table
 
@@ -34,8 +34,9 @@ def compare_regressors(split: DataFrame, overrides: Overrides | None = None) ->
     def evaluate(model):
         return metrics.regression_scores(model.transform(held_out_part(examples)), DURATION, "prediction")
 
-    with cached(examples), training.duration_trainer(training_part(examples)) as fit:
-        return _compare(examples, training.REGRESSORS, overrides, fit, evaluate, metrics.REGRESSION_METRICS)
+    with cached(examples):
+        sizes, fit = part_sizes(examples), training.duration_trainer(training_part(examples))
+        return _compare(examples, sizes, training.REGRESSORS, overrides, fit, evaluate, metrics.REGRESSION_METRICS)
 
 
 def compare_classifiers(split: DataFrame, overrides: Overrides | None = None) -> Comparison:
@@ -46,12 +47,15 @@ def compare_classifiers(split: DataFrame, overrides: Overrides | None = None) ->
         predictions = training.predict_rates(model, held_out_part(examples))
         return metrics.classification_scores(predictions, RATE, "predicted_rate_code")
 
-    with cached(examples), training.rate_trainer(training_part(examples), rate_classes(examples)) as fit:
-        return _compare(examples, training.CLASSIFIERS, overrides, fit, evaluate, metrics.CLASSIFICATION_METRICS)
+    with cached(examples):
+        counts, classes = census(examples, "is_training")
+        sizes, fit = PartSizes(counts[True], counts[False]), training.rate_trainer(training_part(examples), classes)
+        return _compare(examples, sizes, training.CLASSIFIERS, overrides, fit, evaluate, metrics.CLASSIFICATION_METRICS)
 
 
 def _compare(
     examples: DataFrame,
+    sizes: PartSizes,
     kinds: Iterable[str],
     overrides: Overrides | None,
     fit: training.Fit,
@@ -59,7 +63,6 @@ def _compare(
     metric_names: Sequence[str],
 ) -> Comparison:
     """Fit and evaluate the models side by side. One that fails leaves its message in ``error``."""
-    sizes = part_sizes(examples)
     models = {}
 
     def attempt(kind):

@@ -1,6 +1,8 @@
 """The features and labels of the two prediction tasks, built from clean trips."""
 
+from collections import Counter
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -56,6 +58,22 @@ def rate_classes(clean: DataFrame) -> list[int]:
     return [row[RATE] for row in sorted(label_index(clean).collect(), key=lambda row: row.label)]
 
 
+class Census(NamedTuple):
+    """The number of rows in each part of a split, and the :func:`rate_classes` of all parts together."""
+
+    sizes: Counter
+    classes: list[int]
+
+
+def census(split: DataFrame, part: str) -> Census:
+    """Count the values of the column ``part`` and the classes in one pass."""
+    sizes, codes = Counter(), Counter()
+    for name, code, count in split.groupBy(part, RATE).count().collect():
+        sizes[name] += count
+        codes[code] += count
+    return Census(sizes, sorted(codes.keys() & TARIFFS.keys(), key=lambda code: (-codes[code], code)))
+
+
 def class_index(classes: Sequence[int]) -> Column:
     """The trip's class ``label``: the place of its rate code among ``classes``.
 

@@ -3,9 +3,7 @@
 These return tables. The functions they call return the fitted models too.
 """
 
-import logging
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from curbside.models import clusters, comparison, duration, features, metrics, rate, relevance, splits, training
 from curbside.models.features import DURATION, DURATION_FEATURES, RATE, RATE_FEATURES
@@ -14,8 +12,6 @@ from curbside.quality.queries import clean_trips
 from curbside.schema import TRIP_IDENTITY
 from curbside.sources.tables import inline_table, read_table
 
-log = logging.getLogger(__name__)
-
 _DURATION_COLUMNS = (*TRIP_IDENTITY, *DURATION_FEATURES, DURATION)
 _RATE_COLUMNS = (*TRIP_IDENTITY, *RATE_FEATURES, RATE)
 
@@ -28,11 +24,6 @@ def _split(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.keyed_split(_featured(spark, data_dir))
 
 
-def _report_sizes(split: DataFrame) -> DataFrame:
-    log.info("The split has %d training and %d held-out trips", *splits.part_sizes(split))
-    return split
-
-
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean trip's identity with the entries of its tariff feature vector, for scoring elsewhere."""
     vectors = features.assembler(RATE_FEATURES).transform(clean_trips(spark, data_dir))
@@ -54,14 +45,20 @@ def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.label_index(clean_trips(spark, data_dir))
 
 
-def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean trips, each drawn at random for training with chance 0.8. Logs the part sizes."""
-    return _report_sizes(splits.random_split(clean_trips(spark, data_dir)))
+def train_test_split(spark: SparkSession, data_dir: str, sizes: Observation | None = None) -> DataFrame:
+    """The clean trips, each drawn at random for training with chance 0.8.
+
+    The part sizes are in the metadata of ``is_training``, or go to ``sizes`` without a pass of their own.
+    """
+    return splits.reporting_sizes(splits.random_split(clean_trips(spark, data_dir)), sizes)
+
 
+def keyed_train_test_split(spark: SparkSession, data_dir: str, sizes: Observation | None = None) -> DataFrame:
+    """The part of each clean trip under the split that all models share.
 
-def keyed_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The part of each clean trip under the split that all models share. Logs the part sizes."""
-    return _report_sizes(_split(spark, data_dir).select(*TRIP_IDENTITY, "is_training"))
+    The part sizes are in the metadata of ``is_training``, or go to ``sizes`` without a pass of their own.
+    """
+    return splits.reporting_sizes(_split(spark, data_dir).select(*TRIP_IDENTITY, "is_training"), sizes)
 
 
 def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +85,8 @@ def _predicted_rates(split: DataFrame, kind: str, trips: DataFrame) -> DataFrame
     if trips.isEmpty():
         nulls = ["int(NULL) AS leaf_id", "int(NULL) AS predicted_rate_code", "double(NULL) AS probability"]
         return trips.selectExpr("*", *nulls)
-    return training.predict_rates(training.fit_rate_model(training_part(split), kind), trips)
+    model = training.fit_rate_model(training_part(split), kind, features.rate_classes(split))
+    return training.predict_rates(model, trips)
 
 
 def tree_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,7 +182,7 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of the duration forest and the tariff forest, ranked by importance."""
-    return relevance.forest_importances(training_part(_split(spark, data_dir)))
+    return relevance.forest_importances(_split(spark, data_dir))
 
 
 def pickup_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

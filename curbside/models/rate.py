@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.execution import cached, run_concurrently
-from curbside.models.features import RATE, RATE_FEATURES, class_index, rate_classes
+from curbside.models.features import RATE, RATE_FEATURES, census, class_index, rate_classes
 from curbside.models.splits import TRAIN_SHARE, keyed_folds, ticket, tickets_below
 from curbside.models.training import FOREST, TREE, predict_rates, rate_trainer
 from curbside.schema import TRIP_IDENTITY
@@ -52,16 +52,16 @@ def tune_tree(clean: DataFrame, depths: Sequence[int] = (3, 5, 7, 9), fit_share:
     spark, drawn = clean.sparkSession, clean.withColumn("ticket", ticket())
     with cached(drawn.select(*RATE_FEATURES, RATE, part.alias("part"))) as examples:
         names = ("train", "validation", "test")
-        sizes = examples.select(*(F.count_if(F.col("part") == name) for name in names)).first()
+        sizes, classes = census(examples, "part")
         training, validation, held_out = (examples.where(F.col("part") == name) for name in names)
-        with rate_trainer(training, rate_classes(training)) as fit:
-            models = run_concurrently(spark, lambda depth: fit(TREE, maxDepth=depth), depths)
+        fit = rate_trainer(training, classes)
+        models = run_concurrently(spark, lambda depth: fit(TREE, maxDepth=depth), depths)
         accuracies = run_concurrently(spark, lambda model: _accuracy(model, validation), models)
         best = max(range(len(depths)), key=lambda i: (accuracies[i] or 0.0, -depths[i]))
         test_accuracy = _accuracy(models[best], held_out)
 
     rows = [
-        (depth, *sizes, accuracies[i], i == best, test_accuracy if i == best else None)
+        (depth, *(sizes[name] for name in names), accuracies[i], i == best, test_accuracy if i == best else None)
         for i, depth in enumerate(depths)
     ]
     return Tuning(inline_table(spark, rows, _TUNING_COLUMNS), models[best])
@@ -71,23 +71,20 @@ def _accuracy(model: PipelineModel, trips: DataFrame) -> float | None:
     return predict_rates(model, trips).selectExpr(f"avg(double(predicted_rate_code = {RATE}))").first()[0]
 
 
-def suspect_rate_codes(
-    clean: DataFrame, min_probability: float = 0.9, min_recall: float = 0.5, folds: int = 2
-) -> DataFrame:
-    """The trips for which a forest confidently predicts another tariff than the recorded one.
+def suspect_rate_codes(clean: DataFrame, min_probability: float = 0.9, folds: int = 2) -> DataFrame:
+    """Every trip for which a forest confidently predicts another tariff than the recorded one.
 
-    Two precautions keep the list worth a billing clerk's time. Each trip is scored by a forest
-    trained on the other folds, so a wrong code cannot vouch for itself. And a code is disputed
-    only if the forests recognise at least ``min_recall`` of its trips: a negotiated fare does
-    not show in the route, so failing to see one is no evidence against it.
+    Each trip is scored by a forest trained on the other folds, so a wrong code cannot vouch for
+    itself. ``tariff_recall`` is the share of all trips with the recorded code that the forests
+    recognise. Near zero, the tariff does not show in the route, as with negotiated fares, and a
+    dispute means little.
     """
     folded = keyed_folds(clean, folds)
     with cached(folded.select(*RATE_FEATURES, RATE, "fold")) as examples:
         classes = rate_classes(examples)
 
         def forest_for(fold):
-            with rate_trainer(examples.where(F.col("fold") != fold), classes) as fit:
-                return fit(FOREST)
+            return rate_trainer(examples.where(F.col("fold") != fold), classes)(FOREST)
 
         forests = run_concurrently(clean.sparkSession, forest_for, range(folds))
 
@@ -99,6 +96,6 @@ def suspect_rate_codes(
     suspect = F.when(~agrees & (F.col("probability") >= min_probability), details)
     outcomes = stage(scored.select(RATE, agrees.alias("agrees"), suspect.alias("suspect")))
 
-    recall = outcomes.groupBy(RATE).agg(F.expr("avg(double(agrees))")).collect()
-    recognised = [code for code, share in recall if share >= min_recall]
-    return outcomes.where(F.isnotnull("suspect") & F.col(RATE).isin(recognised)).select("suspect.*")
+    # One row for each tariff.
+    recall = F.broadcast(outcomes.groupBy(RATE).agg(F.expr("avg(double(agrees)) AS tariff_recall")))
+    return outcomes.where(F.isnotnull("suspect")).join(recall, RATE).select("suspect.*", "tariff_recall")

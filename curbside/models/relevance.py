@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from curbside.execution import cached, run_concurrently
 from curbside.models.features import DURATION, DURATION_FEATURES, RATE, RATE_FEATURES, rate_classes
 from curbside.models.moments import moments_of
+from curbside.models.splits import training_part
 from curbside.models.training import FOREST, duration_trainer, learner, rate_trainer
 from curbside.schema import DROPOFF_POINT, PICKUP_POINT
 from curbside.sources.tables import inline_table
@@ -26,16 +27,14 @@ def feature_correlations(trips: DataFrame) -> DataFrame:
     return inline_table(trips.sparkSession, pairs, columns)
 
 
-def forest_importances(training: DataFrame) -> DataFrame:
+def forest_importances(split: DataFrame) -> DataFrame:
     """Each feature's share of the impurity that the duration forest and the tariff forest remove."""
-    spark = training.sparkSession
+    spark = split.sparkSession
     features = {"duration": DURATION_FEATURES, "rate": RATE_FEATURES}
-    with (
-        cached(training.select(*VARIABLES, RATE)) as examples,
-        duration_trainer(examples) as fit_duration,
-        rate_trainer(examples, rate_classes(examples)) as fit_rate,
-    ):
-        forests = run_concurrently(spark, lambda fit: learner(fit(FOREST)), [fit_duration, fit_rate])
+    with cached(split.select(*VARIABLES, RATE, "is_training")) as examples:
+        training = training_part(examples)
+        trainers = [duration_trainer(training), rate_trainer(training, rate_classes(examples))]
+        forests = run_concurrently(spark, lambda fit: learner(fit(FOREST)), trainers)
 
     rows = []
     for task, forest in zip(features, forests, strict=True):

@@ -5,13 +5,16 @@ keyed splits hash a trip's identity: they are the same on every run and cluster,
 never put two versions of one trip on different sides.
 """
 
+import logging
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from curbside.functions.clock import to_second_text
 
+log = logging.getLogger(__name__)
+
 SEED = 42
 TRAIN_SHARE = 0.8
 
@@ -65,4 +68,21 @@ def held_out_part(split: DataFrame) -> DataFrame:
 
 def part_sizes(split: DataFrame) -> PartSizes:
     """Count both parts in one pass."""
-    return PartSizes(*split.selectExpr("count_if(is_training)", "count_if(NOT is_training)").first())
+    return PartSizes(*split.agg(*_counts()).first())
+
+
+def reporting_sizes(split: DataFrame, sizes: Observation | None = None) -> DataFrame:
+    """The same split, reporting its ``train_rows`` and ``test_rows``.
+
+    They are counted at once, logged, and put into the metadata of ``is_training``. Pass an
+    observation to save that pass: it receives them from the first action on the result.
+    """
+    if sizes is not None:
+        return split.observe(sizes, *_counts())
+    counted = part_sizes(split)
+    log.info("The split has %d training and %d held-out trips", *counted)
+    return split.withMetadata("is_training", counted._asdict())
+
+
+def _counts() -> list[Column]:
+    return [F.expr("count_if(is_training) AS train_rows"), F.expr("count_if(NOT is_training) AS test_rows")]

@@ -4,8 +4,7 @@ A fitted model is a pipeline that takes trips with their feature columns and car
 scoring needs, the feature order and the label mapping included. It can be saved and reused.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import AbstractContextManager, ExitStack, contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.ml import PipelineModel, Transformer, classification, regression
 from pyspark.ml.feature import IndexToString
@@ -14,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.execution import cached
-from curbside.models.binning import fit_bins, weighted_cells
 from curbside.models.features import (
     DURATION,
     DURATION_FEATURES,
@@ -25,7 +23,6 @@ from curbside.models.features import (
     rate_classes,
 )
 from curbside.models.splits import SEED
-from curbside.settings import tree_rows
 
 LINEAR = "Linear Regression"
 LOGISTIC = "Logistic Regression"
@@ -33,8 +30,7 @@ TREE = "Decision Tree"
 FOREST = "Random Forest"
 
 # The size of the standard tree and forest. The seed makes their training repeatable.
-BINS = 32
-TREE_SETTINGS = {"maxDepth": 5, "maxBins": BINS, "seed": SEED}
+TREE_SETTINGS = {"maxDepth": 5, "maxBins": 32, "seed": SEED}
 FOREST_SETTINGS = {**TREE_SETTINGS, "numTrees": 20}
 
 REGRESSORS = {
@@ -52,53 +48,41 @@ CLASSIFIERS = {
 Fit = Callable[..., PipelineModel]
 
 
-def duration_trainer(training: DataFrame) -> AbstractContextManager[Fit]:
-    """A context for fitting any number of ``REGRESSORS`` on the same rows, which should be cached."""
+def duration_trainer(training: DataFrame) -> Fit:
+    """A function that fits any of ``REGRESSORS`` on all the given rows, which should be cached."""
     return _trainer(training.withColumn("label", F.col(DURATION)), DURATION_FEATURES, REGRESSORS)
 
 
-def rate_trainer(training: DataFrame, classes: Sequence[int]) -> AbstractContextManager[Fit]:
+def rate_trainer(training: DataFrame, classes: Sequence[int]) -> Fit:
     """The same for the ``CLASSIFIERS``, given the rate codes in class order."""
     decoder = IndexToString(inputCol="prediction", outputCol="predicted_code", labels=list(map(str, classes)))
     return _trainer(training.select("*", class_index(classes)), RATE_FEATURES, CLASSIFIERS, decoder)
 
 
-@contextmanager
-def _trainer(labelled: DataFrame, features: Sequence[str], estimators: dict, *after: Transformer) -> Iterator[Fit]:
-    rows = labelled.count()
-    with ExitStack() as caches:
-        bins = cells = None
-        if rows > tree_rows(labelled.sparkSession):
-            bins = fit_bins(labelled, features, BINS, rows, SEED)
-            cells = weighted_cells(labelled, bins, rows, by_label=estimators is CLASSIFIERS)
-            caches.enter_context(cached(cells))
+def _trainer(labelled: DataFrame, features: Sequence[str], estimators: dict, *after: Transformer) -> Fit:
+    def fit(kind: str, **overrides) -> PipelineModel:
+        if labelled.isEmpty():
+            raise ValueError("There are no trips to train on")
+        estimator_type, settings = estimators[kind]
+        estimator, vectors = estimator_type(**{**settings, **overrides}), assembler(features)
+        return PipelineModel([vectors, estimator.fit(vectors.transform(labelled)), *after])
 
-        def fit(kind: str, **overrides) -> PipelineModel:
-            if not rows:
-                raise ValueError("There are no trips to train on")
-            estimator_type, settings = estimators[kind]
-            estimator = estimator_type(**{**settings, **overrides})
-            if bins and kind in (TREE, FOREST):
-                vectors = assembler(bins.getOutputCols())
-                model = estimator.setWeightCol("weight").fit(vectors.transform(cells))
-                return PipelineModel([bins, vectors, model, *after])
-            vectors = assembler(features)
-            return PipelineModel([vectors, estimator.fit(vectors.transform(labelled)), *after])
-
-        yield fit
+    return fit
 
 
 def fit_duration_model(training: DataFrame, kind: str, **overrides) -> PipelineModel:
     """Fit one of ``REGRESSORS`` on all the given rows. Its ``transform`` adds ``prediction``."""
-    with cached(training.select(*DURATION_FEATURES, DURATION)) as examples, duration_trainer(examples) as fit:
-        return fit(kind, **overrides)
+    with cached(training.select(*DURATION_FEATURES, DURATION)) as examples:
+        return duration_trainer(examples)(kind, **overrides)
+
 
+def fit_rate_model(training: DataFrame, kind: str, classes: Sequence[int] = (), **overrides) -> PipelineModel:
+    """Fit one of ``CLASSIFIERS`` on all the given rows, for use with :func:`predict_rates`.
 
-def fit_rate_model(training: DataFrame, kind: str, **overrides) -> PipelineModel:
-    """Fit one of ``CLASSIFIERS`` on all the given rows, for use with :func:`predict_rates`."""
+    If the rows are one part of a split, pass the ``classes`` of the whole.
+    """
     with cached(training.select(*RATE_FEATURES, RATE)) as examples:
-        with rate_trainer(examples, rate_classes(examples)) as fit:
-            return fit(kind, **overrides)
+        return rate_trainer(examples, classes or rate_classes(examples))(kind, **overrides)
 
 
 def learner(model: PipelineModel) -> Transformer:

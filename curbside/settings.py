@@ -7,7 +7,6 @@ from pyspark.sql import SparkSession
 
 ROWS_PER_TASK = "spark.curbside.rowsPerTask"
 BROADCAST_BYTES = "spark.curbside.broadcastBytes"
-TREE_ROWS = "spark.curbside.treeRows"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -23,8 +22,3 @@ def rows_per_task(spark: SparkSession) -> int:
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size at which a lookup table is still sent to every executor."""
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))
-
-
-def tree_rows(spark: SparkSession) -> int:
-    """The most training rows that trees are grown from one by one, instead of from their bins' totals."""
-    return int(spark.conf.get(TREE_ROWS, "2000000"))

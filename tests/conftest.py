@@ -39,7 +39,6 @@ def at_scale(spark):
     tiny = {
         limits.ROWS_PER_TASK: 20,
         limits.BROADCAST_BYTES: 0,
-        limits.TREE_ROWS: 0,
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.coalescePartitions.enabled": False,
     }

@@ -8,14 +8,14 @@ import numpy as np
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import StringIndexer
+from pyspark.sql import Observation
 
 from curbside.models import clusters, comparison, features, metrics, queries, rate, splits, training
 from curbside.models.features import DURATION, DURATION_FEATURES, RATE_FEATURES
 from curbside.quality.queries import clean_trips
-from curbside.settings import TREE_ROWS
 from curbside.sources.tables import inline_table
-from tests.comparing import assert_same_rows, settings
-from tests.samples import SUNDAY_EVENING, frame, trip
+from tests.comparing import assert_same_rows
+from tests.samples import SUNDAY_EVENING, frame, trip, write_tables
 
 # A model must get its error down to this share of the trivial prediction's.
 MARGIN = 0.7
@@ -79,7 +79,7 @@ def test_metrics_agree_with_the_evaluators_of_mllib(spark):
         assert classes[ours] == pytest.approx(MulticlassClassificationEvaluator(metricName=theirs).evaluate(rows))
 
 
-def test_each_leaf_of_the_duration_tree_predicts_its_training_mean(spark, any_scale, data_dir, baseline):
+def test_each_leaf_of_the_duration_tree_predicts_its_training_mean(spark, data_dir, baseline):
     rows = queries.tree_regression(spark, data_dir).toArrow().to_pandas()
     means = rows[rows.is_training].groupby("prediction")[DURATION].mean()
     assert rows.prediction.nunique() == len(means) <= 32
@@ -87,13 +87,13 @@ def test_each_leaf_of_the_duration_tree_predicts_its_training_mean(spark, any_sc
     assert_beats_mean_duration(rows[~rows.is_training], baseline)
 
 
-def test_the_duration_forest_is_accurate_and_repeatable(spark, any_scale, data_dir, baseline):
+def test_the_duration_forest_is_accurate_and_repeatable(spark, data_dir, baseline):
     predictions = queries.forest_regression(spark, data_dir).toArrow()
     assert_beats_mean_duration(predictions.to_pandas(), baseline)
     assert_same_rows(queries.forest_regression(spark, data_dir), predictions)
 
 
-def test_each_leaf_of_the_tariff_tree_predicts_its_commonest_code(spark, any_scale, data_dir, baseline):
+def test_each_leaf_of_the_tariff_tree_predicts_its_commonest_code(spark, data_dir, baseline):
     rows = queries.tree_classification(spark, data_dir).toArrow().to_pandas()
     assert rows.leaf_id.nunique() <= 32
     for _, leaf in rows.groupby("leaf_id"):
@@ -106,7 +106,7 @@ def test_each_leaf_of_the_tariff_tree_predicts_its_commonest_code(spark, any_sca
     assert_beats_commonest_rate(rows[~rows.is_training], baseline)
 
 
-def test_the_tariff_forest_is_accurate(spark, any_scale, data_dir, baseline):
+def test_the_tariff_forest_is_accurate(spark, data_dir, baseline):
     rows = queries.forest_classification(spark, data_dir).toArrow().to_pandas()
     assert rows.probability.between(1 / 6, 1).all()
     assert_beats_commonest_rate(rows, baseline)
@@ -118,26 +118,40 @@ def test_the_logistic_model_is_accurate_and_calibrated(spark, data_dir, baseline
     assert rows.probability.mean() == pytest.approx((rows.predicted_rate_code == rows.rate_code).mean(), abs=0.02)
 
 
-def test_a_tree_grown_from_cells_is_the_tree_grown_from_rows(spark):
-    rng = random.Random(2)
-    records = [
-        trip(
-            pickup_datetime=SUNDAY_EVENING + timedelta(hours=rng.randrange(168)),
-            trip_distance=float(miles := rng.randrange(1, 9)),
-            trip_time_in_secs=200 * miles + rng.randrange(500),
-        )
-        for _ in range(3000)
-    ]
-    trips = features.with_features(frame(spark, records))
-    from_rows = training.fit_duration_model(trips, training.TREE)
-    with settings(spark, {TREE_ROWS: 0}):
-        from_cells = training.fit_duration_model(trips, training.TREE)
-    assert len(from_cells.stages) > len(from_rows.stages)
-    columns = [*DURATION_FEATURES, "prediction"]
-    assert_same_rows(from_cells.transform(trips).select(columns), from_rows.transform(trips).select(columns))
-
-
-def test_no_tree_of_a_forest_misses_a_third_of_the_trips(spark, any_scale):
+@pytest.mark.parametrize(
+    "query",
+    [queries.tree_regression, queries.forest_regression, queries.tree_classification, queries.forest_classification],
+)
+def test_no_size_limit_changes_a_prediction(spark, request, data_dir, query):
+    usual = query(spark, data_dir).toArrow()
+    request.getfixturevalue("at_scale")
+    assert_same_rows(query(spark, data_dir), usual)
+
+
+@pytest.mark.parametrize("query", [queries.train_test_split, queries.keyed_train_test_split])
+def test_the_caller_gets_the_sizes_of_a_split(spark, data_dir, query):
+    observed = Observation()
+    is_training = query(spark, data_dir, observed).toArrow()["is_training"].to_numpy()
+    expected = {"train_rows": is_training.sum(), "test_rows": (~is_training).sum()}
+    assert observed.get == query(spark, data_dir).schema["is_training"].metadata == expected
+
+
+@pytest.mark.parametrize(
+    "query",
+    ["tree_classification", "compare_classifiers", "tune_rate_tree", "forest_feature_importance"],
+)
+def test_classes_are_indexed_before_the_split(spark, tmp_path, monkeypatch, query):
+    cabs = splits.keyed_split(frame(spark, [trip(medallion=f"M{n}") for n in range(40)])).collect()
+    # Code 2 is the commonest of all, but only held-out trips have it.
+    fitted = [trip(medallion=cab.medallion) for cab in cabs if cab.is_training]
+    held_out = [trip(medallion=cab.medallion, rate_code=2) for cab in cabs if not cab.is_training]
+    orders = []
+    monkeypatch.setattr(training, "class_index", lambda codes: orders.append(codes) or features.class_index(codes))
+    getattr(queries, query)(spark, write_tables(tmp_path, {"trips": fitted + held_out * 40}, parts=1))
+    assert orders == [[2, 1]]
+
+
+def test_no_tree_of_a_forest_misses_a_third_of_the_trips(spark):
     varied = [trip(trip_distance=1.0 + n % 20, passenger_count=1 + n % 3, trip_time_in_secs=600) for n in range(600)]
     copy = trip(pickup_datetime=SUNDAY_EVENING + timedelta(hours=30), trip_distance=50.0, passenger_count=6)
     trips = features.with_features(frame(spark, varied + [copy | {DURATION: 9000}] * 300))
@@ -214,18 +228,32 @@ def test_importances_add_up_and_put_distance_first_for_duration(spark, data_dir)
     assert rows[(rows.task == "duration") & (rows.position == 1)].feature.item() == "trip_distance"
 
 
-def test_suspects_are_the_miscoded_trips_and_not_the_negotiated_ones(spark):
-    rng = random.Random(4)
+def rides(name: str, count: int, code: int, to_airport: bool) -> list[dict]:
+    rng, (miles, longitude) = random.Random(name), (17, -73.79) if to_airport else (1, -73.98)
+    ride = trip(vendor_id=name, rate_code=code, dropoff_longitude=longitude)
+    return [
+        ride
+        | {"medallion": f"{name}{number}", "trip_distance": miles + rng.random()}
+        | {axis: ride[axis] + rng.random() / 100 for axis in RATE_FEATURES[2:]}
+        for number in range(count)
+    ]
+
+
+def suspects_by_vendor(spark, records: list[dict]):
+    suspects = rate.suspect_rate_codes(frame(spark, records))
+    return suspects.groupBy("vendor_id", "rate_code", "predicted_rate_code", "tariff_recall").count()
+
+
+def test_negotiated_fares_are_told_from_miscoded_trips_by_their_recall(spark):
+    records = rides("city", 1500, 1, False) + rides("air", 500, 2, True) + rides("agreed", 20, 5, False)
+    records += rides("over", 1, 2, False) + rides("under", 1, 1, True)
+    expected = [("over", 2, 1, 500 / 501, 1), ("under", 1, 2, 1500 / 1501, 1), ("agreed", 5, 1, 0.0, 20)]
+    assert_same_rows(suspects_by_vendor(spark, records), expected)
 
-    def ride(name, code, to_airport):
-        miles, longitude = (17, -73.79) if to_airport else (1, -73.98)
-        record = trip(medallion=name, rate_code=code, trip_distance=miles + rng.random(), dropoff_longitude=longitude)
-        return record | {axis: record[axis] + rng.random() / 100 for axis in RATE_FEATURES[2:]}
 
-    records = [ride(f"city{n}", 1, False) for n in range(1500)] + [ride(f"air{n}", 2, True) for n in range(500)]
-    records += [ride(f"agreed{n}", 5, False) for n in range(20)] + [ride("over", 2, False), ride("under", 1, True)]
-    suspects = rate.suspect_rate_codes(frame(spark, records)).select("medallion", "rate_code", "predicted_rate_code")
-    assert_same_rows(suspects, [("over", 2, 1), ("under", 1, 2)])
+def test_overbilling_is_flagged_even_if_it_outnumbers_the_true_airport_rides(spark):
+    records = rides("city", 15_000, 1, False) + rides("air", 200, 2, True) + rides("over", 250, 2, False)
+    assert_same_rows(suspects_by_vendor(spark, records), [("over", 2, 1, 200 / 450, 250)])
 
 
 @pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
