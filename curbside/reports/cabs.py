@@ -36,12 +36,18 @@ def overlapping_trips(trips: DataFrame, tolerance_secs: int = 60) -> DataFrame:
     return overlaps.where(F.col("overlap_secs") > tolerance_secs).drop("gap_secs")
 
 
-def waiting_by_hour(trips: DataFrame, max_wait_secs: int = 7200) -> DataFrame:
+def waiting_by_hour(trips: DataFrame, long_gap_secs: int = 7200) -> DataFrame:
     """How long a cab that becomes free in each hour of the day waits for its next fare.
 
-    A gap of more than ``max_wait_secs`` is taken for a break or the end of a shift.
+    A gap of more than ``long_gap_secs`` may as well be a break or the end of a shift, so those
+    are counted and averaged apart. Negative gaps are the :func:`overlapping_trips`.
     """
-    waits = gaps_between_trips(trips).where(F.col("gap_secs").between(0, max_wait_secs))
-    return waits.groupBy(F.hour("previous_dropoff").alias("dropoff_hour")).agg(
-        F.count("*").alias("waits"), F.avg("gap_secs").alias("avg_wait_secs")
+    gap = F.col("gap_secs")
+    wait, long_gap = F.when(gap <= long_gap_secs, gap), F.when(gap > long_gap_secs, gap)
+    hours = gaps_between_trips(trips).where(gap >= 0).groupBy(F.hour("previous_dropoff").alias("dropoff_hour"))
+    return hours.agg(
+        F.count(wait).alias("waits"),
+        F.avg(wait).alias("avg_wait_secs"),
+        F.count(long_gap).alias("long_gaps"),
+        F.avg(long_gap).alias("avg_long_gap_secs"),
     )

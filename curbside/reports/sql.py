@@ -151,8 +151,10 @@ _GAPS = """(
 OVERLAPPING_TRIPS = f"SELECT * EXCLUDE (gap_secs), -gap_secs AS overlap_secs FROM {_GAPS} WHERE gap_secs < -60"
 
 CAB_WAITING_BY_HOUR = f"""
-SELECT hour(previous_dropoff)::INT AS dropoff_hour, count(*) AS waits, avg(gap_secs) AS avg_wait_secs
-FROM {_GAPS} WHERE gap_secs BETWEEN 0 AND 7200 GROUP BY 1
+SELECT hour(previous_dropoff)::INT AS dropoff_hour,
+       count(*) FILTER (gap_secs <= 7200) AS waits, avg(gap_secs) FILTER (gap_secs <= 7200) AS avg_wait_secs,
+       count(*) FILTER (gap_secs > 7200) AS long_gaps, avg(gap_secs) FILTER (gap_secs > 7200) AS avg_long_gap_secs
+FROM {_GAPS} WHERE gap_secs >= 0 GROUP BY 1
 """
 
 HOURLY_HOTSPOT_CELLS = f"""
