@@ -6,10 +6,7 @@ from pyspark.sql.types import StringType
 
 from curbside.schema import LINE_SCHEMA, TRIP_SCHEMA
 from curbside.sources.archive import non_blank
-from curbside.sources.csv import DIALECT, as_text, parse_field
-
-# A double-quoted field, in which commas do not separate anything.
-_QUOTED_FIELD = r'"(?<![^,]")[^"]*+(?:""[^"]*+)*+"'
+from curbside.sources.csv import QUOTED_FIELD, parse_field, split_fields
 
 
 def faulty_lines(lines: DataFrame) -> DataFrame:
@@ -24,13 +21,12 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
         for field in TRIP_SCHEMA
         if not isinstance(field.dataType, StringType)
     ]
-    fields = F.from_csv("line_text", as_text(TRIP_SCHEMA).simpleString(), DIALECT)
     findings = F.struct(
         _field_count(F.col("line_text")).alias("field_count"), F.concat_ws(",", *bad_columns).alias("bad_columns")
     )
     # Filters are not pushed through a generator, so each line is split once, not once per field.
     checked = (
-        content.withColumn("fields", fields)
+        content.withColumn("fields", split_fields(F.col("line_text")))
         .select(*LINE_SCHEMA.names, "fields.*")
         .select(*LINE_SCHEMA.names, F.inline(F.array(findings)))
     )
@@ -45,5 +41,5 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
 
 
 def _field_count(line: Column) -> Column:
-    bare = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "")).otherwise(line)
+    bare = F.when(line.contains('"'), F.regexp_replace(line, QUOTED_FIELD, "")).otherwise(line)
     return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(","))) + 1

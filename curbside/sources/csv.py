@@ -7,9 +7,11 @@ extra ones are ignored, so no line is ever lost.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from urllib.parse import unquote, urlsplit
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
@@ -19,15 +21,21 @@ from curbside.sources.files import absolute_path, list_names
 from curbside.sources.tables import FILES_PER_BATCH, arriving_files
 
 # RFC 4180: a quote inside a quoted field is doubled, and a backslash is ordinary text.
-# A line with more fields than ``maxColumns`` fails the whole read, so that is set far above the default.
-DIALECT = {"escape": '"', "maxColumns": "250000"}
+DIALECT = {"escape": '"'}
+
+# A double-quoted field, in which commas do not separate anything.
+QUOTED_FIELD = r'"(?<![^,]")[^"]*+(?:""[^"]*+)*+"'
+
+# The parser fails on lines with about 20,000 fields, so longer lines lose their extra fields before it sees them.
+_LONG_LINE_BYTES = 10_000
+_TRIP_FIELDS = rf"(?s)^((?:(?:{QUOTED_FIELD})?+[^,]*+,){{{len(TRIP_SCHEMA)}}}).*"
 
 # The names of what Spark leaves in a CSV folder, whether it finishes or is stopped.
 _EXPORTED = re.compile(r"\.?(part-.*\.csv|_SUCCESS)(\.crc)?|_temporary")
 
 # How a field's text becomes each type. Bare casts would also take Java's literals ("3f", "0x1p3")
-# and "nan" for numbers, and "2024" for a time. Regular expressions could rule those out more
-# briefly, but they double the cost of reading.
+# and "nan" for numbers, and "2024" or a zone for a time. A regular expression could rule out those
+# numbers more briefly, but it doubles the cost of reading.
 _FIELD_PARSERS = {
     "double": """
         CASE WHEN {text} = 'NaN' THEN double('NaN')
@@ -35,8 +43,8 @@ _FIELD_PARSERS = {
              WHEN endswith({text}, 'D') OR endswith({text}, 'F') OR contains({text}, 'X') THEN NULL
              ELSE nanvl(try_cast({text} AS double), NULL) END
     """,
-    "timestamp_ntz": """
-        if(octet_length({text}) >= length('yyyy-MM-dd HH:mm:ss'), try_cast({text} AS timestamp_ntz), NULL)
+    "timestamp_ntz": r"""
+        if({text} RLIKE r'^\d\d\d\d-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d+)?\z', try_cast({text} AS timestamp_ntz), NULL)
     """,
 }
 
@@ -53,6 +61,12 @@ def as_text(columns: StructType) -> StructType:
     return StructType([StructField(name, StringType()) for name in columns.names])
 
 
+def split_fields(line: Column) -> Column:
+    """A struct with the text of a line's fields under the names of the trip columns."""
+    cut = F.when(F.octet_length(line) > _LONG_LINE_BYTES, F.regexp_replace(line, _TRIP_FIELDS, "$1")).otherwise(line)
+    return F.from_csv(cut, as_text(TRIP_SCHEMA).simpleString(), DIALECT)
+
+
 def _parsed(columns: StructType) -> list[Column]:
     return [parse_field(field).alias(field.name) for field in columns]
 
@@ -77,9 +91,31 @@ def path_below(spark: SparkSession, folder: str) -> Column:
     return F.substr(path, F.instr(path, root) + len(root))
 
 
+def _is_header() -> Column:
+    """Whether a row of a file scan is the first that is left of its file.
+
+    Spark's own CSV reader knows this too, but it also drops the lines that hold only tabs. Here
+    Python sees one number for each line, which changes where a file begins; the text stays in the JVM.
+    """
+
+    def changes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last = 0
+        for batch in batches:
+            files = np.append(last, batch.to_numpy())
+            yield pa.array((files[1:] != files[:-1]) & (files[1:] != 0))
+            last = files[-1]
+
+    in_first_split = F.col("_metadata.file_block_start") == 0
+    file = F.when(in_first_split, F.xxhash64("_metadata.file_path").bitwiseOR(1)).otherwise(0)
+    return F.arrow_udf(changes, "boolean").asNondeterministic()(file)
+
+
 def _delivered_trips(reader, paths: str | list[str]) -> DataFrame:
-    fields = reader.csv(paths, as_text(TRIP_SCHEMA), header=True, recursiveFileLookup=True, **DIALECT)
-    return fields.select(*_parsed(TRIP_SCHEMA), delivery_name())
+    lines = reader.text(paths, recursiveFileLookup=True).where(F.trim("value") != "")
+    data = lines.select("value", delivery_name(), _is_header().alias("is_header")).where("NOT is_header")
+    # Filters are not pushed through a generator, so each line is split once, not once per field.
+    fields = data.select(F.inline(F.array(split_fields(F.col("value")))), "file_name")
+    return fields.select(*_parsed(TRIP_SCHEMA), "file_name")
 
 
 def read_deliveries(spark: SparkSession, inbox: str, files: Sequence[str] | None = None) -> DataFrame:
