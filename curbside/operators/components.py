@@ -5,10 +5,12 @@ The method is from Bögeholz, Brand and Todor, "In-database connected component
 is logarithmic in its size, even for a long chain.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbside.sources.scratch import stage
+from curbside.sources.scratch import scratch_block, stage
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -20,16 +22,23 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     both_ways = edges.selectExpr(
         "inline(array(struct(node, neighbour), struct(neighbour AS node, node AS neighbour)))"
     )
-    links = stage(both_ways.where("node != neighbour"))
     labelled = nodes.withColumn("component", F.col("node"))
-    seed = 0
-    while not links.isEmpty():
-        seed += 1
-        leaders = _leaders(links, seed)
-        labelled = _relabel(labelled, "component", leaders)
-        contracted = _relabel(_relabel(links, "node", leaders), "neighbour", leaders)
-        links = stage(contracted.where("node != neighbour").distinct())
-    return labelled
+    with scratch_block() as keep:
+        links, passes = stage(both_ways.where("node != neighbour")), []
+        while not links.isEmpty():
+            passes.append(_leaders(links, seed=len(passes)))
+            contracted = _relabel(_relabel(links, "node", passes[-1]), "neighbour", passes[-1])
+            links = stage(contracted.where("node != neighbour").distinct())
+        if not passes:
+            return labelled
+        # Going back from the last and smallest pass, so that ``nodes`` is joined only once.
+        final = keep(reduce(lambda later, earlier: _followed(earlier, later), reversed(passes)))
+    return _relabel(labelled, "component", final)
+
+
+def _followed(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Each member of an ``earlier`` pass with the leader that its own leader gets ``later``."""
+    return _relabel(earlier.toDF("node", "component"), "component", later).toDF("_member", "_leader")
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:

@@ -1,12 +1,13 @@
 """Joining a large, possibly skewed table to a lookup table of unknown size."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from curbside.operators.skew import heavy_buckets, key_bucket
+from curbside.operators.skew import heavy_keys, key_hash
 from curbside.settings import broadcast_bytes
 from curbside.sources.tables import inline_table
 
@@ -26,6 +27,15 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (table.agg(F.sum(size)).first()[0] or 0) <= broadcast_bytes(table.sparkSession)
 
 
+def join_on(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", match_nulls: bool = True
+) -> DataFrame:
+    """A plain join that keeps the keys of ``rows`` where they stand; by default null is a key like any other."""
+    renamed = {key: f"_table_{key}" for key in keys}
+    condition = [F.expr(f"`{key}` {'<=>' if match_nulls else '='} `{other}`") for key, other in renamed.items()]
+    return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", match_nulls: bool = True
 ) -> DataFrame:
@@ -38,28 +48,22 @@ def lookup(
     Otherwise both sides are shuffled, and heavy keys are salted across several tasks.
     ``table`` is evaluated twice, so stage it first if it is costly.
     """
-
-    def join(left, right, on):
-        renamed = {key: f"_table_{key}" for key in on}
-        condition = [F.expr(f"`{key}` {'<=>' if match_nulls else '='} `{other}`") for key, other in renamed.items()]
-        return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
-
+    join = partial(join_on, how=how, match_nulls=match_nulls)
     if fits_broadcast(table):
         return join(rows, F.broadcast(table), keys)
     if how in ("left_semi", "left_anti"):
         table = table.select(*keys).distinct()
-    heavy = heavy_buckets(rows, keys)
+    heavy = heavy_keys(rows, keys)
     if not heavy:
         return join(rows, table, keys)
 
-    # At most one row per hash bucket, whatever the size of the data.
-    spread = F.broadcast(inline_table(rows.sparkSession, heavy.items(), "_bucket bigint, _tasks int"))
-    bucket = key_bucket(keys, rows.schema)
+    # The number of heavy keys is bounded, whatever the size of the data.
+    spread = F.broadcast(inline_table(rows.sparkSession, heavy.items(), "_hash bigint, _tasks int"))
     tasks = F.coalesce("_tasks", F.lit(1))
 
     def salted(side, salt):
-        matched = side.join(spread, bucket == F.col("_bucket"), "left")
-        return matched.withColumn("_salt", salt).drop("_bucket", "_tasks")
+        matched = side.join(spread, key_hash(keys, rows.schema) == F.col("_hash"), "left")
+        return matched.withColumn("_salt", salt).drop("_hash", "_tasks")
 
     # Hashing in the input partition parts identical rows too. Unlike a random number, this
     # salt is the same when a lost task is run again.

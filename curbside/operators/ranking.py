@@ -10,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbside.operators.joins import lookup
+from curbside.operators.joins import join_on, lookup
 from curbside.operators.ordering import Order, earlier_rows, total_before
+from curbside.settings import rows_per_task
 from curbside.sources.scratch import stage
 
 
@@ -34,13 +35,21 @@ def rank_by_value(rows: DataFrame, by: Sequence[str], value: str, name: str = "r
     return lookup(rows, ranks.select(*by, value, (F.col("_greater") + 1).alias(name)), [*by, value])
 
 
-def top_ranked(rows: DataFrame, by: Sequence[str], value: str, limit: int, name: str = "rank") -> DataFrame:
-    """The rows whose rank in their group is at most ``limit``, with all ties, however many."""
+def top_ranked(
+    rows: DataFrame, by: Sequence[str], value: str, limit: int, name: str = "rank", max_groups: int | None = None
+) -> DataFrame:
+    """The rows whose rank in their group is at most ``limit``, with all ties, however many.
+
+    The table of ranks has up to ``limit`` rows a group. If ``max_groups`` proves it small, it is
+    broadcast at once; otherwise it is staged and measured first.
+    """
     descending = [F.desc(value)]
     leading = first_in_group(_value_counts(rows, by, value), by, descending, limit, "_place")
     rank = F.zeroifnull(F.sum("_rows").over(earlier_rows(by, descending))) + 1
-    ranks = leading.withColumn(name, rank).where(F.col(name) <= limit)
-    return lookup(rows, stage(ranks.select(*by, value, F.col(name).cast("int"))), [*by, value])
+    ranks = leading.withColumn(name, rank).where(F.col(name) <= limit).select(*by, value, F.col(name).cast("int"))
+    if max_groups is not None and max_groups * limit <= rows_per_task(rows.sparkSession):
+        return join_on(rows, F.broadcast(ranks), [*by, value])
+    return lookup(rows, stage(ranks), [*by, value])
 
 
 def _value_counts(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:

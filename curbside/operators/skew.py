@@ -1,8 +1,7 @@
 """Finding keys that hold too many rows for one task, and telling their rows apart.
 
-Counting every key would shuffle as many rows as there are keys. Counting hash buckets
-instead shuffles a fixed number of rows per task, and a heavy key always makes its bucket
-heavy. The light keys that share such a bucket are merely treated with needless care.
+Counting every key would shuffle as many rows as there are keys, so keys are counted in a thin
+random sample. That only chooses how work is divided; every row is processed either way.
 """
 
 import math
@@ -14,31 +13,31 @@ from pyspark.sql.types import StructType
 
 from curbside.settings import rows_per_task, shuffle_partitions
 
-BUCKETS = 1 << 16
+# A key just at the limit is expected this often in the sample, which measures it to about 7%.
+_SAMPLED_AT_LIMIT = 200
 
-# A bucket is heavy only at this multiple of the mean, so evenly spread keys never are.
-_SKEW_FACTOR = 4
+# The most keys that are split, heaviest first. Any other has less than a 100,000th of the rows.
+_MAX_HEAVY_KEYS = 100_000
 
 
-def key_bucket(keys: Sequence[str], types: StructType | None = None) -> Column:
-    """The hash bucket of a key. Tables agree on it if their keys are given the same ``types``."""
-    typed = [F.col(key).try_cast(types[key].dataType) if types else key for key in keys]
-    return F.pmod(F.xxhash64(*typed), F.lit(BUCKETS))
+def key_hash(keys: Sequence[str], types: StructType | None = None) -> Column:
+    """The hash of a key. Tables agree on it if their keys are given the same ``types``."""
+    return F.xxhash64(*(F.col(key).try_cast(types[key].dataType) if types else key for key in keys))
 
 
-def heavy_buckets(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The overloaded buckets of ``keys``, each with the number of tasks that its rows call for."""
+def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The hashes of the keys with too many rows for one task, each with the number of tasks that it calls for."""
     limit = rows_per_task(rows.sparkSession)
-    counts = rows.groupBy(key_bucket(keys).alias("bucket")).count()
-    large = dict(counts.where(F.col("count") > limit).collect())
-    limit = max(limit, _SKEW_FACTOR * sum(large.values()) / BUCKETS)
-    return {bucket: math.ceil(count / limit) for bucket, count in large.items() if count > limit}
+    share = min(1.0, _SAMPLED_AT_LIMIT / limit)
+    counts = rows.select(key_hash(keys).alias("hash")).sample(share, seed=0).groupBy("hash").count()
+    heavy = counts.where(F.col("count") > limit * share).orderBy(F.desc("count")).limit(_MAX_HEAVY_KEYS)
+    return {key: math.ceil(count / (limit * share)) for key, count in heavy.collect()}
 
 
 def heavy_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for every heavy key of ``rows``, in any table; ``None`` if there is none."""
-    heavy = heavy_buckets(rows, keys)
-    return key_bucket(keys, rows.schema).isin(list(heavy)) if heavy else None
+    heavy = heavy_keys(rows, keys)
+    return key_hash(keys, rows.schema).isin(list(heavy)) if heavy else None
 
 
 def number_copies(rows: DataFrame, name: str) -> DataFrame:

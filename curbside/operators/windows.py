@@ -1,14 +1,25 @@
 """Moving aggregates over series of any length."""
 
+import math
+from collections import Counter
 from collections.abc import Callable, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from curbside.operators.joins import exclude
 from curbside.operators.ordering import number_in_order
-from curbside.operators.skew import heavy_key_test
-from curbside.settings import rows_per_task
+from curbside.operators.ranking import first_in_group
+from curbside.operators.skew import heavy_keys, key_hash
+from curbside.settings import rows_per_task, shuffle_partitions
+from curbside.sources.scratch import stage
+
+WindowColumns = Callable[[WindowSpec], dict[str, Column]]
+
+# More slices than this for each shuffle partition would not spread the work any better.
+_SLICES_PER_PARTITION = 4
 
 
 def trailing_mean(value: str, series: WindowSpec, size: int) -> Column:
@@ -21,14 +32,14 @@ def look_back(
     by: Sequence[str],
     order: Sequence[str],
     reach: int,
-    columns: Callable[[WindowSpec], dict[str, Column]],
+    columns: WindowColumns,
     without: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``columns(series)``: window functions that see at most ``reach`` earlier rows of a group.
 
-    Ordinary groups take one shuffle and a window. Heavy groups are numbered by a distributed
-    sort and cut into slices of equal length. Each slice also borrows the last rows of the one
-    before, so the result is exactly that of a window over the whole group.
+    All groups share one shuffle and one window. Heavy groups are cut into slices by the first
+    column of ``order``, a time or a number. Each slice borrows the last rows of those before it,
+    so the result is exactly that of a window over the whole group.
 
     ``without`` lists the keys of groups to leave out. Even if it is too large to broadcast, it
     costs ``rows`` no further shuffle: the join reuses that of the window.
@@ -38,22 +49,66 @@ def look_back(
         return part if without is None else exclude(part, without.where(keys_in_part), *by)
 
     plain = columns(Window.partitionBy(*by).orderBy(*order))
-    is_heavy = heavy_key_test(rows, by)
-    if is_heavy is None:
+    heavy = heavy_keys(rows, by)
+    if not heavy:
         return allowed(rows.withColumns(plain), F.lit(True))
 
-    ordinary = allowed(rows.where(~is_heavy).withColumns(plain), ~is_heavy)
+    is_heavy, time = key_hash(by, rows.schema).isin(list(heavy)), _as_number(rows, order[0])
+    slices = min(sum(heavy.values()), _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    shares = [step / slices for step in range(1, slices)]
+    cuts = Counter(rows.where(is_heavy).select(time.alias("time")).approxQuantile("time", shares, 0.1 / slices))
+    if max(cuts.values()) > 2:
+        # One time holds the rows of several slices, and only a full sort can cut between those.
+        tied = _look_back_by_position(stage(allowed(rows.where(is_heavy), is_heavy)), by, order, reach, columns)
+        return allowed(rows.where(~is_heavy).withColumns(plain), ~is_heavy).unionByName(tied)
+
+    edges = sorted({-math.inf, 0.0, *cuts, math.inf})
+    timed = rows.withColumn("_time", F.when(is_heavy, time).otherwise(-math.inf))
+    sliced = Bucketizer(splits=edges, inputCol="_time", outputCol="_slice").transform(timed)
+    sliced = sliced.select(*rows.columns, F.col("_slice").cast("int").alias("_slice", metadata={}))
+    own = (
+        sliced.unionByName(_borrowed(sliced.where(is_heavy), by, order, reach), allowMissingColumns=True)
+        .withColumns(columns(Window.partitionBy(*by, "_slice").orderBy(*order)))
+        .where(F.isnull("_borrowed"))
+    )
+    if without is not None:
+        its_slices = F.sequence(F.lit(0), F.when(is_heavy, len(edges)).otherwise(0))
+        own = exclude(own, without.withColumn("_slice", F.explode(its_slices)), *by, "_slice")
+    return own.drop("_slice", "_borrowed")
+
+
+def _as_number(rows: DataFrame, column: str) -> Column:
+    """A number that never falls as ``column`` rises, with null first and NaN last."""
+    value = F.col(column)
+    if isinstance(rows.schema[column].dataType, TimestampNTZType):
+        value = (value - F.expr("timestamp_ntz'1970-01-01'")).cast("bigint")
+    return F.nanvl(F.coalesce(value.cast("double"), F.lit(-math.inf)), F.lit(math.inf))
+
+
+def _borrowed(sliced: DataFrame, by: Sequence[str], order: Sequence[str], reach: int) -> DataFrame:
+    """For each slice, marked copies of the last ``reach`` rows of the ``reach`` slices of its group before it."""
+    keys, reach = [*by, "_slice"], max(reach, 1)
+    last_rows = first_in_group(sliced, keys, [F.desc(name) for name in order], reach, "_place")
+    tails = last_rows.groupBy(*keys).agg(F.collect_list(F.struct(*sliced.drop("_slice").columns)).alias("_tail"))
+    before = F.collect_list("_tail").over(Window.partitionBy(*by).orderBy("_slice").rowsBetween(-reach, -1))
+    lent = tails.select("_slice", F.flatten(before).alias("_rows"))
+    return lent.select("_slice", F.inline("_rows"), F.lit(True).alias("_borrowed"))
+
+
+def _look_back_by_position(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], reach: int, columns: WindowColumns
+) -> DataFrame:
+    """Number the rows by a distributed sort, and cut them into slices of equal length."""
     length = max(rows_per_task(rows.sparkSession), reach)
     own_slice = F.expr(f"_position div {length}")
     last_slice_in_reach = F.expr(f"(_position + {reach}) div {length}")
-    sliced = (
-        number_in_order(allowed(rows.where(is_heavy), is_heavy), [*by, *order], name="_position")
+    return (
+        number_in_order(rows, [*by, *order], name="_position")
         .withColumn("_slice", F.explode(F.sequence(own_slice, last_slice_in_reach)))
         .withColumns(columns(Window.partitionBy("_slice", *by).orderBy("_position")))
         .where(F.col("_slice") == own_slice)
         .drop("_position", "_slice")
     )
-    return ordinary.unionByName(sliced)
 
 
 def moving_average(

@@ -18,6 +18,8 @@ from curbside.sources.scratch import stage
 # A driver's trips go by pickup time. The other columns settle ties, so every run agrees.
 TRIP_ORDER = ("pickup_datetime", *(c for c in TRIP_COLUMNS if c not in ("hack_license", "pickup_datetime")))
 
+_DAYS_OF_MONTH_AND_NULL = 32
+
 
 def rush_hour_hotspots(trips: DataFrame, limit: int = 100) -> DataFrame:
     """The busiest exact pickup points of the evening rush, busiest first."""
@@ -62,7 +64,8 @@ def daily_longest_trips(trips: DataFrame, limit: int = 3, day_of: Callable[[str]
     Months share their days: 5 January and 5 February compete, unless ``day_of`` is ``to_date``.
     """
     days = trips.select("pickup_datetime", "trip_distance", day_of("pickup_datetime").alias("day"))
-    longest = top_ranked(days, ["day"], "trip_distance", limit).drop("day")
+    max_groups = _DAYS_OF_MONTH_AND_NULL if day_of is F.dayofmonth else None
+    longest = top_ranked(days, ["day"], "trip_distance", limit, max_groups=max_groups).drop("day")
     # A sort reads its input twice. Staging lets it reread the winners instead of all trips.
     return sort_evenly(stage(longest), ["pickup_datetime", "rank"])
 

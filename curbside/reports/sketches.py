@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from curbside.functions.clock import to_month_text
 from curbside.functions.trips import has_pickup_point, in_rush_hour, pickup_date
-from curbside.operators.skew import key_bucket
+from curbside.operators.skew import key_hash
 from curbside.schema import PICKUP_POINT
 from curbside.sources.scratch import stage
 
 # 2^14 registers per HyperLogLog sketch: 8 KB, with a standard error of 0.8%.
 _REGISTER_BITS = 14
 
+_BUCKETS = 1 << 16
+
 
 def fleet_activity(trips: DataFrame) -> DataFrame:
     """Estimated numbers of distinct drivers, cabs and pickup points per date, month and ``all``.
@@ -52,7 +54,7 @@ def frequent_rush_points(trips: DataFrame, min_share: float = 0.002) -> DataFram
     a second pass counts just the points in those, so no point is missed or miscounted.
     """
     points = trips.where(in_rush_hour() & has_pickup_point()).select(
-        *PICKUP_POINT, key_bucket(PICKUP_POINT).alias("bucket")
+        *PICKUP_POINT, F.pmod(key_hash(PICKUP_POINT), F.lit(_BUCKETS)).alias("bucket")
     )
     counts = stage(points.groupBy("bucket").count())
     buckets = counts.withColumn("rush_trips", counts.agg(F.sum("count")).scalar())

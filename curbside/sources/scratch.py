@@ -1,9 +1,9 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,12 +32,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def scratch_block() -> Iterator[None]:
-    """Give back the scratch folders made inside the ``with`` block as soon as it ends."""
+def scratch_block() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give back the scratch folders made inside the ``with`` block as soon as it ends.
+
+    ``with scratch_block() as keep`` also gives a :func:`stage` for results that must outlive the block.
+    """
     folders: list[TemporaryFolder] = []
+    outside = copy_context()
     token = _made_in_block.set(folders)
     try:
-        yield
+        yield lambda rows: outside.copy().run(stage, rows)
     finally:
         _made_in_block.reset(token)
         for folder in folders:

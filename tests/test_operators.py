@@ -12,9 +12,9 @@ from curbside.operators.components import connected_components
 from curbside.operators.joins import exclude, fits_broadcast, lookup
 from curbside.operators.ordering import first_rows, number_in_order, sort_evenly, total_before
 from curbside.operators.ranking import rank_by_value, top_ranked
-from curbside.operators.skew import heavy_buckets, number_copies
+from curbside.operators.skew import heavy_keys, number_copies
 from curbside.operators.windows import moving_average
-from curbside.settings import BROADCAST_BYTES
+from curbside.settings import BROADCAST_BYTES, ROWS_PER_TASK
 from curbside.sources.scratch import stage
 from curbside.sources.tables import inline_table
 from tests import comparing
@@ -85,9 +85,16 @@ def test_exclude_keeps_null_keys_whatever_the_list_holds(spark, any_scale):
     assert exclude(rows, listed.limit(0), "key").count() == 4
 
 
-def test_only_overloaded_buckets_are_heavy(spark, at_scale):
+def test_only_overloaded_keys_are_heavy(spark, at_scale):
     rows = spark.range(1000).selectExpr("if(id < 100, -1, id) AS key")
-    assert list(heavy_buckets(rows, ["key"]).values()) == [5]
+    assert list(heavy_keys(rows, ["key"]).values()) == [5]
+
+
+def test_millions_of_light_keys_neither_seem_heavy_nor_hide_a_heavy_one(spark):
+    with comparing.settings(spark, {ROWS_PER_TASK: 1000}):
+        assert heavy_keys(spark.range(8_000_000), ["id"]) == {}
+        (tasks,) = heavy_keys(spark.range(8_000_000).selectExpr("if(id < 9500, -1, id) AS key"), ["key"]).values()
+    assert 9 <= tasks <= 11
 
 
 def test_copies_are_numbered_and_dealt_out(spark, at_scale):
@@ -141,12 +148,12 @@ def test_moving_average_skips_nulls(spark):
     assert [row.mean for row in averaged.collect()] == [1.0, 1.5, 2.0, 4.0]
 
 
-@pytest.mark.parametrize("size", [1, 2, 30])
-def test_sliced_moving_average_agrees_with_one_pass_over_each_series(spark, at_scale, size):
+@pytest.mark.parametrize("size, ties", [(1, 0), (2, 0), (30, 0), (2, 70), (30, 70)])
+def test_sliced_moving_average_agrees_with_one_pass_over_each_series(spark, at_scale, size, ties):
     rng = random.Random(size)
     keys, values = ["hot", "hot", "hot", None, "a"], [None, 1.0, 2.0, 8.5]
     rows = [(rng.choice(keys), rng.randrange(30), rng.choice(values)) for _ in range(200)]
-    rows += [("hot", 12, 3.0)] * 70 + [("hot", 29, NAN), ("light", 1, 5.0), ("light", None, 7.0)]
+    rows += [("hot", 12, 3.0)] * ties + [("hot", 29, NAN), ("hot", None, 4.0), ("light", 1, 5.0), ("light", None, 7.0)]
 
     expected, series = [], {}
     for row in sorted(rows, key=sort_key):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbside.reports import demand, drivers, queries, questions, sketches, sql, views
-from curbside.settings import BROADCAST_BYTES
+from curbside.settings import BROADCAST_BYTES, ROWS_PER_TASK
 from curbside.sources.tables import read_table
 from tests.comparing import as_rows, assert_same_rows, run_sql, settings
 from tests.samples import SUNDAY_EVENING, frame, trip
@@ -138,5 +138,15 @@ def test_the_moving_average_and_a_large_exclusion_list_share_one_shuffle_of_the_
     assert len(re.findall(r"\) Exchange\nInput .*medallion", plan)) == 1
 
 
+def test_a_heavy_licence_costs_one_more_scan_and_no_staging(spark, data_dir, capsys):
+    usual = queries.driver_moving_average(spark, data_dir)
+    with settings(spark, {ROWS_PER_TASK: 500}):
+        sliced = queries.driver_moving_average(spark, data_dir)
+    plan = plan_of(sliced, capsys)
+    assert "_slice" in plan and plan.count("ReadSchema: struct<medallion") == 2
+    assert sorted(sliced.inputFiles()) == sorted(usual.inputFiles())
+    assert_same_rows(sliced, usual)
+
+
 def test_top_drivers_are_cut_before_the_shuffle(spark, data_dir, capsys):
     assert "3, Partial" in plan_of(queries.top_drivers_by_date(spark, data_dir), capsys)
