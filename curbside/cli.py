@@ -13,6 +13,7 @@ from curbside.plans.loading import DeliveredTrips
 from curbside.plans.modelling import run_modelling
 from curbside.plans.quarantine import quarantine_lines
 from curbside.plans.reporting import describe_reports, run_reports
+from curbside.plans.upkeep import keep_up
 from curbside.quality import queries as quality_queries
 from curbside.reports import queries as report_queries
 from curbside.reports import views
@@ -85,6 +86,14 @@ def _preview(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(read_stored(spark, options.table))
 
 
+def _upkeep(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Compact a stored table, and list the folders that it no longer uses."""
+    done = keep_up(spark, options.table)
+    print(f"Before: {done.before.files} files, {done.before.bytes} bytes")
+    print(f"After: {done.after.files} files, {done.after.bytes} bytes")
+    print(f"{len(done.left_over)} folders from earlier runs are unused and can be removed", *done.left_over, sep="\n")
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one query on a folder of Parquet tables."""
     where_to_write = {"output_dir": options.output_dir} if options.output_dir else {}
@@ -112,6 +121,7 @@ def _parser() -> argparse.ArgumentParser:
     command("validate", _validate, "inbox", "quarantine")
     command("watch", _watch, "inbox", "folder")
     command("show", _preview, "table")
+    command("upkeep", _upkeep, "table")
     query = command("query", _query, "name", "data_dir")
     query.add_argument("--save", help="new Parquet folder for the result, instead of a preview")
     query.add_argument("--output-dir", help="where a job keeps the tables that it writes")

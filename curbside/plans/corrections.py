@@ -7,59 +7,24 @@ so feeds can be merged in any order, in any pieces and any number of times.
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from curbside.functions.clock import to_month_text
 from curbside.functions.trips import has_identity
-from curbside.operators.joins import lookup
-from curbside.operators.ranking import first_in_group
-from curbside.operators.skew import heavy_key_test
+from curbside.operators.versions import newest
 from curbside.schema import FEED_SCHEMA, TRIP_IDENTITY
-from curbside.sources.stored import StoredTable
+from curbside.sources.stored import StoredTable, by_date
 
-
-def _newest_first() -> list[Column]:
-    """Messages without ``sent_at`` come after the others, and rows from before the feed come last."""
-    return [F.desc_nulls_last("sent_at"), F.desc_nulls_last("message_id")]
-
-
-def winning_messages(messages: DataFrame) -> DataFrame:
-    """The newest message about each trip."""
-    return first_in_group(messages, TRIP_IDENTITY, _newest_first(), 1, "_age").drop("_age")
-
-
-def apply_winners(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """The stored rows after each winner has replaced all rows of its trip, unless one is newer.
-
-    Only rows from before the feed can repeat a trip. Those that repeat it very often stay out
-    of the shuffle and just look up whether it has a winner.
-    """
-    is_heavy = heavy_key_test(stored, TRIP_IDENTITY)
-    if is_heavy is None:
-        return _current_rows(stored.unionByName(winners))
-    repeats = is_heavy & F.isnull("message_id")
-    uncorrected = lookup(stored.where(repeats), winners.where(is_heavy), TRIP_IDENTITY, "left_anti")
-    return _current_rows(stored.where(~repeats).unionByName(winners)).unionByName(uncorrected)
-
-
-def _current_rows(versions: DataFrame) -> DataFrame:
-    """Each trip's newest message, or all its rows if it has none.
-
-    One shuffle by time range both brings a trip's rows together and lays them out for writing by date.
-    """
-    identity = ["pickup_datetime", "medallion"]
-    history = Window.partitionBy(*identity).orderBy(*_newest_first()).rowsBetween(Window.unboundedPreceding, 0)
-    is_current = (F.row_number().over(history) == 1) | F.isnull(F.first("message_id").over(history))
-    return versions.repartitionByRange(*identity).withColumn("_current", is_current).where("_current").drop("_current")
+# Messages without ``sent_at`` are older than the others, and rows from before the feed are the oldest.
+_VERSION = ("sent_at", "message_id")
 
 
 class CurrentTrips:
     """The trip table below ``folder``, by pickup date, and a quarantine for unusable messages."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = StoredTable(spark, f"{folder}/trips", FEED_SCHEMA, F.to_date("pickup_datetime"))
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine", FEED_SCHEMA, to_month_text("sent_at"))
+        dates = by_date("pickup_datetime")
+        self.table = StoredTable(spark, f"{folder}/trips", FEED_SCHEMA, dates, TRIP_IDENTITY, _VERSION)
+        self.quarantine = StoredTable(spark, f"{folder}/quarantine", FEED_SCHEMA, by_date("sent_at"))
 
     def start_from(self, trips: DataFrame) -> None:
         """Store the trips that predate the feed, repeats included. Only the first call has an effect."""
@@ -67,10 +32,10 @@ class CurrentTrips:
         self.table.append(unsent, ["/earlier trips"])
 
     def merge(self, feed: DataFrame, inputs: Collection[str] = ()) -> None:
-        """Merge feed messages in, rewriting only the pickup dates that they mention.
+        """Merge feed messages in. Only their winners are written, whatever the size of the table.
 
         Naming the ``inputs`` lets a repeated merge be skipped; it would change nothing anyway.
         """
-        unidentified = feed.where(~has_identity()).distinct()
-        self.quarantine.merge(unidentified, lambda stored, new: stored.unionByName(new).distinct(), inputs)
-        self.table.merge(winning_messages(feed.where(has_identity())), apply_winners, inputs, rebalance=False)
+        unidentified = feed.where(~has_identity()).select(*FEED_SCHEMA.names)
+        self.quarantine.append(unidentified.subtract(self.quarantine.read_beside(unidentified)), inputs)
+        self.table.upsert(newest(feed.where(has_identity()), TRIP_IDENTITY, _VERSION), inputs)

@@ -2,11 +2,21 @@
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+_named_in_this_run: set[str] = set()
+
+
+class Usage(NamedTuple):
+    """A number of files and their total size."""
+
+    files: int
+    bytes: int
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -67,6 +77,33 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     publish_bytes(spark, path, text.encode())
 
 
+def usage(spark: SparkSession, folder: str) -> Usage:
+    """The data files below a folder, if it exists. Only their sizes are read."""
+    if not exists(spark, folder):
+        return Usage(0, 0)
+    found = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    return Usage(*found.selectExpr("count(*)", "zeroifnull(sum(length))").first())
+
+
+def new_folder(parent: str, label: str) -> str:
+    """A path below ``parent`` that nothing has used yet, for a folder whose parts :func:`remove_own` may remove."""
+    path = f"{parent}/{label}-{uuid.uuid4().hex}"
+    _named_in_this_run.add(path)
+    return path
+
+
+def remove_own(spark: SparkSession, paths: Iterable[str]) -> list[str]:
+    """Remove those of ``paths`` that lie directly in a :func:`new_folder` of this run, and return the others."""
+    others = []
+    for path in paths:
+        file_system, location = _locate(spark, path)
+        if posixpath.dirname(path) in _named_in_this_run and not posixpath.basename(path).startswith("."):
+            file_system.delete(location, True)
+        else:
+            others.append(path)
+    return others
+
+
 class TemporaryFolder:
     """A new, uniquely named folder below ``parent``, removed when this application ends if not before."""
 

@@ -8,105 +8,154 @@ or stream batches) went into it::
     <table>/commits/00000000.json
     <table>/data/<id>/part=<partition>/*.parquet
 
-Until the commit file appears, readers see the earlier table. Nothing is ever overwritten or
-deleted. A table has one writer at a time.
+Until the commit file appears, readers see the earlier table. Nothing is ever overwritten.
+A table has one writer at a time.
 """
 
-import json
+import math
 import uuid
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from curbside.operators.joins import lookup
+from curbside.operators.versions import overlay
 from curbside.sources import files
+from curbside.sources.commits import CommitLog
 from curbside.sources.scratch import scratch_block, stage
 from curbside.sources.tables import inline_table
 
+ROWS_PER_COMPACT_FILE = 2_000_000
+
+_COMPACT = "compact"
+
+
+def by_date(time: str) -> str:
+    """The partitioning by a column's calendar date."""
+    return f"to_date({time})"
+
+
+def by_month(time: str) -> str:
+    """The partitioning by a column's month, as ``yyyy-MM``."""
+    return f"left(string(to_date({time})), 7)"
+
 
 class StoredTable:
-    """A table at ``path``, divided by ``partition``: a coarse value such as a date or a month."""
+    """A table at ``path``, divided by ``partition``: SQL for a coarse value such as a date or a month.
+
+    A table that takes :meth:`upsert` also names its ``key`` columns, and the ``version`` columns
+    by which the newest row of a key is known.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, columns: str | StructType, partition: Column | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: str | StructType,
+        partition: str = "'all'",
+        key: Sequence[str] = (),
+        version: Sequence[str] = (),
+    ):
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
-        self._partition = F.lit("all") if partition is None else F.nvl(partition.cast("string"), F.lit("none"))
-        self._commits = 0
-        self._inputs: dict[str, list[str]] = {}
-        self._folders: dict[str, list[str]] = {}
+        self._layout = {"partition": partition, "key": list(key), "version": list(version)}
+        self._log = CommitLog(spark, f"{self.path}/commits")
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "StoredTable":
+        """An existing table, with the columns and layout that its commits state."""
+        layout = CommitLog(spark, f"{path}/commits").state().layout
+        if not layout:
+            raise FileNotFoundError(f"{path} is not a stored table")
+        return cls(spark, path, **layout | {"columns": StructType.fromJson(layout["columns"])})
 
     def pending(self, inputs: Iterable[str]) -> list[str]:
         """Those of ``inputs`` that no commit has taken in yet."""
-        self._catch_up()
-        return [name for name in inputs if name not in self._inputs]
+        return self._log.state().pending(inputs)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The committed rows, or those of some partitions. Later commits do not affect the result."""
-        self._catch_up()
-        wanted = self._folders if partitions is None else partitions
-        paths = [f"{self.path}/{folder}" for name in wanted for folder in self._folders.get(name, [])]
-        if not paths:
-            return inline_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        state = self._log.state()
+        wanted = state.folders if partitions is None else partitions
+        rows = self._read_folders([folder for name in wanted for folder in state.folders.get(name, [])])
+        if not state.deltas:
+            return rows
+        changes = self._read_folders(state.deltas)
+        if partitions is not None:
+            changes = changes.where(self._partition().isin(list(partitions)))
+        return overlay(rows, changes, self._layout["key"], self._layout["version"])
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
         """The committed rows of the partitions into which ``rows`` fall."""
-        return self.read(self._partitions_of(rows))
+        return self.read(self._partitions_of(rows) if self._log.state().folders else [])
 
-    def read_changed_by(self, inputs: Iterable[str]) -> DataFrame:
-        """The committed rows of the partitions into which ``inputs`` went."""
-        self._catch_up()
-        return self.read({partition for name in inputs for partition in self._inputs[name]})
+    def read_last_changed(self) -> DataFrame:
+        """The committed rows of the partitions into which the latest inputs were merged or appended."""
+        return self.read(self._log.state().last_changed)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._catch_up()
-        self._commit(rows, [], replaced=list(self._folders))
+        self._commit(replaced=list(self._log.state().folders), added=self._write(self._divided(rows)), folded=True)
 
     def append(self, rows: DataFrame, inputs: Collection[str] = ()) -> None:
         """Add ``rows``, unless the ``inputs`` they come from are already in the table."""
         if not self._holds(inputs):
-            self._commit(rows, inputs, replaced=[])
+            self._commit(inputs, added=self._write(self._divided(rows)))
 
     def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        inputs: Collection[str] = (),
-        rebalance: bool = True,
+        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], inputs: Collection[str] = ()
     ) -> None:
         """Fold ``changes`` into the partitions they touch, unless their ``inputs`` are already in.
 
         ``combine(stored, changes)`` gives the new rows of those partitions; where nothing is
         stored yet, the changes are written as they are. Other partitions are not even read.
-        Turn ``rebalance`` off if ``combine`` already leaves each partition's rows together.
         """
         if self._holds(inputs):
             return
         with scratch_block():
-            if self._folders:
+            replaced = []
+            if stored := self._log.state().folders:
                 changes = stage(changes)
-            replaced = self._partitions_of(changes)
+                replaced = [name for name in self._partitions_of(changes) if name in stored]
             rows = combine(self.read(replaced), changes) if replaced else changes
-            self._commit(rows, inputs, replaced, rebalance=rebalance or not replaced)
+            self._commit(inputs, replaced, self._write(self._divided(rows).hint("rebalance", "part")))
+
+    def upsert(self, changes: DataFrame, inputs: Collection[str] = ()) -> None:
+        """Let rows with distinct keys replace the older rows of those keys, unless their ``inputs`` are already in.
+
+        Only the changes are written, however they scatter, and nothing is read. Readers lay them
+        over the table until :meth:`compact` folds them in. A key must decide its row's partition.
+        """
+        if self._holds(inputs):
+            return
+        if self._log.state().folders:
+            delta = changes.to(self.schema).withColumn("part", F.lit("changes")).hint("rebalance")
+            self._commit(inputs, deltas=self._write(delta).values())
+        else:
+            self._commit(inputs, added=self._write(self._divided(changes).hint("rebalance", "part")))
 
     def compact(self) -> None:
-        """Rewrite the partitions that appends have spread over several folders."""
-        self._catch_up()
-        scattered = [name for name, folders in self._folders.items() if len(folders) > 1]
-        if scattered:
-            self._commit(self.read(scattered), [], scattered, rebalance=True)
+        """Fold in all upserts, and gather each partition changed since the last compaction into few files."""
+        state = self._log.state()
+        touched = {name for name, folders in state.folders.items() if not folders[-1].startswith(f"data/{_COMPACT}")}
+        touched.update(self._partitions_of(self._read_folders(state.deltas)))
+        if not touched:
+            return
+        rows = self._divided(self.read(touched))
+        counts = rows.groupBy("part").count().collect()
+        needed = [(name, math.ceil(count / ROWS_PER_COMPACT_FILE)) for name, count in counts]
+        sized = lookup(rows, inline_table(self.spark, needed, "part string, _files int"), ["part"])
+        gathered = sized.repartition("part", F.pmod(F.hash(*self.schema.names), "_files")).drop("_files")
+        self._commit(replaced=touched & state.folders.keys(), added=self._write(gathered, _COMPACT), folded=True)
 
     def unused_folders(self) -> list[str]:
-        """Folders that merges have superseded or stopped runs have left behind.
-
-        The table's owner can remove these while no job uses it.
-        """
-        self._catch_up()
-        used = {folder for folders in self._folders.values() for folder in folders}
+        """Folders that later commits have superseded or stopped runs have left behind."""
+        state = self._log.state()
+        used = {folder for folders in (*state.folders.values(), state.deltas) for folder in folders}
         written = (f"data/{name}" for name in files.list_names(self.spark, f"{self.path}/data"))
         found = (folder for write in written for folder in self._partition_folders(write).values())
         return [f"{self.path}/{folder}" for folder in found if folder not in used]
@@ -117,55 +166,43 @@ class StoredTable:
             raise ValueError(f"Some of the inputs are already in {self.path}; pass only the pending ones")
         return bool(inputs) and not pending
 
+    def _partition(self) -> Column:
+        return F.expr(f"nvl(string({self._layout['partition']}), 'none')")
+
+    def _divided(self, rows: DataFrame) -> DataFrame:
+        return rows.to(self.schema).withColumn("part", self._partition())
+
     def _partitions_of(self, rows: DataFrame) -> list[str]:
-        self._catch_up()
-        if not self._folders:
-            return []
-        return [name for (name,) in rows.select(self._partition).distinct().collect() if name in self._folders]
+        return [name for (name,) in rows.select(self._partition()).distinct().collect()]
 
     def _partition_folders(self, write: str) -> dict[str, str]:
-        names = files.list_names(self.spark, f"{self.path}/{write}")
+        names = (name for name in files.list_names(self.spark, f"{self.path}/{write}") if name.startswith("part="))
         return {unquote(name.removeprefix("part=")): f"{write}/{name}" for name in names}
 
-    def _commit(self, rows: DataFrame, inputs: Collection[str], replaced: list[str], rebalance: bool = False) -> None:
-        write = f"data/{uuid.uuid4().hex}"
-        divided = rows.to(self.schema).withColumn("part", self._partition)
-        if rebalance:
-            # Adaptive execution gathers small partitions and splits large ones into even files.
-            divided = divided.hint("rebalance", "part")
-        divided.write.partitionBy("part").parquet(f"{self.path}/{write}")
-        record = {
-            "columns": self.schema.toDDL(),
-            "inputs": list(inputs),
-            "replaced": replaced,
-            "added": self._partition_folders(write),
-        }
-        files.publish_text(self.spark, _commit_file(self.path, self._commits), json.dumps(record))
-
-    def _catch_up(self) -> None:
-        while files.exists(self.spark, commit := _commit_file(self.path, self._commits)):
-            record = json.loads(files.read_text(self.spark, commit))
-            self._inputs.update(dict.fromkeys(record["inputs"], list(record["added"])))
-            for name in record["replaced"]:
-                del self._folders[name]
-            for name, folder in record["added"].items():
-                self._folders.setdefault(name, []).append(folder)
-            self._commits += 1
-
-
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Make ``rows`` the content of the undivided table at ``path``, and read it back."""
-    table = StoredTable(rows.sparkSession, path, rows.schema)
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return inline_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+    def _write(self, divided: DataFrame, label: str = "rows") -> dict[str, str]:
+        """Write rows to a new folder, and return its subfolders by ``part``."""
+        folder = files.new_folder(f"{self.path}/data", label)
+        divided.write.partitionBy("part").parquet(folder)
+        return self._partition_folders(folder.removeprefix(f"{self.path}/"))
+
+    def _commit(self, inputs=(), replaced=(), added=(), deltas=(), folded: bool = False) -> None:
+        """Publish which partitions are dropped, which folders are new, and whether all upserts are folded in."""
+        change = {"inputs": list(inputs), "replaced": list(replaced), "added": dict(added), "deltas": list(deltas)}
+        self._log.publish(change | {"folded": folded, "layout": self._layout | {"columns": self.schema.jsonValue()}})
+
+
+def store(rows: DataFrame, path: str, partition: str = "'all'") -> DataFrame:
+    """Make ``rows`` the content of the table at ``path``, and read it back."""
+    table = StoredTable(rows.sparkSession, path, rows.schema, partition)
     table.replace(rows)
     return table.read()
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of any stored table."""
-    if not files.exists(spark, _commit_file(path, 0)):
-        raise FileNotFoundError(f"{path} is not a stored table")
-    return StoredTable(spark, path, json.loads(files.read_text(spark, _commit_file(path, 0)))["columns"]).read()
-
-
-def _commit_file(path: str, number: int) -> str:
-    return f"{path}/commits/{number:08d}.json"
+    return StoredTable.open(spark, path).read()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.functions.clock import hour_start, to_month_text
+from curbside.functions.clock import hour_start
 from curbside.functions.trips import is_zero_trip
 from curbside.models.duration import fit_linear
 from curbside.models.features import DURATION, with_features
@@ -13,7 +13,7 @@ from curbside.plans.corrections import CurrentTrips
 from curbside.quality.cleaning import clean_trips
 from curbside.schema import FEED_SCHEMA
 from curbside.sources.scratch import stage
-from curbside.sources.stored import StoredTable
+from curbside.sources.stored import StoredTable, by_date, by_month
 from curbside.streaming.job import StreamJob
 
 
@@ -48,12 +48,12 @@ class ZeroTripMonitor(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.seen = self._table("seen", "message_id bigint, sent_at timestamp_ntz", F.to_date("sent_at"))
-        self.audit = self._table("audit", FEED_SCHEMA, to_month_text("sent_at"))
+        self.seen = self._table("seen", "message_id bigint, sent_at timestamp_ntz", by_date("sent_at"))
+        self.audit = self._table("audit", FEED_SCHEMA, by_month("sent_at"))
         self.hours = self._table(
             "hours",
             "sent_hour timestamp_ntz, vendor_id string, message_count bigint, zero_count bigint",
-            to_month_text("sent_hour"),
+            by_month("sent_hour"),
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ class DurationScoring(StreamJob):
         super().__init__(spark, folder)
         self.model_dir = f"{folder}/model"
         columns = f"message_id bigint, sent_at timestamp_ntz, {DURATION} int, prediction double"
-        self.predictions = self._table("predictions", columns, F.to_date("sent_at"))
+        self.predictions = self._table("predictions", columns, by_date("sent_at"))
 
     def train(self, trips: DataFrame) -> None:
         """Fit the model on all clean ``trips`` and save it. A job that has a model keeps it."""

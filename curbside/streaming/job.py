@@ -2,8 +2,8 @@
 
 Meters deliver trips days late, and every late trip has to count, so no watermark could ever
 release state. The jobs therefore keep no state in the engine at all. Each micro-batch is
-reduced to a summary and folded into the partitions of a stored table that it touches; old
-dates cost nothing until a late trip for them arrives.
+reduced to a summary and folded into the partitions of a stored table that it touches, or,
+where it scatters over the whole table, written as changed rows only.
 
 The stream's checkpoint replays an interrupted batch under the same number, and each table
 commits a number only once. Together they make every row count exactly once.
@@ -11,14 +11,18 @@ commits a number only once. Together they make every row count exactly once.
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from curbside.sources.files import exists
+from curbside.sources.commits import batch_input
+from curbside.sources.files import exists, remove_own
 from curbside.sources.scratch import scratch_block
 from curbside.sources.stored import StoredTable
 
+# Once a day at the default trigger.
+BATCHES_BETWEEN_UPKEEP = 1440
+
 
 class StreamJob(ABC):
     """A job whose checkpoint and tables live below ``folder``. They belong together: keep all or none."""
@@ -27,6 +31,8 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
         self.tables: list[StoredTable] = []
+        self.batches_between_upkeep = BATCHES_BETWEEN_UPKEEP
+        self._superseded: list[str] = []
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The filters and projections that apply row by row, which Spark pushes into the source."""
@@ -43,7 +49,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job. ``trigger`` is as for ``DataStreamWriter.trigger``."""
         checkpoint = f"{self.folder}/checkpoint"
-        if not exists(self.spark, checkpoint) and not all(table.pending(["batch 0"]) for table in self.tables):
+        if not exists(self.spark, checkpoint) and not all(table.pending([batch_input(0)]) for table in self.tables):
             raise RuntimeError(f"{self.folder} has tables but no checkpoint, so new batches would pass for old ones")
         return (
             self.prepare(stream)
@@ -60,8 +66,17 @@ class StreamJob(ABC):
 
     def _take_in(self, batch: DataFrame, number: int) -> None:
         with scratch_block():
-            self.apply(batch, [f"batch {number}"])
+            self.apply(batch, [batch_input(number)])
+        if (number + 1) % self.batches_between_upkeep == 0:
+            self._keep_up()
+
+    def _keep_up(self) -> None:
+        """Compact the tables. What this run has superseded goes one upkeep later, when no reader needs it any more."""
+        remove_own(self.spark, self._superseded)
+        for table in self.tables:
+            table.compact()
+        self._superseded = [folder for table in self.tables for folder in table.unused_folders()]
 
-    def _table(self, name: str, columns: str | StructType, partition: Column) -> StoredTable:
-        self.tables.append(StoredTable(self.spark, f"{self.folder}/{name}", columns, partition))
+    def _table(self, name: str, columns: str | StructType, *partition: str, **versioning) -> StoredTable:
+        self.tables.append(StoredTable(self.spark, f"{self.folder}/{name}", columns, *partition, **versioning))
         return self.tables[-1]

@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.functions.clock import to_month_text
 from curbside.functions.trips import has_pickup_point, in_rush_hour, pickup_date
+from curbside.operators.joins import lookup
 from curbside.operators.ranking import first_in_group, top_ranked
 from curbside.operators.totals import add_totals
 from curbside.schema import PICKUP_POINT
+from curbside.sources.scratch import stage
+from curbside.sources.stored import by_month
 from curbside.streaming.job import StreamJob
 
-# The driver table is divided into this many hash buckets. A job's folder depends on the number.
-_DRIVER_BUCKETS = 16
-
 
 class EveningHotspots(StreamJob):
     """The busiest exact pickup points of each date's evening rush."""
@@ -24,9 +23,9 @@ class EveningHotspots(StreamJob):
         super().__init__(spark, folder)
         self.limit = limit
         # Any point can still become a leader, so all of them are counted.
-        self.counts = self._table("counts", f"pickup_date date, {self._POINT_COLUMNS}", F.col("pickup_date"))
+        self.counts = self._table("counts", f"pickup_date date, {self._POINT_COLUMNS}", "pickup_date")
         self.ranking = self._table(
-            "ranking", f"pickup_date date, position int, {self._POINT_COLUMNS}", to_month_text("pickup_date")
+            "ranking", f"pickup_date date, position int, {self._POINT_COLUMNS}", by_month("pickup_date")
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -36,7 +35,7 @@ class EveningHotspots(StreamJob):
         counts = batch.groupBy(*self._KEYS).agg(F.count("*").alias("trip_count"))
         self.counts.merge(counts, lambda stored, new: add_totals(stored, new, self._KEYS), inputs)
 
-        changed_dates = self.counts.read_changed_by(inputs)
+        changed_dates = self.counts.read_last_changed()
         busiest = first_in_group(changed_dates, ["pickup_date"], [F.desc("trip_count"), *PICKUP_POINT], self.limit)
         self.ranking.merge(
             busiest, lambda stored, new: stored.join(new, "pickup_date", "left_anti").unionByName(new), inputs
@@ -56,7 +55,7 @@ class DailyLongestTrips(StreamJob):
         super().__init__(spark, folder)
         self.limit = limit
         columns = "pickup_date date, medallion string, pickup_datetime timestamp_ntz, trip_distance double, rank int"
-        self.ranking = self._table("ranking", columns, to_month_text("pickup_date"))
+        self.ranking = self._table("ranking", columns, by_month("pickup_date"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         measured = stream.dropna(subset=["pickup_datetime", "trip_distance"])
@@ -76,7 +75,7 @@ class DriverRecentDistance(StreamJob):
     """Each non-excluded driver's mean distance over their latest trips by pickup time.
 
     A driver's row holds a count and those latest trips, which is all that a trip arriving
-    out of order has to be compared with.
+    out of order has to be compared with. A batch writes the rows of its own drivers only.
     """
 
     def __init__(self, spark: SparkSession, folder: str, excluded: DataFrame, size: int = 2):
@@ -87,7 +86,8 @@ class DriverRecentDistance(StreamJob):
             "drivers",
             "hack_license string, trip_count bigint, "
             "latest array<struct<pickup_datetime: timestamp_ntz, trip_distance: double>>",
-            F.pmod(F.xxhash64("hack_license"), F.lit(_DRIVER_BUCKETS)),
+            key=["hack_license"],
+            version=["trip_count"],
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -103,8 +103,9 @@ class DriverRecentDistance(StreamJob):
         )
         counts = batch.groupBy("hack_license").agg(F.count("*").alias("trip_count"))
         listed = self.excluded.select("hack_license").distinct()
-        drivers = counts.join(latest, "hack_license").join(listed, "hack_license", "left_anti")
-        self.drivers.merge(drivers, self._combine, inputs)
+        drivers = stage(counts.join(latest, "hack_license").join(listed, "hack_license", "left_anti"))
+        known = lookup(self.drivers.read(), drivers.select("hack_license"), ["hack_license"], "left_semi")
+        self.drivers.upsert(self._combine(known, drivers), inputs)
 
     def result(self) -> DataFrame:
         known = self.drivers.read().withColumn("distances", F.array_compact("latest.trip_distance"))

@@ -5,12 +5,12 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.functions.clock import to_month_text
 from curbside.functions.numbers import nan_to_null
 from curbside.functions.trips import pickup_date
 from curbside.operators.totals import add_totals, sum_by
 from curbside.reports.tariffs import with_rate_name
 from curbside.reports.vendors import TOTAL_COLUMNS, trip_means, trip_totals
+from curbside.sources.stored import by_month
 from curbside.streaming.job import StreamJob
 
 
@@ -22,7 +22,7 @@ class RunningTotals(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.totals = self._table("totals", self.columns, to_month_text(self.keys[0]))
+        self.totals = self._table("totals", self.columns, by_month(self.keys[0]))
 
     @abstractmethod
     def summarise(self, batch: DataFrame) -> DataFrame:

@@ -20,6 +20,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def rows_on_disk(folder: str) -> int:
+    """The rows of all Parquet files below a folder, whether a table still uses them or not."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
+
+
 def as_rows(table) -> list[tuple]:
     """The rows of a Spark or Arrow table, or of a list, as tuples."""
     if isinstance(table, DataFrame):

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from curbside import cli
 from curbside.models.features import RATE_FEATURES
@@ -14,13 +15,14 @@ from curbside.models.sql import BASELINE_SCORES
 from curbside.plans import modelling, quarantine, queries, reporting, sql
 from curbside.plans.corrections import CurrentTrips
 from curbside.plans.loading import DeliveredTrips, VendorReport
+from curbside.plans.upkeep import keep_up
 from curbside.quality.sql import CLEANING_FUNNEL, FAILED_RULE
 from curbside.reports import sql as report_sql
 from curbside.schema import EXCLUSION_SCHEMA, FEED_SCHEMA, TRIP_COLUMNS
 from curbside.sources.archive import restore_deliveries
 from curbside.sources.stored import read_stored
 from curbside.sources.tables import read_table
-from tests.comparing import as_rows, assert_matches_sql, assert_same_rows, run_sql, sort_key
+from tests.comparing import as_rows, assert_matches_sql, assert_same_rows, rows_on_disk, run_sql, sort_key
 from tests.samples import HEADER, frame, line, message, trip
 
 
@@ -166,11 +168,26 @@ def test_one_message_replaces_all_copies_of_its_trip_and_no_others(spark, any_sc
     assert_same_rows(rows, [("M1", 7, 1), ("M2", None, 50), (None, None, 50)])
 
 
-def test_an_older_message_merged_later_does_not_win(spark, tmp_path):
+def test_a_merge_writes_only_its_own_messages_however_they_scatter(spark, tmp_path):
+    pickup = F.expr("pickup_datetime + make_dt_interval(int(id % 91))")
+    varied = {"medallion": F.expr("string(id)"), "pickup_datetime": pickup}
+    trips = frame(spark, [trip()]).withColumn("id", F.expr("explode(sequence(1L, 150000L))")).withColumns(varied)
+    current = CurrentTrips(spark, str(tmp_path))
+    current.start_from(trips.drop("id"))
+    corrected = trips.where("id % 150 = 0")
+    current.merge(corrected.selectExpr("id AS message_id", "pickup_datetime AS sent_at", *TRIP_COLUMNS))
+    assert rows_on_disk(current.table.path) == 151_000
+    assert_same_rows(current.table.read().selectExpr("count(*)", "count(message_id)"), [(150_000, 1000)])
+
+
+@pytest.mark.parametrize("upkeep", [False, True])
+def test_an_older_message_merged_later_does_not_win(spark, tmp_path, upkeep):
     current = CurrentTrips(spark, str(tmp_path))
     friday, saturday = datetime(2024, 3, 1), datetime(2024, 3, 2)
     for number, sent_at in ((5, saturday), (9, friday), (10, None), (4, saturday)):
         current.merge(frame(spark, [message(number, sent_at, passenger_count=number)], FEED_SCHEMA))
+        if upkeep:
+            keep_up(spark, current.table.path)
     assert_same_rows(current.table.read().select("message_id", "passenger_count"), [(5, 5)])
 
 
@@ -198,6 +215,8 @@ class TestCommandLine:
         assert_same_rows(faults, [("day1.csv", 4, 14, "bad_field", "rate_code")])
         cli.main(["show", str(tmp_path / "table")])
         assert capsys.readouterr().out.count("day1.csv") == 3
+        cli.main(["upkeep", str(tmp_path / "table")])
+        assert "After: 1 files" in capsys.readouterr().out
 
     def test_model_writes_its_funnel_and_scores(self, inbox, tmp_path):
         cli.main(["model", inbox, "--results", str(tmp_path / "out")])

@@ -7,13 +7,15 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
 from curbside.execution import run_concurrently
 from curbside.operators.totals import add_totals
+from curbside.plans.upkeep import keep_up
+from curbside.quality.validation import faulty_lines
 from curbside.schema import LINE_SCHEMA, TRIP_COLUMNS
 from curbside.sources import csv, files
 from curbside.sources.archive import archive_deliveries, restore_deliveries
+from curbside.sources.commits import SUMMARY_EVERY, CommitLog, batch_input
 from curbside.sources.scratch import scratch_block, scratch_folder, shared_folder, stage
 from curbside.sources.stored import StoredTable, read_stored, store
 from curbside.sources.tables import inline_table, read_table
@@ -43,6 +45,36 @@ def test_bad_fields_become_null_and_no_line_is_lost(spark, tmp_path):
     assert_same_rows(csv.read_trips(spark, str(tmp_path / "a.csv")), values(*cases.values()))
 
 
+def test_times_with_a_zone_or_padding_are_null_and_listed_as_faults(spark, tmp_path):
+    # These times are corrupted on purpose.
+    times = ["2024-03-01 10:00:00 EST", "2024" + " " * 15, "2024-3-1 10:00:00.0", "2024-02-30 10:00:00"]
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, *(line(pickup_datetime=time) for time in times)]))
+    assert_same_rows(csv.read_trips(spark, str(tmp_path)), values(trip(pickup_datetime=None)) * 4)
+    faults = faulty_lines(archive_deliveries(spark, str(tmp_path))).select("line_no", "bad_columns")
+    assert_same_rows(faults, [(number, "pickup_datetime") for number in range(2, 6)])
+
+
+def test_a_line_of_tabs_is_not_blank_and_a_very_wide_line_loads(spark, tmp_path):
+    # These lines are corrupted on purpose. In the second file, the tab is the header.
+    wide = line(medallion='"a,b"') + ",x" * 300_000
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, "\t", wide]))
+    (tmp_path / "b.csv").write_text("\n".join([" ", "\t", line()]))
+    expected = values(dict.fromkeys(TRIP_COLUMNS) | {"medallion": "\t"}, trip(medallion="a,b"), trip())
+    assert_same_rows(csv.read_trips(spark, str(tmp_path)), expected)
+    faults = faulty_lines(archive_deliveries(spark, str(tmp_path))).select("field_count", "bad_columns")
+    assert_same_rows(faults, [(1, ""), (300_014, "")])
+
+
+def test_a_large_file_is_read_in_parallel_and_loses_only_its_header(spark, tmp_path):
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / name).write_text("\n".join(line(passenger_count=n) for n in range(300)))
+    small = {"spark.sql.files.maxPartitionBytes": 3000, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}
+    with settings(spark, small | {"spark.sql.files.openCostInBytes": 0}):
+        rows = csv.read_trips(spark, str(tmp_path)).selectExpr("passenger_count", "spark_partition_id()").collect()
+    assert sorted(count for count, _ in rows) == sorted([*range(1, 300)] * 2)
+    assert len({task for _, task in rows}) > 10
+
+
 def test_missing_input_raises(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         csv.read_trips(spark, str(tmp_path / "absent"))
@@ -142,7 +174,7 @@ class TestStoredTable:
 
     @pytest.fixture
     def open_table(self, spark, tmp_path):
-        return lambda: StoredTable(spark, str(tmp_path / "table"), self.COLUMNS, F.col("day"))
+        return lambda: StoredTable(spark, str(tmp_path / "table"), self.COLUMNS, "day")
 
     @pytest.fixture
     def rows(self, spark):
@@ -189,6 +221,39 @@ class TestStoredTable:
         assert_same_rows(open_table().read(), [("mon", 0), ("mon", 1), ("mon", 2)])
         assert open_table().pending(["0", "1", "2"]) == []
 
+    def test_opening_a_table_with_500_commits_reads_few_files(self, spark, open_table, rows, monkeypatch):
+        table = open_table()
+        table.append(rows(("mon", 1)), ["early.csv"])
+        log = CommitLog(spark, f"{table.path}/commits")
+        empty = {"layout": log.state().layout, "replaced": [], "added": {}, "deltas": [], "folded": False}
+        for number in range(498):
+            log.publish(empty | {"inputs": [batch_input(number)]})
+            assert log.state().inputs == ["early.csv"]
+        table.append(rows(("mon", 2)))
+
+        read, read_text = [], files.read_text
+        monkeypatch.setattr(files, "read_text", lambda session, path: read.append(path) or read_text(session, path))
+        assert open_table().pending(["early.csv", *map(batch_input, (0, 497, 498))]) == [batch_input(498)]
+        assert len(read) <= SUMMARY_EVERY
+        keep_up(spark, table.path)
+        assert_same_rows(open_table().read(), [("mon", 1), ("mon", 2)])
+
+    def test_upkeep_clears_only_what_this_run_wrote(self, spark, open_table, rows, monkeypatch, stop_at_commit):
+        table = open_table()
+        table.append(rows(("mon", 1)))
+        monkeypatch.setattr(files, "_named_in_this_run", set())
+        (earlier,) = Path(table.path).glob("data/*/part=mon")
+        (foreign := Path(table.path, "data", "notes", "part=mon")).mkdir(parents=True)
+        table.merge(rows(("mon", 5)), self.add)
+        with stop_at_commit(1):
+            keep_up(spark, table.path)
+
+        done = keep_up(spark, table.path)
+        assert (done.before.files, done.after.files) == (3, 2)
+        assert done.left_over == [str(foreign), str(earlier)] and foreign.exists() and earlier.exists()
+        assert keep_up(spark, table.path).after == done.after
+        assert_same_rows(open_table().read(), [("mon", 6)])
+
 
 def test_replacing_a_table_leaves_running_readers_their_rows(spark, tmp_path):
     earlier = store(spark.range(2), str(tmp_path))

@@ -9,14 +9,16 @@ from curbside.models.duration import fit_linear
 from curbside.models.features import DURATION, with_features
 from curbside.quality.cleaning import clean_trips
 from curbside.reports.sql import IS_ZERO
+from curbside.sources.commits import batch_input
 from curbside.sources.csv import stream_deliveries
 from curbside.sources.tables import read_table, stream_table
 from curbside.streaming import queries, sql
 from curbside.streaming.deliveries import DeliveryCleaning
 from curbside.streaming.feed import FeedUpsert, ZeroTripMonitor
+from curbside.streaming.leaders import DriverRecentDistance
 from curbside.streaming.totals import DailyRateDistance
 from tests import samples
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_on_disk
 from tests.samples import HEADER, line
 
 # Each job's input, and how many tables it commits for one batch.
@@ -118,6 +120,27 @@ def test_a_file_that_was_written_long_before_it_arrives_still_counts(spark, tmp_
 
 def test_a_job_whose_checkpoint_is_missing_refuses_to_run(spark, odd_dir, tmp_path):
     job = DailyRateDistance(spark, str(tmp_path))
-    job.apply(job.prepare(read_table(spark, odd_dir, "trips")), ["batch 0"])
+    job.apply(job.prepare(read_table(spark, odd_dir, "trips")), [batch_input(0)])
     with pytest.raises(RuntimeError, match="checkpoint"):
         queries.stream_distance_by_rate(spark, odd_dir, str(tmp_path))
+
+
+def test_a_batch_writes_only_its_own_drivers(spark, data_dir, tmp_path):
+    job = DriverRecentDistance(spark, str(tmp_path), read_table(spark, data_dir, "excluded_drivers"))
+    trips = spark.range(20_000).selectExpr(
+        "string(id) AS hack_license", "timestamp_ntz'2024-01-01' AS pickup_datetime", "double(id) AS trip_distance"
+    )
+    job.apply(trips, [batch_input(0)])
+    job.apply(trips.where("trip_distance % 200 = 0"), [batch_input(1)])
+    assert rows_on_disk(job.drivers.path) == 20_100
+    assert_same_rows(job.result().groupBy("trip_count").count(), [(1, 19_900), (2, 100)])
+
+
+def test_a_running_job_compacts_its_tables_and_clears_what_it_has_superseded(spark, odd_dir, tmp_path):
+    job = FeedUpsert(spark, str(tmp_path))
+    job.batches_between_upkeep = 1
+    result = job.catch_up(stream_table(spark, odd_dir, "trip_feed", files_per_batch=1))
+    assert_matches_sql(result, sql.STREAM_FEED_UPSERT, odd_dir)
+    assert all("/compact-" in path for path in result.inputFiles())
+    # Of five superseded writes, only the last batch's changes and the copy that they were folded into are left.
+    assert len({Path(folder).parent for folder in job.trips.table.unused_folders()}) == 2
