@@ -34,8 +34,10 @@ def tokenizer_words(texts: pa.Array, keep_spaces: bool) -> tuple[pa.DictionaryAr
     begins[:-1] |= arrays.changes(kind)
     if keep_spaces:
         before_word = np.flatnonzero((kind[:-1] == SPACE) & (kind[1:] != SPACE) & ~edge[1:-1])
-        begins[before_word] = True
         begins[before_word[data[before_word] == ord(" ")] + 1] = False
+        while (inside := is_continuation(data[before_word])).any():
+            before_word -= inside
+        begins[before_word] = True
     else:
         begins[:-1] |= (kind == NUMBER) & ~is_continuation(data)
 
