@@ -6,10 +6,10 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from curbside.llm import queries
+from curbside.llm import queries, sql
 from curbside.llm.jaccard import JaccardJoin
 from curbside.llm.token_groups import TokenGroup
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.llm import corpus
 
 
@@ -30,9 +30,7 @@ def families():
 
 
 def test_classes_of_the_stored_documents(spark, data_dir):
-    expected = corpus.jaccard_classes(corpus.stored(data_dir, "documents", "doc_id", "text"), 4, 0.85)
-    assert sum(doc_id != leader for doc_id, _, leader in expected) > 50
-    assert_same_rows(queries.near_duplicate_classes(spark, data_dir), expected)
+    assert_matches_sql(queries.near_duplicate_classes(spark, data_dir), sql.NEAR_DUPLICATE_CLASSES, data_dir)
 
 
 @pytest.mark.parametrize("words, threshold, group_bytes", [(5, 0.8, 1 << 20), (5, 0.8, 10_000), (2, 0.9, 4096)])
