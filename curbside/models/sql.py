@@ -6,7 +6,7 @@ The tests compare the two. Fitted models are tested against NumPy and on held-ou
 from curbside.quality.sql import CLEAN_TRIPS
 
 _CLEAN = f"({CLEAN_TRIPS}) clean"
-_IS_TRAINING = "md5('42:' || medallion || '|' || strftime(pickup_datetime, '%Y-%m-%d %H:%M:%S')) < 'cccd'"
+IS_TRAINING = "md5('42:' || medallion || '|' || strftime(pickup_datetime, '%Y-%m-%d %H:%M:%S')) < 'cccd'"
 _RATE_VECTOR = """trip_distance, passenger_count::DOUBLE AS passenger_count,
     pickup_longitude, pickup_latitude, dropoff_longitude, dropoff_latitude"""
 
@@ -26,10 +26,10 @@ FROM {_CLEAN} GROUP BY rate_code
 
 RATE_FEATURES = f"SELECT {_RATE_VECTOR}, label FROM {_CLEAN} JOIN ({INDEX_LABELS}) USING (rate_code)"
 
-KEYED_TRAIN_TEST_SPLIT = f"SELECT medallion, pickup_datetime, {_IS_TRAINING} AS is_training FROM {_CLEAN}"
+KEYED_TRAIN_TEST_SPLIT = f"SELECT medallion, pickup_datetime, {IS_TRAINING} AS is_training FROM {_CLEAN}"
 
 BASELINE_SCORES = f"""
-WITH training AS (SELECT * FROM {_CLEAN} WHERE {_IS_TRAINING}),
+WITH training AS (SELECT * FROM {_CLEAN} WHERE {IS_TRAINING}),
 guess AS (
     SELECT count(*) AS train_rows, avg(trip_time_in_secs) AS mean_secs,
            (SELECT rate_code FROM training GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS commonest_rate_code
@@ -40,7 +40,7 @@ SELECT train_rows, count(rate_code) AS test_rows, mean_secs, commonest_rate_code
        1 - rmse ** 2 / nullif(var_pop(trip_time_in_secs), 0) AS r2,
        avg((rate_code = commonest_rate_code)::INT) AS accuracy,
        2 * accuracy ** 2 / (accuracy + 1) AS weighted_f1, accuracy ** 2 AS weighted_precision
-FROM guess LEFT JOIN {_CLEAN} ON NOT {_IS_TRAINING}
+FROM guess LEFT JOIN {_CLEAN} ON NOT {IS_TRAINING}
 GROUP BY train_rows, mean_secs, commonest_rate_code
 """
 

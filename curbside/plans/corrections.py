@@ -8,8 +8,10 @@ so feeds can be merged in any order, in any pieces and any number of times.
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from curbside.functions.trips import has_identity
+from curbside.functions.trips import has_identity, pickup_date
+from curbside.operators.joins import join_on
 from curbside.operators.versions import newest
 from curbside.schema import FEED_SCHEMA, TRIP_IDENTITY
 from curbside.sources.stored import StoredTable, by_date
@@ -39,3 +41,14 @@ class CurrentTrips:
         unidentified = feed.where(~has_identity()).select(*FEED_SCHEMA.names)
         self.quarantine.append(unidentified.subtract(self.quarantine.read_beside(unidentified)), inputs)
         self.table.upsert(newest(feed.where(has_identity()), TRIP_IDENTITY, _VERSION), inputs)
+
+    def storage_by_date(self) -> DataFrame:
+        """Each pickup date's current trips beside its records and files on storage, superseded ones included."""
+        current = self.table.read().groupBy(pickup_date())
+        totals = F.count("*").alias("trip_count"), F.count("message_id").alias("feed_rows")
+        reader = self.table.spark.read.schema(FEED_SCHEMA).option("recursiveFileLookup", True)
+        records = reader.parquet(f"{self.table.path}/data").select(pickup_date(), "_metadata.file_path")
+        stored = records.groupBy("pickup_date").agg(
+            F.count("*").alias("stored_rows"), F.count_distinct("file_path").alias("file_count")
+        )
+        return join_on(current.agg(*totals, F.sum("trip_time_in_secs").alias("total_secs")), stored, ["pickup_date"])

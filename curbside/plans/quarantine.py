@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 
 from curbside.execution import run_concurrently
 from curbside.quality.cleaning import clean_trips, rejected_trips
+from curbside.quality.repairs import repair_trips
 from curbside.quality.validation import faulty_lines
+from curbside.sources.scratch import scratch_block, stage
 from curbside.sources.stored import store
 
 
@@ -19,14 +21,21 @@ class SortedTrips(NamedTuple):
 
 def quarantine_trips(trips: DataFrame, output_dir: str) -> SortedTrips:
     """Write ``clean`` and ``quarantine`` tables below ``output_dir``, replacing earlier ones."""
-    tables = {"clean": clean_trips(trips), "quarantine": rejected_trips(trips)}
+    return _store_both(clean_trips(trips), rejected_trips(trips), output_dir)
 
-    def write(name):
-        return store(tables[name], f"{output_dir}/{name}")
 
-    return SortedTrips(*run_concurrently(trips.sparkSession, write, tables))
+def quarantine_unrepairable(trips: DataFrame, output_dir: str) -> SortedTrips:
+    """The same after mending what can be mended. Both tables keep the original of every changed trip."""
+    with scratch_block():
+        mended = stage(repair_trips(trips))
+        return _store_both(mended.where("outcome != 'rejected'"), mended.where("outcome = 'rejected'"), output_dir)
 
 
 def quarantine_lines(lines: DataFrame, quarantine_dir: str) -> DataFrame:
     """Write the faulty ones among archived CSV lines to a table, replacing it, and return that."""
     return store(faulty_lines(lines), quarantine_dir)
+
+
+def _store_both(clean: DataFrame, rejected: DataFrame, output_dir: str) -> SortedTrips:
+    tables = {f"{output_dir}/clean": clean, f"{output_dir}/quarantine": rejected}
+    return SortedTrips(*run_concurrently(clean.sparkSession, lambda path: store(tables[path], path), tables))

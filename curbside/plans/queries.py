@@ -4,17 +4,26 @@ Jobs that read CSV files get them from the folder's line archive. Jobs that writ
 ``output_dir``, or in scratch space if none is given, and return what they wrote.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from curbside.plans import exports, modelling, quarantine, reporting
+from curbside.models.demand import forecast_demand
+from curbside.plans import examples, exports, modelling, quarantine, reporting
 from curbside.plans.corrections import CurrentTrips
 from curbside.plans.loading import DeliveredTrips, VendorReport
+from curbside.plans.refresh import LiveModels
+from curbside.plans.upkeep import keep_up
+from curbside.quality.cleaning import clean_trips
 from curbside.schema import TRIP_COLUMNS
 from curbside.sources import csv, files
 from curbside.sources.archive import restored_inbox
-from curbside.sources.scratch import scratch_folder
+from curbside.sources.scratch import scratch_block, scratch_folder
+from curbside.sources.stored import store
 from curbside.sources.tables import read_table
 
+FORECAST_ORIGIN = datetime(2024, 2, 23)
+
 
 def delivered_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips in the delivered CSV files, with bad fields as nulls and no line lost."""
@@ -48,6 +57,13 @@ def rejected_trips(spark: SparkSession, data_dir: str, output_dir: str | None =
     return quarantine.quarantine_trips(read_table(spark, data_dir, "trips"), output_dir).rejected
 
 
+def repair_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Win back the trips whose faults their own values can mend, quarantine the rest, and return them all."""
+    output_dir = output_dir or scratch_folder(spark, "repairs")
+    usable, rejected = quarantine.quarantine_unrepairable(read_table(spark, data_dir, "trips"), output_dir)
+    return usable.unionByName(rejected).drop("original")
+
+
 def sorted_trip_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export all trips as CSV in time order, and return each trip's place in the export."""
     folder = f"{output_dir or scratch_folder(spark, 'export')}/sorted_trips"
@@ -85,6 +101,41 @@ def merge_trip_feed(spark: SparkSession, data_dir: str, output_dir: str | None =
     return current.table.read().select(*TRIP_COLUMNS, "message_id")
 
 
+def trip_table_upkeep(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+    """Merge the feed into the stored trips in batches, compact the table, and account for each date's storage."""
+    current = CurrentTrips(spark, output_dir or scratch_folder(spark, "upkeep"))
+    current.start_from(read_table(spark, data_dir, "trips"))
+    for batch in range(batches):
+        current.merge(read_table(spark, data_dir, "trip_feed").where(f"pmod(hash(message_id), {batches}) = {batch}"))
+    keep_up(spark, current.table.path)
+    return current.storage_by_date()
+
+
+def model_data_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store both tasks' training and held-out examples, and return the size of every part and class."""
+    output_dir = output_dir or scratch_folder(spark, "examples")
+    examples.store_examples(read_table(spark, data_dir, "trips"), output_dir)
+    return examples.describe_examples(spark, output_dir)
+
+
+def model_refresh_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train the saved models again with the delivered trips, and replace each only by a better one."""
+    models = LiveModels(spark, output_dir or scratch_folder(spark, "models"))
+    trips = read_table(spark, data_dir, "trips")
+    models.start_from(trips)
+    with restored_inbox(spark, data_dir, output_dir) as inbox:
+        return models.refresh(trips, csv.read_trips(spark, inbox))
+
+
+def demand_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, origin: datetime = FORECAST_ORIGIN
+) -> DataFrame:
+    """Store a week's forecast of each district's hourly pickups, beside a plain average and what happened."""
+    output_dir = output_dir or scratch_folder(spark, "forecast")
+    with scratch_block():
+        return store(forecast_demand(clean_trips(read_table(spark, data_dir, "trips")), origin), f"{output_dir}/demand")
+
+
 def saved_rate_model_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict the tariff of each feed message with the saved forest, training and saving it if there is none."""
     output_dir = output_dir or scratch_folder(spark, "scoring")

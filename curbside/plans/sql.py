@@ -1,6 +1,7 @@
 """What the batch jobs return, stated independently in DuckDB's SQL. The tests compare the two."""
 
-from curbside.quality.sql import FAILED_RULE
+from curbside.models.sql import INDEX_LABELS, IS_TRAINING
+from curbside.quality.sql import CLEAN_TRIPS, FAILED_RULE
 from curbside.reports import sql as reports
 from curbside.schema import TRIP_COLUMNS, TRIP_SCHEMA
 
@@ -94,3 +95,52 @@ SELECT *, NULL::BIGINT AS message_id FROM trips ANTI JOIN winners USING (medalli
 UNION ALL BY NAME
 SELECT * EXCLUDE (sent_at) FROM winners
 """
+
+TRIP_TABLE_UPKEEP = f"""
+SELECT pickup_datetime::DATE AS pickup_date, count(*) AS trip_count, count(message_id) AS feed_rows,
+       sum(trip_time_in_secs)::BIGINT AS total_secs, count(*) AS stored_rows, 1::BIGINT AS file_count
+FROM ({MERGE_TRIP_FEED}) GROUP BY 1
+"""
+
+MODEL_DATA_JOB = f"""
+WITH examples AS (
+    SELECT rate_code AS code, trip_distance, if({IS_TRAINING}, 'train', 'test') AS drawn FROM ({CLEAN_TRIPS})
+), classes AS (SELECT 'rate' AS task, rate_code, label FROM ({INDEX_LABELS}) UNION ALL SELECT 'duration', NULL, NULL)
+SELECT task, part, rate_code, label, count(code) AS row_count,
+       (sum(count(code)) OVER (PARTITION BY task, part))::BIGINT AS part_rows, avg(trip_distance) AS mean_distance
+FROM (SELECT *, unnest(['train', 'test']) AS part FROM classes)
+LEFT JOIN examples ON part = drawn AND code = coalesce(rate_code, code)
+GROUP BY task, part, rate_code, label
+"""
+
+
+def _mended_point(end: str) -> str:
+    x, y = f"{end}_longitude", f"{end}_latitude"
+    readings = [(x, y), (y, x), (f"-{x}", y), (x, f"-{y}"), (f"-{x}", f"-{y}")]
+    inside = "WHEN {0} BETWEEN -74.25 AND -73.70 AND {1} BETWEEN 40.49 AND 40.91 THEN {2}"
+    return ", ".join(
+        f"CASE {' '.join(inside.format(*point, point[axis]) for point in readings)} ELSE {name} END AS {name}"
+        for axis, name in enumerate((x, y))
+    )
+
+
+_CHANGED = ", ".join(f"if({name} IS DISTINCT FROM original.{name}, '{name}', NULL)" for name in TRIP_COLUMNS)
+
+REPAIR_TRIPS = f"""
+WITH checked AS (
+    SELECT *, trips AS original, {FAILED_RULE} IS NULL AS was_clean,
+           (epoch_us(dropoff_datetime) - epoch_us(pickup_datetime)) // 1000000 AS clock_secs
+    FROM trips
+), mended AS (
+    SELECT * REPLACE (
+        coalesce(store_and_fwd_flag, 'U') AS store_and_fwd_flag, {_mended_point("pickup")}, {_mended_point("dropoff")},
+        if(dropoff_datetime IS NULL AND trip_time_in_secs > 0,
+           pickup_datetime + to_seconds(trip_time_in_secs), dropoff_datetime) AS dropoff_datetime,
+        if(coalesce(trip_time_in_secs, 0) <= 0 AND clock_secs BETWEEN 1 AND 86400,
+           clock_secs, trip_time_in_secs)::INT AS trip_time_in_secs
+    ) FROM checked
+)
+SELECT * EXCLUDE (original, was_clean, clock_secs), concat_ws(',', {_CHANGED}) AS repaired_columns,
+       CASE WHEN was_clean THEN 'clean' WHEN {FAILED_RULE} IS NULL THEN 'repaired' ELSE 'rejected' END AS outcome
+FROM mended
+"""

@@ -1,6 +1,7 @@
 """Comparing Spark results with DuckDB's, and with one another."""
 
 import math
+import re
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -11,12 +12,11 @@ from pyspark.sql import DataFrame
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """Run SQL in DuckDB over the trip tables of a data folder."""
+    """Run SQL in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in ("trips", "trip_csv_lines", "excluded_drivers", "trip_feed", "trip_estimates"):
-            path = Path(data_dir) / f"{name}.parquet"
-            if name in sql and path.exists():
-                connection.from_arrow(pq.read_table(path)).create(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            if re.search(rf"(FROM|JOIN) {path.stem}\b", sql):
+                connection.from_arrow(pq.read_table(path)).create(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 

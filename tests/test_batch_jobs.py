@@ -107,6 +107,25 @@ def test_clean_table_and_quarantine_together_are_the_input_after_a_rerun(spark,
     assert_same_rows(clean.unionByName(rejected.drop("rule")), trips)
 
 
+def test_repairs_keep_the_originals_and_need_no_second_pass(spark, tmp_path):
+    # These trips are corrupted on purpose.
+    faults = [
+        {"pickup_longitude": 40.75, "pickup_latitude": -73.98},
+        {"dropoff_longitude": 73.95},
+        {"trip_time_in_secs": -5},
+        {"dropoff_datetime": None},
+    ]
+    broken = [trip(**fault) for fault in faults]
+    hopeless = trip(pickup_longitude=40.75, pickup_latitude=73.98, store_and_fwd_flag=None)
+    usable, rejected = quarantine.quarantine_unrepairable(frame(spark, [trip(), *broken, hopeless]), str(tmp_path))
+
+    assert_same_rows(usable.select(*TRIP_COLUMNS), frame(spark, [trip()] * 5))
+    assert_same_rows(usable.where("outcome = 'repaired'").select("original.*"), frame(spark, broken))
+    assert_same_rows(rejected.select("store_and_fwd_flag", "repaired_columns"), [("U", "store_and_fwd_flag")])
+    again = quarantine.quarantine_unrepairable(usable.union(rejected).select(*TRIP_COLUMNS), str(tmp_path))
+    assert_same_rows(again.clean.union(again.rejected).select("repaired_columns"), [("",)] * 6)
+
+
 def test_sorted_export_is_in_order_across_its_files(spark, any_scale, odd_dir, tmp_path):
     exported = sorted(as_rows(queries.sorted_trip_export(spark, odd_dir, str(tmp_path))), key=sort_key)
     in_order = run_sql(report_sql.TRIP_LOG_IN_TIME_ORDER, odd_dir).drop_columns("hack_license")
