@@ -35,7 +35,7 @@ _STEM_MARK = "*"
 PRIOR_SIGHTINGS = 1.0
 
 # What a word needs for a score of its own: these log-odds, and this log-likelihood ratio against chance.
-MIN_LOG_ODDS = 2.0
+MIN_LOG_ODDS = 3.0
 MIN_EVIDENCE = 7.0
 
 _SCORE_WITHOUT_LABELS = 0.1
