@@ -105,7 +105,7 @@ def conversation_digests(messages: DataFrame, template: chat.ChatTemplate = chat
     pieces = chat.format_conversations(messages, template)
     piece = F.struct("piece", "text", template.read_masked(F.col("text"), F.col("loss_spans")).alias("trained"))
     gathered = pieces.groupBy("conv_id").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
-    whole = gathered.select("conv_id", *(F.array_join(f"pieces.{name}", "").alias(name) for name in ("text", "trained")))
+    whole = gathered.withColumns({name: F.array_join(f"pieces.{name}", "") for name in ("text", "trained")})
     lines = F.transform("messages", lambda message: F.concat_ws("\n", message["role"], message["text"], F.lit("")))
     return whole.withColumn("messages", template.read_messages(F.col("text"))).select(
         "conv_id",

@@ -55,20 +55,21 @@ def column_function(compute: Callable[..., pa.Array], result_type: str) -> Calla
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have the writes of a ``with`` block free their shuffle files on success, not at some later garbage collection."""
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A scratch block whose writes also free their shuffle files on success, not at some later garbage collection."""
     before = spark.conf.get(_CLEANUP_SETTING)
     spark.conf.set(_CLEANUP_SETTING, "true")
     try:
-        yield
+        with scratch.scratch_block() as keep:
+            yield keep
     finally:
         spark.conf.set(_CLEANUP_SETTING, before)
 
 
 def settle(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into a table in the shared folder, and free the shuffle files that led to it."""
-    with releasing_shuffles(rows.sparkSession):
-        return scratch.stage(rows)
+    with workspace(rows.sparkSession) as keep:
+        return keep(rows)
 
 
 def _table(parts: Iterable[Mapping], schema: pa.Schema) -> pa.Table:

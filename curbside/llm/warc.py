@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.llm.tables import text_bytes
-from curbside.llm.tasks import BATCH_BYTES, map_batches, releasing_shuffles, settle
+from curbside.llm.tasks import BATCH_BYTES, map_batches, workspace
 from curbside.operators.joins import lookup
 from curbside.sources.files import publishing
-from curbside.sources.scratch import scratch_block
+from curbside.sources.scratch import stage
 
 # Fixed strings of the WARC 1.1 format (ISO 28500). A blank line ends a header, and the same bytes end a record.
 VERSION = "WARC/1.1"
@@ -54,8 +54,8 @@ def archive_pages(pages: DataFrame, folder: str, captured_at: datetime, min_revi
         F.length("payload").alias("size"),
         base32_sha1(F.col("payload")).alias("digest"),
     )
-    with scratch_block():
-        facts = settle(facts)
+    with workspace(pages.sparkSession):
+        facts = stage(facts)
         first = F.min(F.struct(F.isnull("page_id"), "page_id", "record_id"))["record_id"]
         copied = facts.where(F.col("size") >= min_revisit_bytes).groupBy("address")
         originals = copied.agg(first.alias("original"), F.count("*").alias("pages")).where("pages > 1").drop("pages")
@@ -73,8 +73,8 @@ def archive_files(spark: SparkSession, path: str, folder: str) -> None:
     """
     contents = spark.read.format("binaryFile").load(path).select("path", "content")
     split = map_batches(contents, _split_files, "head binary, payload binary")
-    with scratch_block():
-        records = settle(split.withColumn("address", _address()))
+    with workspace(spark):
+        records = stage(split.withColumn("address", _address()))
         _store(records.select("head", "address"), records, folder)
 
 
@@ -147,7 +147,7 @@ def _address() -> Column:
 def _store(heads: DataFrame, payloads: DataFrame, folder: str) -> None:
     """Publish both tables at once. Payloads are merged by their bytes, and no two may then share an address."""
     spark = heads.sparkSession
-    with publishing(spark, folder) as draft, releasing_shuffles(spark):
+    with publishing(spark, folder) as draft:
         payloads.select("address", "payload").distinct().write.parquet(f"{draft}/payloads", compression="zstd")
         heads.write.parquet(f"{draft}/heads", compression="zstd")
         addresses = spark.read.schema("address binary").parquet(f"{draft}/payloads")

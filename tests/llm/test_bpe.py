@@ -53,7 +53,7 @@ def test_very_long_words_and_every_kind_of_character(name):
 
 def test_exactly_the_wrong_guesses_fail_verification():
     vocabulary, rng = _load(BYTE_TOKENIZER)[0], random.Random(2)
-    words = ["".join(rng.choices(letters, k=rng.randint(1, 12))) for letters in ("aehnrst", "-=", "0") for _ in range(3000)]
+    words = ["".join(rng.choices(letters, k=rng.randint(1, 12))) for letters in ("aehnrst", "-=", "0") * 3000]
     symbols, offsets = vocabulary.symbols(pa.array(words))
     guessed, exact = vocabulary.rules.propose(symbols, offsets), vocabulary.rules.merge(symbols, offsets)
     wrong = np.unique(arrays.owners_of(offsets)[guessed != exact])
@@ -77,8 +77,9 @@ def test_round_trip_of_the_stored_documents(spark, data_dir):
     assert_same_rows(queries.token_round_trip(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("texts", [[], [*corpus.ODD_TEXTS, corpus.prose(random.Random(3), 700_000)]], ids=["none", "odd"])
-def test_odd_texts_survive_a_round_trip(spark, texts):
+@pytest.mark.parametrize("any_rows", [False, True])
+def test_odd_texts_survive_a_round_trip(spark, any_rows):
+    texts = [*corpus.ODD_TEXTS, corpus.prose(random.Random(3), 700_000)] if any_rows else []
     codec = BytePairCodec(spark, tokenizer_path(BYTE_TOKENIZER))
     table = corpus.documents(spark, [(None, text) for text in texts], clashing=True)
     assert_same_rows(table.select(codec.decode(codec.encode("text"))), [(text or "",) for text in texts])

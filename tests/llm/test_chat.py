@@ -44,7 +44,8 @@ def test_hostile_and_odd_conversations_read_back_exactly(spark, template):
 
     expected = []
     for conv_id in {row[0] for row in rows}:
-        own = sorted((turn is None, turn or 0, role or "", said or "") for key, turn, role, said in rows if key == conv_id)
+        given = (row for row in rows if row[0] == conv_id)
+        own = sorted((turn is None, turn or 0, role or "", said or "") for _, turn, role, said in given)
         trained = "".join(said for *_, role, said in own if role == "assistant")
         lines = "".join(f"{role}\n{said}\n" for *_, role, said in own)
         expected.append((conv_id, len(own), _digest(lines), len(trained), _digest(trained)))

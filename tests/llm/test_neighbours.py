@@ -52,7 +52,8 @@ def test_estimates_are_unbiased_and_their_bounds_hold_and_prune(spark):
     rng = np.random.default_rng(2)
     vectors, asked = rng.normal(size=(8000, 64)), rng.normal(size=(50, 64))
     block = neighbours.CodeBlock(neighbours.build_index(_table(spark, enumerate(vectors.tolist()))).first().asDict())
-    cosines = asked @ vectors[block.ids].T / np.outer(*(np.linalg.norm(of, axis=1) for of in (asked, vectors[block.ids])))
+    indexed = vectors[block.ids]
+    cosines = asked @ indexed.T / np.outer(np.linalg.norm(asked, axis=1), np.linalg.norm(indexed, axis=1))
     bounds = block.upper_bounds(asked, 3)
     assert np.polyfit(cosines.ravel(), block.upper_bounds(asked, 0).ravel(), 1) == pytest.approx([1, 0], abs=0.02)
     assert (bounds >= cosines).mean() > 0.997

@@ -71,13 +71,15 @@ def test_odd_documents_and_a_hot_length_are_assembled_exactly(spark):
     assert padding_share(placed.collect(), 32) < 0.03
 
     sequences = {row.sequence_id: row for row in packing.assemble_sequences(placed, 7, 32).collect()}
-    assert all(row.token_ids[4 * sum(row.piece_lengths) :] == b"\7\0\0\0" * (32 - sum(row.piece_lengths)) for row in sequences.values())
+    for _, ids, lengths in sequences.values():
+        assert ids[4 * sum(lengths) :] == b"\7\0\0\0" * (32 - sum(lengths))
     found = [
         (piece.doc_id, piece.start, sequences[piece.sequence_id].token_ids[4 * piece.offset :][: 4 * piece.length])
         for piece in placed.collect()
     ]
     ended = [(doc_id, (ids or b"") + b"\1\0\0\0") for doc_id, ids in rows]
-    assert_same_rows(found, [(key, at // 4, ids[at : at + 128]) for key, ids in ended for at in range(0, len(ids), 128)])
+    expected = [(doc_id, at // 4, ids[at : at + 128]) for doc_id, ids in ended for at in range(0, len(ids), 128)]
+    assert_same_rows(found, expected)
 
 
 @pytest.mark.parametrize("length", [None, 0, 33])

@@ -7,6 +7,7 @@ import pytest
 import corpus_pipeline
 from curbside.llm.tasks import settle
 from curbside.sources.tables import inline_table
+from tests.comparing import assert_same_rows
 from tests.llm import corpus
 from tests.llm.test_packing import padding_share
 
@@ -36,7 +37,7 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
         assert docs.dtypes == columns and {row.doc_id for row in docs.collect()} == left
 
     kept = {doc_id: texts[doc_id] for doc_id in left} | {399: f"{own_part}<>"}
-    assert sorted(docs.select("doc_id", "text", "n_chars").collect()) == [(n, kept[n], len(kept[n])) for n in sorted(kept)]
+    assert_same_rows(docs.select("doc_id", "text", "n_chars"), [(*row, len(row[1])) for row in kept.items()])
     pieces = corpus_pipeline.pack_sequences(spark, docs, folder).collect()
     assert {piece.doc_id for piece in pieces} == left and padding_share(pieces) < 0.15
 

@@ -21,7 +21,8 @@ def _positions(text: str | None, scheme: Syncmers = SCHEME) -> list[int]:
 
 
 def _evaluate(spark, pairs, column) -> list:
-    return [row[0] for row in inline_table(spark, pairs, "text string, other string").coalesce(1).select(column).collect()]
+    table = inline_table(spark, pairs, "text string, other string").coalesce(1)
+    return [row[0] for row in table.select(column).collect()]
 
 
 @pytest.mark.parametrize("scheme", [SCHEME, Syncmers(9, 8), Syncmers(40, 1)])
@@ -35,7 +36,8 @@ def test_anchors_are_the_closed_syncmers_and_never_far_apart(spark, scheme):
 def test_likeness_is_the_jaccard_similarity_of_the_anchored_bytes(spark):
     rng = random.Random(2)
     text = corpus.prose(rng, 500)
-    others = [text, corpus.mutated(rng, text, 5), text[: len(text) // 2] + corpus.prose(rng, 250), corpus.prose(rng, 500)]
+    others = [text, corpus.mutated(rng, text, 5), text[: len(text) // 2] + corpus.prose(rng, 250)]
+    others.append(corpus.prose(rng, 500))
 
     def anchored(own):
         return {own.encode()[at : at + SCHEME.k] for at in _positions(own)}

@@ -32,8 +32,8 @@ def test_records_of_the_stored_pages(spark, data_dir):
 @pytest.mark.parametrize("min_bytes, revisits", [(0, {3: -1, 5: 4, None: -1}), (1, {3: -1, None: -1})])
 def test_equal_payloads_are_stored_once_and_revisited(spark, tmp_path, min_bytes, revisits):
     nested, long = "é\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n", "<p>" * 1_000_000
-    rows = [(3, "a", nested), (-1, "b\r\nWARC-Refers-To: c", nested), (None, "d", nested), (4, None, None), (5, "é", "")]
-    rows += [(6, "f", long)] * 2
+    rows = [(3, "a", nested), (-1, "b\r\nWARC-Refers-To: c", nested), (None, "d", nested)]
+    rows += [(4, None, None), (5, "é", ""), (6, "f", long), (6, "f", long)]
     parsed = warc.parse_records(_archive(spark, rows, tmp_path / "archive", min_revisit_bytes=min_bytes))
 
     expected = []
@@ -53,7 +53,7 @@ def test_foreign_records_survive_import_export_and_import(spark, tmp_path):
         _record(b"warcinfo", b"text/plain", b""),
         _record(b"resource", b"image/png", image),
         _record(b"request", b"application/http", b"GET / HTTP/1.1"),
-        *(_record(b"response", b"application/http", b"HTTP/1.1 200 OK\r\nAge: %d\r\n\r\n" % n + image) for n in range(9)),
+        *(_record(b"response", b"application/http", b"HTTP/1.1 20%d OK\r\n\r\n" % n + image) for n in range(9)),
     ]
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a.warc").write_bytes(b"".join(records[:5]))
