@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from curbside.llm import arrays
 from curbside.llm.blocks import SharedKeys, sharded, with_shared_keys
 from curbside.llm.tables import keyed_texts, text_digest
-from curbside.llm.tasks import map_batches, map_groups, settle
+from curbside.llm.tasks import map_batches, map_groups, workspace
 from curbside.llm.token_groups import TokenGroup
 from curbside.llm.words import shingle_sets
 from curbside.operators.components import connected_components
+from curbside.sources.scratch import stage
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -54,18 +55,25 @@ class JaccardJoin:
     """
 
     def __init__(
-        self, documents: DataFrame, words: int = SHINGLE_WORDS, threshold: float = THRESHOLD, group_bytes=GROUP_BYTES
+        self,
+        documents: DataFrame,
+        words: int = SHINGLE_WORDS,
+        threshold: float = THRESHOLD,
+        group_bytes: int = GROUP_BYTES,
     ):
         if words < 1 or not 0 < threshold <= 1:
             raise ValueError("A shingle needs a word, and the threshold must be above 0 and at most 1")
         self._documents, self._threshold = documents, Fraction(threshold).limit_denominator(10**6)
         describe = partial(_describe_sets, words, self._threshold)
-        self._sets = settle(with_shared_keys(keyed_texts(documents), partial(_tokens, words), describe, _SETS))
+        with workspace(documents.sparkSession) as keep:
+            texts = keyed_texts(documents)
+            sets = stage(with_shared_keys(texts, partial(_tokens, words), describe, _SETS))
+            self._sets = keep(sets.drop("cell", "tokens"))
 
-        distinct = self._sets.where(F.isnotnull("set_id")).drop("doc_id", "digest").dropDuplicates(["set_id"])
-        weighed = settle(distinct.withColumn("weight", F.greatest(F.length("tokens"), F.lit(_MIN_SET_BYTES))))
-        grouped = sharded(weighed, "cell", F.xxhash64("set_id"), group_bytes)
-        self._groups = settle(map_groups(grouped, ["shard"], partial(_form_groups, self._threshold), _GROUPS))
+            distinct = sets.where(F.isnotnull("set_id")).drop("doc_id", "digest").dropDuplicates(["set_id"])
+            weighed = stage(distinct.withColumn("weight", F.greatest(F.length("tokens"), F.lit(_MIN_SET_BYTES))))
+            grouped = sharded(weighed, "cell", F.xxhash64("set_id"), group_bytes)
+            self._groups = keep(map_groups(grouped, ["shard"], partial(_form_groups, self._threshold), _GROUPS))
 
     def classes(self) -> DataFrame:
         """For each row: ``doc_id, n_shingles`` and ``component_id``, the smallest id that links lead to."""
@@ -87,8 +95,8 @@ class JaccardJoin:
         """
         members = self._sets.where(F.isnotnull("set_id"))
         names = members.groupBy("set_id").agg(F.min("doc_id").alias("id"))
-        own = self._groups.select("group_id", F.col("group_id").alias("label"))
-        links = self._open(self._candidates(own).union(own), "set_ids").where("node != neighbour")
+        with_itself = self._groups.select("group_id", F.col("group_id").alias("other_id"))
+        links = self._open(self._candidates().union(with_itself), "set_ids").where("node != neighbour")
         named = links.join(names.toDF("node", "one"), "node").join(names.toDF("neighbour", "other"), "neighbour")
         ends = F.least("one", "other").alias("left_id"), F.greatest("one", "other").alias("right_id")
         membership = members.join(names, "set_id").select("doc_id", F.col("id").alias("representative_id"))
@@ -97,13 +105,13 @@ class JaccardJoin:
     def _leaders(self) -> DataFrame:
         """``doc_id, digest, n_shingles`` of each document, and the first document of its class as ``leader``."""
         itself = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "digest")
-        documents = self._sets.select("doc_id", "digest", "n_shingles", "set_id")
         roots = self._groups.select(F.inline(F.arrays_zip("set_ids", "roots"))).toDF("set_id", "node")
-        components = connected_components(roots.select("node").distinct(), self._bridges())
-        placed = settle(documents.join(roots.join(components, "node"), "set_id").drop("set_id", "node"))
-        linkable = placed.join(placed.groupBy("component").agg(F.min(itself).alias("leader")), "component")
-        lone = documents.where(F.isnull("set_id")).withColumn("leader", itself)
-        return linkable.drop("component").unionByName(lone.drop("set_id"))
+        with workspace(roots.sparkSession) as keep:
+            placed = keep(self._sets.join(connected_components(roots, self._bridges()).drop("node"), "set_id"))
+            # As a table of its own, so that adaptive execution can split the join for a huge class.
+            leaders = keep(placed.groupBy("component").agg(F.min(itself).alias("leader")))
+        lone = self._sets.where(F.isnull("set_id")).withColumn("leader", itself)
+        return placed.join(leaders, "component").drop("component").unionByName(lone)
 
     def _bridges(self) -> DataFrame:
         """Enough links between the roots of different groups to connect all that links connect.
@@ -114,23 +122,24 @@ class JaccardJoin:
         hub = F.max(F.struct("members", "group_id"))["group_id"]
         crowds = self._entries("entries").groupBy("token").agg(F.count("*").alias("groups"), hub.alias("hub"))
         spokes = self._entries("probes").join(crowds.where(F.col("groups") >= _CROWD), "token")
-        early = settle(self._open(spokes.select("group_id", "hub").where("group_id != hub"), "roots"))
+        early = stage(self._open(spokes.select("group_id", "hub").where("group_id != hub"), "roots"))
+        if early.isEmpty():
+            return self._open(self._candidates(), "roots")
 
         roots = self._groups.select("group_id", F.explode(F.array_distinct("roots")).alias("node"))
         joined = connected_components(roots, early).groupBy("group_id")
         whole = F.when(F.min("component") == F.max("component"), F.min("component"))
         labels = joined.agg(F.coalesce(whole, F.concat("group_id", F.lit(b"mixed"))).alias("label"))
-        return early.union(self._open(self._candidates(settle(labels)), "roots"))
+        return early.union(self._open(self._candidates(stage(labels)), "roots"))
 
     def _entries(self, tokens: str, labels: DataFrame | None = None) -> DataFrame:
-        """The matrix as rows of a ``token`` and a group, with the number and the range of sizes of its members."""
-        sizes = F.array_min("sizes").alias("least"), F.array_max("sizes").alias("most"), F.size("sizes").alias("members")
-        groups = self._groups.select("group_id", *sizes, tokens)
-        if labels is not None:
-            groups = groups.join(labels, "group_id")
+        """The matrix as rows of a ``token`` and a group, with its members' sizes and its label, by default its id."""
+        sizes = F.array_min("sizes").alias("least"), F.array_max("sizes").alias("most")
+        groups = self._groups.select("group_id", *sizes, F.size("sizes").alias("members"), tokens)
+        groups = groups.withColumn("label", F.col("group_id")) if labels is None else groups.join(labels, "group_id")
         return groups.withColumn("token", F.explode(tokens)).drop(tokens)
 
-    def _candidates(self, labels: DataFrame) -> DataFrame:
+    def _candidates(self, labels: DataFrame | None = None) -> DataFrame:
         """The pairs of groups with different labels, where one probes for a token that the other has entered."""
         entries = self._entries("entries", labels).select("token", "label", "group_id", "least", "most")
         entries = entries.toDF("token", "other_label", "other_id", "other_least", "other_most")
