@@ -23,6 +23,7 @@ KeysOf = Callable[[pa.Table], tuple[np.ndarray, np.ndarray | None]]
 
 SHARD_BYTES = 3 << 19
 
+_KEYS_PER_BLOCK = 1 << 20
 _TALLIES = "block long, bucket long, keys binary, counts binary, owners binary"
 _MAX_COUNT = np.iinfo(np.uint32).max
 
@@ -49,10 +50,11 @@ class SharedKeys:
         return self._index.get_indexer(_shortened(hashes, self._buckets))
 
 
-def with_shared_keys(rows: DataFrame, keys_of: KeysOf, step: Step, columns: str) -> DataFrame:
+def with_shared_keys(rows: DataFrame, keys_of: KeysOf, step: Step, columns: str, bytes_per_key: float = 6) -> DataFrame:
     """Hash ``rows`` into blocks, tally the keys of all, and apply ``step`` to each block and its :class:`SharedKeys`.
 
-    ``rows`` has a binary ``text``. Its other columns identify a row, and repeated rows count once.
+    ``rows`` has a binary ``text``, with a key for about every ``bytes_per_key`` bytes. Its other
+    columns identify a row, and repeated rows count once.
 
     A block reports each of its keys once, in four bytes, to the key's bucket, and hears back only
     about shared ones. So a key in every text costs one entry for each block. Rarely two keys are
@@ -60,7 +62,8 @@ def with_shared_keys(rows: DataFrame, keys_of: KeysOf, step: Step, columns: str)
     """
     identity = rows.drop("text").columns
     size = rows.agg(F.sum(F.length("text") + 64)).first()[0] or 0
-    blocks = max(size // BATCH_BYTES + 1, shuffle_partitions(rows.sparkSession))
+    block_bytes = min(BATCH_BYTES, int(_KEYS_PER_BLOCK * bytes_per_key))
+    blocks = max(size // block_bytes + 1, shuffle_partitions(rows.sparkSession))
     dealt = rows.withColumn("block", F.pmod(F.xxhash64(*identity), F.lit(blocks))).repartition("block")
     copy = F.row_number().over(Window.partitionBy("block", *identity).orderBy("block"))
     grouped = dealt.withColumn("copy", copy).where("copy = 1").drop("copy")

@@ -8,13 +8,14 @@ are first brought together:
 2. Consecutive windows with one owner form a passage, and the passages of an owner a group. Equal
    windows always share a group, and a group is as repetitive as text can be.
 3. In each group, the passages of later documents are streamed against an index of earlier ones.
-4. A group too heavy for one task is sliced, and the windows that are new within their slice are
-   then compared across slices.
+4. A group too heavy for one task is sliced. The windows that are new within their slice take the
+   same steps again, each as its own anchor, which shows nearly all of them to be unique.
+5. What has then been sliced twice, and is still new, is compared window by window.
 
 Hashes only decide which bytes meet. Every match is made on the bytes themselves.
 """
 
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,17 +23,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.llm import arrays
+from curbside.llm.anchors import Anchors
 from curbside.llm.blocks import SharedKeys, sharded, with_shared_keys
 from curbside.llm.run_index import RunLengthIndex, Strings
 from curbside.llm.tables import keyed_texts, text_bytes, text_digest
-from curbside.llm.tasks import column_function, map_batches, map_groups, settle
+from curbside.llm.tasks import column_function, map_groups, workspace
 from curbside.llm.words import is_continuation
+from curbside.sources.scratch import stage
 
 MIN_BYTES = 50
-SLICE_BYTES = 1 << 20
-
-# Windows handled at a time while choosing anchors; a position among them fits in 16 bits.
-_STRIDE = 1 << 15
+SLICE_BYTES = 1 << 18
 
 _PLACE = "doc_id long, digest long, start long"
 
@@ -46,17 +46,8 @@ def mark_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES, slice_bytes:
     A null text is empty. Rows that share an id do not count as earlier than one another, and a row
     with a null id neither loses bytes nor takes any. ``slice_bytes`` changes no result.
     """
-    if not 1 <= min_bytes <= _STRIDE:
-        raise ValueError(f"min_bytes must be between 1 and {_STRIDE}")
-    runs = _repeated_runs(documents, min_bytes, slice_bytes).groupBy("doc_id", "digest")
-    ordered = runs.agg(*(F.sort_array(F.collect_list(name)).alias(f"{name}s") for name in ("start", "end")))
-    # With starts and ends sorted apart, the union has a gap wherever a start exceeds the end before it.
-    found = ordered.select(
-        "doc_id",
-        "digest",
-        F.expr("filter(starts, (start, n) -> n = 0 OR start > get(ends, n - 1))").alias("start"),
-        F.expr("filter(ends, (end, n) -> n = size(ends) - 1 OR end < get(starts, n + 1))").alias("end"),
-    )
+    with workspace(documents.sparkSession) as keep:
+        found = keep(_maximal_spans(_repeated_runs(documents, min_bytes, slice_bytes)))
     rows = documents.select("doc_id", text_digest().alias("digest"), F.struct("*").alias("document"))
     spans = F.coalesce(F.arrays_zip("start", "end"), F.array())
     return rows.join(found, ["doc_id", "digest"], "left").select("document", spans.alias("spans"))
@@ -83,61 +74,66 @@ def _repeated_runs(documents: DataFrame, width: int, slice_bytes: int) -> DataFr
     """``doc_id, digest, start, end`` of runs of repeated windows. They may overlap."""
     # A very long text goes to several tasks, as pieces that overlap by one byte less than a window.
     step = max(slice_bytes // 4, 1)
-    pieces = (
+    undecided = (
         keyed_texts(documents)
         .where(F.isnotnull("doc_id") & (F.length("text") >= width))
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.length("text") - width, F.lit(step))))
         .withColumn("text", F.substring("text", F.col("start") + 1, step + width - 1))
     )
+    found = []
+    for anchors in (Anchors.sparse(width), Anchors(width, choices=1)):
+        runs = _match_by_owner(undecided, anchors, slice_bytes)
+        found.append(runs.where(F.isnull("text")).drop("text"))
+        undecided = runs.where(F.isnotnull("text")).drop("end")
+        if undecided.isEmpty():
+            break
+    else:
+        found.append(_match_by_window(undecided, width))
+    return reduce(DataFrame.union, found)
+
+
+def _match_by_owner(pieces: DataFrame, anchors: Anchors, slice_bytes: int) -> DataFrame:
     columns = f"{_PLACE}, text binary, owner long, weight long"
-    passages = settle(with_shared_keys(pieces, partial(_anchor_holders, width), partial(_passages, width), columns))
-    grouped = sharded(passages, "owner", F.xxhash64("doc_id", "digest", "start"), slice_bytes)
-    runs = settle(map_groups(grouped, ["shard"], partial(_match_groups, width), f"{_PLACE}, end long, text binary"))
+    cut = with_shared_keys(pieces, partial(_holders, anchors), partial(_passages, anchors), columns, anchors.spacing)
+    grouped = sharded(stage(cut), "owner", F.xxhash64("doc_id", "digest", "start"), slice_bytes)
+    match = partial(_match_groups, anchors.width)
+    return stage(map_groups(grouped, ["shard"], match, f"{_PLACE}, end long, text binary"))
 
-    windows = map_batches(runs.where(F.isnotnull("text")), partial(_windows, width), f"{_PLACE}, window binary")
-    holders = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    later = windows.join(settle(holders.where("first < last")), "window").where("doc_id > first")
-    across_slices = later.select("doc_id", "digest", "start", (F.col("start") + width).alias("end"))
-    return runs.where(F.isnull("text")).drop("text").union(across_slices)
 
+def _match_by_window(pieces: DataFrame, width: int) -> DataFrame:
+    inside = F.explode(F.sequence(F.lit(0), F.length("text") - width))
+    windows = pieces.withColumn("inside", inside).selectExpr(
+        "doc_id", "digest", "start + inside AS start", f"substring(text, inside + 1, {width}) AS window"
+    )
+    firsts = stage(windows.groupBy("window").agg(F.min("doc_id").alias("first")))
+    later = windows.join(firsts, "window").where("doc_id > first")
+    return later.select("doc_id", "digest", "start", (F.col("start") + width).alias("end"))
 
-def _anchor_runs(data: np.ndarray, offsets: np.ndarray, width: int):
-    """For each run of windows with one anchor: its text, its first window, its end, and the anchor's hash.
 
-    Anchors are mod-minimizers (Groot Koerkamp and Pibiri, 2024). Of 50 bytes they are 29 long, which
-    chance seldom repeats, and there is one for about 15 windows.
-    """
-    choices = max(1, (width - 6) // 2)
-    length = width - choices + 1
-    inner = max(1, length - choices)
-    chosen = np.empty(len(data), np.int32)
-    for start in range(0, len(data), _STRIDE):
-        hashes = arrays.short_hashes(data[start : start + _STRIDE + width], inner)
-        places = np.arange(len(hashes), dtype=np.uint32)
-        least = arrays.window_minima(hashes >> 16 << 16 | places, width - inner + 1) & 0xFFFF
-        least -= np.uint32(choices) * (least - places[: len(least)] >= choices)
-        chosen[start : start + len(least)] = least + start
-    tails = np.minimum(np.diff(offsets), width - 1)
-    chosen[arrays.ranges(offsets[1:] - tails, tails)] = -1
-    bounds = arrays.run_offsets(chosen)
-    valid = np.flatnonzero(chosen[bounds[:-1]] >= 0)
-    starts = bounds[valid]
-    rows = arrays.owners_of(np.searchsorted(starts, offsets))
-    return rows, starts, bounds[valid + 1], arrays.substring_hashes(data, chosen[starts], length)
-
-
-def _anchor_holders(width: int, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    rows, _, _, hashes = _anchor_runs(*arrays.unpack(block["text"]), width)
+def _maximal_spans(runs: DataFrame) -> DataFrame:
+    """One row for each text, with the ``start`` and ``end`` of the union of its runs as two arrays."""
+    lists = (F.sort_array(F.collect_list(name)).alias(f"{name}s") for name in ("start", "end"))
+    # With starts and ends sorted apart, the union has a gap wherever a start exceeds the end before it.
+    return runs.groupBy("doc_id", "digest").agg(*lists).selectExpr(
+        "doc_id",
+        "digest",
+        "filter(starts, (start, n) -> n = 0 OR start > get(ends, n - 1)) AS start",
+        "filter(ends, (end, n) -> n = size(ends) - 1 OR end < get(starts, n + 1)) AS end",
+    )
+
+
+def _holders(anchors: Anchors, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    rows, _, _, hashes = anchors.runs(*arrays.unpack(block["text"]))
     return hashes, block["doc_id"].to_numpy()[rows]
 
 
-def _passages(width: int, block: pa.Table, corpus: SharedKeys):
+def _passages(anchors: Anchors, block: pa.Table, corpus: SharedKeys):
     data, offsets = arrays.unpack(block["text"])
-    rows, starts, ends, hashes = _anchor_runs(data, offsets, width)
+    rows, starts, ends, hashes = anchors.runs(data, offsets)
     shared, owners = corpus.owners(hashes)
     merged = arrays.run_offsets(owners, rows[shared], shared - np.arange(len(shared)))
     first, last = shared[merged[:-1]], shared[merged[1:] - 1]
-    sizes = ends[last] - starts[first] + width - 1
+    sizes = ends[last] - starts[first] + anchors.width - 1
     text = arrays.pack(*arrays.slices(data, starts[first], sizes))
     yield _places(block, offsets, starts[first]) | {"text": text, "owner": owners[merged[:-1]], "weight": sizes}
 
@@ -163,7 +159,7 @@ def _new_windows(data, offsets, is_window, groups, doc_ids, width: int) -> np.nd
 
     All documents of a group first meet its earliest. Then neighbours meet, then neighbouring pairs,
     and so on, the earlier side as the index. Matched windows leave both roles, as an earlier copy
-    stands in for them, so each round has less to do.
+    stands in for them, so each pass has less to do.
     """
     new = is_window.copy()
     sides, opening = np.cumsum(arrays.changes(groups, doc_ids)), True
@@ -194,21 +190,13 @@ def _stretches(marked: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarra
     return np.array([starts, ends - starts + width - 1, np.searchsorted(offsets, starts, "right") - 1])
 
 
-def _places(rows: pa.Table | pa.RecordBatch, offsets: np.ndarray, positions: np.ndarray) -> dict:
+def _places(rows: pa.Table, offsets: np.ndarray, positions: np.ndarray) -> dict:
     """The documents, and the places in them, of some positions in the flat text of ``rows``."""
     row = np.searchsorted(offsets, positions, "right") - 1
     start = rows["start"].to_numpy()[row] + positions - offsets[row]
     return {"doc_id": rows["doc_id"].take(row), "digest": rows["digest"].take(row), "start": start}
 
 
-def _windows(width: int, batch: pa.RecordBatch):
-    data, offsets = arrays.unpack(batch["text"])
-    positions = arrays.ranges(offsets[:-1], np.diff(offsets) - width + 1)
-    for some in np.array_split(positions, len(positions) // _STRIDE + 1):
-        windows = np.lib.stride_tricks.sliding_window_view(data, width)[some]
-        yield _places(batch, offsets, some) | {"window": arrays.pack(windows.ravel(), np.arange(len(some) + 1) * width)}
-
-
 def _cut_out(whole_characters: bool, texts: pa.Array, spans: pa.Array) -> pa.Array:
     data, offsets = arrays.unpack(texts)
     starts, ends = (field.to_numpy() for field in spans.flatten().flatten())
