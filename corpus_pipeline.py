@@ -6,6 +6,8 @@ were given. Null and empty texts are scored like any other and are no duplicates
 leave as near duplicates; and no documents give no sequences.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,3 +60,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply_stage in STAGES:
         docs = settle(apply_stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a data folder and write the padded training sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("sequences", help="new Parquet folder for the result")
+    parser.add_argument("--pad-id", type=int, default=0)
+    options = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    packing.assemble_sequences(run(spark, options.data_dir), options.pad_id).write.parquet(options.sequences)
+
+
+if __name__ == "__main__":
+    main()
