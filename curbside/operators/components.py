@@ -16,7 +16,7 @@ from curbside.sources.scratch import scratch_block, stage
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add ``component`` to ``nodes``: one of the nodes to which a chain of edges leads.
 
-    ``nodes`` has a unique column ``node``; ``edges`` has ``node`` and ``neighbour`` and is
+    ``nodes`` has a column ``node``; ``edges`` has ``node`` and ``neighbour`` and is
     taken as undirected. Two nodes get the same component exactly if they are connected.
     """
     both_ways = edges.selectExpr(

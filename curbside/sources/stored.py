@@ -13,7 +13,6 @@ A table has one writer at a time.
 """
 
 import math
-import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
 from urllib.parse import unquote
 
