@@ -17,7 +17,7 @@ from curbside.operators.totals import add_totals
 from curbside.reports.vendors import TOTAL_COLUMNS, trip_means, trip_totals
 from curbside.schema import LINE_SCHEMA, TRIP_SCHEMA
 from curbside.sources.csv import list_deliveries, read_deliveries
-from curbside.sources.stored import StoredTable
+from curbside.sources.stored import StoredTable, by_month
 from curbside.sources.tables import FILES_PER_BATCH
 
 log = logging.getLogger(__name__)
@@ -40,7 +40,7 @@ class DeliveredTrips:
 
     def __init__(self, spark: SparkSession, path: str):
         columns = StructType([*TRIP_SCHEMA, LINE_SCHEMA["file_name"]])
-        self.table = StoredTable(spark, path, columns, to_month_text("pickup_datetime"))
+        self.table = StoredTable(spark, path, columns, by_month("pickup_datetime"))
 
     def load(self, inbox: str, max_files: int | None = None, files_per_commit: int = FILES_PER_BATCH) -> list[str]:
         """Load the new files in ``inbox`` and return their names.

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.execution import cached
-from curbside.functions.clock import to_month_text
 from curbside.quality.cleaning import failed_rule
 from curbside.schema import TRIP_SCHEMA
+from curbside.sources.stored import by_month
 from curbside.streaming.job import StreamJob
 
 
@@ -15,7 +15,7 @@ class DeliveryCleaning(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        columns, month = f"{TRIP_SCHEMA.toDDL()}, file_name string", to_month_text("pickup_datetime")
+        columns, month = f"{TRIP_SCHEMA.toDDL()}, file_name string", by_month("pickup_datetime")
         self.clean = self._table("clean", columns, month)
         self.quarantine = self._table("quarantine", f"{columns}, rule string", month)
 

@@ -229,12 +229,13 @@ def test_importances_add_up_and_put_distance_first_for_duration(spark, data_dir)
 
 
 def rides(name: str, count: int, code: int, to_airport: bool) -> list[dict]:
+    """Rides with few distinct values, so that no bin of a tree mixes the city with the airport."""
     rng, (miles, longitude) = random.Random(name), (17, -73.79) if to_airport else (1, -73.98)
     ride = trip(vendor_id=name, rate_code=code, dropoff_longitude=longitude)
     return [
         ride
-        | {"medallion": f"{name}{number}", "trip_distance": miles + rng.random()}
-        | {axis: ride[axis] + rng.random() / 100 for axis in RATE_FEATURES[2:]}
+        | {"medallion": f"{name}{number}", "trip_distance": miles + rng.randrange(3) / 3}
+        | {axis: ride[axis] + rng.randrange(3) / 300 for axis in RATE_FEATURES[2:]}
         for number in range(count)
     ]
 
