@@ -180,7 +180,7 @@ class StoredTable:
 
     def _read_folders(self, folders: list[str]) -> DataFrame:
         if not folders:
-            return inline_table(self.spark, [], self.schema)
+            return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
     def _write(self, divided: DataFrame, label: str = "rows") -> dict[str, str]:

@@ -15,7 +15,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run SQL in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
-            if re.search(rf"(FROM|JOIN) {path.stem}\b", sql):
+            if re.search(rf"\b{path.stem}\b", sql):
                 connection.from_arrow(pq.read_table(path)).create(path.stem)
         return connection.sql(sql).to_arrow_table()
 

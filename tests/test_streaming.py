@@ -142,5 +142,5 @@ def test_a_running_job_compacts_its_tables_and_clears_what_it_has_superseded(spa
     result = job.catch_up(stream_table(spark, odd_dir, "trip_feed", files_per_batch=1))
     assert_matches_sql(result, sql.STREAM_FEED_UPSERT, odd_dir)
     assert all("/compact-" in path for path in result.inputFiles())
-    # Of five superseded writes, only the last batch's changes and the copy that they were folded into are left.
-    assert len({Path(folder).parent for folder in job.trips.table.unused_folders()}) == 2
+    # What the first two batches wrote is gone, and what the last one wrote waits for the next upkeep.
+    assert [folder.name for folder in Path(job.trips.table.path).glob("data/rows-*/part=*")] == ["part=changes"]
