@@ -157,16 +157,14 @@ def _match_groups(width: int, shard: pa.Table):
 def _new_windows(data, offsets, is_window, groups, doc_ids, width: int) -> np.ndarray:
     """The windows that no earlier document of their group has.
 
-    All documents of a group first meet its earliest. Then neighbours meet, then neighbouring pairs,
-    and so on, the earlier side as the index. Matched windows leave both roles, as an earlier copy
-    stands in for them, so each pass has less to do.
+    All documents of a group first meet its earliest. With the windows that may still recur,
+    neighbours meet next, then neighbouring pairs, and so on, the earlier side as the index. Matched
+    windows leave both roles, as an earlier copy stands in for them, so each pass has less to do.
     """
-    new = is_window.copy()
+    new, contested = is_window.copy(), is_window
     sides, opening = np.cumsum(arrays.changes(groups, doc_ids)), True
-    in_play = np.ones(len(groups), bool)
     while True:
-        stretches = _stretches(new, offsets, width)
-        starts, sizes, passage = stretches[:, in_play[stretches[2]]]
+        starts, sizes, passage = _stretches(contested & new, offsets, width)
         side = np.cumsum(arrays.changes(sides[passage]))
         rank = side - np.maximum.accumulate(side * arrays.changes(groups[passage]))
         pair, is_later = np.divmod(np.minimum(rank, 1) if opening else rank, 2)
@@ -177,13 +175,22 @@ def _new_windows(data, offsets, is_window, groups, doc_ids, width: int) -> np.nd
         earlier = np.flatnonzero((is_later == 0) & np.isin(meeting, meeting[later]))
         known, asked = (Strings(*arrays.slices(data, starts[of], sizes[of]), meeting[of]) for of in (earlier, later))
         lengths = RunLengthIndex(known).matching_statistics(asked, width)
-        new[arrays.ranges(starts[later], sizes[later])[lengths == width]] = False
+        streamed = arrays.ranges(starts[later], sizes[later])
+        new[streamed[lengths == width]] = False
         if opening:
-            in_play[passage[rank == 0]], opening = False, False
+            contested, opening = _recurring(data, streamed[new[streamed]], width), False
         else:
             sides[passage] = meeting
 
 
+def _recurring(data: np.ndarray, windows: np.ndarray, width: int) -> np.ndarray:
+    """Mark those of the windows whose hash another of them has too. No other can match or be matched."""
+    _, kinds, counts = np.unique(arrays.substring_hashes(data, windows, width), return_inverse=True, return_counts=True)
+    marked = np.zeros(len(data), bool)
+    marked[windows[counts[kinds] > 1]] = True
+    return marked
+
+
 def _stretches(marked: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
     """Rows with the start, the size in bytes and the passage of each run of marked windows."""
     starts, ends = arrays.marked_runs(marked, offsets)
