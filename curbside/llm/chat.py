@@ -7,8 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbside.operators.joins import lookup
+from curbside.operators.ordering import number_in_order
+from curbside.sources.scratch import stage
+
 TURNS_PER_PIECE = 256
 
+# Rows may share a turn number, but no piece holds more than this many times its number of turns.
+MAX_CROWDING = 4
+
 _UNNUMBERED_PIECE = 2**63 - 1
 _MERGED_TURNS = "array<struct<role: string, texts: array<string>>>"
 _SPANS = "array<struct<start: int, length: int>>"
@@ -84,17 +91,13 @@ def format_conversations(
 
     Most conversations are one piece. A long one is formatted by many tasks, ``turns_per_piece``
     turn numbers at a time; its texts in the order of ``piece`` add up to the same whole however it is cut.
+    That also holds if very many of its rows have the same number, or none.
 
     A null role or text is empty. Rows without a turn number come last, rows with the same number
     are ordered by role and text, and repeated rows are all kept. Null ids form one conversation.
     """
-    turn = F.col("turn").cast("long")
-    rows = messages.select(
-        "conv_id",
-        F.coalesce(F.call_function("div", turn, F.lit(turns_per_piece)), F.lit(_UNNUMBERED_PIECE)).alias("piece"),
-        turn.alias("turn"),
-        *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
-    )
+    said = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    rows = _in_pieces(messages.select("conv_id", F.col("turn").cast("long"), *said), turns_per_piece)
     pieces = (
         rows.select("conv_id", "piece", F.struct("turn", "role", "text").alias("message"))
         .unionByName(_seams(rows), allowMissingColumns=True)
@@ -110,6 +113,20 @@ def format_conversations(
     return rendered.select("conv_id", "piece", F.array_join(texts, "").alias("text"), spans.alias("loss_spans"))
 
 
+def _in_pieces(rows: DataFrame, turns_per_piece: int) -> DataFrame:
+    """Add each row's ``piece``. A conversation that would crowd one is first numbered anew, by a distributed sort."""
+    piece = F.coalesce(F.call_function("div", F.col("turn"), F.lit(turns_per_piece)), F.lit(_UNNUMBERED_PIECE))
+    sizes = rows.groupBy("conv_id", piece).count()
+    crowded = sizes.where(F.col("count") > MAX_CROWDING * turns_per_piece).select("conv_id")
+    if not crowded.isEmpty():
+        crowded = stage(crowded.distinct())
+        tied = lookup(rows, crowded, ["conv_id"], "left_semi").withColumn("unnumbered", F.isnull("turn"))
+        placed = number_in_order(tied, ["conv_id", "unnumbered", "turn", "role", "text"])
+        renumbered = placed.withColumn("turn", F.col("position")).select(*rows.columns)
+        rows = lookup(rows, crowded, ["conv_id"], "left_anti").unionByName(renumbered)
+    return rows.withColumn("piece", piece)
+
+
 def _seams(rows: DataFrame) -> DataFrame:
     """The pieces that begin or end in the middle of a merged turn. No text is read for this."""
     place = F.struct("turn", "role")

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from curbside.llm.chat import ChatTemplate, format_conversations
+from curbside.llm.chat import MAX_CROWDING, ChatTemplate, format_conversations
 from curbside.llm.queries import conversation_digests
 from curbside.sources.tables import inline_table
 from tests.comparing import assert_same_rows
@@ -60,6 +60,24 @@ def test_a_long_conversation_gives_the_same_text_in_pieces(spark):
     assert len(pieces) == 200 and "".join(piece.text for piece in pieces) == whole.text
 
 
+def test_rows_that_share_a_turn_number_are_spread_over_pieces(spark, any_scale):
+    rng = random.Random(3)
+    roles = ["user", "assistant"]
+    rows = [(rng.choice([None, 7]), rng.choice([None, -1, 5]), rng.choice(roles), rng.choice("AB")) for _ in range(300)]
+    table = _table(spark, [*rows, *[(8, 0, "assistant", "A")] * 100, (9, 0, "user", "A"), (9, 0, "assistant", "B")])
+
+    def joined(pieces):
+        whole = {}
+        for conv_id, _, text, spans in sorted(pieces, key=lambda row: row.piece):
+            before, trained = whole.get(conv_id, ("", ""))
+            whole[conv_id] = before + text, trained + "".join(text[start : start + length] for start, length in spans)
+        return whole
+
+    pieces = format_conversations(table, turns_per_piece=3).collect()
+    assert max(piece.text.count("A") + piece.text.count("B") for piece in pieces) <= 3 * MAX_CROWDING
+    assert joined(pieces) == joined(format_conversations(table, turns_per_piece=1000).collect())
+
+
 def test_no_messages_give_no_conversations(spark):
     assert conversation_digests(_table(spark, [])).count() == 0
 
