@@ -10,7 +10,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbside.llm import arrays
@@ -23,8 +23,14 @@ KeysOf = Callable[[pa.Table], tuple[np.ndarray, np.ndarray | None]]
 
 SHARD_BYTES = 3 << 19
 
+# Where the session's shuffle partitions would give a task more than this, more tasks are used.
+TASK_BYTES = 128 << 20
+
+# Slices are made finer than asked, by this factor at most, if a task's fair share is less than one of them.
+_MAX_REFINEMENT = 8
+
 _KEYS_PER_BLOCK = 1 << 20
-_TALLIES = "block long, bucket long, keys binary, counts binary, owners binary"
+_TALLIES = "block int, bucket int, keys binary, counts binary, owners binary"
 _MAX_COUNT = np.iinfo(np.uint32).max
 
 
@@ -33,7 +39,7 @@ class SharedKeys:
 
     def __init__(self, tallies: pa.Table, buckets: int):
         keys, offsets = arrays.unpack(tallies["keys"], np.uint32)
-        self._index = pd.Index(tallies["bucket"].to_numpy()[arrays.owners_of(offsets)] << 32 | keys)
+        self._index = pd.Index(tallies["bucket"].to_numpy().astype(np.int64)[arrays.owners_of(offsets)] << 32 | keys)
         self._tallies, self._buckets = tallies, buckets
 
     def counts(self, hashes: np.ndarray) -> np.ndarray:
@@ -62,14 +68,14 @@ def with_shared_keys(rows: DataFrame, keys_of: KeysOf, step: Step, columns: str,
     """
     identity = rows.drop("text").columns
     size = rows.agg(F.sum(F.length("text") + 64)).first()[0] or 0
-    block_bytes = min(BATCH_BYTES, int(_KEYS_PER_BLOCK * bytes_per_key))
-    blocks = max(size // block_bytes + 1, shuffle_partitions(rows.sparkSession))
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64(*identity), F.lit(blocks))).repartition("block")
+    tasks, blocks = _portions(rows.sparkSession, size, min(BATCH_BYTES, int(_KEYS_PER_BLOCK * bytes_per_key)))
+    dealt = rows.withColumn("block", _one_of(blocks, F.xxhash64(*identity))).repartitionById(tasks, "block")
     copy = F.row_number().over(Window.partitionBy("block", *identity).orderBy("block"))
     grouped = dealt.withColumn("copy", copy).where("copy = 1").drop("copy")
 
     reports = map_groups(grouped, ["block"], partial(_report, keys_of, blocks), _TALLIES)
-    answers = map_groups(reports, ["bucket"], _answer, _TALLIES)
+    answers = map_groups(reports.repartitionById(tasks, "bucket"), ["bucket"], _answer, _TALLIES)
+    answers = answers.repartitionById(tasks, "block")
     return map_group_pairs(grouped, answers, ["block"], lambda own, told: step(own, SharedKeys(told, blocks)), columns)
 
 
@@ -77,13 +83,31 @@ def sharded(rows: DataFrame, key: str, salt: Column, slice_bytes: int) -> DataFr
     """Add ``group``, ``sliced`` and ``shard`` to staged rows that have a ``weight`` in bytes.
 
     The rows of one key form a group, unless they weigh more than ``slice_bytes``. Then they are
-    ``sliced`` by ``salt`` into groups of about that weight. A shard is a task's worth of whole groups.
+    ``sliced`` by ``salt`` into groups of about that weight, or less if tasks would otherwise stand
+    idle. A shard is as many whole groups as a task works on at once; the rows come partitioned by it.
     """
-    shards = max((rows.agg(F.sum("weight")).first()[0] or 0) // SHARD_BYTES + 1, shuffle_partitions(rows.sparkSession))
+    size = rows.agg(F.sum("weight")).first()[0] or 0
+    tasks, shards = _portions(rows.sparkSession, size, SHARD_BYTES)
+    slice_bytes = min(slice_bytes, max(size // tasks, slice_bytes // _MAX_REFINEMENT, 1))
     heavy = rows.groupBy(key).agg(F.ceil(F.sum("weight") / slice_bytes).alias("slices")).where("slices > 1")
     group = F.xxhash64(key, F.pmod(salt, "slices"))
-    added = {"group": group, "sliced": F.isnotnull("slices"), "shard": F.pmod(group, F.lit(shards))}
-    return lookup(rows, heavy, [key], "left", match_nulls=False).withColumns(added).drop("slices")
+    added = {"group": group, "sliced": F.isnotnull("slices"), "shard": _one_of(shards, group)}
+    placed = lookup(rows, heavy, [key], "left", match_nulls=False).withColumns(added).drop("slices")
+    return placed.repartitionById(tasks, "shard")
+
+
+def _portions(spark: SparkSession, size: int, portion_bytes: int) -> tuple[int, int]:
+    """The numbers of tasks and of portions for ``size`` bytes.
+
+    Portions are dealt out by their number, equally many to each task. Hashing so few values would
+    give some tasks several times their share and others none.
+    """
+    tasks = max(size // TASK_BYTES + 1, shuffle_partitions(spark))
+    return tasks, tasks * (size // (tasks * portion_bytes) + 1)
+
+
+def _one_of(portions: int, hashed: Column) -> Column:
+    return F.pmod(hashed, F.lit(portions)).cast("int")
 
 
 def _shortened(hashes: np.ndarray, buckets: int) -> np.ndarray:
