@@ -4,23 +4,14 @@
 :func:`sharded` gathers rows by a key, and slices the keys that are too heavy for one task.
 """
 
-from collections.abc import Callable
-from functools import partial
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbside.llm import arrays
-from curbside.llm.tasks import BATCH_BYTES, Step, map_group_pairs, map_groups
+from curbside.llm.tallies import Census, KeysOf
+from curbside.llm.tasks import BATCH_BYTES, Step, map_group_pairs
 from curbside.operators.joins import lookup
 from curbside.settings import shuffle_partitions
 
-# A block's 64-bit keys, and either the id of the document that holds each or None.
-KeysOf = Callable[[pa.Table], tuple[np.ndarray, np.ndarray | None]]
-
 SHARD_BYTES = 3 << 19
 
 # Where the session's shuffle partitions would give a task more than this, more tasks are used.
@@ -30,30 +21,6 @@ TASK_BYTES = 128 << 20
 _MAX_REFINEMENT = 8
 
 _KEYS_PER_BLOCK = 1 << 20
-_TALLIES = "block int, bucket int, keys binary, counts binary, owners binary"
-_MAX_COUNT = np.iinfo(np.uint32).max
-
-
-class SharedKeys:
-    """What the whole corpus says about the keys of one block."""
-
-    def __init__(self, tallies: pa.Table, buckets: int):
-        keys, offsets = arrays.unpack(tallies["keys"], np.uint32)
-        self._index = pd.Index(tallies["bucket"].to_numpy().astype(np.int64)[arrays.owners_of(offsets)] << 32 | keys)
-        self._tallies, self._buckets = tallies, buckets
-
-    def counts(self, hashes: np.ndarray) -> np.ndarray:
-        """How often each key occurs."""
-        return np.append(arrays.unpack(self._tallies["counts"], np.uint32)[0], 1)[self._find(hashes)]
-
-    def owners(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the keys are shared, and for those the smallest id of a document that holds them."""
-        entries = self._find(hashes)
-        shared = np.flatnonzero(entries >= 0)
-        return shared, arrays.unpack(self._tallies["owners"], np.int64)[0][entries[shared]]
-
-    def _find(self, hashes: np.ndarray) -> np.ndarray:
-        return self._index.get_indexer(_shortened(hashes, self._buckets))
 
 
 def with_shared_keys(rows: DataFrame, keys_of: KeysOf, step: Step, columns: str, bytes_per_key: float = 6) -> DataFrame:
@@ -62,9 +29,8 @@ def with_shared_keys(rows: DataFrame, keys_of: KeysOf, step: Step, columns: str,
     ``rows`` has a binary ``text``, with a key for about every ``bytes_per_key`` bytes. Its other
     columns identify a row, and repeated rows count once.
 
-    A block reports each of its keys once, in four bytes, to the key's bucket, and hears back only
-    about shared ones. So a key in every text costs one entry for each block. Rarely two keys are
-    taken for one, in all blocks alike; that can only make a key seem more widely shared than it is.
+    Rarely two keys are taken for one, in all blocks alike; that can only make a key seem more
+    widely shared than it is.
     """
     identity = rows.drop("text").columns
     size = rows.agg(F.sum(F.length("text") + 64)).first()[0] or 0
@@ -73,10 +39,9 @@ def with_shared_keys(rows: DataFrame, keys_of: KeysOf, step: Step, columns: str,
     copy = F.row_number().over(Window.partitionBy("block", *identity).orderBy("block"))
     grouped = dealt.withColumn("copy", copy).where("copy = 1").drop("copy")
 
-    reports = map_groups(grouped, ["block"], partial(_report, keys_of, blocks), _TALLIES)
-    answers = map_groups(reports.repartitionById(tasks, "bucket"), ["bucket"], _answer, _TALLIES)
-    answers = answers.repartitionById(tasks, "block")
-    return map_group_pairs(grouped, answers, ["block"], lambda own, told: step(own, SharedKeys(told, blocks)), columns)
+    census = Census.of(blocks, tasks)
+    answers = census.answers(grouped, keys_of)
+    return map_group_pairs(grouped, answers, ["block"], lambda own, told: step(own, census.shared_keys(told)), columns)
 
 
 def sharded(rows: DataFrame, key: str, salt: Column, slice_bytes: int) -> DataFrame:
@@ -108,51 +73,3 @@ def _portions(spark: SparkSession, size: int, portion_bytes: int) -> tuple[int,
 
 def _one_of(portions: int, hashed: Column) -> Column:
     return F.pmod(hashed, F.lit(portions)).cast("int")
-
-
-def _shortened(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    """Each hash's bucket, followed by 32 more of its bits."""
-    return ((hashes >> 32) * np.uint64(buckets) >> 32 << 32 | hashes & np.uint64(0xFFFFFFFF)).view(np.int64)
-
-
-def _report(keys_of: KeysOf, buckets: int, block: pa.Table):
-    hashes, holders = keys_of(block)
-    keys = _shortened(hashes, buckets)
-    if holders is None:
-        keys, counts = np.unique(keys, return_counts=True)
-        owners = None
-    else:
-        order = np.argsort(keys)
-        firsts = arrays.run_offsets(keys[order])[:-1]
-        keys, owners = keys[order[firsts]], np.minimum.reduceat(holders[order], firsts)
-        counts = 1 + (np.maximum.reduceat(holders[order], firsts) > owners)
-    offsets = arrays.run_offsets(keys >> 32)
-    route = {"block": np.full(len(offsets) - 1, block["block"][0].as_py()), "bucket": keys[offsets[:-1]] >> 32}
-    yield route | _packed(offsets, keys, counts, owners)
-
-
-def _answer(reports: pa.Table):
-    keys, offsets = arrays.unpack(reports["keys"], np.uint32)
-    # Sorting keys with their positions attached is several times faster than an argsort.
-    ordered = np.sort(keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64))
-    order, runs = ordered.astype(np.uint32), arrays.run_offsets(ordered >> 32)
-
-    def combined(values, how):
-        totals = np.empty(len(keys), np.int64)
-        totals[order] = np.repeat(how.reduceat(values[order], runs[:-1]), np.diff(runs))
-        return totals
-
-    counts = combined(arrays.unpack(reports["counts"], np.uint32)[0], np.add)
-    shared = np.flatnonzero(counts > 1)
-    holders, _ = arrays.unpack(reports["owners"], np.int64)
-    owners = combined(holders, np.minimum)[shared] if len(holders) else None
-    route = {"block": reports["block"], "bucket": reports["bucket"]}
-    yield route | _packed(np.searchsorted(shared, offsets), keys[shared], counts[shared], owners)
-
-
-def _packed(offsets: np.ndarray, keys: np.ndarray, counts: np.ndarray, owners: np.ndarray | None) -> dict:
-    return {
-        "keys": arrays.pack(keys.astype(np.uint32), offsets),
-        "counts": arrays.pack(np.minimum(counts, _MAX_COUNT).astype(np.uint32), offsets),
-        "owners": pa.nulls(len(offsets) - 1, pa.binary()) if owners is None else arrays.pack(owners, offsets),
-    }

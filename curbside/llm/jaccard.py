@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.llm import arrays
-from curbside.llm.blocks import SharedKeys, sharded, with_shared_keys
+from curbside.llm.blocks import sharded, with_shared_keys
 from curbside.llm.tables import keyed_texts, text_digest
+from curbside.llm.tallies import SharedKeys
 from curbside.llm.tasks import map_batches, map_groups, workspace
 from curbside.llm.token_groups import TokenGroup
 from curbside.llm.words import shingle_sets

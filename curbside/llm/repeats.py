@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 
 from curbside.llm import arrays
 from curbside.llm.anchors import Anchors
-from curbside.llm.blocks import SharedKeys, sharded, with_shared_keys
+from curbside.llm.blocks import sharded, with_shared_keys
 from curbside.llm.run_index import RunLengthIndex, Strings
 from curbside.llm.tables import keyed_texts, text_bytes, text_digest
+from curbside.llm.tallies import SharedKeys
 from curbside.llm.tasks import column_function, map_groups, workspace
 from curbside.llm.words import is_continuation
 from curbside.sources.scratch import stage
