@@ -40,7 +40,7 @@ _MIN_SET_BYTES = GROUP_BYTES // 256
 _CROWD = 8
 
 _LINKS_AT_ONCE = 50_000
-_SETS = "doc_id long, digest long, n_shingles long, set_id binary, cell long, tokens binary"
+_SETS = "doc_id long, digest long, n_shingles long, set_id binary, cell long, weight long, tokens binary"
 _GROUPS = """group_id binary, set_ids array<binary>, roots array<binary>, sizes array<long>, union binary, holds binary,
     probes array<long>, entries array<long>"""
 _LINKS = "node binary, neighbour binary, intersection long, union long"
@@ -67,13 +67,12 @@ class JaccardJoin:
         self._documents, self._threshold = documents, Fraction(threshold).limit_denominator(10**6)
         describe = partial(_describe_sets, words, self._threshold)
         with workspace(documents.sparkSession) as keep:
-            texts = keyed_texts(documents)
-            sets = stage(with_shared_keys(texts, partial(_tokens, words), describe, _SETS))
-            self._sets = keep(sets.drop("cell", "tokens"))
+            described = with_shared_keys(keyed_texts(documents), partial(_tokens, words), describe, _SETS)
+            distinct = stage(described.dropDuplicates(["doc_id", "digest", "set_id"]))
+            self._sets = keep(distinct.where(F.isnull("cell")).drop("cell", "weight", "tokens"))
 
-            distinct = sets.where(F.isnotnull("set_id")).drop("doc_id", "digest").dropDuplicates(["set_id"])
-            weighed = stage(distinct.withColumn("weight", F.greatest(F.length("tokens"), F.lit(_MIN_SET_BYTES))))
-            grouped = sharded(weighed, "cell", F.xxhash64("set_id"), group_bytes)
+            sets = distinct.where(F.isnotnull("cell")).drop("doc_id", "digest")
+            grouped = sharded(sets, "cell", F.xxhash64("set_id"), group_bytes)
             self._groups = keep(map_groups(grouped, ["shard"], partial(_form_groups, self._threshold), _GROUPS))
 
     def classes(self) -> DataFrame:
@@ -180,20 +179,30 @@ def _at_least(share: Fraction, sizes: np.ndarray) -> np.ndarray:
 
 
 def _describe_sets(words: int, threshold: Fraction, block: pa.Table, corpus: SharedKeys):
-    """Every set's size; and for those that can link, an id, a cell and the shared tokens, rarest first."""
+    """A row for each document, with its set's size and, if that can link, its id.
+
+    Each such set also gets one row without a document, with a cell and the shared tokens, rarest first.
+    """
     hashes, offsets = shingle_sets(block["text"], words)
     counts, sizes = corpus.counts(hashes), np.diff(offsets)
     shared = np.diff(arrays.offsets_of(counts > 1)[offsets])
-    columns = {name: [None] * len(block) for name in ("set_id", "cell", "tokens")}
+    set_ids, sets = [None] * len(block), {}
     for row in np.flatnonzero(shared >= np.maximum(_at_least(threshold, sizes), 1)):
         own = slice(offsets[row], offsets[row + 1])
-        tokens = hashes[own][np.argsort(counts[own], kind="stable")][-shared[row] :]
-        # Sets of very different sizes never share a cell, so one long text cannot widen a large group.
-        signature = np.array([tokens.min(), tokens.max(), int(sizes[row]).bit_length()], np.uint64)
-        columns["set_id"][row] = xxhash.xxh3_128_digest(hashes[own])
-        columns["cell"][row] = xxhash.xxh3_64_intdigest(signature) >> 1
-        columns["tokens"][row] = tokens.tobytes()
-    yield {"doc_id": block["doc_id"], "digest": block["digest"], "n_shingles": sizes} | columns
+        set_ids[row] = set_id = xxhash.xxh3_128_digest(hashes[own])
+        if set_id not in sets:
+            rarest_first = hashes[own][np.argsort(counts[own], kind="stable")]
+            sets[set_id] = _set_fields(int(sizes[row]), rarest_first[-shared[row] :])
+    documents = {"doc_id": block["doc_id"], "digest": block["digest"], "n_shingles": sizes, "set_id": set_ids}
+    yield documents | dict.fromkeys(("cell", "weight", "tokens"), pa.nulls(len(block)))
+    fields = {name: [one[name] for one in sets.values()] for name in ("n_shingles", "cell", "weight", "tokens")}
+    yield fields | {"set_id": list(sets)} | dict.fromkeys(("doc_id", "digest"), pa.nulls(len(sets)))
+
+
+def _set_fields(size: int, tokens: np.ndarray) -> dict:
+    # Sets of very different sizes never share a cell, so one long text cannot widen a large group.
+    cell = xxhash.xxh3_64_intdigest(np.array([tokens.min(), tokens.max(), size.bit_length()], np.uint64)) >> 1
+    return {"n_shingles": size, "cell": cell, "weight": max(tokens.nbytes, _MIN_SET_BYTES), "tokens": tokens.tobytes()}
 
 
 def _form_groups(threshold: Fraction, shard: pa.Table):
