@@ -84,14 +84,14 @@ def format_conversations(
     trained_roles: Sequence[str] = ("assistant",),
     turns_per_piece: int = TURNS_PER_PIECE,
 ) -> DataFrame:
-    """Format rows of ``conv_id, turn, role, text`` as ``conv_id, piece, text, loss_spans``.
+    """Format rows of ``conv_id, turn, role, text`` as ``conv_id, piece, text, loss_spans, is_whole``.
 
     Adjacent messages of one role become one turn. ``loss_spans`` holds the ``start``, from 0, and
     the ``length`` in code points of every message of the ``trained_roles``, without any marker.
 
-    Most conversations are one piece. A long one is formatted by many tasks, ``turns_per_piece``
-    turn numbers at a time; its texts in the order of ``piece`` add up to the same whole however it is cut.
-    That also holds if very many of its rows have the same number, or none.
+    Most conversations are one piece, which ``is_whole``. A long one is formatted by many tasks,
+    ``turns_per_piece`` turn numbers at a time; its texts in the order of ``piece`` add up to the same
+    whole however it is cut. That also holds if very many of its rows have the same number, or none.
 
     A null role or text is empty. Rows without a turn number come last, rows with the same number
     are ordered by role and text, and repeated rows are all kept. Null ids form one conversation.
@@ -104,13 +104,18 @@ def format_conversations(
         .groupBy("conv_id", "piece")
         .agg(
             F.sort_array(F.collect_list("message")).alias("messages"),
-            *((F.count_if(flag) > 0).alias(flag) for flag in ("resumes_turn", "leaves_turn_open")),
+            *((F.count_if(flag) > 0).alias(flag) for flag in ("is_cut", "resumes_turn", "leaves_turn_open")),
         )
     )
     rendered = pieces.withColumn("turns", _merged(F.col("messages"))).withColumn("parts", _parts(template))
     texts = F.transform("parts", lambda part: F.concat(part["before"], part["text"], part["after"]))
-    spans = _spans(F.col("parts"), trained_roles)
-    return rendered.select("conv_id", "piece", F.array_join(texts, "").alias("text"), spans.alias("loss_spans"))
+    return rendered.select(
+        "conv_id",
+        "piece",
+        F.array_join(texts, "").alias("text"),
+        _spans(F.col("parts"), trained_roles).alias("loss_spans"),
+        (~F.col("is_cut")).alias("is_whole"),
+    )
 
 
 def _in_pieces(rows: DataFrame, turns_per_piece: int) -> DataFrame:
@@ -128,16 +133,17 @@ def _in_pieces(rows: DataFrame, turns_per_piece: int) -> DataFrame:
 
 
 def _seams(rows: DataFrame) -> DataFrame:
-    """The pieces that begin or end in the middle of a merged turn. No text is read for this."""
+    """The pieces of cut conversations, and whether they begin or end inside a merged turn. No text is read for this."""
     place = F.struct("turn", "role")
     ends = rows.groupBy("conv_id", "piece").agg(F.min(place)["role"].alias("first"), F.max(place)["role"].alias("last"))
     in_order = Window.partitionBy("conv_id").orderBy("piece")
     return ends.select(
         "conv_id",
         "piece",
+        F.coalesce(F.lag("last").over(in_order), F.lead("first").over(in_order)).isNotNull().alias("is_cut"),
         (F.lag("last").over(in_order) == F.col("first")).alias("resumes_turn"),
         (F.lead("first").over(in_order) == F.col("last")).alias("leaves_turn_open"),
-    ).where("resumes_turn OR leaves_turn_open")
+    ).where("is_cut")
 
 
 def _merged(messages: Column) -> Column:

@@ -100,12 +100,14 @@ def conversation_digests(messages: DataFrame, template: chat.ChatTemplate = chat
     """Format conversations, and report the messages and the trained text that can be read back from each.
 
     A SHA-256 cannot be computed in parts, so this report, unlike the formatting, holds a whole
-    conversation in one row.
+    conversation in one row. Only those of several pieces are shuffled again for that.
     """
-    pieces = chat.format_conversations(messages, template)
-    piece = F.struct("piece", "text", template.read_masked(F.col("text"), F.col("loss_spans")).alias("trained"))
-    gathered = pieces.groupBy("conv_id").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
-    whole = gathered.withColumns({name: F.array_join(f"pieces.{name}", "") for name in ("text", "trained")})
+    trained = template.read_masked(F.col("text"), F.col("loss_spans"))
+    pieces = chat.format_conversations(messages, template).withColumn("trained", trained)
+    in_order = F.sort_array(F.collect_list(F.struct("piece", "text", "trained")))
+    rejoined = (F.array_join(in_order[name], "").alias(name) for name in ("text", "trained"))
+    long = pieces.where("NOT is_whole").groupBy("conv_id").agg(*rejoined)
+    whole = pieces.where("is_whole").select(*long.columns).union(long)
     lines = F.transform("messages", lambda message: F.concat_ws("\n", message["role"], message["text"], F.lit("")))
     return whole.withColumn("messages", template.read_messages(F.col("text"))).select(
         "conv_id",

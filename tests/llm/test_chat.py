@@ -58,6 +58,7 @@ def test_a_long_conversation_gives_the_same_text_in_pieces(spark):
     (whole,) = format_conversations(table, turns_per_piece=1000).collect()
     pieces = format_conversations(table, turns_per_piece=3).orderBy("piece").collect()
     assert len(pieces) == 200 and "".join(piece.text for piece in pieces) == whole.text
+    assert whole.is_whole and not any(piece.is_whole for piece in pieces)
 
 
 def test_rows_that_share_a_turn_number_are_spread_over_pieces(spark, any_scale):
@@ -68,7 +69,7 @@ def test_rows_that_share_a_turn_number_are_spread_over_pieces(spark, any_scale):
 
     def joined(pieces):
         whole = {}
-        for conv_id, _, text, spans in sorted(pieces, key=lambda row: row.piece):
+        for conv_id, _, text, spans, _ in sorted(pieces, key=lambda row: row.piece):
             before, trained = whole.get(conv_id, ("", ""))
             whole[conv_id] = before + text, trained + "".join(text[start : start + length] for start, length in spans)
         return whole
