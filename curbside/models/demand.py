@@ -17,7 +17,7 @@ from curbside.sources.scratch import stage
 WEEK_HOURS = 168
 BASELINE_HOURS = 4 * WEEK_HOURS
 
-# A day with under this share of the busiest day's trips is taken for stray records, such as a reset clock's.
+# A date with under this share of the median day's trips is taken for stray records, such as a reset clock's.
 _MIN_DAY_SHARE = 0.1
 
 _CELL = ["cell_x", "cell_y"]
@@ -26,8 +26,8 @@ _CELL = ["cell_x", "cell_y"]
 def forecast_demand(clean: DataFrame, origin: datetime) -> DataFrame:
     """For each district with earlier trips and each hour of the week from ``origin``, the expected pickups.
 
-    ``forecast_trips`` uses only trips before the origin, a wall-clock time on the hour. Beside it
-    stand ``baseline_trips``, the hourly mean of the last four weeks, and the ``actual_trips``.
+    ``forecast_trips`` uses all trips before the origin, a wall-clock time on the hour, and no others.
+    Beside it stand ``baseline_trips``, the hourly mean of the last four weeks, and the ``actual_trips``.
     """
     if origin != origin.replace(minute=0, second=0, microsecond=0, tzinfo=None):
         raise ValueError("The origin must be a wall-clock time on the hour")
@@ -58,18 +58,28 @@ def forecast_demand(clean: DataFrame, origin: datetime) -> DataFrame:
 
 
 def _with_experience(grid: DataFrame, history: DataFrame) -> DataFrame:
-    """Add in how many ``weeks`` each hour of the week was recorded, and the pickups ``seen`` in those."""
-    days = history.groupBy("day").agg(F.sum("trips").alias("trips"))
-    recorded = days.where(F.col("trips") >= _MIN_DAY_SHARE * days.agg(F.max("trips")).scalar()).select("day")
-    hours = recorded.selectExpr("explode(sequence(pmod(day, 7) * 24, pmod(day, 7) * 24 + 23)) AS hour")
-    seen = history.join(recorded, "day").groupBy(*_CELL, F.pmod("hour", F.lit(WEEK_HOURS)).alias("hour"))
+    """Add in how many ``weeks`` each hour of the week was recorded, and all the pickups ``seen`` in it."""
+    day_hours = "explode(sequence(pmod(day, 7) * 24, pmod(day, 7) * 24 + 23)) AS hour"
+    hours = _day_weights(history).selectExpr("weight", day_hours)
+    seen = history.groupBy(*_CELL, F.pmod("hour", F.lit(WEEK_HOURS)).alias("hour"))
     return (
-        grid.join(hours.groupBy("hour").agg(F.count("*").alias("weeks")), "hour", "left")
+        grid.join(hours.groupBy("hour").agg(F.sum("weight").alias("weeks")), "hour", "left")
         .join(seen.agg(F.sum("trips").alias("seen")), [*_CELL, "hour"], "left")
         .fillna(0, ["weeks", "seen"])
     )
 
 
+def _day_weights(history: DataFrame) -> DataFrame:
+    """How much of a recorded day each date is: a whole one or, if it is stray, its share of the median day's trips.
+
+    In that median a date counts once for each district and hour with a pickup. So copies of a trip
+    give their date no more say, and scattered stray dates have little.
+    """
+    days = history.groupBy("day").agg(F.sum("trips").alias("trips"), F.count("*").alias("district_hours"))
+    share = F.col("trips") / days.agg(F.percentile("trips", 0.5, F.col("district_hours"))).scalar()
+    return days.select("day", F.when(share < _MIN_DAY_SHARE, share).otherwise(1.0).alias("weight"))
+
+
 def _refined(grid: DataFrame, pattern: list[str | Column]) -> DataFrame:
     """Multiply ``rate`` by a factor for each value of ``pattern``: its mean under a fitted Gamma prior."""
     seen, expected = F.sum("seen"), F.sum(F.col("rate") * F.col("weeks"))

@@ -69,5 +69,30 @@ def test_the_forecast_learns_each_districts_hours_from_the_past_alone(spark):
     assert_same_rows(forecast_demand(frame(spark, past), ORIGIN).drop("actual_trips"), [row[:-1] for row in forecast])
 
 
+def _morning_pickups(days, each: int, longitude: float) -> list[dict]:
+    times = (ORIGIN + timedelta(days=day, hours=8, minutes=minute) for day in days for minute in range(each))
+    return [trip(pickup_datetime=time, pickup_longitude=longitude) for time in times]
+
+
+def _morning_forecast(spark, past: list[dict]) -> dict[int, list[float]]:
+    rows = forecast_demand(frame(spark, past), ORIGIN).where("hour(hour_start) = 8").orderBy("hour_start").collect()
+    return {cell: [row.forecast_trips for row in rows if row.cell_x == cell] for cell in {row.cell_x for row in rows}}
+
+
+def test_a_trip_repeated_in_a_third_of_the_rows_leaves_the_other_days_in_the_forecast(spark):
+    usual = _morning_pickups(range(-28, 0), 12, -73.985)
+    repeated = trip(pickup_datetime=ORIGIN + timedelta(days=-10, hours=15), pickup_longitude=-73.795)
+    forecast = _morning_forecast(spark, usual + [repeated] * (len(usual) // 2))
+    assert forecast[-7399] == pytest.approx([12] * 7, rel=0.05)
+
+
+def test_quiet_days_count_in_full_and_stray_dates_add_their_trips_but_little_time(spark):
+    week = [60, 60, 15, 60, 60, 60, 60]
+    usual = [row for day in range(-28, 0) for row in _morning_pickups([day], week[day % 7], -73.985)]
+    forecast = _morning_forecast(spark, usual + _morning_pickups(range(-5000, -4993), 1, -74.105))
+    assert forecast[-7399] == pytest.approx(week, rel=0.05)
+    assert sum(forecast[-7411]) == pytest.approx(7 / 4, rel=0.1)
+
+
 def test_no_trips_give_no_forecast(spark, empty_dir):
     assert queries.demand_forecast(spark, empty_dir).count() == 0
