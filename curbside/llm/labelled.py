@@ -27,9 +27,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, rows_per_label: int
     a much copied text would teach its own words as signs of its label. Labels other than 0 and 1,
     null ids and ids with contradicting labels are not used.
     """
-    known = labels.select("doc_id", F.col("label").try_cast("double")).where(F.col("label").isin(0, 1))
-    agreed = known.groupBy("doc_id").agg(F.avg("label").alias("label"))
-    present = agreed.join(documents.select("doc_id").distinct(), "doc_id").withColumn("lot", F.xxhash64("doc_id"))
+    present = _labelled_ids(documents, labels).withColumn("lot", F.xxhash64("doc_id"))
     zeros, ones = (present.where(F.col("label") == label).orderBy("lot").limit(rows_per_label) for label in (0, 1))
     drawn = documents.select("doc_id", whole_text().alias("text")).join(F.broadcast(zeros.union(ones)), "doc_id")
     texts = drawn.groupBy("lot", F.col("label").cast("int").alias("label")).agg(F.min("text").alias("text"))
@@ -42,6 +40,12 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, rows_per_label: int
     return distinct.select("lot", F.pmod("lot", F.lit(FOLDS)).cast("int").alias("fold"), "label", "text")
 
 
+def label_counts(documents: DataFrame, labels: DataFrame) -> np.ndarray:
+    """How many documents of label 0 and of label 1 :func:`labelled_sample` has to draw from."""
+    counts = (F.count_if(F.col("label") == label) for label in (0, 1))
+    return np.array(_labelled_ids(documents, labels).agg(*counts).first())
+
+
 @dataclass(frozen=True)
 class Calibration:
     """A logistic curve from a few features to the probability of label 1 (Platt, 1999)."""
@@ -50,8 +54,13 @@ class Calibration:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, features: np.ndarray, labels: np.ndarray, default: float) -> "Calibration":
-        """Fit the curve to features of texts that were not trained on. Without any, it is flat at ``default``."""
+    def fit(cls, features: np.ndarray, labels: np.ndarray, population: np.ndarray, default: float) -> "Calibration":
+        """Fit the curve to features of texts that were not trained on. Without any, it is flat at ``default``.
+
+        The texts stand for a ``population`` of so many of each label. If both labels are among them, the
+        intercept is corrected by the log ratio of their sampling rates (King and Zeng, 2001), so that a
+        probability holds for the population's mix and not for the sample's.
+        """
         if not len(labels):
             return cls(np.log(default / (1 - default)), np.zeros(features.shape[1]))
         ones = labels.sum()
@@ -65,6 +74,9 @@ class Calibration:
             curvature = design.T * (chances * (1 - chances)) @ design + penalty
             step = np.linalg.solve(curvature, design.T @ (chances - targets) + penalty @ fitted)
             fitted -= step / max(1, np.abs(step).max())
+        if 0 < ones < len(labels):
+            rates = np.array([len(labels) - ones, ones]) / population
+            fitted[0] -= np.log(rates[1] / rates[0])
         return cls(fitted[0] - fitted[1:] @ (centre / spread), fitted[1:] / spread)
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
@@ -72,6 +84,13 @@ class Calibration:
         return _logistic(self.intercept + (features * self.weights).sum(axis=1))
 
 
+def _labelled_ids(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """One row for each labelled id of ``documents``. Its ``label`` is neither 0 nor 1 if its labels contradict."""
+    known = labels.select("doc_id", F.col("label").try_cast("double")).where(F.col("label").isin(0, 1))
+    agreed = known.groupBy("doc_id").agg(F.avg("label").alias("label"))
+    return agreed.join(documents.select("doc_id").distinct(), "doc_id")
+
+
 def _logistic(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 

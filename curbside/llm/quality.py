@@ -13,7 +13,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbside.llm.labelled import FOLDS, Calibration, labelled_sample
+from curbside.llm.labelled import FOLDS, Calibration, label_counts, labelled_sample
 from curbside.llm.tables import text_bytes
 from curbside.llm.tasks import column_function
 from curbside.sources.scratch import scratch_block
@@ -53,8 +53,9 @@ def fit_quality(
     """Fit a model to ``doc_id, text`` and ``doc_id, label``, where 1 is good.
 
     It is fitted on a sample of at most ``rows_per_label`` texts and ``bytes_per_label`` bytes of each
-    label. The curve is fitted to each fold's differences under dictionaries from the other folds.
-    With one label only, all texts score near it; with none, all count as good.
+    label. The curve is fitted to each fold's differences under dictionaries from the other folds,
+    and corrected to the labels' shares among all labelled documents. With one label only, all texts
+    score near it; with none, all count as good.
     """
     so_far = F.sum("size").over(Window.partitionBy("label").orderBy("lot"))
     with scratch_block():
@@ -69,7 +70,9 @@ def fit_quality(
 
     differences = [size_differences(dictionaries(fold != held), texts[fold == held]) for held in range(FOLDS)]
     by_fold = label[np.argsort(fold, kind="stable")]
-    return QualityModel(dictionaries(True), Calibration.fit(np.vstack(differences), by_fold, _SCORE_WITHOUT_LABELS))
+    population = label_counts(documents, labels)
+    calibration = Calibration.fit(np.vstack(differences), by_fold, population, _SCORE_WITHOUT_LABELS)
+    return QualityModel(dictionaries(True), calibration)
 
 
 def size_differences(dictionaries: tuple[bytes, bytes], texts) -> np.ndarray:

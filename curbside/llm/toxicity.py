@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.llm import arrays
-from curbside.llm.labelled import FOLDS, Calibration, labelled_sample
+from curbside.llm.labelled import FOLDS, Calibration, label_counts, labelled_sample
 from curbside.llm.tables import whole_text
 from curbside.llm.tasks import column_function, map_batches, settle
 from curbside.llm.words import plain_words
@@ -151,8 +151,9 @@ def fit_toxicity(
 
     Words are counted, once a text, in a sample of at most ``rows_per_label`` texts of each label.
     The ``max_terms`` seen in most toxic texts can enter the lexicon. Both calibrations are fitted to
-    each fold's segments under a lexicon from the other folds. With one label only, all texts score
-    near it; with none, all count as clean.
+    each fold's segments under a lexicon from the other folds, and scores are corrected to the labels'
+    shares among all labelled documents. With one label only, all texts score near it; with none, all
+    count as clean.
     """
     with scratch_block():
         sample = labelled_sample(documents, labels, rows_per_label)
@@ -166,7 +167,8 @@ def fit_toxicity(
     scores, offsets = arrays.unpack(scanned["scores"], np.float64)
     segments = Segments(scanned["words"].to_numpy(), arrays.owners_of(offsets), scores)
     extremes = ExtremeValues.fit(scores[label[segments.rows] == 0], segments.words[label == 0].sum())
-    calibration = Calibration.fit(extremes.evidence(segments), label, _SCORE_WITHOUT_LABELS)
+    population = label_counts(documents, labels)
+    calibration = Calibration.fit(extremes.evidence(segments), label, population, _SCORE_WITHOUT_LABELS)
     return ToxicityModel(Lexicon.from_counts(terms, all_counts, all_totals), extremes, calibration)
 
 

@@ -99,6 +99,24 @@ def test_junk_is_told_from_prose_at_any_length(spark):
     assert all(0 <= score <= 1 for score in scores) and scores[4] == scores[5]
 
 
+@pytest.mark.parametrize(
+    "score",
+    [
+        lambda *tables: fit_quality(*tables, rows_per_label=100).score(),
+        lambda *tables: fit_quality(*tables, bytes_per_label=12_000).score(),
+        lambda *tables: fit_toxicity(*tables, rows_per_label=100).assess().score,
+    ],
+    ids=["quality_rows", "quality_bytes", "toxicity_rows"],
+)
+def test_texts_that_tell_nothing_score_their_labels_share_however_the_sample_is_bounded(spark, score):
+    rng = random.Random(4)
+    table = corpus.documents(spark, [(n, corpus.prose(rng, 20)) for n in range(500)])
+    # The ids from 500 on have no documents, so their labels must not count.
+    labels = _labels(spark, [(n, int(n % 5 == 0 or n >= 500)) for n in range(700)])
+    asked = corpus.documents(spark, [(n, corpus.prose(rng, 20)) for n in range(200)])
+    assert np.mean(asked.select(score(table, labels)).collect()) == pytest.approx(0.2, abs=0.05)
+
+
 @pytest.mark.parametrize("label, good, toxic", [(None, True, False), (0, False, False), (1, True, True)])
 def test_with_one_label_or_none_all_texts_get_the_same_verdict(spark, label, good, toxic):
     table = corpus.documents(spark, list(enumerate(corpus.ODD_TEXTS)))
