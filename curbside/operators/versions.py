@@ -1,12 +1,15 @@
-"""Laying a few changed rows over a large table."""
+"""Laying changed rows over a large table."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.operators.joins import lookup
 from curbside.operators.ranking import first_in_group
+from curbside.operators.skew import heavy_key_test, key_hash
 
 
 def newest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -25,3 +28,42 @@ def overlay(base: DataFrame, changes: DataFrame, key: Sequence[str], version: Se
     is_newer = F.struct(*version) > F.col("_change")
     winners = newest(changes, key, version).join(compared.where(is_newer).select(*key), list(key), "left_anti")
     return compared.where(F.isnull("_change") | is_newer).drop("_change").unionByName(winners)
+
+
+def overlay_in_buckets(
+    base: DataFrame, changes: DataFrame, key: Sequence[str], version: Sequence[str], by: str, buckets: str
+) -> DataFrame:
+    """The rows of :func:`overlay`, gathered for writing by the same shuffle in which the versions of a key meet.
+
+    Each value of ``by``, which the key must decide, goes to at most as many tasks as its column
+    ``buckets`` says; that column is dropped. Every row is shuffled once, however many keys have changed.
+    """
+    settled = base.limit(0)
+    if (is_heavy := heavy_key_test(base, key)) is not None:
+        settled = overlay(base.where(is_heavy), changes.where(is_heavy), key, version)
+        base, changes = base.where(~is_heavy), changes.where(~is_heavy)
+
+    # Rows that need not meet a change are dealt by their content, so heavy and null keys spread over the buckets.
+    content = F.hash(*base.columns)
+    rows = (
+        base.withColumns({"_is_change": F.lit(False), "_apart": F.when(_has_null(key), content)})
+        .unionByName(settled.withColumns({"_is_change": F.lit(False), "_apart": content}))
+        .unionByName(changes.withColumn("_is_change", F.lit(True)), allowMissingColumns=True)
+    )
+    dealt = rows.withColumn("_bucket", F.pmod(F.hash(*key, "_apart"), buckets)).drop(buckets).repartition(by, "_bucket")
+    newest_first = Window.partitionBy(by, "_bucket", *key, "_apart").orderBy(*map(F.desc, (*version, "_is_change")))
+    is_replaced = F.max("_is_change").over(newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    stays = F.when(F.col("_is_change"), F.row_number().over(newest_first) == 1).otherwise(~is_replaced)
+    return dealt.withColumn("_stays", stays).where("_stays").drop("_is_change", "_apart", "_bucket", "_stays")
+
+
+def overlay_sizes(base: DataFrame, changes: DataFrame, key: Sequence[str], by: str) -> DataFrame:
+    """The ``count`` of :func:`overlay`'s rows for each value of ``by``, for planning: only key hashes are compared."""
+    hashed = by, key_hash(key).alias("_key")
+    rows = base.select(*hashed, F.lit(False).alias("_replaces")).union(changes.select(*hashed, ~_has_null(key)))
+    keys = rows.groupBy(by, "_key").agg(F.expr("if(bool_or(_replaces), 1, count(*)) AS _rows"))
+    return keys.groupBy(by).agg(F.sum("_rows").alias("count"))
+
+
+def _has_null(key: Sequence[str]) -> Column:
+    return reduce(or_, map(F.isnull, key))

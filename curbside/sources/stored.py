@@ -13,6 +13,7 @@ A table has one writer at a time.
 """
 
 import math
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Sequence
 from urllib.parse import unquote
 
@@ -20,8 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from curbside.operators.joins import lookup
-from curbside.operators.versions import overlay
+from curbside.operators.joins import join_on
+from curbside.operators.versions import overlay, overlay_in_buckets, overlay_sizes
 from curbside.sources import files
 from curbside.sources.commits import CommitLog
 from curbside.sources.scratch import scratch_block, stage
@@ -132,23 +133,29 @@ class StoredTable:
         if self._holds(inputs):
             return
         if self._log.state().folders:
-            delta = changes.to(self.schema).withColumn("part", F.lit("changes")).hint("rebalance")
+            delta = changes.to(self.schema).withColumn("part", F.lit("changes"))
             self._commit(inputs, deltas=self._write(delta).values())
         else:
             self._commit(inputs, added=self._write(self._divided(changes).hint("rebalance", "part")))
 
     def compact(self) -> None:
-        """Fold in all upserts, and gather each partition changed since the last compaction into few files."""
+        """Fold in all upserts, and gather each partition changed since the last compaction into few files.
+
+        One shuffle of the rows does both.
+        """
         state = self._log.state()
+        changes = self._divided(self._read_folders(state.deltas))
         touched = {name for name, folders in state.folders.items() if not folders[-1].startswith(f"data/{_COMPACT}")}
-        touched.update(self._partitions_of(self._read_folders(state.deltas)))
+        touched.update(self._partitions_of(changes))
         if not touched:
             return
-        rows = self._divided(self.read(touched))
-        counts = rows.groupBy("part").count().collect()
-        needed = [(name, math.ceil(count / ROWS_PER_COMPACT_FILE)) for name, count in counts]
-        sized = lookup(rows, inline_table(self.spark, needed, "part string, _files int"), ["part"])
-        gathered = sized.repartition("part", F.pmod(F.hash(*self.schema.names), "_files")).drop("_files")
+        base = self._divided(self._read_folders([folder for name in touched for folder in state.folders.get(name, [])]))
+        needed = F.broadcast(self._files_needed(base, changes))
+        base, changes = (join_on(rows, needed, ["part"]) for rows in (base, changes))
+        if state.deltas:
+            gathered = overlay_in_buckets(base, changes, self._layout["key"], self._layout["version"], "part", "_files")
+        else:
+            gathered = base.repartition("part", F.pmod(F.hash(*self.schema.names), "_files")).drop("_files")
         self._commit(replaced=touched & state.folders.keys(), added=self._write(gathered, _COMPACT), folded=True)
 
     def unused_folders(self) -> list[str]:
@@ -159,6 +166,16 @@ class StoredTable:
         found = (folder for write in written for folder in self._partition_folders(write).values())
         return [f"{self.path}/{folder}" for folder in found if folder not in used]
 
+    def _files_needed(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        """The number of ``_files`` for each ``part``. Replaced rows are discounted only where that can save a file."""
+        stored, changed = (Counter(dict(rows.groupBy("part").count().collect())) for rows in (base, changes))
+        counts = dict(stored + changed)
+        if large := [name for name in changed if counts[name] > ROWS_PER_COMPACT_FILE]:
+            sides = (rows.where(F.col("part").isin(large)) for rows in (base, changes))
+            counts.update(overlay_sizes(*sides, self._layout["key"], "part").collect())
+        needed = [(name, math.ceil(count / ROWS_PER_COMPACT_FILE)) for name, count in counts.items()]
+        return inline_table(self.spark, needed, "part string, _files int")
+
     def _holds(self, inputs: Collection[str]) -> bool:
         pending = self.pending(inputs)
         if 0 < len(pending) < len(inputs):

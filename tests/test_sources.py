@@ -1,5 +1,6 @@
 """CSV reading and writing, the line archive, scratch space and stored tables."""
 
+import itertools
 import math
 from datetime import datetime
 from pathlib import Path
@@ -7,6 +8,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from curbside.execution import run_concurrently
 from curbside.operators.totals import add_totals
@@ -255,6 +257,57 @@ class TestStoredTable:
         assert_same_rows(open_table().read(), [("mon", 6)])
 
 
+class TestCompactingUpserts:
+    COLUMNS = "day string, cab string, version int, fare int"
+
+    @pytest.fixture
+    def table_of(self, spark, tmp_path):
+        def build(base, *batches):
+            table = StoredTable(spark, str(tmp_path), self.COLUMNS, "day", ["day", "cab"], ["version"])
+            table.append(inline_table(spark, base, self.COLUMNS))
+            for batch in batches:
+                table.upsert(inline_table(spark, batch, self.COLUMNS))
+            return table
+
+        return build
+
+    @pytest.fixture
+    def small_files(self, monkeypatch):
+        monkeypatch.setattr("curbside.sources.stored.ROWS_PER_COMPACT_FILE", 10)
+
+    def test_rows_are_shuffled_once_when_changes_are_too_many_to_broadcast(
+        self, at_scale, table_of, monkeypatch, capsys
+    ):
+        table = table_of([("mon", str(n), None, 1) for n in range(9)], [("mon", str(n), 1, 2) for n in range(5, 12)])
+        write = table._write
+        monkeypatch.setattr(table, "_write", lambda rows, label: rows.explain() or write(rows, label))
+        table.compact()
+        assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+        assert_same_rows(table.read().groupBy("fare").count(), [(1, 5), (2, 7)])
+
+    def test_no_row_changes_whatever_the_keys_and_versions(self, any_scale, small_files, table_of):
+        cases = list(itertools.product(([], [None], [None] * 3, [1], [2], [3]), (None, 1, 2), (None, 2)))
+        base = [("mon", str(n), version, 0) for n, case in enumerate(cases) for version in case[0]]
+        batches = [[("mon", str(n), case[i], 1) for n, case in enumerate(cases)] for i in (1, 2)]
+        copies = {("mon", None): 2, (None, "a"): 30, (None, None): 2, ("tue", "changed"): 30, ("tue", "left"): 30}
+        base += [(*key, None, n % 7) for key, count in copies.items() for n in range(count)]
+        changed = [*copies.keys() - {("tue", "left")}, ("wed", "new")]
+        table = table_of(base, *(rows + [(*key, n, 9) for key in changed] for n, rows in enumerate(batches)))
+        before = table.read().collect()
+        table.compact()
+        assert_same_rows(table.read(), before)
+
+    def test_files_are_counted_by_the_rows_that_remain_and_share_a_heavy_key(self, at_scale, small_files, table_of):
+        keys = [("mon", "replaced"), ("tue", "left"), ("wed", None)]
+        table = table_of([(*key, None, n) for key in keys for n in range(100)], [("mon", "replaced", 1, 0)])
+        table.upsert(inline_table(table.spark, [("mon", str(n), 1, 0) for n in range(9)], self.COLUMNS))
+        table.compact()
+        assert len(table.read(["mon"]).inputFiles()) == 1
+        for day in ("tue", "wed"):
+            sizes = [count for _, count in table.read([day]).groupBy(F.input_file_name()).count().collect()]
+            assert sum(sizes) == 100 and max(sizes) <= 60
+
+
 def test_replacing_a_table_leaves_running_readers_their_rows(spark, tmp_path):
     earlier = store(spark.range(2), str(tmp_path))
     store(spark.range(5, 6), str(tmp_path))
