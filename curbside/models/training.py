@@ -79,9 +79,10 @@ def fit_duration_model(training: DataFrame, kind: str, **overrides) -> PipelineM
 def fit_rate_model(training: DataFrame, kind: str, classes: Sequence[int] = (), **overrides) -> PipelineModel:
     """Fit one of ``CLASSIFIERS`` on all the given rows, for use with :func:`predict_rates`.
 
-    If the rows are one part of a split, pass the ``classes`` of the whole.
+    If the rows are one part of a split, pass the ``classes`` of the whole. Cached rows are not cached again.
     """
-    with cached(training.select(*RATE_FEATURES, RATE)) as examples:
+    with cached(training if training.is_cached else training.select(*RATE_FEATURES, RATE)) as rows:
+        examples = rows.select(*RATE_FEATURES, RATE)
         return rate_trainer(examples, classes or rate_classes(examples))(kind, **overrides)
 
 

@@ -3,9 +3,9 @@
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from curbside.execution import run_concurrently
+from curbside.execution import cached, run_concurrently
 from curbside.models.duration import fit_linear
-from curbside.models.features import DURATION, RATE, with_features
+from curbside.models.features import DURATION, DURATION_FEATURES, RATE, RATE_FEATURES, with_features
 from curbside.models.linear import LinearModel
 from curbside.models.splits import held_out_part, keyed_split, part_sizes, training_part
 from curbside.models.training import FOREST, fit_rate_model, predict_rates
@@ -17,6 +17,9 @@ from curbside.sources.tables import inline_table
 
 TASKS = ("duration", "rate")
 
+# Both tasks learn from one cached copy of these columns, so the trips are read and cleaned once for both.
+_EXAMPLE_COLUMNS = tuple(dict.fromkeys((*DURATION_FEATURES, DURATION, *RATE_FEATURES, RATE)))
+
 _VERSIONS = (
     "task string, version string, train_rows bigint, test_rows bigint, loss double, is_live boolean, model string"
 )
@@ -37,9 +40,9 @@ class LiveModels:
     def start_from(self, trips: DataFrame) -> None:
         """Train the first models on all clean ``trips``. Only the first call has an effect."""
         if self.versions.read().isEmpty():
-            clean = with_features(clean_trips(trips))
-            count = clean.count()
-            models = run_concurrently(self.spark, lambda task: self._train(task, clean, count), TASKS)
+            with cached(with_features(clean_trips(trips)).select(*_EXAMPLE_COLUMNS)) as clean:
+                count = clean.count()
+                models = run_concurrently(self.spark, lambda task: self._train(task, clean, count), TASKS)
             self._record([(task, "current", count, 0, None, True, model) for task, model in zip(TASKS, models)])
 
     def refresh(self, old_trips: DataFrame, new_trips: DataFrame) -> DataFrame:
@@ -51,7 +54,7 @@ class LiveModels:
         with scratch_block():
             new = stage(keyed_split(with_features(clean_trips(new_trips))))
             old, sizes = with_features(clean_trips(old_trips)), part_sizes(new)
-            training, count = old.unionByName(training_part(new).drop("is_training")), old.count() + sizes.train_rows
+            examples = old.select(*_EXAMPLE_COLUMNS).union(training_part(new).select(*_EXAMPLE_COLUMNS))
 
             def contest(task):
                 current, candidate = self._live_version(task), self._train(task, training, count)
@@ -62,7 +65,9 @@ class LiveModels:
                     (task, "candidate", count, sizes.test_rows, losses[1], wins, candidate),
                 ]
 
-            self._record([row for rows in run_concurrently(self.spark, contest, TASKS) for row in rows])
+            with cached(examples) as training:
+                count = training.count()
+                self._record([row for rows in run_concurrently(self.spark, contest, TASKS) for row in rows])
         return self.versions.read().drop("model")
 
     def live(self, task: str) -> LinearModel | PipelineModel:

@@ -113,9 +113,10 @@ def _is_header() -> Column:
 def _delivered_trips(reader, paths: str | list[str]) -> DataFrame:
     lines = reader.text(paths, recursiveFileLookup=True).where(F.trim("value") != "")
     data = lines.select("value", delivery_name(), _is_header().alias("is_header")).where("NOT is_header")
-    # Filters are not pushed through a generator, so each line is split once, not once per field.
+    # Filters are not pushed through a generator. So each line is split once, not once per field,
+    # and each field is parsed once, not again for every condition on it.
     fields = data.select(F.inline(F.array(split_fields(F.col("value")))), "file_name")
-    return fields.select(*_parsed(TRIP_SCHEMA), "file_name")
+    return fields.select(F.inline(F.array(F.struct(*_parsed(TRIP_SCHEMA)))), "file_name")
 
 
 def read_deliveries(spark: SparkSession, inbox: str, files: Sequence[str] | None = None) -> DataFrame:

@@ -3,14 +3,17 @@
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from curbside.models.demand import forecast_demand
 from curbside.plans import queries
 from curbside.plans.examples import store_examples
 from curbside.plans.refresh import LiveModels
+from curbside.quality.cleaning import clean_trips
+from curbside.sources import csv
 from curbside.sources.stored import read_stored
 from tests.comparing import assert_same_rows
-from tests.samples import frame, trip
+from tests.samples import HEADER, frame, line, trip
 
 ORIGIN = datetime(2024, 3, 8)
 
@@ -49,6 +52,26 @@ def test_a_refresh_scores_both_versions_on_the_same_trips(spark, request, folder
         assert candidate.is_live == (current.loss is not None and candidate.loss < current.loss)
 
 
+def test_each_version_reads_the_old_trips_once_for_both_tasks(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+    counted_distance = F.udf(lambda _: reads.add(1) or 2.5, "double").asNondeterministic()
+    frame(spark, [trip(medallion=f"A{n}") for n in range(20)]).write.parquet(str(tmp_path / "trips"))
+    old = spark.read.parquet(str(tmp_path / "trips")).withColumn("trip_distance", counted_distance("medallion"))
+    models = LiveModels(spark, str(tmp_path))
+    models.start_from(old)
+    assert reads.value == 20
+    models.refresh(old, frame(spark, [trip(medallion=f"B{n}") for n in range(20)]))
+    assert reads.value == 40
+
+
+def test_cleaning_delivered_trips_parses_each_field_once(spark, tmp_path, capsys):
+    (tmp_path / "a.csv").write_text(f"{HEADER}\n{line()}\n{line(passenger_count=0)}\n")
+    clean = clean_trips(csv.read_trips(spark, str(tmp_path)))
+    clean.explain()
+    assert capsys.readouterr().out.count("cast(pickup_latitude#") == 1
+    assert_same_rows(clean, [tuple(trip().values())])
+
+
 def test_the_forecast_learns_each_districts_hours_from_the_past_alone(spark):
     def pickups(days, hour, longitude):
         times = (ORIGIN + timedelta(days=day, hours=hour, minutes=minute) for day in days for minute in range(12))
